@@ -12,10 +12,10 @@ WITH lines AS (
     SELECT source, file_name, column_no, coalesce(text, '') AS column_name FROM cells WHERE line_no = 1
 ), inferred AS (
     SELECT source, file_name, column_no, CASE
-        WHEN bool_and(if(text ~ '[+-]?\d+', try_cast(text AS INT), NULL) IS NOT NULL) THEN 'int'
-        WHEN bool_and(if(text ~ '[+-]?\d+', try_cast(text AS BIGINT), NULL) IS NOT NULL) THEN 'bigint'
-        WHEN bool_and(text ~ '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN 'double'
-        WHEN bool_and(text ~ '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d' AND text >= '0001'
+        WHEN bool_and(if(text SIMILAR TO '[+-]?\d+', try_cast(text AS INT), NULL) IS NOT NULL) THEN 'int'
+        WHEN bool_and(if(text SIMILAR TO '[+-]?\d+', try_cast(text AS BIGINT), NULL) IS NOT NULL) THEN 'bigint'
+        WHEN bool_and(text SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN 'double'
+        WHEN bool_and(text SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d' AND text >= '0001'
             AND try_cast(text AS TIMESTAMP) IS NOT NULL) THEN 'timestamp'
     END AS type
     FROM cells

@@ -11,12 +11,12 @@ WITH lines AS (
     WHERE line_no > 1 AND trim(line, ' ') <> ''
 )
 SELECT source, line_id, file_name, line_no, CASE
-    WHEN NOT (line || ',') ~ '(("([^"]|"")*"|[^",]*),)+' OR len(fields) <> if(is_traffic, 9, 8) THEN 'bad_shape'
+    WHEN NOT (line || ',') SIMILAR TO '(("([^"]|"")*"|[^",]*),)+' OR len(fields) <> if(is_traffic, 9, 8) THEN 'bad_shape'
     WHEN is_traffic AND severity IS NOT NULL
-        AND if(severity ~ '[+-]?\d+', try_cast(severity AS INT), NULL) IS NULL THEN 'bad_severity'
+        AND if(severity SIMILAR TO '[+-]?\d+', try_cast(severity AS INT), NULL) IS NULL THEN 'bad_severity'
     WHEN len([
         text FOR text IN [began, ended]
-        IF text IS NOT NULL AND NOT (text ~ '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d' AND text >= '0001'
+        IF text IS NOT NULL AND NOT (text SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d' AND text >= '0001'
             AND try_cast(text AS TIMESTAMP) IS NOT NULL)
     ]) > 0 THEN 'bad_time'
     WHEN type IS NULL OR city IS NULL OR began IS NULL OR (ended IS NULL AND NOT is_traffic) THEN 'missing_value'

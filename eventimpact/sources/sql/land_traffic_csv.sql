@@ -7,10 +7,10 @@ WITH records AS (
     WHERE line_no > 1 AND trim(line, ' ') <> ''
 )
 SELECT fields[2] AS type,
-    if(fields[3] ~ '[+-]?\d+', try_cast(fields[3] AS INT), NULL) AS severity,
-    if(fields[5] ~ '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d' AND fields[5] >= '0001',
+    if(fields[3] SIMILAR TO '[+-]?\d+', try_cast(fields[3] AS INT), NULL) AS severity,
+    if(fields[5] SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d' AND fields[5] >= '0001',
         try_cast(fields[5] AS TIMESTAMP), NULL) AS start_time,
-    if(fields[6] ~ '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d' AND fields[6] >= '0001',
+    if(fields[6] SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d' AND fields[6] >= '0001',
         try_cast(fields[6] AS TIMESTAMP), NULL) AS end_time,
     fields[8] AS city,
     fields[9] AS state

@@ -8,9 +8,9 @@ WITH records AS (
 )
 SELECT fields[2] AS type,
     fields[3] AS severity,
-    if(fields[4] ~ '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d' AND fields[4] >= '0001',
+    if(fields[4] SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d' AND fields[4] >= '0001',
         try_cast(fields[4] AS TIMESTAMP), NULL) AS start_time,
-    if(fields[5] ~ '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d' AND fields[5] >= '0001',
+    if(fields[5] SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d' AND fields[5] >= '0001',
         try_cast(fields[5] AS TIMESTAMP), NULL) AS end_time,
     fields[7] AS city,
     fields[8] AS state

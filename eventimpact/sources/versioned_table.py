@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventimpact.functions.columns import any_of
+from eventimpact.scratch import materialize
 from eventimpact.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -67,17 +68,17 @@ class VersionedTable:
         self._publish(manifest["version"] + 1, kept | {commit: written}, note)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace rows by their non-null ``keys``, which must determine the partition."""
-        rows.persist()
-        try:
-            if touched := self.partitions_of(rows):
-                others = self.read().where(self.in_partitions(touched)).join(rows, list(keys), "left_anti")
-                self.replace_partitions(others.unionByName(rows))
-        finally:
-            rows.unpersist()
+        """Insert or replace rows by their ``keys``, which must determine the partition. The rows are computed once."""
+        stored = self.read()
+        if self.partition_by:
+            rows = materialize(rows, "upserts")
+            stored = stored.where(self.in_partitions(self.partitions_of(rows)))
+        both = stored.selectExpr("*", "false AS _is_new").unionByName(rows.selectExpr("*", "true AS _is_new"))
+        newest = F.max_by(F.struct(*stored.drop(*keys).columns), "_is_new").alias("_newest")
+        self.replace_partitions(both.groupBy(*keys).agg(newest).select(*keys, "_newest.*"))
 
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
-        """The partitions to which ``rows`` belong; an unpartitioned table has only the null partition."""
+        """The partitions to which ``rows`` belong."""
         return [value or None for (value,) in rows.select(self._partition_text).distinct().collect()]
 
     def in_partitions(self, values: Sequence[str | None]) -> Column:
@@ -100,7 +101,7 @@ class VersionedTable:
 
     @property
     def _partition_text(self) -> Column:
-        return F.expr(f"CAST({self.partition_by or 'NULL'} AS STRING)")
+        return F.col(self.partition_by).cast("string")
 
     def _write(self, rows: DataFrame) -> tuple[str, list[str | None]]:
         """Write rows to a new folder; return its name and the partitions in it."""

@@ -8,11 +8,11 @@ watermark that far back forgets old state without ever dropping a row.
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventimpact.functions.clock import HOUR, bin_sql, reading, to_instant
+from eventimpact.functions.clock import DAY, HOUR, bin_sql, reading, to_instant
 from eventimpact.functions.columns import all_present
 from eventimpact.rain.events import rain_spans
 from eventimpact.sources.versioned_table import VersionedTable
@@ -24,6 +24,13 @@ EPISODE_GAP_MINUTES = 30
 _DISORDER_HOURS = 2 * TIMELY_HOURS + 1
 _JOIN_BIN_HOURS = 6
 
+# A watermark starts at 1970 and drops all before it, so event times are set 2,000 years ahead.
+_EVENT_TIME_SHIFT = 730_485 * DAY
+
+
+def _event_time(instant: str) -> Column:
+    return F.expr(f"timestamp_micros({instant} + {_EVENT_TIME_SHIFT})")
+
 
 class LiveRainJoin(StreamJob):
     """Append every pair of a timely traffic report and a timely rain report over its start, whichever comes first.
@@ -52,7 +59,7 @@ class LiveRainJoin(StreamJob):
         width = _JOIN_BIN_HOURS * HOUR
 
         def by_bin(rows: DataFrame, bins: str) -> DataFrame:
-            binned = rows.withColumn("bin", F.expr(bins)).withColumn("bin", F.expr(f"timestamp_micros(bin * {width})"))
+            binned = rows.withColumn("bin", F.expr(bins)).withColumn("bin", _event_time(f"bin * {width}"))
             return binned.withWatermark("bin", f"{_DISORDER_HOURS + _JOIN_BIN_HOURS} hours")
 
         weather = weather.where(f"{IS_TIMELY} AND start_time <= end_time")
@@ -98,7 +105,8 @@ class CongestionEpisodes(StreamJob):
         episodes = (
             traffic.where(f"{IS_CONGESTION} AND {IS_TIMELY}")
             .where(all_present("city", "street"))
-            .withColumn("event_time", F.timestamp_micros(to_instant("start_time")))
+            .withColumn("at", to_instant("start_time"))
+            .withColumn("event_time", _event_time("at"))
             .withWatermark("event_time", f"{_DISORDER_HOURS} hours")
             .groupBy(F.session_window("event_time", f"{EPISODE_GAP_MINUTES} minutes"), "city", "street")
             .agg(

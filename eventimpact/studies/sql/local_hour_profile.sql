@@ -8,7 +8,7 @@ WITH flagged AS (
     -- ICU also knows Java's three-letter abbreviations, few of which are IANA names.
     SELECT name AS time_zone
     FROM pg_timezone_names()
-    WHERE name NOT LIKE 'SystemV/%' AND (NOT name ~ '[A-Z]{3}'
+    WHERE name NOT LIKE 'SystemV/%' AND (NOT name SIMILAR TO '[A-Z]{3}'
         OR name IN ('CET', 'EET', 'EST', 'GMT', 'HST', 'MET', 'MST', 'PRC', 'ROC', 'ROK', 'UCT', 'UTC', 'WET'))
 ), clocked AS (
     SELECT wet, severity, timezone(zones.time_zone, timezone('UTC', start_time)) AS wall_clock
