@@ -10,7 +10,7 @@ WITH lines AS (
     FROM lines
     WHERE line_no > 1 AND trim(line, ' ') <> ''
 )
-SELECT source, line_id, file_name, line_no, CASE
+SELECT source, line_id, file_name, line_no::INT AS line_no, CASE
     WHEN NOT (line || ',') SIMILAR TO '(("([^"]|"")*"|[^",]*),)+' OR len(fields) <> if(is_traffic, 9, 8) THEN 'bad_shape'
     WHEN is_traffic AND severity IS NOT NULL
         AND if(severity SIMILAR TO '[+-]?\d+', try_cast(severity AS INT), NULL) IS NULL THEN 'bad_severity'

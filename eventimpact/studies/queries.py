@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventimpact.sources.tables import Tables
-from eventimpact.studies import bootstrap, daily, durations, frequency, sampling, significance, streets, timing
+from eventimpact.studies import bootstrap, daily, durations, frequency, load, sampling, significance, streets, timing
 
 
 def severity_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +72,12 @@ def daily_city_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.daily_panel(tables.traffic, tables.weather)
 
 
+def peak_open_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's worst moment: the most events open at once, and whether it was raining then."""
+    tables = Tables(spark, data_dir)
+    return load.peak_open_events(tables.traffic, tables.weather)
+
+
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact duration percentiles and mean length by type and rain intensity."""
     tables = Tables(spark, data_dir)
