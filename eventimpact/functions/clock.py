@@ -47,7 +47,7 @@ def from_instant(instant: str) -> Column:
     return F.expr(f"{_EPOCH} + INTERVAL '0.000001' SECOND * ({instant})")
 
 
-def bin_sql(instant: str, width: int) -> str:
+def bin_sql(instant: str, width: int | str) -> str:
     """SQL for the number of the ``width``-long bin that holds an instant, rounding down also before 1970."""
     return f"((({instant}) - pmod({instant}, {width})) DIV {width})"
 

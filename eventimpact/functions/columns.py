@@ -25,6 +25,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
+def position_in_partition() -> Column:
+    """A row's position in its partition, from 0: the lower 33 bits of its monotonically increasing id."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+
+
 def text_array(values: Iterable[str | None]) -> Column:
     """A literal array of strings that keeps its type when it is empty."""
     return F.lit(list(values)).cast("array<string>")

@@ -27,6 +27,12 @@ def chord(metres: float) -> float:
     return 2 * EARTH_RADIUS_M * math.sin(metres / (2 * EARTH_RADIUS_M))
 
 
+def within_sql(offset: str, length: float) -> str:
+    """SQL for whether a vector is at most ``length`` long, from a template for its ``offset`` along one axis."""
+    squares = (f"({offset.format(axis)}) * ({offset.format(axis)})" for axis in AXES)
+    return f"{' + '.join(squares)} <= {float(length) ** 2!r}D"
+
+
 def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
     """The distance over the surface, by the haversine formula."""
     north, east = (f"pow(sin(radians({b} - {a}) / 2), 2)" for a, b in ((lat_a, lat_b), (lng_a, lng_b)))

@@ -12,7 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventimpact.operators.timeline import Timeline, day_pieces
+from eventimpact.operators.spans import DAYS
+from eventimpact.operators.timeline import Timeline, swept_timeline
 
 
 def best_span_timeline(
@@ -22,22 +23,20 @@ def best_span_timeline(
 
     Keys and values must not be null.
     """
-    group = ["day_slot", *keys]
-    pieces = (
-        day_pieces(spans.withColumn("_best", F.struct(F.struct(*merit).alias("merit"), *values)))
-        .groupBy(*group, "span_start", "span_end")
-        .agg(F.max("_best").alias("_best"), F.count("*").alias(total))
-    )
-    ranked = pieces.select(
-        *group,
-        "span_start",
-        "span_end",
-        *(f"_best.{name}" for name in values),
-        total,
-        F.row_number().over(Window.partitionBy(*group).orderBy("_best")).alias("_rank"),
-    ).sortWithinPartitions(*group)
-    segments = ranked.mapInPandas(partial(_sweep_batches, group, total), ranked.drop("_rank").schema)
-    return Timeline(segments, keys)
+    group = [DAYS.column, *keys]
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy("_best")).alias("_rank")
+
+    def sweep(pieces: DataFrame) -> DataFrame:
+        ranked = (
+            pieces.groupBy(*group, "span_start", "span_end")
+            .agg(F.max("_best").alias("_best"), F.count("*").alias(total))
+            .select(*group, "span_start", "span_end", *(f"_best.{name}" for name in values), total, rank)
+            .sortWithinPartitions(*group)
+        )
+        return ranked.mapInPandas(partial(_sweep_batches, group, total), ranked.drop("_rank").schema)
+
+    candidates = spans.withColumn("_best", F.struct(F.struct(*merit).alias("merit"), *values))
+    return swept_timeline(DAYS.cut(candidates), keys, sweep)
 
 
 def _sweep_batches(group: list[str], total: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

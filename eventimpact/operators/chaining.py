@@ -7,98 +7,127 @@ bounded number of neighbours, and one close pair of points is enough to connect
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventimpact.functions.clock import DAY, time_bin
-from eventimpact.functions.geo import AXES, chord
+from eventimpact.functions.geo import AXES, chord, within_sql
 from eventimpact.operators.components import connected_components
 from eventimpact.operators.grid import Grid
+from eventimpact.operators.joins import join_in_buckets
 from eventimpact.scratch import materialize
 
 # Cells are a shade smaller than they could be, so that rounding cannot stretch one.
 _MARGIN = 0.999
+
+# Neighbours are sought in areas of this many cells per axis. As powers of two they never cut through a cell.
+_AREA_CELLS = {"at": 4} | dict.fromkeys(AXES, 16)
+
 _LINK = ("a", "b", "region")
 
 
+@dataclass(frozen=True)
+class _Step:
+    """The longest step between two points of equal ``keys``: a straight ``reach`` in metres, and ``micros``."""
+
+    keys: Sequence[str]
+    reach: float
+    micros: int
+
+    @property
+    def grid(self) -> Grid:
+        return Grid("cell", {"at": _MARGIN * self.micros} | dict.fromkeys(AXES, _MARGIN * self.reach / math.sqrt(3)))
+
+    def cell_of(self, position: str = "{}") -> Column:
+        return F.struct(*self.grid.cell_of(position), *self.keys)
+
+
 def chain_clusters(points: DataFrame, keys: Sequence[str], metres: float, micros: int) -> DataFrame:
     """Give each ``point_id`` its ``cluster_id``, the smallest id that it is chained to, and the ``cluster_size``.
 
     Points have ``x``, ``y``, ``z`` and an instant ``at``. Two are linked if their non-null ``keys``
     are equal and they are at most ``metres`` and ``micros`` apart.
     """
-    reach = chord(metres)
-    grid = Grid("cell", {"at": _MARGIN * micros} | dict.fromkeys(AXES, _MARGIN * reach / math.sqrt(3)))
-    placed = materialize(
-        grid.place(points).select("point_id", *keys, *AXES, "at", F.struct(*grid.columns, *keys).alias("cell")), "points"
-    )
-    bounds = [F.expr(f"{end}({axis}) AS {axis}_{end}") for axis in grid.sides for end in ("min", "max")]
-    cells = materialize(
-        placed.groupBy("cell", *keys).agg(F.min("point_id").alias("node"), F.count("*").alias("size"), *bounds), "cells"
-    )
+    step = _Step(keys, chord(metres), micros)
+    points = materialize(points.select("point_id", *keys, *AXES, "at"), "points")
+    cells = materialize(_occupied_cells(points, step), "cells")
+    placed = points.withColumn("cell", step.cell_of())
 
-    neighbours = materialize(_neighbouring_cells(cells, keys, reach, grid.sides["x"], micros), "neighbours")
+    neighbours = materialize(_neighbouring_cells(cells.drop("size"), step), "neighbours")
     certain = neighbours.where("is_certain").select(*_LINK)
-    confirmed = _with_close_pair(neighbours.where("NOT is_certain"), placed, reach, micros)
+    confirmed = _with_close_pair(neighbours.where("NOT is_certain"), placed, step)
     components = connected_components(certain.union(confirmed))
 
     shared = materialize(
         cells.join(components, "node", "left")
         .where("component IS NOT NULL OR size > 1")
-        .selectExpr("cell", "size", "coalesce(component, node) AS cluster_id"),
+        .select(step.cell_of("{}_min").alias("cell"), "size", F.coalesce("component", "node").alias("cluster_id")),
         "clusters",
     )
-    sizes = shared.groupBy("cluster_id").agg(F.sum("size").alias("cluster_size"))
-    return placed.join(shared.join(sizes, "cluster_id"), "cell", "left").selectExpr(
+    sized = shared.join(shared.groupBy("cluster_id").agg(F.sum("size").alias("cluster_size")), "cluster_id")
+    return join_in_buckets(placed, sized, ["cell"], "cluster_size > 1", how="left").selectExpr(
         "point_id", "coalesce(cluster_id, point_id) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
     )
 
 
-def _neighbouring_cells(cells: DataFrame, keys: Sequence[str], reach: float, side: float, micros: int) -> DataFrame:
-    """Pairs of cells ``a`` and ``b``, the earlier first, whose bounding boxes come within reach of each other."""
-    areas = Grid("area", {"at": 4 * micros} | dict.fromkeys(AXES, 8 * reach))
-    around = {axis: (f"{axis}_min - {reach + side!r}D", f"{axis}_max + {reach!r}D") for axis in AXES}
-    earlier = areas.spread(cells, around | {"at": ("at_min", f"at_max + {micros}")})
-    later = areas.place(cells, suffix="_min").select(*areas.columns, *keys, F.struct(*cells.columns).alias("later"))
-
-    gap = _squared_length("greatest(later.{0}_min - {0}_max, {0}_min - later.{0}_max, 0)")
-    span = _squared_length("greatest(later.{0}_max - {0}_min, {0}_max - later.{0}_min)")
+def _occupied_cells(points: DataFrame, step: _Step) -> DataFrame:
+    """Each cell's ``node``, its ``size`` and the bounding box of its points, from which the cell can be told again."""
+    box = [F.expr(f"{end}({axis}) AS {axis}_{end}") for axis in step.grid.sides for end in ("min", "max")]
     return (
-        earlier.join(later.hint("merge"), [*areas.columns, *keys])
-        .where("at_min < later.at_min OR (at_min = later.at_min AND node < later.node)")
-        .where(f"later.at_min - at_max <= {micros} AND {gap} <= {reach**2!r}D")
-        .select(
-            F.col("node").alias("a"),
-            F.col("later.node").alias("b"),
-            F.xxhash64(*keys, time_bin("at_min", DAY)).alias("region"),
-            F.expr(f"{span} <= {reach**2!r}D AS is_certain"),
-            "cell",
-            "later",
-        )
+        points.groupBy(*step.grid.cell_of(), *step.keys)
+        .agg(F.min("point_id").alias("node"), F.count("*").alias("size"), *box)
+        .drop(*step.grid.columns)
+    )
+
+
+def _neighbouring_cells(cells: DataFrame, step: _Step) -> DataFrame:
+    """Pairs of cells ``a`` and ``b``, the earlier first, whose bounding boxes come within a step of each other."""
+    areas = Grid("area", {axis: side * _AREA_CELLS[axis] for axis, side in step.grid.sides.items()})
+
+    def by_area(rows: DataFrame) -> DataFrame:
+        # Two areas with one hash would only bring more candidates, so the hash alone is shuffled.
+        return rows.withColumn("area", F.xxhash64(*areas.columns)).drop(*areas.columns)
+
+    around = {axis: (f"{axis}_min - {step.reach!r}D", f"{axis}_max + {step.reach!r}D") for axis in AXES}
+    earlier = by_area(areas.spread(cells, around | {"at": ("at_min", f"at_max + {step.micros}")}))
+    later = by_area(areas.place(cells, "{}_min"))
+    later = later.withColumnsRenamed({name: f"later_{name}" for name in cells.drop(*step.keys).columns})
+
+    in_order = "(at_min < later_at_min OR (at_min = later_at_min AND node < later_node))"
+    some_near = within_sql("greatest(later_{0}_min - {0}_max, {0}_min - later_{0}_max, 0)", step.reach)
+    all_near = within_sql("greatest(later_{0}_max - {0}_min, {0}_max - later_{0}_min)", step.reach)
+    may_link = f"{in_order} AND later_at_min - at_max <= {step.micros} AND {some_near}"
+    return join_in_buckets(earlier, later, ["area", *step.keys], may_link, how="inner").select(
+        F.col("node").alias("a"),
+        F.col("later_node").alias("b"),
+        F.xxhash64(*step.keys, time_bin("at_min", DAY)).alias("region"),
+        F.expr(all_near).alias("is_certain"),
+        step.cell_of("{}_min").alias("cell"),
+        step.cell_of("later_{}_min").alias("later_cell"),
+        "later_at_min",
+        *(f"later_{axis}_{end}" for axis in AXES for end in ("min", "max")),
     )
 
 
-def _with_close_pair(neighbours: DataFrame, placed: DataFrame, reach: float, micros: int) -> DataFrame:
+def _with_close_pair(neighbours: DataFrame, placed: DataFrame, step: _Step) -> DataFrame:
     """The pairs of cells that hold two linked points.
 
     Only the points within reach of the later cell's box are tried, and the semi join ends the search
     for each at its first partner.
     """
-    spots = placed.groupBy("cell", *AXES).agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
-    partners = spots.select(F.struct(*spots.columns).alias("partner"))
-    to_box = _squared_length("greatest(later.{0}_min - {0}, {0} - later.{0}_max, 0)")
-    to_partner = _squared_length("(partner.{0} - {0})")
-    linked = f"partner.cell = later.cell AND partner.first_at - last_at <= {micros} AND {to_partner} <= {reach**2!r}D"
-    return (
-        neighbours.join(spots, "cell")
-        .where(f"{to_box} <= {reach**2!r}D AND later.at_min - last_at <= {micros}")
-        .join(partners, F.expr(linked), "left_semi")
-        .select(*_LINK)
-        .distinct()
+    in_doubt = neighbours.selectExpr("explode(array(xxhash64(cell), xxhash64(later_cell))) AS cell_hash").distinct()
+    spots = materialize(
+        placed.join(in_doubt, F.xxhash64("cell") == F.col("cell_hash"), "left_semi")
+        .groupBy("cell", *AXES)
+        .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at")),
+        "spots",
     )
-
-
-def _squared_length(component: str) -> str:
-    """SQL for a vector's squared length, from a template for its component along one axis."""
-    return " + ".join(f"{component.format(axis)} * {component.format(axis)}" for axis in AXES)
+    partners = spots.select(F.col("cell").alias("later_cell"), F.struct(*AXES, "first_at").alias("partner"))
+    near_box = within_sql("greatest(later_{0}_min - {0}, {0} - later_{0}_max, 0)", step.reach)
+    candidates = join_in_buckets(
+        spots, neighbours, ["cell"], f"later_at_min - last_at <= {step.micros} AND {near_box}", how="inner"
+    )
+    linked = f"partner.first_at - last_at <= {step.micros} AND {within_sql('partner.{0} - {0}', step.reach)}"
+    return join_in_buckets(candidates, partners, ["later_cell"], linked, how="left_semi").select(*_LINK).distinct()

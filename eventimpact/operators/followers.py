@@ -8,15 +8,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventimpact.functions.geo import AXES, chord
-from eventimpact.operators.grid import CellLimits, Grid, search_cells
+from eventimpact.functions.geo import AXES, chord, within_sql
+from eventimpact.operators.grid import CellLimits, CellSearch, Grid
 
 _SPOT = (*AXES, "at")
 _LEAF_ROWS = 32
 
 
 def sum_followers(
-    spots: DataFrame,
+    points: DataFrame,
     keys: Sequence[str],
     is_origin: str,
     weights: Sequence[str],
@@ -24,32 +24,32 @@ def sum_followers(
     micros: int,
     limits: CellLimits = CellLimits(),
 ) -> DataFrame:
-    """For each spot that meets ``is_origin``, sum the ``weights`` of the spots that follow it.
+    """For each ``point_id`` that meets ``is_origin``, sum the bigint ``weights`` of the points that follow it.
 
-    ``spots`` are distinct in ``keys``, ``x``, ``y``, ``z`` and instant ``at``. A follower has the
-    same keys, lies within ``metres`` and comes strictly later, by at most ``micros``. Origins without
-    followers may have no row.
+    Points have ``x``, ``y``, ``z`` and an instant ``at``. A follower has the same ``keys``, lies within
+    ``metres`` and comes strictly later, by at most ``micros``. Origins without followers may have no row.
     """
     reach = chord(metres)
     grid = Grid("cell", {"at": 4 * micros} | dict.fromkeys(AXES, 8 * reach))
     around = {axis: (f"{axis} - {reach!r}D", f"{axis} + {reach!r}D") for axis in AXES}
-    origins = grid.spread(spots.where(is_origin).select(*keys, *_SPOT), around | {"at": ("at", f"at + {micros}")})
-    others = grid.place(spots).withColumnsRenamed({name: f"other_{name}" for name in _SPOT})
-
-    def from_pairs(pairs: DataFrame) -> DataFrame:
-        squared = " + ".join(f"({axis} - other_{axis}) * ({axis} - other_{axis})" for axis in AXES)
-        follows = f"other_at > at AND other_at <= at + {micros} AND {squared} <= {reach**2!r}D"
-        return pairs.where(follows).select(*keys, *_SPOT, *weights)
-
-    from_blocks = partial(_sum_in_block, list(keys), list(weights), reach, micros)
-    found = search_cells(origins.hint("merge"), others, [*grid.columns, *keys], from_pairs, from_blocks, limits)
-    return found.groupBy(*keys, *_SPOT).agg(*(F.sum(name).alias(name) for name in weights))
+    origins = points.where(is_origin).select("point_id", *keys, *_SPOT)
+    others = grid.place(points.select(*origins.columns, *weights))
+    others = others.withColumnsRenamed({name: f"other_{name}" for name in ("point_id", *_SPOT)})
+    search = CellSearch(
+        cell=[*grid.columns, *keys],
+        is_near=f"other_at > at AND other_at <= at + {micros} AND {within_sql('{0} - other_{0}', reach)}",
+        answer=["point_id", *weights],
+        in_block=partial(_sum_in_block, list(weights), reach, micros),
+        limits=limits,
+    )
+    found = search.run(grid.spread(origins, around | {"at": ("at", f"at + {micros}")}), others)
+    return found.groupBy("point_id").agg(*(F.sum(name).alias(name) for name in weights))
 
 
 def _sum_in_block(
-    keys: list[str], weight_names: list[str], reach: float, micros: int, origins: pd.DataFrame, others: pd.DataFrame
+    weight_names: list[str], reach: float, micros: int, origins: pd.DataFrame, others: pd.DataFrame
 ) -> pd.DataFrame:
-    """Halve the other spots' bounding box again and again.
+    """Halve the other points' bounding box again and again.
 
     An origin that reaches a whole box takes its sum from a running total over time; only the origins
     whose reach cuts through a box go on to its halves.
@@ -82,4 +82,4 @@ def _sum_in_block(
         else:
             by_widest_axis = boxed[np.argsort(places[boxed, (high - low).argmax()])]
             pending += [(asking[unsure], np.sort(half)) for half in np.array_split(by_widest_axis, 2)]
-    return origins[[*keys, *_SPOT]].assign(**dict(zip(weight_names, sums.T)))
+    return origins[["point_id"]].assign(**dict(zip(weight_names, sums.T)))

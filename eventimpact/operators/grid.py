@@ -4,9 +4,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from eventimpact.operators.joins import join_in_buckets
 from eventimpact.scratch import materialize
 
 
@@ -22,9 +23,13 @@ class Grid:
         """The columns that identify a cell."""
         return [f"{self.name}_{axis}" for axis in self.sides]
 
-    def place(self, rows: DataFrame, suffix: str = "") -> DataFrame:
-        """Add the cell that holds each row's position, which is read from the columns ``<axis><suffix>``."""
-        return rows.withColumns({f"{self.name}_{axis}": F.expr(self._index(axis, axis + suffix)) for axis in self.sides})
+    def cell_of(self, position: str = "{}") -> list[Column]:
+        """The cell that holds a position, given as a template for its column on each axis."""
+        return [F.expr(self._index(axis, position.format(axis))).alias(f"{self.name}_{axis}") for axis in self.sides]
+
+    def place(self, rows: DataFrame, position: str = "{}") -> DataFrame:
+        """Add the cell that holds each row's position."""
+        return rows.select("*", *self.cell_of(position))
 
     def spread(self, rows: DataFrame, reach: Mapping[str, tuple[str, str]]) -> DataFrame:
         """Repeat each row for every cell within its ``reach``: per axis, SQL for the lowest and highest position."""
@@ -45,48 +50,56 @@ class CellLimits:
     block_rows: int = 200_000
 
 
-def search_cells(
-    probes: DataFrame,
-    members: DataFrame,
-    cell: Sequence[str],
-    from_pairs: Callable[[DataFrame], DataFrame],
-    from_blocks: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
-    limits: CellLimits,
-) -> DataFrame:
-    """Search the members of each probe's cell and return partial answers for the caller to aggregate.
+@dataclass(frozen=True)
+class CellSearch:
+    """A search among the members of each probe's ``cell``, which gives partial answers for the caller to aggregate.
 
-    Ordinary cells are joined and passed to ``from_pairs``, at a bounded number of comparisons per
-    probe. In a crowded cell both sides are salted into blocks, and ``from_blocks`` gives the same
-    answers for each probe block and member block by a tree search. Rows on each side must be distinct.
+    In an ordinary cell a probe meets a bounded number of members, and each pair that ``is_near`` gives
+    a row with the ``answer`` columns. In a crowded cell both sides are salted into blocks, and
+    ``in_block`` gives the same answers for each probe block and member block by a tree search.
     """
-    sizes = members.groupBy(*cell).agg(F.count("*").alias("_members"))
-    crowded = materialize(sizes.where(f"_members > {limits.crowded_above}"), "crowded-cells")
-    if crowded.isEmpty():
-        return from_pairs(probes.join(members, list(cell)))
-
-    ordinary = from_pairs(probes.join(members.join(crowded, list(cell), "left_anti"), list(cell)))
-    block_counts = materialize(
-        probes.groupBy(*cell)
-        .agg(F.expr(f"ceil(count(*) / {limits.block_rows}) AS _probe_blocks"))
-        .join(crowded.selectExpr(*cell, f"ceil(_members / {limits.block_rows}) AS _member_blocks"), list(cell)),
-        "cell-blocks",
-    )
-
-    def in_blocks(rows: DataFrame, own: str, other: str):
+
+    cell: Sequence[str]
+    is_near: str
+    answer: Sequence[str]
+    in_block: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
+    limits: CellLimits
+
+    def run(self, probes: DataFrame, members: DataFrame, *, broadcast: bool = False) -> DataFrame:
+        """Search for all probes. Rows on each side must be distinct; ``broadcast`` is for members of measured size."""
+        cell = list(self.cell)
+        sizes = members.groupBy(*cell).count()
+        crowded = materialize(sizes.where(F.col("count") > self.limits.crowded_above), "crowded-cells")
+
+        def pair_by_pair(rows: DataFrame) -> DataFrame:
+            pairs = join_in_buckets(probes, rows, cell, self.is_near, how="inner", broadcast=broadcast)
+            return pairs.select(*self.answer)
+
+        if crowded.isEmpty():
+            return pair_by_pair(members)
+        ordinary = pair_by_pair(members.join(crowded, cell, "left_anti"))
+
+        blocks = F.ceil(F.col("count") / self.limits.block_rows)
+        probe_blocks = probes.groupBy(*cell).count().select(*cell, blocks.alias("_probe_blocks"))
+        counts = materialize(crowded.select(*cell, blocks.alias("_member_blocks")).join(probe_blocks, cell), "blocks")
+        block_pairs = self._salted(probes, counts, "_probe_block", "_member_block").cogroup(
+            self._salted(members, counts, "_member_block", "_probe_block")
+        )
+
+        def search(probe_block: pd.DataFrame, member_block: pd.DataFrame) -> pd.DataFrame:
+            if probe_block.empty or member_block.empty:
+                return pd.DataFrame()
+            return self.in_block(probe_block, member_block)
+
+        return ordinary.unionByName(block_pairs.applyInPandas(search, ordinary.schema))
+
+    def _salted(self, rows: DataFrame, block_counts: DataFrame, own: str, other: str) -> GroupedData:
+        """Put each row of a crowded cell in one block of its ``own`` side, repeated for each block of the ``other``."""
         salted = (
             rows.withColumn("_salt", F.xxhash64(*rows.columns))
-            .join(block_counts, list(cell))
+            .join(block_counts, list(self.cell))
             .withColumn(own, F.expr(f"pmod(_salt, {own}s)"))
             .withColumn(other, F.expr(f"explode(sequence(0L, {other}s - 1))"))
         )
         # Fresh column identities let both sides derive from the same rows.
-        return salted.toDF(*salted.columns).groupBy(*cell, "_probe_block", "_member_block")
-
-    blocks = in_blocks(probes, "_probe_block", "_member_block").cogroup(
-        in_blocks(members, "_member_block", "_probe_block")
-    )
-
-    def search(probe_block: pd.DataFrame, member_block: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame() if probe_block.empty or member_block.empty else from_blocks(probe_block, member_block)
-
-    return ordinary.unionByName(blocks.applyInPandas(search, ordinary.schema))
+        return salted.toDF(*salted.columns).groupBy(*self.cell, "_probe_block", "_member_block")

@@ -1,110 +1,50 @@
-"""Join points in time to the intervals that hold them.
+"""Join points in time to the spans that hold them.
 
-Joining on the key alone would compare every point of a key with every interval of that key, all in
-one task. Here time is cut into bins that become part of the join key, so a busy key spreads over
-as many tasks as it has bins and a point meets only the intervals near it.
-
-A *span* is a row with the closed interval from instant ``span_start`` to instant ``span_end``.
+Joining on the key alone would compare every point of a key with every span of that key, all in one
+task. Here the time bin is part of the join key, so a busy key spreads over as many tasks as it has
+bins and a point meets only the spans near it.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from eventimpact.functions.clock import HOUR, bin_sql, to_instant
-
-BROADCAST_LIMIT_BYTES = 32 * 2**20
-_ROW_BYTES = 96
-
-
-@dataclass(frozen=True)
-class TimeRing:
-    """Time bins of ``width`` microseconds whose numbers wrap around after ``slots``.
-
-    Because they wrap, a span of any length, even one that ends in the year 9999, takes at most
-    ``slots`` rows. Bins a whole turn apart share a slot, which costs comparisons but no accuracy.
-    """
-
-    width: int
-    slots: int
-
-    def slot_at(self, instant: str) -> Column:
-        """The slot of the bin that holds an instant."""
-        return self.slot_of(bin_sql(instant, self.width))
-
-    def slot_of(self, bin_number: str) -> Column:
-        """The place of a bin on the ring."""
-        return F.expr(f"pmod({bin_number}, {self.slots})")
-
-    def slots_taken(self) -> Column:
-        """How many slots the row's span touches."""
-        first, last = self._outer_bins()
-        return F.expr(f"least({last} - {first} + 1, {self.slots})")
 
-    def explode_bins(self) -> Column:
-        """One row for each bin that the row's span touches, no two of them in the same slot."""
-        first, last = self._outer_bins()
-        return F.expr(f"explode(sequence({first}, least({last}, {first} + {self.slots - 1})))")
+from eventimpact.functions.clock import HOUR
+from eventimpact.operators.joins import fits_broadcast, join_in_buckets
+from eventimpact.operators.spans import TimeRing
 
-    def _outer_bins(self) -> tuple[str, str]:
-        return bin_sql("span_start", self.width), bin_sql("span_end", self.width)
-
-
-# A bin is about as long as a shower, and a turn takes more than five years.
-JOIN_RING = TimeRing(width=2 * HOUR, slots=24_576)
-
-
-def to_spans(intervals: DataFrame, start: str = "start_time", end: str = "end_time") -> DataFrame:
-    """Add span columns, and drop the intervals that hold nothing because they are inverted or lack a bound."""
-    usable = intervals.where(f"{start} <= {end}")
-    return usable.withColumns({"span_start": to_instant(start), "span_end": to_instant(end)})
-
-
-def fits_broadcast(spans: DataFrame, keys: Sequence[str], limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """Measure whether ``spans``, or a timeline made of them, can be broadcast once cut into bins.
-
-    This runs one aggregate over the spans. It allows for the two edges that each adds to a
-    timeline, and for a few numeric columns beside the keys.
-    """
-    row_bytes = F.octet_length(F.concat_ws("", *keys)) + _ROW_BYTES
-    size = spans.agg(F.sum((JOIN_RING.slots_taken() + 2) * row_bytes)).first()[0]
-    return (size or 0) <= limit_bytes
+# Few showers outlast a bin, and a turn takes more than five years.
+PAIRING_BINS = TimeRing("_slot", 6 * HOUR, slots=8192)
 
 
 def join_points_to_spans(
-    points: DataFrame, spans: DataFrame, keys: Sequence[str], at: Column, *, how: str = "left", broadcast: bool = False
+    points: DataFrame,
+    spans: DataFrame,
+    keys: Sequence[str],
+    at: Column,
+    *,
+    how: str = "left",
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Pair each point with every span of equal ``keys`` that holds the instant ``at``.
 
     The result has the points' columns and those of the spans other than keys and bounds. A point
     lies in one slot and a span takes each slot once, so no pair is doubled and a left join keeps an
     unmatched point exactly once. Null keys and instants match nothing.
+
+    Unless ``broadcast`` settles it, the spans are measured, and broadcast if they are small.
     """
-    slotted = spans.withColumn("slot", JOIN_RING.explode_bins()).withColumn("slot", JOIN_RING.slot_of("slot"))
-    return join_points_to_slots(points, slotted, keys, at, how=how, broadcast=broadcast)
+    slotted = PAIRING_BINS.spread(spans)
+    placed = PAIRING_BINS.place(points.withColumn("_at", at), "_at")
+    if broadcast is None:
+        broadcast = fits_broadcast(slotted)
+    return join_within_slots(placed, slotted, keys, [PAIRING_BINS.column], how=how, broadcast=broadcast)
 
 
-def join_points_to_slots(
-    points: DataFrame, slotted: DataFrame, keys: Sequence[str], at: Column, *, how: str, broadcast: bool
+def join_within_slots(
+    points: DataFrame, spans: DataFrame, keys: Sequence[str], slots: Sequence[str], *, how: str, broadcast: bool
 ) -> DataFrame:
-    """The join itself, for spans that already have one row for each ``slot`` of ``JOIN_RING`` that they take.
-
-    Pass ``broadcast`` only as measured by ``fits_broadcast``. Otherwise the join is pinned to
-    sort-merge, since Spark's size estimate does not see how the spans multiply; adaptive execution
-    splits a bin that is still too large.
-    """
-    # The slot leads because it has many more values than the keys, which makes the sort cheap.
-    span_keys = {key: f"_span_{key}" for key in ("slot", *keys)}
-    same_keys = " AND ".join(f"{key} = {span_key}" for key, span_key in span_keys.items())
-    joined = (
-        points.withColumn("_at", at)
-        .withColumn("slot", JOIN_RING.slot_at("_at"))
-        .join(
-            slotted.withColumnsRenamed(span_keys).hint("broadcast" if broadcast else "merge"),
-            F.expr(f"{same_keys} AND _at >= span_start AND _at <= span_end"),
-            how,
-        )
-    )
-    return joined.drop("_at", "slot", "span_start", "span_end", *span_keys.values())
+    """The join itself, for points at instant ``_at`` and spans that already have their ``slots`` columns."""
+    holds = "_at >= span_start AND _at <= span_end"
+    joined = join_in_buckets(points, spans, [*keys, *slots], holds, how=how, broadcast=broadcast)
+    return joined.drop("_at", *slots, "span_start", "span_end")

@@ -5,8 +5,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventimpact.functions.geo import AXES, cartesian, great_circle_km
-from eventimpact.operators.grid import CellLimits, Grid, search_cells
+from eventimpact.functions.geo import AXES, cartesian, great_circle_km, within_sql
+from eventimpact.operators.grid import CellLimits, CellSearch, Grid
+from eventimpact.operators.joins import fits_broadcast
 from eventimpact.scratch import materialize
 
 _POINT = ["point_id", "lat", "lng"]
@@ -16,26 +17,24 @@ _LEAF_COMPARISONS = 65_536
 _ROUNDING_M = 0.001
 
 
-def nearest_sites(points: DataFrame, sites: DataFrame, radius_km: float, limits: CellLimits = CellLimits()) -> DataFrame:
+def nearest_sites(
+    points: DataFrame, sites: DataFrame, radius_km: float, limits: CellLimits = CellLimits()
+) -> DataFrame:
     """For each ``point_id`` with a site within ``radius_km``: the nearest ``site_id`` and its ``distance_km``.
 
     Both sides have ``lat`` and ``lng``; ties go to the smallest id. Sites are repeated into every
-    cell that they reach, so the many points each look into one cell only. They are then stored,
-    so that Spark broadcasts them only if their true size allows it.
+    cell that they reach, so the many points each look into one cell only. The repeated sites are
+    measured, and broadcast if they are small.
     """
     reach = float(radius_km * 1000)
     grid = Grid("cell", dict.fromkeys(AXES, reach))
     positions = sites.groupBy("lat", "lng").agg(F.min("site_id").alias("site_id")).select("*", *cartesian())
-    members = grid.spread(positions, {axis: (f"{axis} - {reach!r}D", f"{axis} + {reach!r}D") for axis in AXES})
-    members = materialize(members.withColumnsRenamed({name: f"site_{name}" for name in ("lat", "lng", *AXES)}), "sites")
+    spread = grid.spread(positions, {axis: (f"{axis} - {reach!r}D", f"{axis} + {reach!r}D") for axis in AXES})
+    members = materialize(spread.withColumnsRenamed({name: f"site_{name}" for name in ("lat", "lng", *AXES)}), "sites")
 
-    def from_pairs(pairs: DataFrame) -> DataFrame:
-        squared = " + ".join(f"({axis} - site_{axis}) * ({axis} - site_{axis})" for axis in AXES)
-        return pairs.where(f"{squared} <= {reach**2!r}D").select(*_POINT, *_SITE)
-
-    probes = grid.place(points.select(*_POINT, *cartesian()))
+    search = CellSearch(grid.columns, within_sql("{0} - site_{0}", reach), _POINT + _SITE, _nearest_in_block, limits)
     return (
-        search_cells(probes, members, grid.columns, from_pairs, _nearest_in_block, limits)
+        search.run(grid.place(points.select(*_POINT, *cartesian())), members, broadcast=fits_broadcast(members))
         .withColumn("distance_km", great_circle_km("lat", "lng", "site_lat", "site_lng"))
         .groupBy("point_id")
         .agg(F.min(F.struct("distance_km", "site_id")).alias("nearest"))

@@ -6,12 +6,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventimpact.functions.columns import ColumnOrName
+from eventimpact.functions.columns import ColumnOrName, position_in_partition
 from eventimpact.scratch import materialize
 
-# monotonically_increasing_id keeps a row's position in its partition in its lower 33 bits.
-_POSITION_MASK = 2**33 - 1
-
 
 def with_row_number(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "row_no") -> DataFrame:
     """Number all rows from 1 in the given order.
@@ -19,9 +16,7 @@ def with_row_number(rows: DataFrame, order: Sequence[ColumnOrName], name: str =
     A range sort numbers the rows of each partition, and the sizes of the partitions before it give
     its offset. The sorted rows are stored first, so a retried task cannot number them differently.
     """
-    placed = rows.orderBy(*order).selectExpr(
-        "*", "spark_partition_id() AS _part", f"monotonically_increasing_id() & {_POSITION_MASK} AS _position"
-    )
+    placed = rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "_position": position_in_partition()})
     placed = materialize(placed, "sorted")
     sizes = dict(placed.groupBy("_part").count().collect())
     firsts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)

@@ -11,41 +11,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventimpact.functions.clock import DAY, time_bin
-from eventimpact.functions.columns import all_present
 
 Aggregate = Callable[[str], Column]
 
-_COMBINE = {F.sum: "coalesce({}, 0) + coalesce({}, 0)", F.max: "greatest({}, {})"}
 
-
-def instants_with_history(
-    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Aggregate], split_by: Sequence[str] = ()
-) -> DataFrame:
-    """Aggregate rows per key and instant, and add for each aggregate ``<name>_before``, taken over all earlier instants.
+def instants_with_history(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Aggregate]) -> DataFrame:
+    """Aggregate rows per key and instant, and add each aggregate over all earlier instants as ``<name>_before``.
 
     ``aggregates`` maps columns to ``F.sum`` (0 before the first row) or ``F.max`` (null before it).
-    Rows that differ in ``split_by`` stay apart but share one history.
     """
     dated = rows.withColumn("_day", time_bin("at", DAY))
+    instants = dated.groupBy("_day", *keys, "at").agg(*_apply(aggregates))
 
+    # Each day opens with a row without an instant, which stands for all the days before it.
     earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
+    openings = (
         dated.groupBy("_day", *keys)
         .agg(*_apply(aggregates))
-        .select("_day", *keys, *(f(name).over(earlier_days).alias(f"_carried_{name}") for name, f in aggregates.items()))
+        .withColumns({name: aggregate(name).over(earlier_days) for name, aggregate in aggregates.items()})
     )
 
-    earlier_today = Window.partitionBy("_day", *keys).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    histories = [
-        _COMBINE[aggregate].format(f"_carried_{name}", f"_today_{name}") + f" AS {name}_before"
-        for name, aggregate in aggregates.items()
-    ]
+    day = Window.partitionBy("_day", *keys).orderBy(F.asc_nulls_first("at"))
+    earlier = day.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        dated.groupBy("_day", *keys, "at", *split_by)
-        .agg(*_apply(aggregates))
-        .withColumns({f"_today_{name}": f(name).over(earlier_today) for name, f in aggregates.items()})
-        .join(carried.hint("merge"), ["_day", *keys])
-        .selectExpr(*keys, "at", *split_by, *aggregates, *histories)
+        instants.unionByName(openings, allowMissingColumns=True)
+        .withColumns({f"{name}_before": aggregate(name).over(earlier) for name, aggregate in aggregates.items()})
+        .where("at IS NOT NULL")
+        .fillna(0, [f"{name}_before" for name, aggregate in aggregates.items() if aggregate is F.sum])
+        .drop("_day")
     )
 
 
@@ -74,28 +67,5 @@ def merge_runs(rows: DataFrame, keys: Sequence[str], opens: str, aggregates: Map
     )
 
 
-def with_sums_within(spans: DataFrame, points: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
-    """Add to each span the ``sums`` over the points of its keys that it holds, without forming pairs.
-
-    Each is the difference of a running total at the span's two ends. ``spans`` are distinct rows;
-    those with null keys or bounds get zeros.
-    """
-    ends = spans.selectExpr(
-        "*", "inline(array(struct(span_start AS at, -1 AS _sign), struct(span_end + 1 AS at, 1 AS _sign)))"
-    )
-    place = [*keys, "at"]
-    marks = points.select(*place, *sums).unionByName(ends.selectExpr(*place, "1 AS _ends"), allowMissingColumns=True)
-    totals = (
-        instants_with_history(marks.where(all_present(*place)), keys, dict.fromkeys([*sums, "_ends"], F.sum))
-        .where("_ends > 0")
-        .select(*place, *(f"{name}_before" for name in sums))
-    )
-    return (
-        ends.join(totals, ["at", *keys], "left")
-        .groupBy(*spans.columns)
-        .agg(*(F.expr(f"coalesce(sum(_sign * {name}_before), 0) AS {name}") for name in sums))
-    )
-
-
 def _apply(aggregates: Mapping[str, Aggregate]) -> list[Column]:
     return [aggregate(name).alias(name) for name, aggregate in aggregates.items()]

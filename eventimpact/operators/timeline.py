@@ -1,151 +1,157 @@
 """Flatten overlapping spans into segments that do not overlap.
 
 Most questions about the spans around an instant need only their number or the best of them. A
-timeline answers them with one match per point, so the work stays linear in both inputs however
-many spans overlap. Each key's spans are swept day by day, after equal edges have been summed.
+timeline answers them with one match per point, where a join to the spans would give a row for each.
+Each key's spans are swept day by day, so a busy key is as many tasks as it has days.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventimpact.functions.clock import DAY, bin_sql
-from eventimpact.operators.interval_join import JOIN_RING, TimeRing, join_points_to_slots
+from eventimpact.functions.clock import DAY
+from eventimpact.functions.columns import all_present
+from eventimpact.operators.interval_join import join_within_slots
+from eventimpact.operators.joins import BROADCAST_LIMIT_BYTES, fits_broadcast, row_bytes
+from eventimpact.operators.spans import DAYS, TimeRing, span_edges
+from eventimpact.scratch import materialize
 
-_BINS_OF_A_DAY = TimeRing(JOIN_RING.width, slots=DAY // JOIN_RING.width)
-DAY_RING = TimeRing(DAY, slots=JOIN_RING.slots // _BINS_OF_A_DAY.slots)
+# A point is compared with all that its key has on its day. With more spans than this, the day is *busy*.
+BUSY_DAY_SPANS = 128
+
+# A busy day is cut into ``_parts`` of equal length, several per segment since the segments bunch up.
+_PARTS_PER_SEGMENT = 4
+_DAY_PARTS = TimeRing("_day_part", width=f"({DAY} DIV _parts + 1)", slots="_parts")
+
+# Room for the bounds and the numbers that a segment holds beside its keys.
+_SEGMENT_BYTES = 72
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Spans with values that are disjoint within each key and ``day_slot``.
+    """Spans with values, the ``segments``, that are disjoint within each key and ``day_slot``.
 
-    A segment speaks only for the days of its slot, even where its bounds reach beyond them.
-    ``small`` says that the spans passed ``fits_broadcast``.
+    A segment speaks only for the days of its slot, even where its bounds reach beyond them. ``small``
+    says that the segments were measured to fit a broadcast. ``busy_days`` lists the days that are cut
+    into parts, if there are any.
     """
 
     segments: DataFrame
     keys: Sequence[str]
     small: bool = False
+    busy_days: DataFrame | None = None
 
-    def look_up(self, points: DataFrame, at: Column) -> DataFrame:
+    def look_up(self, points: DataFrame, at: Column, how: str = "left") -> DataFrame:
         """Add the values in force at instant ``at`` to each point, or nulls. Points may be a stream."""
-        slotted = (
-            self.segments.withColumn("slot", _BINS_OF_A_DAY.explode_bins())
-            .withColumn("slot", F.col("day_slot") * _BINS_OF_A_DAY.slots + _BINS_OF_A_DAY.slot_of("slot"))
-            .drop("day_slot")
-        )
-        return join_points_to_slots(points, slotted, self.keys, at, how="left", broadcast=self.small)
-
-
-def with_day_slots(spans: DataFrame) -> DataFrame:
-    """Repeat each span, uncut, for every ``day_slot`` that it touches."""
-    return spans.withColumn("day_slot", DAY_RING.explode_bins()).withColumn("day_slot", DAY_RING.slot_of("day_slot"))
+        placed, slots = DAYS.place(points.withColumn("_at", at), "_at"), [DAYS.column]
+        if self.busy_days is not None:
+            placed = _DAY_PARTS.place(_with_parts(placed, self.busy_days), "_at").select(*placed.columns, "_day_part")
+            slots.append(_DAY_PARTS.column)
+        return join_within_slots(placed, self.segments, self.keys, slots, how=how, broadcast=self.small)
 
+    def stored(self) -> "Timeline":
+        """This timeline computed once and measured, for use by every batch of a stream."""
+        segments = materialize(self.segments, "timeline")
+        return replace(self, segments=segments, small=self.small or fits_broadcast(segments))
 
-def day_pieces(spans: DataFrame) -> DataFrame:
-    """Cut spans at midnight and give each piece its ``day_slot``.
 
-    Where a span goes round the ring, its piece runs from its first day in the slot to its last.
-    """
-    turns = f"(({bin_sql('span_end', DAY)} - day_slot) DIV {DAY_RING.slots})"
-    last_day = f"(day_slot + {turns} * {DAY_RING.slots})"
-    return spans.withColumn("day_slot", DAY_RING.explode_bins()).withColumns(
-        {
-            "span_start": F.expr(f"greatest(span_start, day_slot * {DAY})"),
-            "span_end": F.expr(f"least(span_end, ({last_day} + 1) * {DAY} - 1)"),
-            "day_slot": DAY_RING.slot_of("day_slot"),
-        }
-    )
+class DayLoad(NamedTuple):
+    """Whether any key has a busy day, and whether two rows per piece would fit a broadcast."""
 
+    is_busy: bool
+    is_small: bool
 
-def span_edges(spans: DataFrame, keys: Sequence[str], weights: Mapping[str, str]) -> DataFrame:
-    """Two rows per span: one adds its weights ``at`` its first instant, one takes them away just after its last.
 
-    ``weights`` maps column names to SQL for what a span weighs; a condition weighs 1 or 0.
-    """
-    edges = "inline(array(struct(span_start AS at, 1 AS _edge), struct(span_end + 1 AS at, -1 AS _edge)))"
-    signed = [f"_edge * CAST({weight} AS INT) AS {name}" for name, weight in weights.items()]
-    return spans.selectExpr("*", edges).selectExpr(*keys, "at", *signed)
+def measure_days(pieces: DataFrame, keys: Sequence[str]) -> DayLoad:
+    """Count the pieces of spans per key and day, to choose how they are swept and joined."""
+    days = pieces.groupBy(DAYS.column, *keys).count()
+    size = 2 * F.col("count") * (row_bytes(days) + _SEGMENT_BYTES)
+    busiest, total_size = days.agg(F.max("count"), F.sum(size)).first()
+    return DayLoad(is_busy=(busiest or 0) > BUSY_DAY_SPANS, is_small=(total_size or 0) <= BROADCAST_LIMIT_BYTES)
 
 
-def highest_level(active: Mapping[int, str]) -> Column:
-    """The highest level with active spans, or null; ``active`` gives each level's number of them as SQL."""
-    cases = " ".join(f"WHEN {active[level]} > 0 THEN {level}" for level in sorted(active, reverse=True))
-    return F.expr(f"CASE {cases} END")
+def swept_timeline(
+    pieces: DataFrame, keys: Sequence[str], sweep: Callable[[DataFrame], DataFrame], split_by: Sequence[str] = ()
+) -> Timeline:
+    """Measure the ``pieces`` and let ``sweep`` turn them into segments, at most two for each.
 
+    A sweep first aggregates equal pieces or edges and then orders them within their day. Without
+    busy days both steps share one shuffle. With them the aggregate keeps a shuffle of its own, so
+    that a flood of copies collapses before it reaches one task, and the busy days are cut into parts.
+    """
+    pieces = pieces.where(all_present(*keys))
+    load = measure_days(pieces, [*keys, *split_by])
+    if not load.is_busy:
+        return Timeline(sweep(pieces.repartition(DAYS.column, *keys, *split_by)), keys, small=load.is_small)
 
-def sum_timeline(pieces: DataFrame, keys: Sequence[str], weights: Mapping[str, str], where: str) -> Timeline:
-    """A timeline of the summed ``weights`` of the active ``day_pieces``, kept ``where`` the sums matter."""
-    sweep = _sweep(keys)
-    steps = _net_changes(pieces, keys, weights).select(
-        *keys, *_segment_bounds(sweep), *(F.sum(name).over(sweep).alias(name) for name in weights)
-    )
-    return Timeline(steps.where(where), keys)
+    segments = materialize(sweep(pieces), "timeline")
+    crowded = segments.groupBy(DAYS.column, *keys).count().where(F.col("count") > BUSY_DAY_SPANS)
+    parts = (F.col("count") * _PARTS_PER_SEGMENT).alias("_parts")
+    busy_days = materialize(crowded.select(DAYS.column, *keys, parts), "busy-days")
+    segments = _DAY_PARTS.spread(_with_parts(segments, busy_days)).select(*segments.columns, _DAY_PARTS.column)
+    return Timeline(segments, keys, small=fits_broadcast(segments), busy_days=busy_days)
 
 
-def count_timeline(spans: DataFrame, keys: Sequence[str], total: str, subsets: Mapping[str, str]) -> Timeline:
-    """A timeline of how many spans are active (column ``total``), and how many meet each condition of ``subsets``."""
-    return sum_timeline(day_pieces(spans), keys, {total: "1", **subsets}, where=f"{total} > 0")
+def sum_timeline(
+    pieces: DataFrame, keys: Sequence[str], weights: Mapping[str, str], split_by: Sequence[str] = ()
+) -> Timeline:
+    """A timeline of the summed ``weights`` of the active pieces, wherever any of the sums is not 0.
 
+    Pieces that differ in ``split_by`` are summed apart, and a point then gets one row for each kind over it.
+    """
+    group = [DAYS.column, *keys, *split_by]
+    in_order = Window.partitionBy(*group).orderBy("at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-def level_timeline(spans: DataFrame, keys: Sequence[str], level: str, levels: Sequence[int]) -> Timeline:
-    """A timeline of the highest ``level`` among the active spans; ``levels`` lists its possible values."""
-    sweep = _sweep(keys)
-    changes = _net_changes(day_pieces(spans), keys, {f"change_{n}": f"{level} = {n}" for n in levels})
-    before = highest_level({n: f"active_{n} - change_{n}" for n in levels})
-    after = highest_level({n: f"active_{n}" for n in levels})
-    steps = (
-        changes.withColumns({f"active_{n}": F.sum(f"change_{n}").over(sweep) for n in levels})
-        .where(~before.eqNullSafe(after))
-        .select(*keys, *_segment_bounds(sweep), after.alias(level))
-    )
-    return Timeline(steps.where(f"{level} IS NOT NULL"), keys)
+    def sweep(rows: DataFrame) -> DataFrame:
+        changes = span_edges(rows, group, weights).groupBy(*group, "at").agg(*(F.sum(n).alias(n) for n in weights))
+        return changes.select(
+            *group,
+            F.col("at").alias("span_start"),
+            (F.lead("at").over(in_order) - 1).alias("span_end"),
+            *(F.sum(name).over(so_far).alias(name) for name in weights),
+        ).where(" OR ".join(f"{name} != 0" for name in weights))
 
+    return swept_timeline(pieces, keys, sweep, split_by)
 
-def cover_timeline(spans: DataFrame, keys: Sequence[str]) -> Timeline:
-    """A timeline whose one value, ``covered``, is 1 wherever any span is active."""
-    return level_timeline(spans.withColumn("covered", F.lit(1)), keys, "covered", [1])
 
+def count_timeline(
+    spans: DataFrame, keys: Sequence[str], total: str, subsets: Mapping[str, str], split_by: Sequence[str] = ()
+) -> Timeline:
+    """A timeline of how many spans are active (column ``total``), and how many meet each condition of ``subsets``."""
+    return sum_timeline(DAYS.cut(spans), keys, {total: "1", **subsets}, split_by)
 
-def with_covered_time(periods: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``covered_micros``: how much of each period lies under at least one span of the same keys.
 
-    ``periods`` are distinct rows with span columns. Here no span includes its last instant, so
-    lengths are plain differences.
-    """
-    lasting = spans.where("span_start < span_end").withColumn("span_end", F.expr("span_end - 1"))
-    join_keys = ["day_slot", *keys]
-    cover = cover_timeline(lasting, keys).segments.selectExpr(
-        *(f"{key} AS _cover_{key}" for key in join_keys), "span_start AS _cover_start", "span_end + 1 AS _cover_end"
-    )
-    same_keys = " AND ".join(f"{key} = _cover_{key}" for key in join_keys)
-    start, end = "greatest(span_start, _cover_start)", "least(span_end, _cover_end)"
-    return (
-        with_day_slots(periods)
-        .join(cover.hint("merge"), F.expr(f"{same_keys} AND {start} < {end}"), "left")
-        .groupBy(*periods.columns)
-        .agg(F.expr(f"sum(IF(_cover_start IS NULL, 0, {_slot_clock(end)} - {_slot_clock(start)})) AS covered_micros"))
-    )
+def reach_timeline(spans: DataFrame, keys: Sequence[str], memory: int) -> Timeline:
+    """A timeline of ``reach``, the latest end of the spans that have begun, until ``memory`` microseconds after it."""
+    group = [DAYS.column, *keys]
+    in_order = Window.partitionBy(*group).orderBy("span_start")
+    reach = F.max("reach").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
+    def sweep(rows: DataFrame) -> DataFrame:
+        starts = rows.groupBy(*group, "span_start").agg(F.max("reach").alias("reach"))
+        end = F.least(F.lead("span_start").over(in_order) - 1, reach + memory)
+        return starts.select(*group, "span_start", end.alias("span_end"), reach.alias("reach"))
 
-def _slot_clock(instant: str) -> str:
-    """SQL for the reading at ``instant`` of a clock that runs only on the days of the row's ``day_slot``."""
-    turn = DAY * DAY_RING.slots
-    since_slot = f"{instant} - day_slot * {DAY}"
-    return f"({bin_sql(since_slot, turn)} * {DAY} + least(pmod({since_slot}, {turn}), {DAY}))"
+    remembered = spans.withColumns({"reach": F.col("span_end"), "span_end": F.col("span_end") + memory})
+    return swept_timeline(DAYS.cut(remembered), keys, sweep)
 
 
-def _net_changes(pieces: DataFrame, keys: Sequence[str], weights: Mapping[str, str]) -> DataFrame:
-    edges = span_edges(pieces, ["day_slot", *keys], weights)
-    return edges.groupBy("day_slot", *keys, "at").agg(*(F.sum(name).alias(name) for name in weights))
-
+def cover_timeline(spans: DataFrame, keys: Sequence[str]) -> Timeline:
+    """A timeline whose one value, ``covered``, is true wherever any span is active.
 
-def _sweep(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy("day_slot", *keys).orderBy("at")
+    A session window with each piece's own length as its gap merges all that overlap. The more spans
+    a day has, the more of them merge, so this timeline is not measured.
+    """
+    seconds = F.expr("CAST(span_end + 1 - span_start AS DECIMAL(18, 0)) * 0.000001")
+    session = F.session_window(F.timestamp_micros("span_start"), F.make_interval(secs=seconds))
+    merged = DAYS.cut(spans).groupBy(DAYS.column, *keys, session).count()
+    bounds = ("unix_micros(session_window.start) AS span_start", "unix_micros(session_window.end) - 1 AS span_end")
+    return Timeline(merged.selectExpr(DAYS.column, *keys, *bounds, "true AS covered"), keys)
 
 
-def _segment_bounds(sweep: WindowSpec) -> list[Column]:
-    return [F.col("day_slot"), F.col("at").alias("span_start"), (F.lead("at").over(sweep) - 1).alias("span_end")]
+def _with_parts(rows: DataFrame, busy_days: DataFrame) -> DataFrame:
+    return rows.join(busy_days, busy_days.drop("_parts").columns, "left").fillna(1, ["_parts"])

@@ -1,6 +1,6 @@
 """The whole study: from delivered CSV files to printed reports and stored documents."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from eventimpact.reports.display import COMPARISON_TABLE, IMPACT_TABLE, RAIN_SHARE_TABLE
 from eventimpact.reports.documents import all_documents, current_run_time
-from eventimpact.reports.tally import report_grid
+from eventimpact.reports.tally import stored_grid
 from eventimpact.scope import ReportScope, in_cities
-from eventimpact.scratch import materialize
 from eventimpact.sources.feeds import TRAFFIC_FEED, WEATHER_FEED
 from eventimpact.sources.landing import stage_and_land
 from eventimpact.sources.staging import stage_if_absent, staged_copy
@@ -26,8 +25,9 @@ RUN_ANALYSES = (DISTRIBUTION_ANALYSIS, PROPORTION_ANALYSIS, CITY_ANALYSIS)
 class AnalysisRun:
     """One run of the study. Its progress lies in storage, so a run with the same id takes up where it stopped.
 
-    The documents are first written to the run's own folder and then stored one analysis type at a
-    time. The store records each type together with its documents, so none is lost or stored twice.
+    The documents are first written to the run's own folder and then stored, all at once or some types
+    ahead of the others. The store records each type together with its documents, so none is lost or
+    stored twice.
     """
 
     spark: SparkSession
@@ -46,7 +46,7 @@ class AnalysisRun:
         """Print the reports and write the run's documents, unless that has been done. One join feeds them all."""
 
         def write_documents(path: str) -> None:
-            grid = materialize(report_grid(traffic, weather, scope.all_cities, scope.types), "grid")
+            grid = stored_grid(traffic, weather, scope.all_cities, scope.types)
             self._print_reports(grid, scope)
             all_documents(traffic, in_cities(grid, scope.cities), run_time or current_run_time()).write.parquet(path)
 
@@ -57,16 +57,16 @@ class AnalysisRun:
         stored = self._stored_analyses()
         return [name for name in RUN_ANALYSES if name not in stored]
 
-    def store_analysis(self, analysis_type: str) -> None:
-        """Replace the stored documents of one type with the run's; if the run has none, the old ones stay."""
-        batch = self.documents().where(F.col("analysis_type") == analysis_type)
-        progress = {self.run_id: [*self._stored_analyses(), analysis_type]}
+    def store_analyses(self, analysis_types: Sequence[str]) -> None:
+        """Replace the stored documents of these types with the run's; where the run has none, the old ones stay."""
+        batch = self.documents().where(F.col("analysis_type").isin(list(analysis_types)))
+        progress = {self.run_id: [*self._stored_analyses(), *analysis_types]}
         self.store.replace_by_type(batch, origin=self.run_id, note=progress)
 
     def finish(self) -> int:
         """Store whatever is pending and return how many documents the run has stored in all."""
-        for analysis_type in self.pending_analyses():
-            self.store_analysis(analysis_type)
+        if pending := self.pending_analyses():
+            self.store_analyses(pending)
         total = self.stored_documents().count()
         self.report(f"Documents stored: {total:,}")
         return total

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventimpact.functions.clock import to_instant
-from eventimpact.operators.timeline import DAY_RING, day_pieces, sum_timeline, with_day_slots
+from eventimpact.operators.spans import DAYS
+from eventimpact.operators.timeline import sum_timeline
 from eventimpact.plans.incremental_sums import IncrementalSums, Ledger
 from eventimpact.rain.events import rain_spans
 from eventimpact.reports.tally import RAIN_BANDS, band_sums, rain_comparison, tally_schema
+from eventimpact.scratch import materialize
 from eventimpact.sources.versioned_table import VersionedTable
 
 _FEEDS = {
     "traffic": ("type", "severity", "city", "start_time"),
     "weather": ("type", "severity", "city", "start_time", "end_time"),
 }
-_CITY_DAY = ["day_slot", "city"]
+_CITY_DAY = [DAYS.column, "city"]
 
 # What a ledger row weighs in each band after the delivery, less what it weighed before.
 _BAND_CHANGES = {
@@ -46,27 +48,20 @@ def _tally_change(traffic: Ledger, weather: Ledger) -> DataFrame:
     Late or revised rain also changes how old traffic counts, but only on the days and in the cities
     that it touches. So just the touched city-days of both ledgers are matched again.
     """
-    touched = (
-        _dated(traffic.added)
-        .select(*_CITY_DAY)
-        .union(with_day_slots(rain_spans(weather.added)).select(*_CITY_DAY))
-        .distinct()
-    )
-    # An undated event has no day; it is always dry, so it matters only in the delivery that adds it.
-    events = (
-        _dated(traffic.earlier)
-        .join(touched, _CITY_DAY, "left_semi")
-        .withColumn("earlier_sign", F.col("sign"))
-        .unionByName(_dated(traffic.added).withColumn("earlier_sign", F.lit(0)))
-        .drop("day_slot")
-    )
-    reports = weather.earlier.withColumn("earlier_sign", F.col("sign")).unionByName(
-        weather.added.withColumn("earlier_sign", F.lit(0))
-    )
-    pieces = day_pieces(rain_spans(reports)).join(touched, _CITY_DAY, "left_semi")
+    events = _dated(traffic.added).withColumn("earlier_sign", F.lit(0))
+    rain = _rain_pieces(weather.added).withColumn("earlier_sign", F.lit(0))
+    if traffic.earlier is not None:
+        touched = materialize(events.select(*_CITY_DAY).union(rain.select(*_CITY_DAY)).distinct(), "touched-days")
+
+        def again(rows: DataFrame) -> DataFrame:
+            return rows.join(touched, _CITY_DAY, "left_semi").withColumn("earlier_sign", F.col("sign"))
+
+        events = events.unionByName(again(_dated(traffic.earlier)))
+        rain = rain.unionByName(again(_rain_pieces(weather.earlier)))
+
     weights = {"rain_before": "earlier_sign", "rain_after": "sign"}
     return (
-        sum_timeline(pieces, ["city"], weights, where="rain_before > 0 OR rain_after > 0")
+        sum_timeline(rain, ["city"], weights)
         .look_up(events, F.col("at"))
         .fillna(0, list(weights))
         .groupBy("city", "type")
@@ -75,5 +70,10 @@ def _tally_change(traffic: Ledger, weather: Ledger) -> DataFrame:
 
 
 def _dated(traffic: DataFrame) -> DataFrame:
+    """An undated event has no day. It is always dry, so it matters only in the delivery that adds it."""
     reported = traffic.where("city IS NOT NULL AND type IS NOT NULL")
-    return reported.withColumn("at", to_instant("start_time")).withColumn("day_slot", DAY_RING.slot_at("at"))
+    return DAYS.place(reported.withColumn("at", to_instant("start_time")), "at")
+
+
+def _rain_pieces(weather: DataFrame) -> DataFrame:
+    return DAYS.cut(rain_spans(weather))

@@ -12,15 +12,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from eventimpact.operators.revisions import revision_changes
+from eventimpact.operators.revisions import current_reports, revision_changes
 from eventimpact.sources.versioned_table import VersionedTable
 
 
 class Ledger(NamedTuple):
-    """A feed's signed reports: those from before a delivery, and those that it adds."""
+    """A feed's signed reports: those from before a delivery (None before the first), and those that it adds."""
 
-    earlier: DataFrame
+    earlier: DataFrame | None
     added: DataFrame
 
 
@@ -29,20 +30,21 @@ class IncrementalSums:
     """A ``table`` of integer sums by ``keys``.
 
     ``feeds`` names the report columns that each feed's ledger keeps, and ``change`` computes from the
-    ledgers what a delivery adds to the sums. The table's manifest lists the ledger folders that it
-    reflects, so sums and ledgers advance together or not at all.
+    ledgers what a delivery adds to the sums. Each delivery adds one folder, a *page*, to every ledger.
+    The table's manifest lists the pages that it reflects, so sums and ledgers advance together or not
+    at all. Beyond ``max_pages`` they are merged into one, so that a stream leaves no ever longer trail.
     """
 
     table: VersionedTable
     keys: Sequence[str]
     feeds: Mapping[str, Sequence[str]]
     change: Callable[..., DataFrame]
+    max_pages: int = 64
 
     def refresh(self, **deliveries: DataFrame) -> bool:
         """Take in one delivery of reports per feed; return whether it held anything new."""
-        entries = self.table.note or []
-        entry = uuid.uuid4().hex
-        ledgers = {feed: self._extend(feed, entries, entry, deliveries[feed]) for feed in self.feeds}
+        pages, page = self.table.note or [], uuid.uuid4().hex
+        ledgers = {feed: self._add_page(feed, pages, page, deliveries[feed]) for feed in self.feeds}
         if all(ledger.added.isEmpty() for ledger in ledgers.values()):
             return False
 
@@ -54,16 +56,28 @@ class IncrementalSums:
             .agg(*(F.sum(name).alias(name) for name in measures))
             .where(" OR ".join(f"{name} != 0" for name in measures))
         )
-        self.table.replace(sums, note=[*entries, entry])
+        self.table.replace(sums, note=[*pages, page] if len(pages) < self.max_pages else [self._merge_pages(ledgers)])
         return True
 
-    def _extend(self, feed: str, entries: Sequence[str], entry: str, delivery: DataFrame) -> Ledger:
-        folder = f"{self.table.path}/ledgers/{feed}"
-        schema = delivery.selectExpr("event_id", "reported_at", *self.feeds[feed], "1 AS sign").schema
+    def _add_page(self, feed: str, pages: Sequence[str], page: str, delivery: DataFrame) -> Ledger:
+        changes, earlier = self._as_first_page(feed, delivery), None
+        if pages:
+            earlier = self._read(feed, pages, changes.schema)
+            changes = revision_changes(earlier.where("sign > 0"), delivery, self.feeds[feed])
+        changes.write.parquet(self._folder(feed, page))
+        return Ledger(earlier, self._read(feed, [page], changes.schema))
 
-        def read(names: Sequence[str]) -> DataFrame:
-            return self.table.spark.read.schema(schema).parquet(*(f"{folder}/{name}" for name in names))
+    def _merge_pages(self, ledgers: Mapping[str, Ledger]) -> str:
+        page = uuid.uuid4().hex
+        for feed, ledger in ledgers.items():
+            self._as_first_page(feed, ledger.earlier.union(ledger.added)).write.parquet(self._folder(feed, page))
+        return page
 
-        earlier = read(entries)
-        revision_changes(earlier.where("sign > 0"), delivery, self.feeds[feed]).write.parquet(f"{folder}/{entry}")
-        return Ledger(earlier, read([entry]))
+    def _as_first_page(self, feed: str, reports: DataFrame) -> DataFrame:
+        return current_reports(reports, ["reported_at", *self.feeds[feed]]).withColumn("sign", F.lit(1))
+
+    def _read(self, feed: str, pages: Sequence[str], schema: StructType) -> DataFrame:
+        return self.table.spark.read.schema(schema).parquet(*(self._folder(feed, page) for page in pages))
+
+    def _folder(self, feed: str, page: str) -> str:
+        return f"{self.table.path}/ledgers/{feed}/{page}"

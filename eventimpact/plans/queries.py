@@ -47,7 +47,7 @@ def resume_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
         return run
 
     stopped = start()
-    stopped.store_analysis(stopped.pending_analyses()[0])
+    stopped.store_analyses(stopped.pending_analyses()[:1])
     resumed = start()
     resumed.finish()
     return store_summary(store.documents(), resumed.run_id)

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventimpact.functions.csv_text import field_text, has_fields, is_decimal, raw_fields, read_integer, read_time
+from eventimpact.operators.partitioning import across_cores
+from eventimpact.scratch import materialize
 from eventimpact.sources.feeds import Feed, is_record
 
 # Column types from the narrowest, each with its bit in the set of types that a value fits.
@@ -20,12 +22,11 @@ _QUARANTINE_COLUMNS = ("source", "line_id", "file_name", "line_no", "reason", "l
 
 def count_records(deliveries: Mapping[Feed, DataFrame]) -> DataFrame:
     """The number of files and records of each feed."""
+    totals = F.count("*").alias("files"), F.expr("coalesce(sum(records), 0) AS records")
     counts = (
         lines.groupBy("file_name")
         .agg(F.count_if(is_record()).alias("records"))
-        .agg(
-            F.lit(feed.name).alias("source"), F.count("*").alias("files"), F.expr("coalesce(sum(records), 0) AS records")
-        )
+        .agg(F.lit(feed.name).alias("source"), *totals)
         for feed, lines in deliveries.items()
     )
     return reduce(DataFrame.union, counts).withColumn("records_text", F.format_number("records", 0))
@@ -36,19 +37,19 @@ def infer_column_types(deliveries: Mapping[Feed, DataFrame]) -> DataFrame:
 
     Where the two differ, some other file widens the column. Files without a header are ignored.
     """
-    lines = reduce(DataFrame.union, (rows.withColumn("source", F.lit(feed.name)) for feed, rows in deliveries.items()))
+    lines = _with_source(deliveries)
+    records = _with_source({feed: _records(rows) for feed, rows in deliveries.items()})
     file = ["source", "file_name"]
     fields = F.posexplode(raw_fields("line")).alias("position", "field")
 
     headers = lines.where("line_no = 1").groupBy(*file).agg(F.min_by("line", "line_id").alias("line"))
     fitting = (
-        lines.where(is_record())
-        .select(*file, fields)
+        records.select(*file, fields)
         .withColumn("field", field_text("field"))
         .groupBy(*file, "position")
         .agg(F.bit_and(_types_that_fit("field")).alias("file_fits"))
     )
-    per_file = headers.select(*file, fields).join(fitting, [*file, "position"], "left")
+    per_file = materialize(headers.select(*file, fields).join(fitting, [*file, "position"], "left"), "column-types")
     per_source = per_file.groupBy("source", "position").agg(F.bit_and("file_fits").alias("source_fits"))
     return per_file.join(per_source, ["source", "position"]).select(
         *file,
@@ -63,7 +64,7 @@ def check_records(lines: DataFrame, feed: Feed) -> DataFrame:
     """Each record, typed, with the first ``reason`` why it is unusable and its ``line``; both are null if it is fine."""
     slots = {name: f"field_{position}" for position, name in enumerate(feed.header)}
     split = (
-        lines.where(is_record())
+        _records(lines)
         .withColumn("fields", raw_fields("line"))
         .withColumns({slot: field_text(F.get("fields", position)) for position, slot in enumerate(slots.values())})
     )
@@ -105,11 +106,23 @@ def quarantine(deliveries: Mapping[Feed, DataFrame], folder: str) -> DataFrame:
     return failed.sparkSession.read.schema(failed.schema).parquet(f"{folder}/quarantine")
 
 
+def _records(lines: DataFrame) -> DataFrame:
+    return across_cores(lines.where(is_record()), "line_id")
+
+
+def _with_source(tables: Mapping[Feed, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (rows.withColumn("source", F.lit(feed.name)) for feed, rows in tables.items()))
+
+
 def _types_that_fit(text: str) -> Column:
-    """The bits of the types that a value fits; null for a missing value, which rules nothing out."""
+    """The bits of the types that a value fits; null for a missing value, which rules nothing out.
+
+    Text that sorts after the digits, as all words do, is ruled out without trying any pattern.
+    """
     as_int, as_bigint, as_double, as_time = _TYPE_BITS.values()
     return (
-        F.when(read_integer(text).isNotNull(), as_int | as_bigint | as_double)
+        F.when(F.col(text) >= ":", 0)
+        .when(read_integer(text).isNotNull(), as_int | as_bigint | as_double)
         .when(read_integer(text, "bigint").isNotNull(), as_bigint | as_double)
         .when(is_decimal(text), as_double)
         .when(read_time(text).isNotNull(), as_time)

@@ -1,10 +1,12 @@
 """Rain reports and their intensity."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventimpact.functions.columns import translate
-from eventimpact.operators.interval_join import to_spans
+from eventimpact.operators.spans import to_spans
 
 # The weather type that counts as rain, and the label of traffic that meets no weather.
 RAIN = "Rain"
@@ -13,7 +15,10 @@ NO_WEATHER = "No Weather Event"
 # The intensity code of each rain severity. Any other severity, or none, has code 0.
 RAIN_CODES = {"Light": 1, "Moderate": 2, "Heavy": 3}
 UNKNOWN_CODE = 0
-ALL_CODES = (UNKNOWN_CODE, *RAIN_CODES.values())
+
+# For counting the active rain rows by code: a column name for each code, and the rows that it counts.
+_CODE_COLUMNS = {code: f"code_{code}" for code in (UNKNOWN_CODE, *RAIN_CODES.values())}
+CODE_COUNTS = {name: f"rain_code = {code}" for code, name in _CODE_COLUMNS.items()}
 
 
 def rain_code(severity: str = "severity") -> Column:
@@ -21,6 +26,11 @@ def rain_code(severity: str = "severity") -> Column:
     return F.coalesce(translate(severity, RAIN_CODES), F.lit(UNKNOWN_CODE))
 
 
+def highest_code(count: Callable[[str], Column] = F.col) -> Column:
+    """The highest code with active rain, or null; ``count`` gives the number for a column of ``CODE_COUNTS``."""
+    return F.greatest(*(F.when(count(name) > 0, code) for code, name in _CODE_COLUMNS.items()))
+
+
 def coded_rain(weather: DataFrame) -> DataFrame:
     """The weather rows that report rain, usable or not, with their ``rain_code``."""
     return weather.where(F.col("type") == RAIN).withColumn("rain_code", rain_code())

@@ -7,6 +7,7 @@ forms the pairs; the others look the row up in a timeline and return one row for
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,10 @@ from eventimpact.functions.columns import translate
 from eventimpact.operators.best_span import best_span_timeline
 from eventimpact.operators.interval_join import join_points_to_spans
 from eventimpact.operators.revisions import current_reports
-from eventimpact.operators.timeline import Timeline, count_timeline, cover_timeline, level_timeline
-from eventimpact.rain.events import ALL_CODES, NO_WEATHER, RAIN, RAIN_CODES, UNKNOWN_CODE, rain_spans
+from eventimpact.operators.spans import DAYS
+from eventimpact.operators.timeline import Timeline, count_timeline, cover_timeline, sum_timeline
+from eventimpact.rain.events import CODE_COUNTS, NO_WEATHER, RAIN, RAIN_CODES, UNKNOWN_CODE, highest_code, rain_spans
+from eventimpact.scratch import materialize
 
 DRY = "Dry"
 RAIN_CONDITIONS = {code: name for name, code in RAIN_CODES.items()} | {UNKNOWN_CODE: "Unknown"}
@@ -77,9 +80,9 @@ def side_means() -> list[Column]:
 
 def with_condition(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     """Add ``condition``: the strongest rain at the row's start (Heavy, Moderate, Light, Unknown), or Dry."""
-    timeline = level_timeline(rain_spans(weather), ["city"], "rain_code", ALL_CODES)
-    condition = F.coalesce(translate("rain_code", RAIN_CONDITIONS), F.lit(DRY))
-    return timeline.look_up(traffic, to_instant("start_time")).withColumn("condition", condition).drop("rain_code")
+    counts = sum_timeline(DAYS.cut(rain_spans(weather)), ["city"], CODE_COUNTS)
+    named = counts.segments.withColumn("condition", translate(highest_code(), RAIN_CONDITIONS)).drop(*CODE_COUNTS)
+    return replace(counts, segments=named).look_up(traffic, to_instant("start_time")).fillna(DRY, "condition")
 
 
 def strongest_rain_per_event(traffic: DataFrame, weather: DataFrame) -> DataFrame:
@@ -89,8 +92,9 @@ def strongest_rain_per_event(traffic: DataFrame, weather: DataFrame) -> DataFram
     """
     events = current_reports(traffic, ["type", "severity", "city", "start_time"])
     rain = rain_spans(current_reports(weather, ["type", "severity", "city", "start_time", "end_time"]))
+    rain = rain.selectExpr("city", "span_start", "span_end", "event_id AS weather_event_id", "rain_code")
     timeline = best_span_timeline(
-        rain.withColumnRenamed("event_id", "weather_event_id"),
+        materialize(rain, "rain"),
         ["city"],
         merit=[F.col("rain_code"), F.col("span_start"), F.bitwise_not("weather_event_id")],
         values=["weather_event_id", "rain_code"],
@@ -105,17 +109,22 @@ def fanout_audit(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     """Measure per city how far overlapping rain and namesakes in other states inflate the pairs.
 
     The pairs across states are those whose rain has a state, less those whose rain has the row's own.
+    Only wet rows can have such pairs, so the dry ones lose their start and are merged before that second match.
     """
-    by_name = with_rain_counts(traffic, weather, subsets={"with_state": "state IS NOT NULL"})
-    by_state = with_rain_counts(by_name, weather, total="in_state", keys=("city", "state"))
+    by_name = (
+        with_rain_counts(traffic, weather, subsets={"with_state": "state IS NOT NULL"})
+        .groupBy("city", "state", F.expr("IF(matches > 0, start_time, NULL) AS start_time"), "matches", "with_state")
+        .agg(F.count("*").alias("n"))
+    )
     return (
-        by_state.groupBy("city")
+        with_rain_counts(by_name, weather, total="in_state", keys=("city", "state"))
+        .groupBy("city")
         .agg(
-            F.count("*").alias("traffic_rows"),
-            F.expr("count_if(matches > 0) AS wet_rows"),
-            F.expr("sum(greatest(matches, 1)) AS joined_rows"),
+            F.sum("n").alias("traffic_rows"),
+            F.expr("sum(IF(matches > 0, n, 0)) AS wet_rows"),
+            F.expr("sum(n * greatest(matches, 1)) AS joined_rows"),
             F.max("matches").alias("max_matches"),
-            F.expr("sum(IF(state IS NULL, 0, with_state - in_state)) AS cross_state_pairs"),
+            F.expr("sum(IF(state IS NULL, 0, n * (with_state - in_state))) AS cross_state_pairs"),
         )
         .withColumn("fanout", F.expr("joined_rows / traffic_rows"))
     )

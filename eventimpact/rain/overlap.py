@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventimpact.functions.clock import SECOND, to_instant
-from eventimpact.operators.interval_join import to_spans
 from eventimpact.operators.revisions import current_reports
-from eventimpact.operators.running import with_sums_within
-from eventimpact.operators.timeline import with_covered_time
+from eventimpact.operators.span_totals import with_covered_time, with_sums_within
+from eventimpact.operators.spans import to_spans
 from eventimpact.rain.events import coded_rain, rain_spans
+from eventimpact.scratch import materialize
 from eventimpact.traffic import IS_ACCIDENT
 
 
@@ -25,14 +25,8 @@ def rain_seconds_per_event(traffic: DataFrame, weather: DataFrame) -> DataFrame:
 def traffic_per_rain_event(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     """For each current rain event, the traffic rows that start in its city while it lasts."""
     rain = coded_rain(current_reports(weather, ["type", "severity", "city", "start_time", "end_time"]))
-    usable = F.expr("start_time <= end_time")
-    spans = rain.select(
-        "event_id",
-        "city",
-        "severity",
-        F.when(usable, to_instant("start_time")).alias("span_start"),
-        F.when(usable, to_instant("end_time")).alias("span_end"),
-    )
+    bounds = to_instant("start_time").alias("span_start"), to_instant("end_time").alias("span_end")
+    spans = materialize(rain.select("event_id", "city", "severity", *bounds), "rain")
     measures = {
         "traffic_rows": "1",
         "accidents": f"IF({IS_ACCIDENT}, 1, 0)",

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from eventimpact.functions.clock import SECOND, from_instant
 from eventimpact.operators.running import instants_with_history, merge_runs
-from eventimpact.operators.timeline import highest_level, span_edges
-from eventimpact.rain.events import ALL_CODES, rain_spans
+from eventimpact.operators.spans import span_edges, without_last_instant
+from eventimpact.rain.events import CODE_COUNTS, highest_code, rain_spans
 
 
 def rain_onsets(weather: DataFrame) -> DataFrame:
@@ -38,16 +38,12 @@ def intensity_stretches(weather: DataFrame) -> DataFrame:
 
     Rows and stretches alike include their start but not their end, so touching rows join seamlessly.
     """
-    lasting = rain_spans(weather.where("start_time < end_time")).withColumn("span_end", F.expr("span_end - 1"))
-    counted = {f"code_{code}": f"rain_code = {code}" for code in ALL_CODES}
+    edges = span_edges(without_last_instant(rain_spans(weather)), ["city"], CODE_COUNTS)
+    old = highest_code(lambda name: F.col(f"{name}_before"))
+    new = highest_code(lambda name: F.col(f"{name}_before") + F.col(name))
     turns = (
-        instants_with_history(span_edges(lasting, ["city"], counted), ["city"], dict.fromkeys(counted, F.sum))
-        .select(
-            "city",
-            "at",
-            highest_level({code: f"code_{code}_before" for code in ALL_CODES}).alias("old"),
-            highest_level({code: f"code_{code}_before + code_{code}" for code in ALL_CODES}).alias("new"),
-        )
+        instants_with_history(edges, ["city"], dict.fromkeys(CODE_COUNTS, F.sum))
+        .select("city", "at", old.alias("old"), new.alias("new"))
         .where("old IS DISTINCT FROM new")
     )
     # A turn closes the stretch of the old code and opens that of the new one.

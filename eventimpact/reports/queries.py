@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventimpact.reports import distributions, documents, severity
 from eventimpact.reports.display import COMPARISON_TABLE, IMPACT_TABLE, RAIN_SHARE_TABLE
-from eventimpact.reports.tally import report_grid
+from eventimpact.reports.tally import report_grid, stored_grid
 from eventimpact.scope import ReportScope
-from eventimpact.scratch import materialize
 from eventimpact.sources.tables import Tables
 
 
@@ -90,7 +89,7 @@ def proportion_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed city's document of shares by rain intensity; the rain-only shares are also printed."""
     tables = Tables(spark, data_dir)
     scope = tables.report_scope()
-    grid = materialize(_grid(tables, scope, scope.cities), "grid")
+    grid = stored_grid(tables.traffic, tables.weather, scope.cities, scope.types)
     for table in RAIN_SHARE_TABLE.render(grid, scope.cities):
         print(table)
     return documents.proportion_documents(grid, documents.current_run_time())
@@ -107,7 +106,7 @@ def all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution, proportion and city documents as one batch of JSON bodies, ready to store or export."""
     tables = Tables(spark, data_dir)
     scope = tables.report_scope()
-    grid = materialize(_grid(tables, scope, scope.cities), "grid")
+    grid = stored_grid(tables.traffic, tables.weather, scope.cities, scope.types)
     return documents.all_documents(tables.traffic, grid, documents.current_run_time())
 
 

@@ -1,14 +1,13 @@
 """Flat reports of traffic severity with and without rain."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventimpact.functions.clock import to_instant
 from eventimpact.functions.columns import all_present
-from eventimpact.operators.interval_join import to_spans
+from eventimpact.operators.spans import to_spans
 from eventimpact.operators.timeline import count_timeline
 from eventimpact.rain.events import NO_WEATHER
 from eventimpact.reports.tally import (
@@ -98,9 +97,8 @@ def severity_by_weather(
     """
     kinds = weather if weather_types is None else of_types(weather, weather_types)
     spans = to_spans(kinds.where(all_present("city", "type"))).withColumnRenamed("type", "weather_type")
-    per_kind = count_timeline(spans, ["city", "weather_type"], "matches", {})
     return (
-        replace(per_kind, keys=["city"])
+        count_timeline(spans, ["city"], "matches", {}, split_by=["weather_type"])
         .look_up(traffic.where(all_present("city", "type")), to_instant("start_time"))
         .fillna(NO_WEATHER, "weather_type")
         .groupBy("city", "type", "weather_type")

@@ -7,17 +7,16 @@ pairs. For each *band* a tally holds ``<band>_count``, ``<band>_rated`` (those w
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventimpact.functions.clock import to_instant
 from eventimpact.functions.columns import text_array
-from eventimpact.operators.interval_join import fits_broadcast
 from eventimpact.operators.timeline import Timeline, count_timeline
 from eventimpact.rain.events import RAIN_CODES, coded_rain, rain_spans
 from eventimpact.scope import in_cities
+from eventimpact.scratch import materialize
 
 INTENSITIES = {name.lower(): f"rain_code = {code}" for name, code in RAIN_CODES.items()}
 
@@ -28,18 +27,9 @@ ALL_BANDS = RAIN_BANDS | {name: f"coalesce({name}, 0)" for name in INTENSITIES}
 _MEASURES = {"count": "1", "rated": "IF(severity IS NULL, 0, 1)", "sum": "coalesce(severity, 0)"}
 
 
-def rain_count_timeline(
-    weather: DataFrame, keys: Sequence[str] = ("city",), cities: Sequence[str] | None = None
-) -> Timeline:
-    """How many rain rows are active, in all (``matches``) and by intensity.
-
-    The rain of a few ``cities`` may well be small, so it is measured and, if it fits, broadcast.
-    Their traffic is then tallied without being shuffled.
-    """
-    if cities is None:
-        return count_timeline(rain_spans(weather), keys, "matches", INTENSITIES)
-    spans = rain_spans(in_cities(weather, cities))
-    return replace(count_timeline(spans, keys, "matches", INTENSITIES), small=fits_broadcast(spans, keys))
+def rain_count_timeline(weather: DataFrame, keys: Sequence[str] = ("city",)) -> Timeline:
+    """How many rain rows are active, in all (``matches``) and by intensity."""
+    return count_timeline(rain_spans(weather), keys, "matches", INTENSITIES)
 
 
 def band_sums(bands: Mapping[str, str]) -> list[Column]:
@@ -85,26 +75,30 @@ def report_grid(traffic: DataFrame, weather: DataFrame, cities: Sequence[str], t
 
     Each city has one more row, with a null type, for all its other traffic. ``city_no`` and
     ``type_no`` give the print order; ``traffic_events`` and ``weather_events`` count the whole
-    city's traffic and rain rows. Since the lists fix the size of the grid, its parts are broadcast
-    and whatever is derived from it runs in one task.
+    city's traffic and rain rows. The two lists fix the size of the grid, so once the rows are
+    summed, one task fills it in and derives the reports from it.
     """
-    listed_type = F.when(F.col("type").isin(list(types)), F.col("type"))
-    rows = in_cities(traffic, cities).withColumn("type", listed_type)
-    sums = tally(rows, rain_count_timeline(weather, cities=cities), ["city", "type"], ALL_BANDS)
-    rain_rows = coded_rain(in_cities(weather, cities)).groupBy("city").agg(F.count("*").alias("weather_events"))
+    traffic, weather = in_cities(traffic, cities), in_cities(weather, cities)
+    listed = traffic.withColumn("type", F.when(F.col("type").isin(list(types)), F.col("type")))
+    sums = tally(listed, rain_count_timeline(weather), ["city", "type"], ALL_BANDS)
+    rain_rows = coded_rain(weather).groupBy("city").agg(F.count("*").alias("rain_rows"))
     cells = (
         traffic.sparkSession.range(1, numPartitions=1)
         .select(F.posexplode(text_array(cities)).alias("city_no", "city"))
         .select("*", F.posexplode(text_array([*types, None])).alias("type_no", "type"))
     )
+    parts = cells.unionByName(sums, allowMissingColumns=True).unionByName(rain_rows, allowMissingColumns=True)
+    figures = [F.expr(f"coalesce(max({name}), 0) AS {name}") for name in parts.drop("city", "type").columns]
+    city = Window.partitionBy("city")
     return (
-        cells.join(
-            F.broadcast(sums.withColumnsRenamed({"city": "_city", "type": "_type"})),
-            F.expr("city = _city AND type <=> _type"),
-            "left",
-        )
-        .drop("_city", "_type")
-        .join(F.broadcast(rain_rows), "city", "left")
-        .fillna(0)
-        .withColumn("traffic_events", F.sum("traffic_rows").over(Window.partitionBy("city")))
+        parts.coalesce(1)
+        .groupBy("city", "type")
+        .agg(*figures)
+        .withColumn("traffic_events", F.sum("traffic_rows").over(city))
+        .withColumn("weather_events", F.sum("rain_rows").over(city))
     )
+
+
+def stored_grid(traffic: DataFrame, weather: DataFrame, cities: Sequence[str], types: Sequence[str]) -> DataFrame:
+    """The ``report_grid`` computed once, for deriving several reports from one pass over the events."""
+    return materialize(report_grid(traffic, weather, cities, types), "grid").coalesce(1)

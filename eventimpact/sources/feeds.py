@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from eventimpact.functions.columns import position_in_partition
 from eventimpact.functions.csv_text import is_blank, read_integer, read_time
 
-LINES_PER_FILE = 500_000
-
 _RFC_4180 = {"header": "true", "escape": '"'}
 _READ_OPTIONS = _RFC_4180 | {"enforceSchema": "false", "recursiveFileLookup": "true"}
 
@@ -58,6 +57,7 @@ class Feed:
         return replace(self, header=tuple(spark.read.options(**_READ_OPTIONS).csv(path).columns))
 
 
+# The headers with which the two feeds are delivered.
 TRAFFIC_FEED = Feed(
     "traffic",
     ("EventId", "Type", "Severity", "Description", "StartTime(UTC)", "EndTime(UTC)", "Street", "City", "State"),
@@ -77,27 +77,17 @@ def is_record() -> Column:
     return (F.col("line_no") > 1) & ~is_blank("line")
 
 
-def write_lines_as_csv(lines: DataFrame, feed: Feed, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
-    """Add the files of a lines table to ``folder``, with their records as they were delivered.
+def write_lines_as_csv(lines: DataFrame, feed: Feed, folder: str) -> None:
+    """Add the records of a lines table to ``folder`` as headered CSV files, each record as it was delivered.
 
-    A long file is written by many tasks, in pieces that each begin with the feed's header.
+    Every task writes the records that it holds to one file, in their delivered order. Nothing is
+    shuffled, and the files come out even in size however uneven the delivered ones were.
     """
-    safe_name = F.regexp_replace(F.right("file_name", F.lit(100)), r"[^A-Za-z0-9.-]", "_")
-    piece = F.concat_ws("-", safe_name, F.expr(f"line_no DIV {lines_per_file}"))
     # Spark's reader would skip a line of tabs as blank; in quotes it is the same record and is kept.
     line = F.when(F.col("line").rlike(r"\A[\x00-\x20]++\z"), F.format_string('"%s"', "line")).otherwise(F.col("line"))
-    records = lines.where(is_record()).select(piece.alias("piece"), "line_no", line.alias("line"))
-    headers = lines.select(piece.alias("piece")).distinct().select("piece", F.lit(1), F.lit(",".join(feed.header)))
-    (
-        records.union(headers)
-        .repartition("piece")
-        .sortWithinPartitions("piece", "line_no")
-        .drop("line_no")
-        .write.mode("append")
-        .option("maxRecordsPerFile", 0)
-        .partitionBy("piece")
-        .text(folder)
-    )
+    header = F.when(position_in_partition() == 0, ",".join(feed.header))
+    records = lines.where(is_record()).sortWithinPartitions("file_name", "line_no")
+    records.select(F.concat_ws("\n", header, line)).write.mode("append").option("maxRecordsPerFile", 0).text(folder)
 
 
 def copy_csv_files(spark: SparkSession, source: str, folder: str) -> None:

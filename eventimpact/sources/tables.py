@@ -57,8 +57,8 @@ class Tables:
     folder: str
 
     def read(self, name: str) -> DataFrame:
-        """Read one of the tables in ``SCHEMAS``."""
-        return read_conformed(self.spark, self.path(name), SCHEMAS[name])
+        """Read one of the tables in ``SCHEMAS``. Declaring the schema saves the job that would infer it."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def path(self, name: str) -> str:
         """Where a table lies."""

@@ -19,8 +19,8 @@ NEAR_MINUTES = 30
 
 def incident_clusters(traffic: DataFrame, metres: float = NEAR_METRES, minutes: int = NEAR_MINUTES) -> DataFrame:
     """Chain each city's nearby events into incidents, so that a pile-up and its tailbacks count as one."""
-    points = _placed_events(traffic).withColumnRenamed("event_id", "point_id")
-    return chain_clusters(points, ["city"], metres, minutes * MINUTE).withColumnRenamed("point_id", "event_id")
+    clusters = chain_clusters(_placed_events(traffic), ["city"], metres, minutes * MINUTE)
+    return clusters.withColumnRenamed("point_id", "event_id")
 
 
 def secondary_incidents(
@@ -28,12 +28,14 @@ def secondary_incidents(
 ) -> DataFrame:
     """For each accident, whether it began in rain and how many events, and accidents, began nearby soon after."""
     events = materialize(_placed_events(traffic), "events")
-    spot = ["at", *AXES, "city"]
-    counts = ["followers", "follower_accidents"]
-    spots = events.groupBy(*spot).agg(F.count("*"), F.count_if(F.expr(IS_ACCIDENT))).toDF(*spot, *counts)
-    found = sum_followers(spots, ["city"], "follower_accidents > 0", counts, metres, minutes * MINUTE)
-    accidents = with_wet_flag(events.where(IS_ACCIDENT), weather)
-    return accidents.join(found, spot, "left").select("event_id", "wet", *counts).fillna(0, counts)
+    counts = {"followers": F.expr("1L"), "follower_accidents": F.expr(f"IF({IS_ACCIDENT}, 1L, 0L)")}
+    found = sum_followers(events.withColumns(counts), ["city"], IS_ACCIDENT, list(counts), metres, minutes * MINUTE)
+    return (
+        with_wet_flag(events.where(IS_ACCIDENT), weather)
+        .join(found, "point_id", "left")
+        .selectExpr("point_id AS event_id", "wet", *counts)
+        .fillna(0, list(counts))
+    )
 
 
 def _placed_events(traffic: DataFrame) -> DataFrame:
@@ -42,5 +44,6 @@ def _placed_events(traffic: DataFrame) -> DataFrame:
         current_reports(traffic, ["type", "city", "start_time", "lat", "lng"])
         .where(IS_LOCATED)
         .where(all_present("city", "start_time"))
-        .select("event_id", "type", "city", "start_time", to_instant("start_time").alias("at"), *cartesian())
+        .withColumnRenamed("event_id", "point_id")
+        .select("point_id", "type", "city", "start_time", to_instant("start_time").alias("at"), *cartesian())
     )

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from eventimpact.functions.clock import DAY, HOUR, bin_sql
 from eventimpact.functions.geo import IS_LOCATED
 from eventimpact.operators.components import connected_components
-from eventimpact.operators.interval_join import to_spans
 from eventimpact.operators.revisions import current_reports
+from eventimpact.operators.spans import to_spans
 from eventimpact.rain.events import coded_rain
 from eventimpact.scratch import materialize
 

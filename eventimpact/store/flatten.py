@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventimpact.functions.json_text import is_filled_object, members, without_string_values
+from eventimpact.operators.partitioning import across_cores
 from eventimpact.store.routing import CITY_ANALYSIS, ROUTES
 
 
@@ -17,7 +18,7 @@ def city_rows(documents: DataFrame) -> DataFrame:
     )
     body = members(F.when(is_filled_object("body"), without_string_values("body")))
     entries = (
-        documents.where(is_city_document)
+        across_cores(documents.where(is_city_document), "doc_id")
         .withColumn("types", members(body["traffic_type_analysis"]))
         # An outer explode keeps Spark from parsing each body again to filter out the empty maps.
         .withColumn("type", F.explode_outer(F.array_distinct(F.map_keys("types"))))

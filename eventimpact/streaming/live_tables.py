@@ -1,7 +1,6 @@
 """Stored tables that follow the feeds. No report is too late for them, so they use no watermark."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from eventimpact.functions.clock import MINUTE, bin_sql, from_instant, month_start, to_instant
 from eventimpact.functions.columns import all_present
-from eventimpact.operators.interval_join import fits_broadcast
-from eventimpact.operators.timeline import Timeline
 from eventimpact.plans.incremental_sums import IncrementalSums, Ledger
-from eventimpact.rain.events import RAIN, rain_spans
+from eventimpact.rain.events import RAIN
 from eventimpact.rain.matching import flag_covered, rain_cover
 from eventimpact.reports.tally import RAIN_BANDS, rain_comparison, rain_count_timeline, tally
 from eventimpact.scope import ReportScope, in_cities, of_types
-from eventimpact.scratch import materialize
 from eventimpact.sources.versioned_table import VersionedTable
 from eventimpact.streaming.feed_cleaning import drop_copies
 from eventimpact.streaming.job import StreamJob
@@ -65,7 +61,7 @@ class LiveCityReport(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, weather: DataFrame, scope: ReportScope) -> None:
         super().__init__(spark, folder)
         self._scope = scope
-        self._rain = _stored(rain_count_timeline(weather, cities=scope.cities))
+        self._rain = rain_count_timeline(in_cities(weather, scope.cities)).stored()
         self._table = VersionedTable(spark, f"{folder}/report", self._SCHEMA)
 
     def writers(self, traffic: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -86,7 +82,7 @@ class AccidentSurges(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, weather: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._rain = _stored(replace(rain_cover(weather), small=fits_broadcast(rain_spans(weather), ["city"])))
+        self._rain = rain_cover(weather).stored()
         self._table = VersionedTable(spark, f"{folder}/alerts", self._SCHEMA, partition_by="month")
 
     def writers(self, traffic: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -146,8 +142,3 @@ class StationConditions(StreamJob):
 def _upsert_changes(aggregate: DataFrame, table: VersionedTable, keys: Sequence[str]) -> DataStreamWriter:
     """Write the rows that each batch changes. They hold totals, so writing a batch twice does no harm."""
     return aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed, keys))
-
-
-def _stored(timeline: Timeline) -> Timeline:
-    """Sweep the static rain once, where the stream would do so for every batch."""
-    return replace(timeline, segments=materialize(timeline.segments, "rain-timeline"))

@@ -45,7 +45,9 @@ def difference_intervals(traffic: DataFrame, weather: DataFrame, resamples: int
         return pd.DataFrame(map(partial(_interval, resamples), histogram, group_seed), columns=["ci_low", "ci_high"])
 
     bounds = interval("histogram", F.shiftrightunsigned(F.xxhash64("city", "type", F.lit(seed)), 1))
-    return histograms.withColumn("bounds", bounds).select("city", "type", "wet_n", "dry_n", "difference", "bounds.*")
+    # The histograms are so small that adaptive execution would leave all the draws to one task.
+    spread = histograms.repartition(traffic.sparkSession.sparkContext.defaultParallelism)
+    return spread.withColumn("bounds", bounds).select("city", "type", "wet_n", "dry_n", "difference", "bounds.*")
 
 
 def _interval(resamples: int, histogram: np.ndarray, seed: int) -> np.ndarray:

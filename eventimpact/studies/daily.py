@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventimpact.functions.clock import DAY, HOUR
 from eventimpact.functions.columns import all_present
-from eventimpact.operators.timeline import with_covered_time
+from eventimpact.operators.span_totals import with_covered_time
 from eventimpact.rain.events import rain_spans
 from eventimpact.traffic import IS_ACCIDENT
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from eventimpact.functions.clock import HOUR
 from eventimpact.functions.columns import all_present
-from eventimpact.operators.interval_join import to_spans
-from eventimpact.operators.timeline import with_covered_time
+from eventimpact.operators.span_totals import with_covered_time
+from eventimpact.operators.spans import to_spans
 from eventimpact.rain.events import rain_spans
 from eventimpact.rain.matching import flag_covered, rain_cover, side_counts, with_wet_flag
 from eventimpact.scope import of_types

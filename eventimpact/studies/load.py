@@ -1,29 +1,20 @@
 """How many traffic events does a city have to deal with at once?"""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventimpact.functions.clock import from_instant
-from eventimpact.operators.interval_join import to_spans
+from eventimpact.operators.peaks import peak_overlap
 from eventimpact.operators.revisions import current_reports
-from eventimpact.operators.running import instants_with_history
+from eventimpact.operators.spans import to_spans, without_last_instant
 from eventimpact.rain.matching import flag_covered, rain_cover
 
 
 def peak_open_events(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     """The most current events that each city had open at once, when that first happened, and whether it rained.
 
-    An event is open up to but not including its end. The number open is a running sum over starts and ends.
+    An event is open up to but not including its end.
     """
-    events = current_reports(traffic, ["city", "start_time", "end_time"])
-    changes = to_spans(events.where("city IS NOT NULL AND start_time < end_time")).selectExpr(
-        "city", "inline(array(struct(span_start AS at, 1 AS opened), struct(span_end AS at, -1 AS opened)))"
-    )
-    peaks = (
-        instants_with_history(changes, ["city"], {"opened": F.sum})
-        .withColumn("open_events", F.expr("opened_before + opened"))
-        .groupBy("city")
-        .agg(F.max("open_events").alias("peak_events"), F.expr("max_by(at, struct(open_events, -at)) AS at"))
-        .select("city", "peak_events", from_instant("at").alias("peak_time"))
-    )
-    return flag_covered(peaks, rain_cover(weather), "peak_time", "raining")
+    events = current_reports(traffic, ["city", "start_time", "end_time"]).where("city IS NOT NULL")
+    peaks = peak_overlap(without_last_instant(to_spans(events)), ["city"], "event_id")
+    timed = peaks.select("city", peaks["peak"].alias("peak_events"), from_instant("at").alias("peak_time"))
+    return flag_covered(timed, rain_cover(weather), "peak_time", "raining")

@@ -9,11 +9,12 @@ from eventimpact.functions.clock import HOUR, month_start, time_bin, to_instant
 from eventimpact.functions.columns import all_present, text_array
 from eventimpact.functions.time_zones import local_time
 from eventimpact.operators.interval_join import join_points_to_spans
-from eventimpact.operators.running import instants_with_history
+from eventimpact.operators.timeline import reach_timeline
 from eventimpact.rain.events import rain_spans
 from eventimpact.rain.matching import side_counts, side_means, with_wet_flag
 from eventimpact.rain.spells import rain_onsets
 from eventimpact.scope import of_types
+from eventimpact.scratch import materialize
 
 DRYING_HOURS = (1, 6, 24)
 ONSET_HOURS = 6
@@ -22,38 +23,30 @@ ONSET_HOURS = 6
 def time_since_rain(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     """Count and mean severity per city, type and phase: raining, or how long ago the rain stopped.
 
-    The latest end of all the rain that has begun tells both, so one running maximum replaces the join.
+    The latest end of all the rain that has begun tells both. Beyond the last drying phase it only
+    matters whether the city has had rain at all.
     """
-    events = traffic.where(all_present("city", "type", "start_time")).select(
-        "city",
-        "type",
-        to_instant("start_time").alias("at"),
-        F.lit(1).alias("events"),
-        F.expr("IF(severity IS NULL, 0, 1) AS rated"),
-        "severity",
-    )
-    # Rain is entered just before its start, so that it is in the history of an event that starts with it.
-    rain = rain_spans(weather).selectExpr("city", "span_start - 1 AS at", "span_end AS reach")
-    aggregates = {"events": F.sum, "rated": F.sum, "severity": F.sum, "reach": F.max}
-    instants = instants_with_history(
-        events.unionByName(rain, allowMissingColumns=True), ["city"], aggregates, split_by=["type"]
-    )
+    rain = rain_spans(weather)
+    recent_rain = reach_timeline(rain, ["city"], memory=DRYING_HOURS[-1] * HOUR)
+    first_rain = rain.groupBy("city").agg(F.min("span_start").alias("first_rain"))
+    events = traffic.where(all_present("city", "type", "start_time")).withColumn("at", to_instant("start_time"))
 
-    drying = " ".join(f"WHEN at - reach_before <= {hours * HOUR} THEN 'within_{hours}h'" for hours in DRYING_HOURS)
-    phase = (
-        "CASE WHEN reach_before IS NULL THEN 'no_earlier_rain' WHEN at <= reach_before THEN 'raining' "
-        f"{drying} ELSE 'over_{DRYING_HOURS[-1]}h' END"
-    )
+    since_rain = F.col("at") - F.col("reach")
+    phase = F.when(since_rain <= 0, "raining")
+    for hours in DRYING_HOURS:
+        phase = phase.when(since_rain <= hours * HOUR, f"within_{hours}h")
+    phase = phase.when(F.expr("first_rain < at"), f"over_{DRYING_HOURS[-1]}h").otherwise("no_earlier_rain")
     return (
-        instants.where("type IS NOT NULL")
-        .groupBy("city", "type", F.expr(phase).alias("phase"))
-        .agg(F.sum("events").alias("event_count"), F.expr("try_divide(sum(severity), sum(rated)) AS avg_severity"))
+        recent_rain.look_up(events, F.col("at"))
+        .join(first_rain, "city", "left")
+        .groupBy("city", "type", phase.alias("phase"))
+        .agg(F.count("*").alias("event_count"), F.avg("severity").alias("avg_severity"))
     )
 
 
 def onset_profile(traffic: DataFrame, weather: DataFrame, types: Sequence[str], hours: int = ONSET_HOURS) -> DataFrame:
     """Count and mean severity of each given type in every hour before and after a spell of rain begins."""
-    surroundings = rain_onsets(weather).selectExpr(
+    surroundings = materialize(rain_onsets(weather), "onsets").selectExpr(
         "city", "at AS onset", f"at - {hours * HOUR} AS span_start", f"at + {hours * HOUR - 1} AS span_end"
     )
     starts = of_types(traffic, types).select("city", "type", "severity", to_instant("start_time").alias("at"))

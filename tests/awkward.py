@@ -43,6 +43,24 @@ def awkward_tables(seed: int) -> dict[str, list[Record]]:
     }
 
 
+def crowded_tables(seed: int) -> dict[str, list[Record]]:
+    """Event tables with about a third of their rows in one hour of one city, and a third copies of one report."""
+    random = Random(seed)
+
+    def crowd(reports: list[Record], kind: str) -> list[Record]:
+        burst = []
+        for number, report in enumerate(reports, start=1_000_000):
+            start = ERAS[3] + timedelta(hours=23.5, seconds=random.uniform(0, 3600))
+            times = {"start_time": start, "end_time": start + timedelta(seconds=random.expovariate(1 / 200))}
+            burst.append(report | times | {"event_id": number, "reported_at": start, "city": "Aville", "type": kind})
+        return [*reports, *burst, *[burst[0]] * len(reports)]
+
+    return {
+        "traffic_events": crowd(_reports(random, 200, _traffic), "Accident"),
+        "weather_events": crowd(_reports(random, 200, _weather), "Rain") + _endless_rain(),
+    }
+
+
 def _reports(random: Random, events: int, make_report) -> list[Record]:
     """Reports with revisions and copies, in no order, under ids from all over the range of bigint."""
     reports = []

@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, crowded_tables
 from tests.made_up import frame, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -46,6 +46,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def crowded_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small made-up event tables that are skewed enough to take the paths for busy days."""
+    return write_tables(tmp_path_factory.mktemp("crowded"), **crowded_tables(seed=2))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables that list cities and types but hold no data."""

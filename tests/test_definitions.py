@@ -16,6 +16,26 @@ def test_query_matches_its_definition(spark, request, name, tables):
     assert_matches_sql(DEFINED[name](spark, folder), sql_definition(DEFINED[name]), folder)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "city_report",
+        "traffic_types_by_weather",
+        "join_fanout_audit",
+        "strongest_rain_per_event",
+        "traffic_per_rain_event",
+        "rain_overlap_seconds",
+        "time_since_rain",
+        "severity_intensity_association",
+        "incremental_report_refresh",
+        "incident_clusters",
+        "stream_city_report",
+    ],
+)
+def test_query_matches_its_definition_on_busy_days(spark, crowded_dir, name):
+    assert_matches_sql(DEFINED[name](spark, crowded_dir), sql_definition(DEFINED[name]), crowded_dir)
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -1,5 +1,6 @@
 """The operators on time against brute force, on random spans with many ties and of every length."""
 
+from collections import Counter
 from random import Random
 
 import pytest
@@ -9,11 +10,15 @@ from pyspark.sql import functions as F
 from eventimpact.functions.clock import DAY, HOUR
 from eventimpact.operators import running, timeline
 from eventimpact.operators.best_span import best_span_timeline
-from eventimpact.operators.interval_join import JOIN_RING, fits_broadcast, join_points_to_spans
+from eventimpact.operators.interval_join import PAIRING_BINS, join_points_to_spans
+from eventimpact.operators.joins import fits_broadcast, join_in_buckets
+from eventimpact.operators.peaks import peak_overlap
+from eventimpact.operators.span_totals import with_covered_time, with_sums_within
+from eventimpact.operators.spans import DAYS
 from eventimpact.session import session_settings
 from tests.comparison import assert_rows
 
-TURN = JOIN_RING.width * JOIN_RING.slots
+TURN = DAYS.width * DAYS.slots
 _random = Random(7)
 
 
@@ -54,7 +59,16 @@ def points(spark):
     return spark.createDataFrame(POINTS)
 
 
-@pytest.mark.parametrize("broadcast", [False, True])
+@pytest.fixture(params=["small", "large", "busy"])
+def every_load(request, monkeypatch):
+    """Lower the limits so that the same spans take the broadcast path, the shuffle path and the path for busy days."""
+    if request.param == "large":
+        monkeypatch.setattr(timeline, "BROADCAST_LIMIT_BYTES", 0)
+    if request.param == "busy":
+        monkeypatch.setattr(timeline, "BUSY_DAY_SPANS", 12)
+
+
+@pytest.mark.parametrize("broadcast", [False, True, None])
 def test_join_gives_each_pair_once_and_keeps_unmatched_points(points, spans, broadcast):
     joined = join_points_to_spans(points, spans, ["key"], F.col("at"), broadcast=broadcast)
     expected = [(point.point_id, span and span.span_id) for point in POINTS for span in over(point) or [None]]
@@ -63,22 +77,64 @@ def test_join_gives_each_pair_once_and_keeps_unmatched_points(points, spans, bro
 
 def test_broadcast_check_counts_bins_and_not_rows(spark):
     def one_span(length):
-        return spark.createDataFrame([Row(key="a", span_start=0, span_end=length)])
+        return PAIRING_BINS.spread(spark.createDataFrame([Row(key="a", span_start=0, span_end=length)]))
+
+    assert fits_broadcast(one_span(HOUR), limit_bytes=1000)
+    assert not fits_broadcast(one_span(30 * DAY), limit_bytes=1000)
+
+
+def test_broadcast_check_counts_text(spark):
+    assert not fits_broadcast(spark.createDataFrame([Row(key="a" * 1000)]), limit_bytes=1000)
 
-    assert fits_broadcast(one_span(HOUR), ["key"], limit_bytes=1000)
-    assert not fits_broadcast(one_span(30 * DAY), ["key"], limit_bytes=1000)
 
+def test_rows_that_share_only_a_bucket_are_not_joined(spark):
+    """The hash skips nulls, so these keys all fall in one bucket."""
+    rows = spark.createDataFrame([(1, None), (None, 1)], "a bigint, b bigint")
+    assert join_in_buckets(rows, rows.withColumn("n", F.lit(1)), ["a", "b"], "n = 1", how="inner").isEmpty()
 
+
+def test_keys_whose_types_would_hash_differently_are_refused(spark):
+    with pytest.raises(TypeError, match="id"):
+        join_in_buckets(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"], "true", how="inner")
+
+
+@pytest.mark.usefixtures("every_load")
 def test_count_timeline(points, spans):
     counted = timeline.count_timeline(spans, ["key"], "n", {"top": "level = 2"}).look_up(points, F.col("at"))
     expected = [(p.point_id, len(over(p)), sum(span.level == 2 for span in over(p))) for p in POINTS]
     assert_rows(counted.select("point_id", "n", "top").fillna(0), expected)
 
 
-def test_level_timeline(points, spans):
-    levelled = timeline.level_timeline(spans, ["key"], "level", [0, 1, 2]).look_up(points, F.col("at"))
-    expected = [(p.point_id, max((span.level for span in over(p)), default=None)) for p in POINTS]
-    assert_rows(levelled.select("point_id", "level"), expected)
+@pytest.mark.usefixtures("every_load")
+def test_a_split_timeline_gives_a_row_for_each_kind_over_a_point(points, spans):
+    counted = timeline.count_timeline(spans, ["key"], "n", {}, split_by=["level"]).look_up(points, F.col("at"))
+    kinds = {p.point_id: Counter(span.level for span in over(p)) or {None: None} for p in POINTS}
+    expected = [(point_id, *count) for point_id, counts in kinds.items() for count in counts.items()]
+    assert_rows(counted.select("point_id", "level", "n"), expected)
+
+
+def test_cover_timeline(points, spans):
+    covered = timeline.cover_timeline(spans, ["key"]).stored().look_up(points, F.col("at"))
+    assert_rows(covered.select("point_id", "covered"), [(p.point_id, bool(over(p)) or None) for p in POINTS])
+
+
+@pytest.mark.usefixtures("every_load")
+def test_reach_timeline_remembers_the_latest_end_for_a_while(points, spans):
+    def reach(point):
+        begun = (s for s in SPANS if s.key == point.key and point.at is not None and s.span_start <= point.at)
+        return max((span.span_end for span in begun if point.at <= span.span_end + 3 * HOUR), default=None)
+
+    found = timeline.reach_timeline(spans, ["key"], memory=3 * HOUR).look_up(points, F.col("at"))
+    assert_rows(found.select("point_id", "reach"), [(point.point_id, reach(point)) for point in POINTS])
+
+
+def test_a_day_too_busy_for_all_pairs_is_counted_exactly(spark):
+    """Comparing each of these points with each span would take 90 billion steps."""
+    count, step = 300_000, 10_000
+    numbers = spark.range(count).selectExpr("id", "'a' AS key", f"id * {step} AS at")
+    spans = numbers.selectExpr("key", "at AS span_start", f"at + {count // 2 * step} - 2 AS span_end")
+    counted = timeline.count_timeline(spans, ["key"], "n", {}).look_up(numbers, F.col("at"))
+    assert counted.where(f"n = least(id + 1, {count // 2})").count() == count
 
 
 @pytest.mark.parametrize("batch_rows", ["50", "10000"])
@@ -98,7 +154,7 @@ def test_covered_time_counts_overlaps_once(spans):
             total, reached = total + max(end - start, 0), max(reached, end)
         return total
 
-    measured = timeline.with_covered_time(spans.where("span_id < 80"), spans.where("span_id >= 80"), ["key"])
+    measured = with_covered_time(spans.where("span_id < 80"), spans.where("span_id >= 80"), ["key"])
     assert_rows(measured.select("span_id", "covered_micros"), [(span.span_id, covered(span)) for span in SPANS[:80]])
 
 
@@ -122,7 +178,21 @@ def test_runs_are_stitched_across_any_number_of_days(spark, run_length):
     assert_rows(runs, [(key, first, run_length) for key in "ab" for first in range(0, 120, run_length)])
 
 
+@pytest.mark.usefixtures("every_load")
 def test_sums_within_spans(points, spans):
-    summed = running.with_sums_within(spans, points, ["key"], ["point_id"])
+    summed = with_sums_within(spans, points, ["key"], ["point_id"])
     expected = [(span.span_id, sum(point.point_id for point in POINTS if holds(span, point))) for span in SPANS]
     assert_rows(summed.select("span_id", "point_id"), expected)
+
+
+@pytest.mark.parametrize("stretches", ["1", "50"])
+def test_peaks_do_not_depend_on_where_the_stretches_are_cut(spark, spans, stretches):
+    def peak(key):
+        starts = sorted(span.span_start for span in SPANS if span.key == key)
+        first = max(starts, key=lambda at: len(over(Row(key=key, at=at))))
+        return key, len(over(Row(key=key, at=first))), first
+
+    all_at_once = spark.range(90).selectExpr("id", "'c'", "5L", "6L", "0L")
+    settings = {"spark.sql.shuffle.partitions": stretches, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        assert_rows(peak_overlap(spans.union(all_at_once), ["key"], "span_id"), [peak("a"), peak("b"), ("c", 90, 5)])

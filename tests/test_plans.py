@@ -8,8 +8,10 @@ from eventimpact.plans import queries
 from eventimpact.plans.analysis_run import AnalysisRun
 from eventimpact.plans.current_traffic import CurrentTraffic
 from eventimpact.plans.incremental_report import IncrementalRainReport
+from eventimpact.plans.incremental_sums import IncrementalSums
 from eventimpact.plans.run_summary import store_summary
 from eventimpact.sources.tables import Tables
+from eventimpact.sources.versioned_table import VersionedTable
 from eventimpact.store.document_store import DocumentStore
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.faults import stop_at_commit
@@ -25,6 +27,8 @@ def test_a_run_that_stops_at_every_commit_still_ends_with_the_store_of_an_unbrok
     def attempt():
         run = AnalysisRun(spark, str(tmp_path / "work"), store, "run", report=printed.append)
         run.analyse(tables.traffic, tables.weather, tables.report_scope())
+        for analysis_type in run.pending_analyses()[:-1]:
+            run.store_analyses([analysis_type])
         return run.finish()
 
     for commits_that_succeed in (0, 1, 1, 1):
@@ -68,6 +72,20 @@ def test_late_rain_turns_events_wet_and_a_revision_turns_them_dry_again(spark, t
     assert_rows(report.read(), [("Aville", "Accident", 2, 2.0, 0, None)])
 
 
+def test_merging_the_ledger_pages_forgets_no_current_report(spark, traffic_of, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "severity int, sign bigint")
+    sums = IncrementalSums(
+        table, ["severity"], {"feed": ["severity"]}, lambda feed: feed.added["severity", "sign"], max_pages=1
+    )
+    first, second, third = (traffic(f"1{n}:00", event_id=1, severity=n) for n in (1, 2, 3))
+    sums.refresh(feed=traffic_of(first, traffic("10:00", event_id=2, severity=1)))
+    sums.refresh(feed=traffic_of(second))
+    assert not sums.refresh(feed=traffic_of(first, second))
+    sums.refresh(feed=traffic_of(third))
+    assert_rows(table.read(), [(1, 1), (3, 1)])
+    assert len(table.note) == 1
+
+
 def test_deliveries_in_no_order_give_the_result_of_a_fresh_build(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
     current = CurrentTraffic(spark, str(tmp_path / "current"))

@@ -54,7 +54,7 @@ def test_a_marker_is_never_replaced(spark, tmp_path):
 def test_a_long_file_is_written_in_ordered_pieces_that_each_have_the_header(spark, tmp_path):
     records = [f"T-{number},Accident" for number in range(25)]
     lines = frame(spark, "traffic_lines", *reversed(file_lines(TRAFFIC_FEED, records)))
-    write_lines_as_csv(lines, TRAFFIC_FEED, str(tmp_path), lines_per_file=10)
+    write_lines_as_csv(lines.repartitionByRange(3, "line_no"), TRAFFIC_FEED, str(tmp_path))
     pieces = [path.read_text().splitlines() for path in sorted(tmp_path.rglob("part-*"))]
     assert [piece[0] for piece in pieces] == [",".join(TRAFFIC_FEED.header)] * 3
     assert [line for piece in pieces for line in piece[1:]] == records

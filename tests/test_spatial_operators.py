@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from eventimpact.functions.clock import MINUTE
-from eventimpact.functions.geo import AXES, cartesian
+from eventimpact.functions.geo import cartesian
 from eventimpact.operators.chaining import chain_clusters
 from eventimpact.operators.components import EDGES_PER_TASK, connected_components
 from eventimpact.operators.followers import sum_followers
@@ -87,7 +87,7 @@ def test_followers(spark, limits):
     expected = (near & (delay > 0) & (delay <= HALF_HOUR)) @ np.arange(len(points))
     spots = spark.createDataFrame(points, POINTS).select("*", *cartesian()).selectExpr("*", "point_id AS weight")
     found = sum_followers(spots, ["key"], "point_id < 1000", ["weight"], 500, HALF_HOUR, limits)
-    sums = spots.drop("weight").join(found.where("weight > 0"), ["key", *AXES, "at"]).select("point_id", "weight")
+    sums = found.where("weight > 0")
     assert_rows(sums, [(point, total) for point, total in enumerate(expected[:1000].tolist()) if total])
 
 
