@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from eventimpact.catalog import all_queries
 from eventimpact.plans.analysis_run import run_analysis
 from eventimpact.scope import STANDARD_CITIES, STANDARD_IMPACT_CITIES, STANDARD_TYPES, ReportScope
+from eventimpact.scratch import temporary_scratch
 from eventimpact.session import build_session
 from eventimpact.store import viewer
 from eventimpact.store.document_store import DocumentStore
@@ -27,9 +28,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(arguments: argparse.Namespace) -> None:
     scope = ReportScope(tuple(arguments.cities), tuple(arguments.types), tuple(arguments.impact_cities))
-    run_analysis(
-        build_session(), arguments.traffic, arguments.weather, arguments.work, arguments.store, scope, arguments.resume
-    )
+    paths = arguments.traffic, arguments.weather, arguments.work, arguments.store
+    spark = build_session()
+    with temporary_scratch(spark):
+        run_analysis(spark, *paths, scope, arguments.resume)
 
 
 def _view(arguments: argparse.Namespace) -> None:
@@ -47,11 +49,13 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    result = all_queries()[arguments.name](build_session(), arguments.tables)
-    if arguments.output:
-        result.write.format(arguments.format).option("header", True).save(arguments.output)
-    else:
-        result.show(_SHOWN_ROWS, truncate=False)
+    spark = build_session()
+    with temporary_scratch(spark):
+        result = all_queries()[arguments.name](spark, arguments.tables)
+        if arguments.output:
+            result.write.format(arguments.format).option("header", True).save(arguments.output)
+        else:
+            result.show(_SHOWN_ROWS, truncate=False)
 
 
 def _limit(text: str) -> int | None:
@@ -72,7 +76,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--store", required=True, help="folder of the document store")
     run.add_argument("--cities", nargs="+", default=STANDARD_CITIES, help="cities to report on, in print order")
     run.add_argument("--types", nargs="+", default=STANDARD_TYPES, help="traffic types, in print order")
-    run.add_argument("--impact-cities", nargs="*", default=STANDARD_IMPACT_CITIES, help="cities of the intensity report")
+    run.add_argument(
+        "--impact-cities", nargs="*", default=STANDARD_IMPACT_CITIES, help="cities of the rain-intensity report"
+    )
     run.add_argument("--resume", metavar="RUN_ID", help="take up a run that stopped")
     run.set_defaults(command=_run)
 

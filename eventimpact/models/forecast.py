@@ -4,6 +4,7 @@ A day's count is taken to be Poisson with mean ``city level x weekday factor x r
 cities share the factors, so that a small town borrows the weekly rhythm that it is too small to show.
 """
 
+import math
 from datetime import date
 
 import numpy as np
@@ -41,8 +42,8 @@ def forecast_month(traffic: DataFrame, weather: DataFrame, first_day: date) -> D
     return (
         days.where(~is_history)
         .join(_levels(history, factor), "city")
-        .withColumn("mean", F.col("level") * factor)
-        .selectExpr("city", "event_date", "event_count AS actual_events", f"{_poisson_median('mean')} AS predicted_events")
+        .withColumn("predicted_events", _poisson_median(F.col("level") * factor))
+        .selectExpr("city", "event_date", "event_count AS actual_events", "predicted_events")
     )
 
 
@@ -65,6 +66,6 @@ def _fit_factor(history: DataFrame) -> Column:
     return F.exp(F.get(F.lit(by_weekday), F.weekday("event_date")) + F.col("rain_hours") / 24 * by_rain)
 
 
-def _poisson_median(mean: str) -> str:
-    """SQL for the usual closed approximation of the median; it is 0 up to a mean of ln 2."""
-    return f"IF({mean} <= ln(2), 0D, floor({mean} + 1 / 3 - 0.02 / {mean}))"
+def _poisson_median(mean: Column) -> Column:
+    """The usual closed approximation of the median; it is 0 up to a mean of ln 2."""
+    return F.when(mean <= math.log(2), 0.0).otherwise(F.floor(mean + 1 / 3 - 0.02 / mean))

@@ -85,16 +85,15 @@ class CellSearch:
         block_pairs = self._salted(probes, counts, "_probe_block", "_member_block").cogroup(
             self._salted(members, counts, "_member_block", "_probe_block")
         )
+        in_block = self.in_block
 
         def search(probe_block: pd.DataFrame, member_block: pd.DataFrame) -> pd.DataFrame:
-            if probe_block.empty or member_block.empty:
-                return pd.DataFrame()
-            return self.in_block(probe_block, member_block)
+            return pd.DataFrame() if probe_block.empty or member_block.empty else in_block(probe_block, member_block)
 
         return ordinary.unionByName(block_pairs.applyInPandas(search, ordinary.schema))
 
     def _salted(self, rows: DataFrame, block_counts: DataFrame, own: str, other: str) -> GroupedData:
-        """Put each row of a crowded cell in one block of its ``own`` side, repeated for each block of the ``other``."""
+        """Put each crowded cell's rows in blocks of their ``own`` side, repeated for each block of the ``other``."""
         salted = (
             rows.withColumn("_salt", F.xxhash64(*rows.columns))
             .join(block_counts, list(self.cell))

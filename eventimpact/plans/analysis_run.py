@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventimpact.reports.display import COMPARISON_TABLE, IMPACT_TABLE, RAIN_SHARE_TABLE
 from eventimpact.reports.documents import all_documents, current_run_time
 from eventimpact.reports.tally import stored_grid
-from eventimpact.scope import ReportScope, in_cities
+from eventimpact.scope import ReportScope
 from eventimpact.sources.feeds import TRAFFIC_FEED, WEATHER_FEED
 from eventimpact.sources.landing import stage_and_land
 from eventimpact.sources.staging import stage_if_absent, staged_copy
@@ -48,7 +48,7 @@ class AnalysisRun:
         def write_documents(path: str) -> None:
             grid = stored_grid(traffic, weather, scope.all_cities, scope.types)
             self._print_reports(grid, scope)
-            all_documents(traffic, in_cities(grid, scope.cities), run_time or current_run_time()).write.parquet(path)
+            all_documents(traffic, grid, scope.cities, run_time or current_run_time()).write.parquet(path)
 
         stage_if_absent(self.spark, self._documents_dir, write_documents, self.run_id)
 

@@ -32,7 +32,7 @@ def document_summaries(documents: DataFrame) -> DataFrame:
 
 
 def store_summary(documents: DataFrame, run_id: str) -> DataFrame:
-    """Per collection and analysis type: the documents kept from before a run, the run's own, and the rows they cover."""
+    """Per collection and analysis type: the documents from before a run, the run's own, and the rows they cover."""
     is_new = F.col("origin") == run_id
     return (
         documents.withColumn("figures", F.when(is_new, F.from_json("body", _FIGURES)))

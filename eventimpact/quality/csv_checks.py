@@ -61,7 +61,7 @@ def infer_column_types(deliveries: Mapping[Feed, DataFrame]) -> DataFrame:
 
 
 def check_records(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Each record, typed, with the first ``reason`` why it is unusable and its ``line``; both are null if it is fine."""
+    """Each record, typed; an unusable one also has the first ``reason`` why, and its ``line``."""
     slots = {name: f"field_{position}" for position, name in enumerate(feed.header)}
     split = (
         _records(lines)

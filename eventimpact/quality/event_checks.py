@@ -6,7 +6,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventimpact.rain.events import RAIN, RAIN_CODES
+from eventimpact.rain.events import IS_STUCK, RAIN, RAIN_CODES
+from eventimpact.rain.matching import with_rain_counts
 from eventimpact.reports.distributions import rows_per_city
 from eventimpact.traffic import IS_LATE
 
@@ -25,7 +26,32 @@ _ODD_WEATHER_SEVERITY = f"type = '{RAIN}' AND (severity IS NULL OR severity NOT
 
 def quality_profile(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     """For each table and rule, how many rows break it."""
-    return _profile(traffic, "traffic", _ODD_TRAFFIC_SEVERITY).union(_profile(weather, "weather", _ODD_WEATHER_SEVERITY))
+    of_traffic = _profile(traffic, "traffic", _ODD_TRAFFIC_SEVERITY)
+    return of_traffic.union(_profile(weather, "weather", _ODD_WEATHER_SEVERITY))
+
+
+def rain_label_audit(traffic: DataFrame, weather: DataFrame) -> DataFrame:
+    """For each city, how many of its traffic rows are wet or dry on doubtful grounds.
+
+    ``stuck_sensor_rows`` are wet only under stuck sensors. ``unobserved_rows`` pass for dry because
+    they have no start, or start outside the time from the city's first weather to its last.
+    """
+    records = (
+        weather.where("start_time <= end_time")
+        .groupBy("city")
+        .agg(F.min("start_time").alias("record_start"), F.max("end_time").alias("record_end"))
+    )
+    return (
+        with_rain_counts(traffic.where("city IS NOT NULL"), weather, subsets={"stuck": IS_STUCK})
+        .join(records, "city", "left")
+        .groupBy("city")
+        .agg(
+            F.count("*").alias("traffic_rows"),
+            F.expr("count_if(matches > 0) AS wet_rows"),
+            F.expr("count_if(matches > 0 AND matches = stuck) AS stuck_sensor_rows"),
+            F.expr("count_if((start_time BETWEEN record_start AND record_end) IS NOT TRUE) AS unobserved_rows"),
+        )
+    )
 
 
 def spelling_variants(traffic: DataFrame, weather: DataFrame) -> DataFrame:
@@ -34,11 +60,8 @@ def spelling_variants(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     Spark has no Unicode normalisation, so Python folds the names, but only once per distinct spelling.
     """
     spellings = rows_per_city(traffic, weather).withColumn("folded", F.pandas_udf(_fold, "string")("city"))
-    usual = (
-        spellings.groupBy("folded")
-        .agg(F.expr("min_by(city, struct(-(traffic_rows + weather_rows), city)) AS usual_city"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
+    most_used = F.expr("min_by(city, struct(-(traffic_rows + weather_rows), city)) AS usual_city")
+    usual = spellings.groupBy("folded").agg(most_used, F.count("*").alias("variants")).where("variants > 1")
     return spellings.join(usual, "folded").select("city", "usual_city", "traffic_rows", "weather_rows")
 
 
@@ -49,7 +72,8 @@ def _fold(names: pd.Series) -> pd.Series:
 def _profile(reports: DataFrame, source: str, odd_severity: str) -> DataFrame:
     """Rules on single rows need no shuffle; those on an event's reports shuffle just two columns."""
     rules = _ROW_RULES | {"odd_severity": odd_severity}
-    of_rows = reports.selectExpr("count(*) AS total_rows", *(f"count_if({sql}) AS {rule}" for rule, sql in rules.items()))
+    breaches = [f"count_if({condition}) AS {rule}" for rule, condition in rules.items()]
+    of_rows = reports.selectExpr("count(*) AS total_rows", *breaches)
     of_events = (
         reports.groupBy("event_id", "reported_at")
         .agg(F.count("*").alias("n"))

@@ -35,6 +35,12 @@ def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_checks.spelling_variants(tables.traffic, tables.weather)
 
 
+def rain_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's traffic that is wet only by a stuck sensor, or dry only for lack of weather data."""
+    tables = Tables(spark, data_dir)
+    return event_checks.rain_label_audit(tables.traffic, tables.weather)
+
+
 def _deliveries(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
     tables = Tables(spark, data_dir)
     return {TRAFFIC_FEED: tables.read("traffic_lines"), WEATHER_FEED: tables.read("weather_lines")}

@@ -6,12 +6,14 @@ WITH lines AS (
     FROM (SELECT 'traffic' AS source, * FROM traffic_lines UNION ALL SELECT 'weather', * FROM weather_lines)
 ), named AS (
     SELECT *, source = 'traffic' AS is_traffic, fields[2] AS type, fields[3] AS severity,
-        fields[if(is_traffic, 5, 4)] AS began, fields[if(is_traffic, 6, 5)] AS ended, fields[if(is_traffic, 8, 7)] AS city
+        fields[if(is_traffic, 5, 4)] AS began, fields[if(is_traffic, 6, 5)] AS ended,
+        fields[if(is_traffic, 8, 7)] AS city
     FROM lines
     WHERE line_no > 1 AND trim(line, ' ') <> ''
 )
 SELECT source, line_id, file_name, line_no::INT AS line_no, CASE
-    WHEN NOT (line || ',') SIMILAR TO '(("([^"]|"")*"|[^",]*),)+' OR len(fields) <> if(is_traffic, 9, 8) THEN 'bad_shape'
+    WHEN NOT (line || ',') SIMILAR TO '(("([^"]|"")*"|[^",]*),)+'
+        OR len(fields) <> if(is_traffic, 9, 8) THEN 'bad_shape'
     WHEN is_traffic AND severity IS NOT NULL
         AND if(severity SIMILAR TO '[+-]?\d+', try_cast(severity AS INT), NULL) IS NULL THEN 'bad_severity'
     WHEN len([

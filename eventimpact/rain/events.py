@@ -16,6 +16,10 @@ NO_WEATHER = "No Weather Event"
 RAIN_CODES = {"Light": 1, "Moderate": 2, "Heavy": 3}
 UNKNOWN_CODE = 0
 
+# Rain that is reported to last longer than this comes from a stuck sensor.
+STUCK_SENSOR_HOURS = 24
+IS_STUCK = f"(end_time - start_time > INTERVAL {STUCK_SENSOR_HOURS} HOURS)"
+
 # For counting the active rain rows by code: a column name for each code, and the rows that it counts.
 _CODE_COLUMNS = {code: f"code_{code}" for code in (UNKNOWN_CODE, *RAIN_CODES.values())}
 CODE_COUNTS = {name: f"rain_code = {code}" for code, name in _CODE_COLUMNS.items()}
@@ -39,3 +43,8 @@ def coded_rain(weather: DataFrame) -> DataFrame:
 def rain_spans(weather: DataFrame, place: str = "city") -> DataFrame:
     """The rain rows that can match anything, as spans: those with a ``place`` and a usable interval."""
     return to_spans(coded_rain(weather).where(f"{place} IS NOT NULL"))
+
+
+def labelled_rain_spans(weather: DataFrame) -> DataFrame:
+    """Each city's rain spans with just the labels that they give to traffic: ``weather_event_id`` and ``rain_code``."""
+    return rain_spans(weather).selectExpr("city", "span_start", "span_end", "event_id AS weather_event_id", "rain_code")

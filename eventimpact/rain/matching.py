@@ -19,7 +19,16 @@ from eventimpact.operators.interval_join import join_points_to_spans
 from eventimpact.operators.revisions import current_reports
 from eventimpact.operators.spans import DAYS
 from eventimpact.operators.timeline import Timeline, count_timeline, cover_timeline, sum_timeline
-from eventimpact.rain.events import CODE_COUNTS, NO_WEATHER, RAIN, RAIN_CODES, UNKNOWN_CODE, highest_code, rain_spans
+from eventimpact.rain.events import (
+    CODE_COUNTS,
+    NO_WEATHER,
+    RAIN,
+    RAIN_CODES,
+    UNKNOWN_CODE,
+    highest_code,
+    labelled_rain_spans,
+    rain_spans,
+)
 from eventimpact.scratch import materialize
 
 DRY = "Dry"
@@ -34,8 +43,7 @@ def pair_with_rain(traffic: DataFrame, weather: DataFrame) -> DataFrame:
 
     Adds ``weather_type``, ``weather_event_id`` and ``rain_code``.
     """
-    rain = rain_spans(weather).selectExpr("city", "span_start", "span_end", "event_id AS weather_event_id", "rain_code")
-    pairs = join_points_to_spans(traffic, rain, ["city"], to_instant("start_time"))
+    pairs = join_points_to_spans(traffic, labelled_rain_spans(weather), ["city"], to_instant("start_time"))
     label = F.when(F.col("rain_code").isNull(), NO_WEATHER).otherwise(RAIN)
     return pairs.select(*traffic.columns, label.alias("weather_type"), "weather_event_id", "rain_code")
 
@@ -91,8 +99,7 @@ def strongest_rain_per_event(traffic: DataFrame, weather: DataFrame) -> DataFram
     The highest code wins, then the latest start, then the smallest id. ``matches`` counts all candidates.
     """
     events = current_reports(traffic, ["type", "severity", "city", "start_time"])
-    rain = rain_spans(current_reports(weather, ["type", "severity", "city", "start_time", "end_time"]))
-    rain = rain.selectExpr("city", "span_start", "span_end", "event_id AS weather_event_id", "rain_code")
+    rain = labelled_rain_spans(current_reports(weather, ["type", "severity", "city", "start_time", "end_time"]))
     timeline = best_span_timeline(
         materialize(rain, "rain"),
         ["city"],

@@ -27,6 +27,18 @@ def traffic_per_rain_event(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     rain = coded_rain(current_reports(weather, ["type", "severity", "city", "start_time", "end_time"]))
     bounds = to_instant("start_time").alias("span_start"), to_instant("end_time").alias("span_end")
     spans = materialize(rain.select("event_id", "city", "severity", *bounds), "rain")
+    return with_traffic_within(spans, traffic).selectExpr(
+        "event_id AS weather_event_id",
+        "city",
+        "severity AS rain_severity",
+        "traffic_rows",
+        "accidents",
+        "try_divide(severity_sum, rated_rows) AS avg_severity",
+    )
+
+
+def with_traffic_within(spans: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Sum up the traffic that starts in each span's city while it lasts; ``rated_rows`` are those with a severity."""
     measures = {
         "traffic_rows": "1",
         "accidents": f"IF({IS_ACCIDENT}, 1, 0)",
@@ -36,11 +48,4 @@ def traffic_per_rain_event(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     starts = traffic.select(
         "city", to_instant("start_time").alias("at"), *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())
     )
-    return with_sums_within(spans, starts, ["city"], list(measures)).selectExpr(
-        "event_id AS weather_event_id",
-        "city",
-        "severity AS rain_severity",
-        "traffic_rows",
-        "accidents",
-        "try_divide(severity_sum, rated_rows) AS avg_severity",
-    )
+    return with_sums_within(spans, starts, ["city"], list(measures))

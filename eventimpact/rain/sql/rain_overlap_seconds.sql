@@ -7,7 +7,8 @@ WITH current_traffic AS (
     FROM weather_events
     WHERE type = 'Rain' AND city IS NOT NULL AND start_time <= end_time
 ), numbered AS (
-    SELECT *, count(*) FILTER (reach IS NULL OR reach < start_time) OVER (PARTITION BY city ORDER BY start_time) AS spell
+    SELECT *, count(*) FILTER (reach IS NULL OR reach < start_time)
+        OVER (PARTITION BY city ORDER BY start_time) AS spell
     FROM reached
 ), spells AS (
     SELECT city, min(start_time) AS spell_start, max(end_time) AS spell_end

@@ -35,8 +35,9 @@ class TextTable:
     def render(self, grid: DataFrame, cities: Sequence[str]) -> Iterator[str]:
         """The text of each given city's table, in the order of ``cities``."""
         heading = " ".join([_TYPE_HEADING.ljust(_TYPE_WIDTH), *(name.ljust(self.cell_width) for name in self.headings)])
-        lines = self.lines(in_cities(grid, cities)).select("city", "traffic_events", "weather_events", "type_no", "line")
-        rows = sorted(lines.collect(), key=lambda row: (cities.index(row.city), row.type_no))
+        lines = self.lines(in_cities(grid, cities))
+        rows = lines.select("city", "traffic_events", "weather_events", "type_no", "line").collect()
+        rows.sort(key=lambda row: (cities.index(row.city), row.type_no))
         for (city, traffic_events, rain_events), table in groupby(rows, key=lambda row: row[:3]):
             caption = f"{city}: {self.title} ({traffic_events:,} traffic reports, {rain_events:,} rain reports)"
             yield "\n".join([caption, heading, "-" * len(heading), *(row.line for row in table), ""])

@@ -1,14 +1,17 @@
 """The reports as nested documents, in the form in which the store keeps them."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventimpact.functions.columns import text_array
 from eventimpact.functions.formatting import rounded_percent
 from eventimpact.reports.tally import INTENSITIES, RAIN_BANDS, rain_comparison
-from eventimpact.store.routing import CITY_ANALYSIS, DISTRIBUTION_ANALYSIS, PROPORTION_ANALYSIS
+from eventimpact.scope import in_cities
+from eventimpact.store.routing import CITY_ANALYSIS, DISTRIBUTION_ANALYSIS, PROPORTION_ANALYSIS, WEATHER_ANALYSIS
 
 # Map keys cannot be null, so a missing type or severity is counted under this one.
 NULL_KEY = "None"
@@ -32,12 +35,12 @@ def distribution_document(traffic: DataFrame, run_time: datetime) -> DataFrame:
         .groupBy("facet", "value")
         .agg(F.sum("events").alias("events"))
     )
+    types = _collect_map("value", F.col("events"), where="facet = 'type'", order="-events")
+    severities = _collect_map("value", F.col("events"), where="facet = 'severity'", order="try_cast(value AS INT)")
     return counts.agg(
         *_stamp(DISTRIBUTION_ANALYSIS, run_time),
-        _collect_map("value", F.col("events"), where="facet = 'type'", order="-events").alias("type_distribution"),
-        _collect_map("value", F.col("events"), where="facet = 'severity'", order="try_cast(value AS INT)").alias(
-            "severity_distribution"
-        ),
+        types.alias("type_distribution"),
+        severities.alias("severity_distribution"),
         F.expr("coalesce(sum(IF(facet = 'type', events, 0)), 0) AS total_events"),
     )
 
@@ -78,34 +81,54 @@ def city_documents(grid: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
-def all_documents(traffic: DataFrame, grid: DataFrame, run_time: datetime) -> DataFrame:
-    """All three kinds of document as one numbered batch for the store, with their figures as a JSON ``body``."""
-    kinds = [
-        distribution_document(traffic, run_time).withColumn("city", F.lit(None).cast("string")),
-        proportion_documents(grid, run_time),
-        city_documents(grid, run_time),
-    ]
-    batch = reduce(DataFrame.unionByName, (_enveloped(documents, n) for n, documents in enumerate(kinds)))
-    print_order = grid.where("type IS NULL").select("city", "city_no")
-    return batch.join(F.broadcast(print_order), "city", "left").select(
-        F.row_number().over(Window.orderBy("kind_no", "city_no")).cast("long").alias("doc_id"),
-        "analysis_type",
-        "city",
-        F.col("analysis_timestamp").cast("timestamp_ntz"),
-        "body",
+def weather_documents(comparison: DataFrame, run_time: datetime) -> DataFrame:
+    """A ``severity_by_weather`` table as one document per city, which maps traffic types to weather types."""
+    figures = F.struct("avg_severity", F.col("joined_rows").alias("count"))
+    by_type = _collect_map("type", F.col("by_weather"), order="type")
+    return (
+        comparison.groupBy("city", "type")
+        .agg(_collect_map("weather_type", figures, order="weather_type").alias("by_weather"))
+        .groupBy("city")
+        .agg(*_stamp(WEATHER_ANALYSIS, run_time), by_type.alias("severity_by_weather"))
     )
 
 
-def _enveloped(documents: DataFrame, kind_no: int) -> DataFrame:
+def all_documents(traffic: DataFrame, grid: DataFrame, cities: Sequence[str], run_time: datetime) -> DataFrame:
+    """The distribution document and the proportion and city documents of ``cities``, as one batch for the store."""
+    grid = in_cities(grid, cities)
+    per_city = proportion_documents(grid, run_time), city_documents(grid, run_time)
+    return as_batch([distribution_document(traffic, run_time), *per_city], cities)
+
+
+def as_batch(kinds: Sequence[DataFrame], cities: Sequence[str]) -> DataFrame:
+    """Documents as the store takes them: numbered by kind and in the order of ``cities``, with a JSON ``body``.
+
+    Each kind has at most one document per listed city, so one task can number them.
+    """
+    enveloped = (_enveloped(documents).withColumn("kind_no", F.lit(number)) for number, documents in enumerate(kinds))
+    in_order = Window.orderBy("kind_no", F.array_position(text_array(cities), F.col("city")))
+    doc_id = F.row_number().over(in_order).cast("long").alias("doc_id")
+    return reduce(DataFrame.union, enveloped).select(doc_id, *_ENVELOPE, "body")
+
+
+def _enveloped(documents: DataFrame) -> DataFrame:
+    city = F.col("city") if "city" in documents.columns else F.lit(None).cast("string").alias("city")
     body = F.to_json(F.struct(*documents.drop(*_ENVELOPE).columns), {"ignoreNullFields": "false"})
-    return documents.select(*_ENVELOPE, body.alias("body"), F.lit(kind_no).alias("kind_no"))
+    made_at = F.col("analysis_timestamp").cast("timestamp_ntz")
+    return documents.select("analysis_type", city, made_at, body.alias("body"))
 
 
 def _stamp(analysis_type: str, run_time: datetime) -> list[Column]:
     return [F.lit(analysis_type).alias("analysis_type"), F.lit(run_time.isoformat()).alias("analysis_timestamp")]
 
 
-def _collect_map(key: str, value: Column, *, where: str, order: str) -> Column:
+def _collect_map(key: str, value: Column, *, order: str, where: str = "true") -> Column:
     """Aggregate the rows that meet ``where`` into a map whose entries, and so its JSON, have a fixed order."""
-    entry = F.struct(F.expr(order).alias("place"), F.struct(key, value.alias("content")).alias("entry"))
-    return F.map_from_entries(F.sort_array(F.collect_list(F.when(F.expr(where), entry)))["entry"])
+    place = F.struct(F.expr(order), key).alias("place")
+    entry = F.struct(place, F.struct(key, value.alias("content")).alias("entry"))
+    entries = F.collect_list(F.when(F.expr(where), entry))
+    return F.map_from_entries(F.array_sort(entries, _by_place)["entry"])
+
+
+def _by_place(left: Column, right: Column) -> Column:
+    return F.when(left["place"] < right["place"], -1).when(left["place"] > right["place"], 1).otherwise(0)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventimpact.reports import distributions, documents, severity
 from eventimpact.reports.display import COMPARISON_TABLE, IMPACT_TABLE, RAIN_SHARE_TABLE
 from eventimpact.reports.tally import report_grid, stored_grid
-from eventimpact.scope import ReportScope
+from eventimpact.scope import STANDARD_WEATHER_TYPES, ReportScope, in_cities, of_types
 from eventimpact.sources.tables import Tables
 
 
@@ -62,6 +62,13 @@ def rain_proportions(spark: SparkSession, data_dir: str) -> DataFrame:
     return severity.rain_proportions(tables.traffic, tables.weather, tables.report_types())
 
 
+def proportion_display(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed city's shares of rainy events by intensity, as fixed-width text lines."""
+    tables = Tables(spark, data_dir)
+    scope = tables.report_scope()
+    return RAIN_SHARE_TABLE.lines(_grid(tables, scope, scope.cities)).select("city", "type", "line")
+
+
 def severity_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether rain noticeably raises or lowers severity, for every city and listed type."""
     tables = Tables(spark, data_dir)
@@ -102,12 +109,21 @@ def city_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.city_documents(_grid(tables, scope, scope.cities), documents.current_run_time())
 
 
+def weather_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed city's document with the count and mean severity of its types under each kind of weather."""
+    tables = Tables(spark, data_dir)
+    scope = tables.report_scope()
+    traffic = of_types(in_cities(tables.traffic, scope.cities), scope.types)
+    comparison = severity.severity_by_weather(traffic, in_cities(tables.weather, scope.cities), STANDARD_WEATHER_TYPES)
+    return documents.weather_documents(comparison, documents.current_run_time())
+
+
 def all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution, proportion and city documents as one batch of JSON bodies, ready to store or export."""
     tables = Tables(spark, data_dir)
     scope = tables.report_scope()
     grid = stored_grid(tables.traffic, tables.weather, scope.cities, scope.types)
-    return documents.all_documents(tables.traffic, grid, documents.current_run_time())
+    return documents.all_documents(tables.traffic, grid, scope.cities, documents.current_run_time())
 
 
 def _grid(tables: Tables, scope: ReportScope, cities: Sequence[str]) -> DataFrame:

@@ -4,7 +4,8 @@ WITH pairs AS (
     LEFT JOIN weather_events w
         ON w.type = 'Rain' AND w.city = t.city AND t.start_time BETWEEN w.start_time AND w.end_time
 ), grid AS (
-    SELECT city, ord AS city_ord, unnest((SELECT list({'type': type, 'type_ord': ord}) FROM report_types), recursive := true)
+    SELECT city, ord AS city_ord,
+        unnest((SELECT list({'type': type, 'type_ord': ord}) FROM report_types), recursive := true)
     FROM report_cities
     WHERE city IN (SELECT city FROM traffic_events)
 )

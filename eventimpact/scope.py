@@ -22,6 +22,9 @@ STANDARD_CITIES = (
 STANDARD_TYPES = ("Accident", "Broken-Vehicle", "Congestion", "Construction", "Event", "Lane-Blocked", "Flow-Incident")
 STANDARD_IMPACT_CITIES = ("Chicago", "Houston", "Los Angeles", "San Francisco")
 
+# The kinds of weather that the feed reports.
+STANDARD_WEATHER_TYPES = ("Rain", "Fog", "Snow", "Cold", "Storm", "Hail")
+
 
 @dataclass(frozen=True)
 class ReportScope:

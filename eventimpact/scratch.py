@@ -2,24 +2,22 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventimpact.session import session_settings
+from eventimpact.sources import files
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_ENCLOSING_FOLDER = "eventimpact.scratch.enclosingFolder"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Return a new, unused path below ``spark.checkpoint.dir``.
-
-    A local session without that setting gets a temporary folder. A cluster must name its own,
-    because only a shared folder is visible to all of its machines.
-    """
-    root = spark.conf.get(_SHARED_FOLDER, None)
-    if not root:
-        if spark.conf.get("spark.master", "").partition("[")[0] != "local":
-            raise RuntimeError(f"Set {_SHARED_FOLDER} to a folder that every executor can reach.")
-        root = tempfile.gettempdir()
-    return f"{root.rstrip('/')}/eventimpact-{purpose}-{uuid.uuid4().hex}"
+    """Return a new, unused path below ``spark.checkpoint.dir``."""
+    parent = spark.conf.get(_ENCLOSING_FOLDER, None) or _shared_folder(spark)
+    return f"{parent.rstrip('/')}/eventimpact-{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -31,3 +29,28 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch tables of a ``with`` block in one new folder, and remove that folder when the block ends.
+
+    Results may read from scratch tables, so collect or write them inside the block.
+    """
+    own_folder = scratch_folder(spark, "block")
+    file_system, own_location = files.locate(spark, own_folder)
+    file_system.mkdirs(own_location)
+    try:
+        with session_settings(spark, {_ENCLOSING_FOLDER: own_folder}):
+            yield
+    finally:
+        file_system.delete(own_location, True)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """A local session may leave the folder unset. A cluster must name one that all its machines can see."""
+    if folder := spark.conf.get(_SHARED_FOLDER, None):
+        return folder
+    if spark.conf.get("spark.master", "").partition("[")[0] != "local":
+        raise RuntimeError(f"Set {_SHARED_FOLDER} to a folder that every executor can reach.")
+    return tempfile.gettempdir()

@@ -17,8 +17,8 @@ _DEFAULTS = {
 
 
 def build_session(app_name: str = "eventimpact") -> SparkSession:
-    """Return a session with the library's defaults wherever the cluster has not set its own."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    """Return a session without a web page, with the library's defaults wherever the cluster has not set its own."""
+    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
     for key, value in _DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -9,13 +9,13 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is missing."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -23,7 +23,7 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def read_marker(spark: SparkSession, path: str) -> Any:
     """The content of a marker file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())
@@ -33,7 +33,7 @@ def read_marker(spark: SparkSession, path: str) -> Any:
 
 def write_marker(spark: SparkSession, path: str, content: Any) -> None:
     """Create a JSON file that appears whole or not at all. An existing marker is never replaced."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft)
     try:
@@ -44,7 +44,7 @@ def write_marker(spark: SparkSession, path: str, content: Any) -> None:
         raise FileExistsError(f"Another job has written {path}.")
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    # PySpark has no file-system API of its own, so this goes through Hadoop's.
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """A path's Hadoop file system and its location in it; PySpark has no file-system API of its own."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -32,8 +32,8 @@ def land(records: DataFrame, table: str) -> None:
     """
     if not all(name.startswith(_TABLE_ENTRIES) for name in files.children(records.sparkSession, table)):
         raise FileExistsError(f"{table} holds something other than a landed table.")
-    writer = records.hint("rebalance", "state").write
-    writer.mode("overwrite").option("compression", "snappy").partitionBy("state").parquet(table)
+    writer = records.hint("rebalance", "state").write.mode("overwrite").partitionBy("state")
+    writer.options(compression="snappy", partitionOverwriteMode="static").parquet(table)
 
 
 def stage_and_land(spark: SparkSession, sources: Mapping[Feed, str], work_dir: str, run_id: str) -> list[DataFrame]:

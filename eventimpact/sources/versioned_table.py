@@ -60,7 +60,7 @@ class VersionedTable:
         self._publish(version + 1, {commit: written}, note)
 
     def replace_partitions(self, rows: DataFrame, emptied: Iterable[str | None] = (), note: Any = None) -> None:
-        """Replace the partitions for which there are ``rows``, and drop those of ``emptied`` for which there are none."""
+        """Replace the partitions for which there are ``rows``, and drop any others that ``emptied`` names."""
         manifest = self._manifest()
         commit, written = self._write(rows)
         replaced = {*written, *emptied}

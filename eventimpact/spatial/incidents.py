@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventimpact.functions.clock import MINUTE, to_instant
 from eventimpact.functions.columns import all_present
-from eventimpact.functions.geo import AXES, IS_LOCATED, cartesian
+from eventimpact.functions.geo import IS_LOCATED, cartesian
 from eventimpact.operators.chaining import chain_clusters
 from eventimpact.operators.followers import sum_followers
 from eventimpact.operators.revisions import current_reports

@@ -10,7 +10,9 @@ WITH current_traffic AS (
         2 * 6371 * asin(sqrt(least(1, sin(radians(s.lat - t.lat) / 2) ** 2
             + cos(radians(t.lat)) * cos(radians(s.lat)) * sin(radians(s.lng - t.lng) / 2) ** 2)))
             AS distance_km
-    FROM (FROM current_traffic WHERE lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180 AND NOT (lat = 0 AND lng = 0)) t
+    FROM (
+        FROM current_traffic WHERE lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180 AND NOT (lat = 0 AND lng = 0)
+    ) t
     JOIN sites s ON s.belt = floor(t.lat)
     WHERE distance_km <= 50
     QUALIFY row_number() OVER (PARTITION BY t.event_id ORDER BY distance_km, s.station_id) = 1

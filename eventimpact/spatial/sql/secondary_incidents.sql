@@ -13,7 +13,8 @@ WITH current_traffic AS (
 ), followers AS (
     SELECT a.event_id, b.type AS follower_type
     FROM kept a
-    JOIN kept b ON b.city = a.city AND b.start_time > a.start_time AND b.start_time <= a.start_time + INTERVAL 30 MINUTES
+    JOIN kept b
+        ON b.city = a.city AND b.start_time > a.start_time AND b.start_time <= a.start_time + INTERVAL 30 MINUTES
     WHERE 2 * 6371 * asin(sqrt(least(1, sin(radians(b.lat - a.lat) / 2) ** 2
         + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lng - a.lng) / 2) ** 2))) <= 0.5
 )

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventimpact.functions.clock import DAY, HOUR, bin_sql
+from eventimpact.functions.clock import DAY, bin_sql
 from eventimpact.functions.geo import IS_LOCATED
 from eventimpact.operators.components import connected_components
 from eventimpact.operators.revisions import current_reports
 from eventimpact.operators.spans import to_spans
-from eventimpact.rain.events import coded_rain
+from eventimpact.rain.events import IS_STUCK, coded_rain
 from eventimpact.scratch import materialize
 
 CELLS_PER_DEGREE = 4
-STUCK_SENSOR_HOURS = 24
 
 _START = ["span_start", "cell_y", "cell_x"]
 
@@ -25,7 +24,7 @@ def storm_systems(weather: DataFrame) -> DataFrame:
     columns = ["type", "severity", "start_time", "end_time", "city", "station_id", "lat", "lng"]
     events = materialize(
         to_spans(coded_rain(current_reports(weather, columns)).where(IS_LOCATED))
-        .where(f"span_end - span_start <= {STUCK_SENSOR_HOURS * HOUR}")
+        .where(f"NOT {IS_STUCK}")
         .selectExpr("*", f"floor({CELLS_PER_DEGREE} * lat) AS cell_y", f"floor({CELLS_PER_DEGREE} * lng) AS cell_x")
         .drop("type", "severity", "rain_code", "lat", "lng"),
         "rain",

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventimpact.functions.columns import all_present
 from eventimpact.functions.json_text import is_filled_object, members, without_string_values
 from eventimpact.operators.partitioning import across_cores
 from eventimpact.store.routing import CITY_ANALYSIS, ROUTES
@@ -38,6 +39,21 @@ def city_rows(documents: DataFrame) -> DataFrame:
     )
 
 
+def report_drift(documents: DataFrame) -> DataFrame:
+    """For each city and type, the first and last stored rain effect, and whether its stored values differ in sign."""
+    return (
+        city_rows(documents)
+        .where(all_present("city", "severity_difference"))
+        .groupBy("city", "type")
+        .agg(
+            F.count("*").alias("documents"),
+            F.min_by("severity_difference", "doc_id").alias("first_difference"),
+            F.max_by("severity_difference", "doc_id").alias("last_difference"),
+            F.expr("min(severity_difference) < 0 AND max(severity_difference) > 0 AS sign_varies"),
+        )
+    )
+
+
 def _number(member: str) -> Column:
     return F.col(member).try_cast("double")
 

@@ -37,3 +37,8 @@ def view_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_city_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored city documents as flat rows, for charts and further analysis."""
     return flatten.city_rows(Tables(spark, data_dir).read("stored_documents"))
+
+
+def stored_report_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the stored rain effect of each city and type has moved from its first document to its last."""
+    return flatten.report_drift(Tables(spark, data_dir).read("stored_documents"))

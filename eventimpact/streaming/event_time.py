@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventimpact.functions.clock import DAY, HOUR, bin_sql, reading, to_instant
 from eventimpact.functions.columns import all_present
-from eventimpact.rain.events import rain_spans
+from eventimpact.rain.events import labelled_rain_spans
 from eventimpact.sources.versioned_table import VersionedTable
 from eventimpact.streaming.job import StreamJob
 from eventimpact.traffic import IS_CONGESTION, IS_TIMELY, TIMELY_HOURS
@@ -65,7 +65,7 @@ class LiveRainJoin(StreamJob):
         weather = weather.where(f"{IS_TIMELY} AND start_time <= end_time")
         if self._last_start is not None:
             weather = weather.withColumn("end_time", F.least("end_time", reading(self._last_start)))
-        rain = rain_spans(weather).selectExpr("city", "span_start", "span_end", "event_id AS weather_event_id", "rain_code")
+        rain = labelled_rain_spans(weather)
         starts = traffic.where(IS_TIMELY).select(
             "event_id", "city", "type", "severity", "start_time", to_instant("start_time").alias("at")
         )

@@ -47,8 +47,8 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
-        operators = (operator for query in queries for batch in query.recentProgress for operator in batch.stateOperators)
-        if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
+        batches = (batch for query in queries for batch in query.recentProgress)
+        if dropped := sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators):
             raise RuntimeError(f"{dropped} rows came behind the watermark; feeds must arrive in reported_at order.")
         return queries
 

@@ -89,7 +89,7 @@ class AccidentSurges(StreamJob):
         accidents = flag_covered(traffic.where(IS_ACCIDENT).where(all_present("city", "start_time")), self._rain)
         latest_window = f"{bin_sql('at', SURGE_STEP)} * {SURGE_STEP}"
         windows = f"explode(sequence({latest_window} - {SURGE_WINDOW - SURGE_STEP}, {latest_window}, {SURGE_STEP}))"
-        # A stream cannot count distinct values. So an event casts one vote per window, and a second once it is seen wet.
+        # A stream cannot count distinct values. So an event votes once per window, and again once it is seen wet.
         votes = (
             accidents.withColumn("at", to_instant("start_time"))
             .withColumn("opens_at", F.expr(windows))

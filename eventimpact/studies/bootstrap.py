@@ -19,11 +19,14 @@ RESAMPLES = 2000
 _BOUNDS = (0.025, 0.975)
 
 
-def difference_intervals(traffic: DataFrame, weather: DataFrame, resamples: int = RESAMPLES, seed: int = 0) -> DataFrame:
+def difference_intervals(
+    traffic: DataFrame, weather: DataFrame, resamples: int = RESAMPLES, seed: int = 0
+) -> DataFrame:
     """The difference and its 95% percentile interval for each city and type with enough wet and dry rows.
 
     Each group's draws are seeded by its name, so reruns and retried tasks give the same bounds.
     """
+    wet_mean, dry_mean = (F.expr(f"try_divide(sum(severity * {side}_n), sum({side}_n))") for side in SIDES)
     histograms = (
         with_wet_flag(rated_traffic(traffic), weather)
         .groupBy("city", "type", "severity")
@@ -31,9 +34,7 @@ def difference_intervals(traffic: DataFrame, weather: DataFrame, resamples: int
         .groupBy("city", "type")
         .agg(
             F.expr("flatten(sort_array(collect_list(array(severity, wet_n, dry_n)))) AS histogram"),
-            F.expr("try_divide(sum(severity * wet_n), sum(wet_n)) - try_divide(sum(severity * dry_n), sum(dry_n))").alias(
-                "difference"
-            ),
+            (wet_mean - dry_mean).alias("difference"),
             F.sum("wet_n").alias("wet_n"),
             F.sum("dry_n").alias("dry_n"),
         )

@@ -37,6 +37,7 @@ def fill_days(periods: DataFrame, counts: DataFrame, weather: DataFrame) -> Data
 def daily_panel(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     """Each city's days from its first traffic to its last, with the trailing weekly mean of the count."""
     counts = daily_counts(traffic)
-    periods = counts.groupBy("city").agg(F.min("event_date").alias("first_date"), F.max("event_date").alias("last_date"))
+    ends = F.min("event_date").alias("first_date"), F.max("event_date").alias("last_date")
+    periods = counts.groupBy("city").agg(*ends)
     week = Window.partitionBy("city").orderBy("event_date").rowsBetween(-6, 0)
     return fill_days(periods, counts, weather).withColumn("events_7d_avg", F.avg("event_count").over(week))

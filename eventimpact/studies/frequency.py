@@ -5,15 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventimpact.functions.clock import HOUR
+from eventimpact.functions.clock import DAY, HOUR, SECOND
 from eventimpact.functions.columns import all_present
 from eventimpact.operators.span_totals import with_covered_time
 from eventimpact.operators.spans import to_spans
 from eventimpact.rain.events import rain_spans
 from eventimpact.rain.matching import flag_covered, rain_cover, side_counts, with_wet_flag
+from eventimpact.rain.overlap import with_traffic_within
+from eventimpact.rain.spells import rain_spells
 from eventimpact.scope import of_types
+from eventimpact.scratch import materialize
 
 CONTROL_LAG_HOURS = 168
+DRY_DAY_CLASSES = (0, 1, 3, 7)
 
 
 def exposure_rates(traffic: DataFrame, weather: DataFrame, types: Sequence[str]) -> DataFrame:
@@ -35,6 +39,35 @@ def exposure_rates(traffic: DataFrame, weather: DataFrame, types: Sequence[str])
     )
 
 
+def first_rain_effect(traffic: DataFrame, weather: DataFrame) -> DataFrame:
+    """Accidents per hour and mean severity during each city's spells of rain, by how long it had been dry before.
+
+    Oil and dust build up on dry roads, so the first rain after a long pause is expected to be the most
+    slippery. A city's very first spell is left out, since the pause before it is unknown.
+    """
+    dry_days = F.col("dry_seconds_before") / (DAY // SECOND)
+    spells = to_spans(rain_spells(weather).where(dry_days.isNotNull()), "spell_start", "spell_end").select(
+        "city",
+        "spell_start",
+        "span_start",
+        "span_end",
+        F.greatest(*(F.when(dry_days >= days, days) for days in DRY_DAY_CLASSES)).alias("min_dry_days"),
+        F.expr("span_end - span_start AS micros"),
+    )
+    rain_hours = F.sum("micros") / HOUR
+    return (
+        with_traffic_within(materialize(spells, "spells"), traffic)
+        .groupBy("city", "min_dry_days")
+        .agg(
+            F.count("*").alias("spells"),
+            rain_hours.alias("rain_hours"),
+            F.sum("traffic_rows").alias("traffic_rows"),
+            F.try_divide(F.sum("accidents"), rain_hours).alias("accidents_per_hour"),
+            F.try_divide(F.sum("severity_sum"), F.sum("rated_rows")).alias("avg_severity"),
+        )
+    )
+
+
 def matched_week_control(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     """A case-crossover study per type: the rain at each start against the rain exactly a week before.
 

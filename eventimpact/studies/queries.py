@@ -3,7 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventimpact.sources.tables import Tables
-from eventimpact.studies import bootstrap, daily, durations, frequency, load, sampling, significance, streets, timing
+from eventimpact.studies import (
+    bootstrap,
+    daily,
+    durations,
+    frequency,
+    load,
+    sampling,
+    sensitivity,
+    significance,
+    streets,
+    timing,
+)
 
 
 def severity_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +41,24 @@ def mix_adjusted_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     return significance.mix_adjusted_difference(tables.traffic, tables.weather)
 
 
+def report_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each reported rain effect holds without copies, old reports, namesakes and stuck sensors."""
+    tables = Tables(spark, data_dir)
+    return sensitivity.report_sensitivity(tables.traffic, tables.weather, tables.report_types())
+
+
 def rain_exposure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per rainy hour against events per dry hour, for every city and listed type."""
     tables = Tables(spark, data_dir)
     return frequency.exposure_rates(tables.traffic, tables.weather, tables.report_types())
 
 
+def first_rain_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents per hour of rain in each city, by the length of the dry time before the rain."""
+    tables = Tables(spark, data_dir)
+    return frequency.first_rain_effect(tables.traffic, tables.weather)
+
+
 def matched_week_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rain changes the odds of each type, against the same time one week earlier."""
     tables = Tables(spark, data_dir)

@@ -5,7 +5,8 @@ WITH flagged AS (
     ) AS wet
     FROM traffic_events t
 ), used AS (
-    SELECT *, avg(severity) FILTER (wet) OVER same_type - avg(severity) FILTER (NOT wet) OVER same_type AS own_difference
+    SELECT *,
+        avg(severity) FILTER (wet) OVER same_type - avg(severity) FILTER (NOT wet) OVER same_type AS own_difference
     FROM flagged
     WHERE city IS NOT NULL AND type IS NOT NULL AND severity IS NOT NULL
     WINDOW same_type AS (PARTITION BY city, type)

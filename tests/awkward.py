@@ -12,7 +12,8 @@ from eventimpact.store.routing import ROUTES
 from tests.made_up import Record, document, file_lines
 
 # Around a daylight-saving gap, two month ends (one of which cuts the deliveries), and the epoch.
-ERAS = [datetime(2020, 3, 7, 12)] * 2 + [datetime(2020, 2, 29)] + [datetime(2020, 11, 30)] * 4 + [datetime(1969, 12, 31)]
+ERAS = [datetime(2020, 3, 7, 12)] * 2 + [datetime(2020, 2, 29)] + [datetime(2020, 11, 30)] * 4
+ERAS += [datetime(1969, 12, 31)]
 CITIES = ["Aville"] * 9 + ["Bville"] * 3 + [" Aville", "aville", "Café", "Café", "\U0001f327", "￮", "", None]
 STATES = ["S1"] * 6 + ["S2", "01", "a/b=c%20", " S1", "ÑM", "", None]
 TRAFFIC_TYPES = ["Accident"] * 5 + ["Congestion"] * 5 + ["Event", "Debris", "accident", "None", "", None]
@@ -136,9 +137,10 @@ def _lines(random: Random, feed: Feed) -> list[Record]:
             "City": random.choice(CITIES),
             "State": random.choice(STATES),
         }
-        values = [random.choice(ODD_FIELDS) if random.random() < dirt else fields.get(n, "#x") or "" for n in feed.header]
+        clean = [fields.get(name, "#x") or "" for name in feed.header]
+        values = [random.choice(ODD_FIELDS) if random.random() < dirt else value for value in clean]
         if random.random() < 2 * dirt:
-            values = random.choice([values[:3], values[:-1], [*values, "more"], [""], ["  "], ["\t"], list(feed.header)])
+            values = random.choice([values[:3], values[:-1], [*values, "more"], [""], ["  "], ["\t"], feed.header])
         return ",".join(values)
 
     sizes = {"clean.csv": (60, 0), "_hidden/é *.csv": (120, 0.08), "header only.csv": (0, 0), "": (4, 0.3)}
@@ -152,7 +154,8 @@ def _document(random: Random, doc_id: int) -> Record:
         return random.choice([2, 3, 5.0, 1e2, None, "7", True, [1], {"count": 4}])
 
     def band():
-        return random.choice([{"avg_severity": figure(), "count": figure()}] * 4 + [{"Count": 1}, None, 3, '{"count": 1}'])
+        proper = {"avg_severity": figure(), "count": figure()}
+        return random.choice([proper] * 4 + [{"Count": 1}, None, 3, '{"count": 1}'])
 
     names = random.sample(["Accident", "Debris", 'a "quoted": \\ name', "", "café"], random.randrange(4))
     entry = {"no_weather": band(), "rain": band(), "severity_difference": figure()}

@@ -1,7 +1,9 @@
 """Compare Spark results with expected rows or with SQL run by DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -35,7 +37,8 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The result has the column names, the types and the rows that the SQL gives."""
     with duckdb_over(folder) as connection:
         expected = connection.sql(sql)
-        assert result.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
+        assert result.dtypes == list(zip(expected.columns, types))
         assert_rows(result, expected.fetchall())
 
 
@@ -48,6 +51,13 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(found) == len(wanted), (found[len(wanted) :][:3], wanted[len(found) :][:3])
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; once the result has been collected, the plan that adaptive execution settled on."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

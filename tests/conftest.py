@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from eventimpact.session import session_settings
 from tests.awkward import awkward_tables, crowded_tables
 from tests.made_up import frame, write_tables
 
@@ -29,7 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        with session_settings(session, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+            session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 

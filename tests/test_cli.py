@@ -15,7 +15,10 @@ def shared_session(spark, monkeypatch):
 
 def test_run_then_view(tmp_path, capsys):
     records = {
-        TRAFFIC_FEED: ["T-1,Accident,4,,2021-01-01 10:00:00,,,Aville,S1", "T-2,Accident,2,,2021-01-01 12:00:00,,,Aville,S1"],
+        TRAFFIC_FEED: [
+            "T-1,Accident,4,,2021-01-01 10:00:00,,,Aville,S1",
+            "T-2,Accident,2,,2021-01-01 12:00:00,,,Aville,S1",
+        ],
         WEATHER_FEED: ["W-1,Rain,Heavy,2021-01-01 09:00:00,2021-01-01 10:00:00,7,Aville,S1"],
     }
     for feed, lines in records.items():

@@ -1,10 +1,12 @@
 """Every query that has a SQL definition gives the same rows as DuckDB does for that SQL."""
 
+import re
+
 import pytest
 
 from eventimpact.catalog import all_queries
 from eventimpact.definitions import sql_definition
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of
 
 DEFINED = {name: query for name, query in all_queries().items() if sql_definition(query)}
 
@@ -13,7 +15,9 @@ DEFINED = {name: query for name, query in all_queries().items() if sql_definitio
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(spark, request, name, tables):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(DEFINED[name](spark, folder), sql_definition(DEFINED[name]), folder)
+    result = DEFINED[name](spark, folder)
+    assert_matches_sql(result, sql_definition(DEFINED[name]), folder)
+    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize(

@@ -36,7 +36,8 @@ def test_exact_quantiles_match_numpy(spark):
         "one band": [1000 + n / 1e6 for n in range(77)],
         "wide": [random.lognormvariate(3, 4) for _ in range(500)],
     }
-    rows = spark.createDataFrame([(key, value) for key, values in groups.items() for value in values], "key string, v double")
+    pairs = [(key, value) for key, values in groups.items() for value in values]
+    rows = spark.createDataFrame(pairs, "key string, v double")
     fractions = {"least": 0.0, "median": 0.5, "high": 0.9, "most": 1.0}
     quantiles = exact_quantiles(rows.groupBy("key", "v").count(), ["key"], "v", "count", fractions)
     assert_rows(quantiles, [(key, *np.quantile(values, [*fractions.values()])) for key, values in groups.items()])

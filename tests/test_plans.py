@@ -1,6 +1,5 @@
 """The jobs that keep stored results: stopped, repeated and fed in any order, they end the same."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from eventimpact.definitions import sql_definition
@@ -35,7 +34,8 @@ def test_a_run_that_stops_at_every_commit_still_ends_with_the_store_of_an_unbrok
         with stop_at_commit(commits_that_succeed):
             attempt()
     assert attempt() == 6
-    assert_matches_sql(store_summary(store.documents(), "run"), sql_definition(queries.resume_analysis_run), awkward_dir)
+    summary = store_summary(store.documents(), "run")
+    assert_matches_sql(summary, sql_definition(queries.resume_analysis_run), awkward_dir)
 
     finished = sorted(tmp_path.rglob("*"))
     assert attempt() == 6

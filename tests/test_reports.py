@@ -12,6 +12,7 @@ from eventimpact.reports.tally import report_grid
 from eventimpact.scope import STANDARD_TYPES, ReportScope
 from eventimpact.scratch import materialize
 from eventimpact.sources.tables import Tables
+from eventimpact.store.document_store import DocumentStore
 from tests.comparison import assert_rows
 from tests.made_up import CITIES, rain, traffic, write_tables
 
@@ -45,7 +46,8 @@ WEATHER = [
 
 @pytest.fixture(scope="module")
 def morning(spark, tmp_path_factory):
-    return Tables(spark, write_tables(tmp_path_factory.mktemp("morning"), traffic_events=TRAFFIC, weather_events=WEATHER))
+    folder = tmp_path_factory.mktemp("morning")
+    return Tables(spark, write_tables(folder, traffic_events=TRAFFIC, weather_events=WEATHER))
 
 
 @pytest.fixture(scope="module")
@@ -180,6 +182,24 @@ def test_weather_outside_the_chosen_types_counts_as_none(morning):
     assert_rows(compared.drop("city", "type"), [("Snow", 2, 3.5), ("No Weather Event", 3, 5 / 3)])
 
 
+def test_weather_documents_nest_the_comparison_and_go_to_their_own_collection(spark, morning, tmp_path):
+    store = DocumentStore(spark, str(tmp_path))
+    store.replace_by_type(documents.as_batch([queries.weather_documents(spark, morning.folder)], CITIES), "test")
+    aville, bville = store.documents().orderBy("doc_id").collect()
+    assert (aville.city, bville.city, aville.collection) == ("Aville", "Bville", "weather_impact_analysis")
+    by_type = json.loads(aville.body)["severity_by_weather"]
+    assert "Debris" not in by_type
+    assert by_type["Accident"] == {"Rain": {"avg_severity": 2.2, "count": 5}, "Snow": {"avg_severity": 3.5, "count": 2}}
+    assert by_type["Construction"] == {"No Weather Event": {"avg_severity": 2.0, "count": 1}}
+
+
+def test_share_lines_cover_every_listed_city_and_type(spark, morning):
+    lines = {row[:2]: row.line for row in queries.proportion_display(spark, morning.folder).collect()}
+    assert len(lines) == len(CITIES) * len(STANDARD_TYPES)
+    assert lines["Aville", "Accident"] == "Accident             80.00%          0.00%           20.00%         "
+    assert lines["Cville", "Accident"] == "Accident             No data         No data         No data        "
+
+
 def test_a_scope_refuses_a_name_listed_twice():
     with pytest.raises(ValueError, match="twice"):
         ReportScope(cities=("Aville", "Aville"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from eventimpact.quality.csv_checks import quarantine
-from eventimpact.scratch import scratch_folder
+from eventimpact.scratch import materialize, scratch_folder, temporary_scratch
 from eventimpact.session import session_settings
 from eventimpact.sources import files
 from eventimpact.sources.feeds import TRAFFIC_FEED, WEATHER_FEED, write_lines_as_csv
@@ -24,6 +24,7 @@ from tests.made_up import file_lines, frame, traffic, write_tables
 START, END = datetime(2021, 3, 14, 2, 30), datetime(2021, 3, 14, 4)
 GOOD_LINE = f'T-1,Accident,2,"slow, ""very""",{START},{END},Main St, Aville ,01'
 GOOD_ROW = ("Accident", 2, START, END, " Aville ", "01")
+ALLOW_CORE_SETTINGS = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
 
 
 def test_an_unfinished_copy_is_redone_and_a_finished_one_is_left_alone(spark, tmp_path):
@@ -114,8 +115,7 @@ def test_wider_integers_and_zoned_times_are_conformed(spark, tmp_path):
 
 
 def test_scratch_folders_lie_in_the_shared_folder_which_a_cluster_must_name(spark):
-    core_settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
-    with session_settings(spark, core_settings):
+    with session_settings(spark, ALLOW_CORE_SETTINGS):
         with session_settings(spark, {"spark.checkpoint.dir": "hdfs:///shared/"}):
             assert scratch_folder(spark, "x").startswith("hdfs:///shared/eventimpact-x-")
         with session_settings(spark, {"spark.checkpoint.dir": "", "spark.master": "yarn"}):
@@ -123,6 +123,16 @@ def test_scratch_folders_lie_in_the_shared_folder_which_a_cluster_must_name(spar
                 scratch_folder(spark, "x")
 
 
+def test_a_block_removes_its_own_scratch_tables_and_no_others(spark, tmp_path):
+    with session_settings(spark, ALLOW_CORE_SETTINGS), session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+        kept = materialize(spark.range(2), "kept")
+        with pytest.raises(InterruptedError), temporary_scratch(spark):
+            assert materialize(spark.range(3), "passing").count() == 3
+            raise InterruptedError
+    assert len(list(tmp_path.iterdir())) == 1
+    assert kept.count() == 2
+
+
 class TestVersionedTable:
     SCHEMA = "part string, id int"
 

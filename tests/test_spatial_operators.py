@@ -93,9 +93,11 @@ def test_followers(spark, limits):
 
 @BOTH_PATHS
 def test_nearest_sites(spark, limits):
-    points, sites = scatter(3, 1500, 0.2) + [(1500, "a", 10.0, 10.0, 0), (1501, "a", 40.7, -74.0, 0)], scatter(4, 700, 0.1)
+    points = scatter(3, 1500, 0.2) + [(1500, "a", 10.0, 10.0, 0), (1501, "a", 40.7, -74.0, 0)]
+    sites = scatter(4, 700, 0.1)
     twins = [(site_id + 1000, *place) for site_id, *place in sites]
     site_frame = spark.createDataFrame(twins + sites, POINTS).withColumnRenamed("point_id", "site_id")
-    expected = [(n, int(row.argmin()), row.min()) for n, row in enumerate(distances_km(points, sites)) if row.min() <= 50]
+    distances = distances_km(points, sites)
+    expected = [(n, int(row.argmin()), row.min()) for n, row in enumerate(distances) if row.min() <= 50]
     assert len(expected) == 1500
     assert_rows(nearest_sites(spark.createDataFrame(points, POINTS), site_frame, 50, limits), expected)
