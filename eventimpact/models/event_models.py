@@ -23,7 +23,10 @@ from eventimpact.scratch import materialize
 from eventimpact.traffic import day_part, local_start, road_class
 
 SEVERE_FROM = 3
-HASHED_FEATURES = 2**18
+
+# Every pass of the optimiser ships the whole coefficient vector, so its length follows the number of categories.
+_SLOTS_PER_CATEGORY = 8
+_HASH_BITS = range(14, 21)
 
 # What is predicted when there is nothing to learn from.
 _UNTRAINED_PROBABILITY = 0.5
@@ -95,10 +98,11 @@ def _split_events(traffic: DataFrame, weather: DataFrame, holdout_start: date) -
 def _fit(cells: DataFrame, features: Sequence[str], learner: Estimator, penalty: float) -> PipelineModel | None:
     """Fit on cells with a ``label`` and a number of ``events``; None if there are none."""
     cells = materialize(cells, "training-cells")
-    events = cells.agg(F.sum("events")).first()[0]
+    events, categories = cells.agg(F.sum("events"), F.approx_count_distinct("city_type")).first()
     if not events:
         return None
+    bits = next((bits for bits in _HASH_BITS if 2**bits >= _SLOTS_PER_CATEGORY * categories), _HASH_BITS[-1])
     hasher = FeatureHasher(
-        inputCols=list(features), categoricalCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
+        inputCols=list(features), categoricalCols=list(features), outputCol="features", numFeatures=2**bits
     )
     return Pipeline(stages=[hasher, learner.setRegParam(penalty / events)]).fit(cells)

@@ -91,7 +91,7 @@ def report_grid(traffic: DataFrame, weather: DataFrame, cities: Sequence[str], t
     figures = [F.expr(f"coalesce(max({name}), 0) AS {name}") for name in parts.drop("city", "type").columns]
     city = Window.partitionBy("city")
     return (
-        parts.coalesce(1)
+        parts.repartition(1)
         .groupBy("city", "type")
         .agg(*figures)
         .withColumn("traffic_events", F.sum("traffic_rows").over(city))

@@ -1,6 +1,7 @@
 """The tables of a data folder, with their declared columns and types."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -64,12 +65,12 @@ class Tables:
         """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
-    @property
+    @cached_property
     def traffic(self) -> DataFrame:
         """One row per report of a road event."""
         return self.read("traffic_events")
 
-    @property
+    @cached_property
     def weather(self) -> DataFrame:
         """One row per report of a weather interval at a station."""
         return self.read("weather_events")

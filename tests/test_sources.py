@@ -124,7 +124,8 @@ def test_scratch_folders_lie_in_the_shared_folder_which_a_cluster_must_name(spar
 
 
 def test_a_block_removes_its_own_scratch_tables_and_no_others(spark, tmp_path):
-    with session_settings(spark, ALLOW_CORE_SETTINGS), session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    shared_folder = {"spark.checkpoint.dir": str(tmp_path)}
+    with session_settings(spark, ALLOW_CORE_SETTINGS), session_settings(spark, shared_folder):
         kept = materialize(spark.range(2), "kept")
         with pytest.raises(InterruptedError), temporary_scratch(spark):
             assert materialize(spark.range(3), "passing").count() == 3
