@@ -10,7 +10,6 @@ from eventimpact.streaming.event_time import CongestionEpisodes, LiveRainJoin
 from eventimpact.streaming.feed_cleaning import ReportRouter, TrafficLanding
 from eventimpact.streaming.live_tables import AccidentSurges, LiveCityReport, LiveDistribution, StationConditions
 from eventimpact.streaming.replay import replay_files, replay_reports
-from eventimpact.traffic import IS_TIMELY
 
 
 def stream_land_traffic_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +59,7 @@ def stream_station_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rain_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live traffic feed joined to the live weather feed: every timely report that starts in rain."""
     tables = Tables(spark, data_dir)
-    last_start = tables.traffic.where(IS_TIMELY).agg(F.max("start_time")).first()[0]
-    job = LiveRainJoin(spark, scratch_folder(spark, "stream"), last_start)
+    job = LiveRainJoin.for_history(tables.traffic, scratch_folder(spark, "stream"))
     feeds = [tables.traffic.select(*job.traffic_columns), tables.weather.select(*job.weather_columns)]
     return replay_reports(job, feeds)
 

@@ -34,6 +34,7 @@ def test_query_matches_its_definition(spark, request, name, tables):
         "incremental_report_refresh",
         "incident_clusters",
         "stream_city_report",
+        "stream_rain_join",
     ],
 )
 def test_query_matches_its_definition_on_busy_days(spark, crowded_dir, name):
