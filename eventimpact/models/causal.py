@@ -77,7 +77,7 @@ def _daily_cells(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     """The current, rated events summed per stratum and local day; a missing type or street is a value of its own."""
     events = current_reports(traffic, ["city", "type", "severity", "start_time", "time_zone", "street"])
     return (
-        with_wet_flag(events.where(all_present("city", "severity", "start_time")), weather)
+        with_wet_flag(events.where(all_present("city", "severity", "start_time")), weather, distinct=True)
         .withColumn("local", local_start())
         .withColumns(
             {

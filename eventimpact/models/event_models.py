@@ -88,10 +88,9 @@ def _split_events(traffic: DataFrame, weather: DataFrame, holdout_start: date) -
             }
         )
     )
-    events = with_condition(described, weather).drop("start_time", "end_time", "local", "time_zone", "street")
-    events = materialize(events, "features").selectExpr(
-        "*", "concat(city, '|', type) AS city_type", f"severity >= {SEVERE_FROM} AS severe"
-    )
+    matched = with_condition(described, weather, distinct=True)
+    stored = materialize(matched.drop("start_time", "end_time", "local", "time_zone", "street"), "features")
+    events = stored.selectExpr("*", "concat(city, '|', type) AS city_type", f"severity >= {SEVERE_FROM} AS severe")
     return events.where("NOT is_held_out"), events.where("is_held_out")
 
 

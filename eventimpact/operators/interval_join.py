@@ -32,19 +32,27 @@ def join_points_to_spans(
     lies in one slot and a span takes each slot once, so no pair is doubled and a left join keeps an
     unmatched point exactly once. Null keys and instants match nothing.
 
-    Unless ``broadcast`` settles it, the spans are measured, and broadcast if they are small.
+    Unless ``broadcast`` settles it, the spans are measured, and broadcast if they are small. If they
+    are not, the points' hot buckets are salted.
     """
     slotted = PAIRING_BINS.spread(spans)
     placed = PAIRING_BINS.place(points.withColumn("_at", at), "_at")
     if broadcast is None:
         broadcast = fits_broadcast(slotted)
-    return join_within_slots(placed, slotted, keys, [PAIRING_BINS.column], how=how, broadcast=broadcast)
+    return join_within_slots(placed, slotted, keys, [PAIRING_BINS.column], how=how, broadcast=broadcast, salt_hot=True)
 
 
 def join_within_slots(
-    points: DataFrame, spans: DataFrame, keys: Sequence[str], slots: Sequence[str], *, how: str, broadcast: bool
+    points: DataFrame,
+    spans: DataFrame,
+    keys: Sequence[str],
+    slots: Sequence[str],
+    *,
+    how: str,
+    broadcast: bool,
+    salt_hot: bool,
 ) -> DataFrame:
     """The join itself, for points at instant ``_at`` and spans that already have their ``slots`` columns."""
     holds = "_at >= span_start AND _at <= span_end"
-    joined = join_in_buckets(points, spans, [*keys, *slots], holds, how=how, broadcast=broadcast)
+    joined = join_in_buckets(points, spans, [*keys, *slots], holds, how=how, broadcast=broadcast, salt_hot=salt_hot)
     return joined.drop("_at", *slots, "span_start", "span_end")

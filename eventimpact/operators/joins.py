@@ -1,5 +1,6 @@
-"""The join under every search in time or space, and the size check that allows it to broadcast."""
+"""The join under every search in time or space, with the measurements that let it broadcast or salt."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,14 @@ BROADCAST_LIMIT_BYTES = 32 * 2**20
 # What a field takes in a hash table apart from its text, with its share of the row's overhead.
 _FIELD_BYTES = 12
 
+# Hot buckets are told from this share of the rows, and only if it holds enough of theirs to go by.
+PROBED_SHARE = 0.001
+_MIN_PROBED_ROWS = 20
+_MAX_SALTED_BUCKETS = 100
+
+# With fewer input tasks than this, even a third of the rows is no more than one of them holds anyway.
+_MIN_SALTED_TASKS = 4
+
 
 def row_bytes(rows: DataFrame) -> Column:
     """The size of a row with the text and number columns of ``rows``."""
@@ -23,27 +32,77 @@ def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) ->
 
 
 def join_in_buckets(
-    left: DataFrame, right: DataFrame, on: Sequence[str], condition: str, *, how: str, broadcast: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    condition: str,
+    *,
+    how: str,
+    broadcast: bool = False,
+    salt_hot: bool = False,
 ) -> DataFrame:
     """Join the rows that are equal in the columns ``on`` and meet the SQL ``condition``. Nulls match nothing.
 
-    The join key is a hash of those columns, since Spark sorts one number much faster than several
-    columns; the columns themselves are compared only for the pairs that meet the condition.
+    ``how`` is inner or one of the left joins. The join key is a hash of the columns, the *bucket*,
+    since Spark sorts one number much faster than several columns. The columns themselves are compared
+    only for the pairs that meet the condition.
 
     Pass ``broadcast`` only for a right side of measured size. Otherwise the join is pinned to
     sort-merge, because Spark's size estimate does not see how rows multiply when they are spread over
     bins. Both sides come straight from a shuffle, so adaptive execution can split an oversized bucket.
+
+    That splitting goes by compressed bytes, in which a flood of identical rows hardly shows. Pass
+    ``salt_hot`` where the left side may hold one; it costs a further scan of the left side's keys.
     """
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     if unlike := [name for name in on if left_types[name] != right_types[name]]:
         raise TypeError(f"The two sides differ in the type of {', '.join(unlike)}.")
 
-    bucket = F.xxhash64(*on)
+    left, right = (rows.withColumn("_bucket", F.xxhash64(*on)) for rows in (left, right))
+    if salt_hot and not broadcast and not left.isStreaming:
+        left, right = _salt_hot_buckets(left, right)
+
     renamed = {name: f"_right_{name}" for name in ("_bucket", *on)}
     are_equal = " AND ".join(f"{name} = {renamed[name]}" for name in on)
-    joined = left.withColumn("_bucket", bucket).join(
-        right.withColumn("_bucket", bucket).withColumnsRenamed(renamed).hint("broadcast" if broadcast else "merge"),
+    joined = left.join(
+        right.withColumnsRenamed(renamed).hint("broadcast" if broadcast else "merge"),
         F.expr(f"_bucket = {renamed['_bucket']} AND IF({condition}, {are_equal}, false)"),
         how,
     )
     return joined.drop("_bucket", *renamed.values())
+
+
+def _salt_hot_buckets(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split each hot bucket of the left side into several, and repeat the right side's rows for all of them.
+
+    Copies differ in nothing but the task that reads them, so that is their salt, and those of one
+    task stay together. Unlike a random salt it comes out the same when a lost task is run again.
+    """
+    hot = _salts_of_hot_buckets(left.select("_bucket"))
+    if not hot:
+        return left, right
+    bucket = F.col("_bucket")
+    salts_by_bucket = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    salts = F.when(bucket.isin(list(hot)), salts_by_bucket[bucket]).otherwise(1)
+    left = left.withColumn("_salt", F.spark_partition_id() % salts)
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = bucket.bitwiseXOR(F.col("_salt"))
+    return left.withColumn("_bucket", salted).drop("_salt"), right.withColumn("_bucket", salted).drop("_salt")
+
+
+def _salts_of_hot_buckets(buckets: DataFrame) -> dict[int, int]:
+    """Into how many parts the largest buckets must be split for none to exceed a quarter of a task's rows.
+
+    The sizes are estimates. They decide only where rows are joined, and every row is joined.
+    """
+    if buckets.rdd.getNumPartitions() < _MIN_SALTED_TASKS:
+        return {}
+    sizes = buckets.sample(PROBED_SHARE, seed=0).rollup("_bucket").count()
+    largest = dict(sizes.orderBy(F.desc("count"), F.asc_nulls_first("_bucket")).take(_MAX_SALTED_BUCKETS + 1))
+    total = largest.pop(None, 0)
+    quarters = 4 * int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        bucket: math.ceil(quarters * size / total)
+        for bucket, size in largest.items()
+        if size >= _MIN_PROBED_ROWS and quarters * size > total
+    }

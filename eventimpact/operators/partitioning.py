@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 
 def across_cores(rows: DataFrame, row_id: str) -> DataFrame:
-    """Deal the rows of a scan out to all cores by their id if it has fewer tasks than there are cores.
+    """Deal the rows of a scan out to all cores by their id if its tasks would occupy half of them or fewer.
 
     Spark sizes a scan's tasks by compressed bytes, so one task may be left with a great deal of text
     to parse. A table large enough to occupy the cluster is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, row_id) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, row_id) if 2 * rows.rdd.getNumPartitions() <= cores else rows

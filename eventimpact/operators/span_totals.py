@@ -45,7 +45,9 @@ def with_sums_within(spans: DataFrame, points: DataFrame, keys: Sequence[str], s
         shares = _differences_of_running_totals(pieces, labels, points, keys, sums)
     else:
         placed = DAYS.place(points.withColumnRenamed("at", "_at"), "_at")
-        shares = join_within_slots(placed, pieces, keys, [DAYS.column], how="inner", broadcast=load.is_small)
+        shares = join_within_slots(
+            placed, pieces, keys, [DAYS.column], how="inner", broadcast=load.is_small, salt_hot=True
+        )
     return (
         shares.unionByName(spans.select(*labels), allowMissingColumns=True)
         .groupBy(*labels)

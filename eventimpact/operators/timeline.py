@@ -44,13 +44,18 @@ class Timeline:
     small: bool = False
     busy_days: DataFrame | None = None
 
-    def look_up(self, points: DataFrame, at: Column, how: str = "left") -> DataFrame:
-        """Add the values in force at instant ``at`` to each point, or nulls. Points may be a stream."""
+    def look_up(self, points: DataFrame, at: Column, *, how: str = "left", distinct: bool = False) -> DataFrame:
+        """Add the values in force at instant ``at`` to each point, or nulls. Points may be a stream.
+
+        Unless the points are known to be ``distinct``, they are first probed for floods of copies.
+        """
         placed, slots = DAYS.place(points.withColumn("_at", at), "_at"), [DAYS.column]
         if self.busy_days is not None:
             placed = _DAY_PARTS.place(_with_parts(placed, self.busy_days), "_at").select(*placed.columns, "_day_part")
             slots.append(_DAY_PARTS.column)
-        return join_within_slots(placed, self.segments, self.keys, slots, how=how, broadcast=self.small)
+        return join_within_slots(
+            placed, self.segments, self.keys, slots, how=how, broadcast=self.small, salt_hot=not distinct
+        )
 
     def stored(self) -> "Timeline":
         """This timeline computed once and measured, for use by every batch of a stream."""

@@ -62,7 +62,7 @@ def _tally_change(traffic: Ledger, weather: Ledger) -> DataFrame:
     weights = {"rain_before": "earlier_sign", "rain_after": "sign"}
     return (
         sum_timeline(rain, ["city"], weights)
-        .look_up(events, F.col("at"))
+        .look_up(events, F.col("at"), distinct=True)
         .fillna(0, list(weights))
         .groupBy("city", "type")
         .agg(*band_sums(_BAND_CHANGES))

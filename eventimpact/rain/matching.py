@@ -4,6 +4,9 @@ Rain applies to a traffic row if both name the same city and the rain's closed i
 row's ``start_time``. The functions differ in what they make of several rain rows at once: pair the
 row with each, count them, or keep only the strongest or the mere fact of rain. Only ``pair_with_rain``
 forms the pairs; the others look the row up in a timeline and return one row for one.
+
+Rows that have been aggregated, such as current events, should be passed as ``distinct``. That spares
+the search for floods of copies, which would compute them a second time.
 """
 
 from collections.abc import Mapping, Sequence
@@ -54,11 +57,13 @@ def with_rain_counts(
     total: str = "matches",
     subsets: Mapping[str, str] | None = None,
     keys: Sequence[str] = ("city",),
+    *,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add the number of rain rows over each traffic row, in ``total`` and for each SQL condition in ``subsets``."""
     subsets = subsets or {}
     timeline = count_timeline(rain_spans(weather), keys, total, subsets)
-    return timeline.look_up(traffic, to_instant("start_time")).fillna(0, [total, *subsets])
+    return timeline.look_up(traffic, to_instant("start_time"), distinct=distinct).fillna(0, [total, *subsets])
 
 
 def rain_cover(weather: DataFrame, place: str = "city") -> Timeline:
@@ -66,14 +71,17 @@ def rain_cover(weather: DataFrame, place: str = "city") -> Timeline:
     return cover_timeline(rain_spans(weather, place), [place])
 
 
-def flag_covered(rows: DataFrame, cover: Timeline, time: str = "start_time", name: str = "wet") -> DataFrame:
+def flag_covered(
+    rows: DataFrame, cover: Timeline, time: str = "start_time", name: str = "wet", *, distinct: bool = False
+) -> DataFrame:
     """Add a boolean, never null, that tells whether ``cover`` holds the row's place at ``time``."""
-    return cover.look_up(rows, to_instant(time)).withColumn(name, F.expr("covered IS NOT NULL")).drop("covered")
+    found = cover.look_up(rows, to_instant(time), distinct=distinct)
+    return found.withColumn(name, F.expr("covered IS NOT NULL")).drop("covered")
 
 
-def with_wet_flag(traffic: DataFrame, weather: DataFrame) -> DataFrame:
+def with_wet_flag(traffic: DataFrame, weather: DataFrame, *, distinct: bool = False) -> DataFrame:
     """Add ``wet``: whether the row starts in rain."""
-    return flag_covered(traffic, rain_cover(weather))
+    return flag_covered(traffic, rain_cover(weather), distinct=distinct)
 
 
 def side_counts() -> list[Column]:
@@ -86,11 +94,12 @@ def side_means() -> list[Column]:
     return [F.expr(f"avg(IF({condition}, severity, NULL)) AS {side}_avg") for side, condition in SIDES.items()]
 
 
-def with_condition(traffic: DataFrame, weather: DataFrame) -> DataFrame:
+def with_condition(traffic: DataFrame, weather: DataFrame, *, distinct: bool = False) -> DataFrame:
     """Add ``condition``: the strongest rain at the row's start (Heavy, Moderate, Light, Unknown), or Dry."""
     counts = sum_timeline(DAYS.cut(rain_spans(weather)), ["city"], CODE_COUNTS)
     named = counts.segments.withColumn("condition", translate(highest_code(), RAIN_CONDITIONS)).drop(*CODE_COUNTS)
-    return replace(counts, segments=named).look_up(traffic, to_instant("start_time")).fillna(DRY, "condition")
+    conditions = replace(counts, segments=named)
+    return conditions.look_up(traffic, to_instant("start_time"), distinct=distinct).fillna(DRY, "condition")
 
 
 def strongest_rain_per_event(traffic: DataFrame, weather: DataFrame) -> DataFrame:
@@ -107,7 +116,7 @@ def strongest_rain_per_event(traffic: DataFrame, weather: DataFrame) -> DataFram
         values=["weather_event_id", "rain_code"],
         total="matches",
     )
-    return timeline.look_up(events, to_instant("start_time")).selectExpr(
+    return timeline.look_up(events, to_instant("start_time"), distinct=True).selectExpr(
         "event_id", "type", "severity", "city", "coalesce(matches, 0) AS matches", "weather_event_id", "rain_code"
     )
 
@@ -124,7 +133,7 @@ def fanout_audit(traffic: DataFrame, weather: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
     )
     return (
-        with_rain_counts(by_name, weather, total="in_state", keys=("city", "state"))
+        with_rain_counts(by_name, weather, total="in_state", keys=("city", "state"), distinct=True)
         .groupBy("city")
         .agg(
             F.sum("n").alias("traffic_rows"),

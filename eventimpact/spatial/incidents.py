@@ -31,7 +31,7 @@ def secondary_incidents(
     counts = {"followers": F.expr("1L"), "follower_accidents": F.expr(f"IF({IS_ACCIDENT}, 1L, 0L)")}
     found = sum_followers(events.withColumns(counts), ["city"], IS_ACCIDENT, list(counts), metres, minutes * MINUTE)
     return (
-        with_wet_flag(events.where(IS_ACCIDENT), weather)
+        with_wet_flag(events.where(IS_ACCIDENT), weather, distinct=True)
         .join(found, "point_id", "left")
         .selectExpr("point_id AS event_id", "wet", *counts)
         .fillna(0, list(counts))

@@ -29,8 +29,8 @@ def nearest_station_rain(traffic: DataFrame, weather: DataFrame, radius_km: floa
         segments=by_assigned.segments.withColumnRenamed("station_id", "nearest_station_id"),
         keys=["nearest_station_id"],
     )
-    flagged = flag_covered(events.join(nearest, "event_id", "left"), by_assigned, name="wet_assigned")
-    return flag_covered(flagged, by_nearest, name="wet_nearest").select(
+    flagged = flag_covered(events.join(nearest, "event_id", "left"), by_assigned, name="wet_assigned", distinct=True)
+    return flag_covered(flagged, by_nearest, name="wet_nearest", distinct=True).select(
         "event_id",
         "nearest_station_id",
         "distance_km",

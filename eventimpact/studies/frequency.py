@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventimpact.functions.clock import DAY, HOUR, SECOND
+from eventimpact.functions.clock import DAY, HOUR, SECOND, to_instant
 from eventimpact.functions.columns import all_present
 from eventimpact.operators.span_totals import with_covered_time
 from eventimpact.operators.spans import to_spans
+from eventimpact.operators.timeline import count_timeline
 from eventimpact.rain.events import rain_spans
-from eventimpact.rain.matching import flag_covered, rain_cover, side_counts, with_wet_flag
+from eventimpact.rain.matching import side_counts, with_wet_flag
 from eventimpact.rain.overlap import with_traffic_within
 from eventimpact.rain.spells import rain_spells
 from eventimpact.scope import of_types
@@ -73,15 +74,21 @@ def matched_week_control(traffic: DataFrame, weather: DataFrame) -> DataFrame:
 
     The control shares the city, weekday and time of day. Rows whose control falls before the city's
     weather record begins are left out, since they would pass for dry.
+
+    Every rain row is entered a second time a week later, so one look-up answers both questions.
     """
     records = weather.groupBy("city").agg(F.min("start_time").alias("record_start"))
     cases = traffic.where(all_present("city", "type", "start_time")).selectExpr(
         "city", "type", "start_time", f"start_time - INTERVAL {CONTROL_LAG_HOURS} HOURS AS control_time"
     )
-    cover = rain_cover(weather)
-    flagged = flag_covered(flag_covered(cases, cover), cover, "control_time", "control_wet")
+    rain = rain_spans(weather).withColumn("lag", F.expr(f"explode(array(0L, {CONTROL_LAG_HOURS * HOUR}L))"))
+    lagged = rain.selectExpr("city", "lag", "span_start + lag AS span_start", "span_end + lag AS span_end")
     return (
-        flagged.join(records, "city")
+        count_timeline(lagged, ["city"], "matches", {"control_matches": "lag > 0"})
+        .look_up(cases, to_instant("start_time"))
+        .fillna(0, ["matches", "control_matches"])
+        .selectExpr("*", "matches > control_matches AS wet", "control_matches > 0 AS control_wet")
+        .join(records, "city")
         .where("control_time >= record_start")
         .groupBy("type")
         .agg(

@@ -17,4 +17,4 @@ def peak_open_events(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     events = current_reports(traffic, ["city", "start_time", "end_time"]).where("city IS NOT NULL")
     peaks = peak_overlap(without_last_instant(to_spans(events)), ["city"], "event_id")
     timed = peaks.select("city", peaks["peak"].alias("peak_events"), from_instant("at").alias("peak_time"))
-    return flag_covered(timed, rain_cover(weather), "peak_time", "raining")
+    return flag_covered(timed, rain_cover(weather), "peak_time", "raining", distinct=True)

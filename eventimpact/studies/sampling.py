@@ -17,8 +17,9 @@ def stratified_sample(traffic: DataFrame, weather: DataFrame, per_stratum: int =
     Those with the smallest SHA-256 of their id are taken, so the draw needs no seed and ignores row order.
     """
     stratum = ["city", "type", "wet"]
-    events = with_wet_flag(current_reports(traffic, ["city", "type", "severity", "start_time"]), weather)
-    events = materialize(events.select("event_id", *stratum, "severity"), "strata")
+    current = current_reports(traffic, ["city", "type", "severity", "start_time"])
+    flagged = with_wet_flag(current, weather, distinct=True)
+    events = materialize(flagged.select("event_id", *stratum, "severity"), "strata")
     drawn = top_per_group(
         events.withColumn("digest", F.sha2(F.col("event_id").cast("string"), 256)), stratum, ["digest"], per_stratum
     )

@@ -23,7 +23,7 @@ def report_sensitivity(traffic: DataFrame, weather: DataFrame, types: Sequence[s
     events = of_types(current_reports(traffic, columns), types)
     rain = rain_spans(current_reports(weather, [*columns, "end_time"])).where(f"NOT {IS_STUCK}")
     strict = (
-        flag_covered(events, cover_timeline(rain, ["city", "state"]))
+        flag_covered(events, cover_timeline(rain, ["city", "state"]), distinct=True)
         .groupBy("city", "type")
         .agg(*side_means())
         .selectExpr("city", "type", "wet_avg - dry_avg AS strict_difference")

@@ -8,7 +8,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from eventimpact.functions.clock import DAY, HOUR
-from eventimpact.operators import running, timeline
+from eventimpact.operators import joins, running, timeline
 from eventimpact.operators.best_span import best_span_timeline
 from eventimpact.operators.interval_join import PAIRING_BINS, join_points_to_spans
 from eventimpact.operators.joins import fits_broadcast, join_in_buckets
@@ -59,11 +59,13 @@ def points(spark):
     return spark.createDataFrame(POINTS)
 
 
-@pytest.fixture(params=["small", "large", "busy"])
+@pytest.fixture(params=["small", "large", "salted", "busy"])
 def every_load(request, monkeypatch):
-    """Lower the limits so that the same spans take the broadcast path, the shuffle path and the path for busy days."""
-    if request.param == "large":
+    """Lower the limits so that the same rows are broadcast, shuffled, salted, or cut finer on busy days."""
+    if request.param in ("large", "salted"):
         monkeypatch.setattr(timeline, "BROADCAST_LIMIT_BYTES", 0)
+    if request.param == "salted":
+        monkeypatch.setattr(joins, "PROBED_SHARE", 1.0)
     if request.param == "busy":
         monkeypatch.setattr(timeline, "BUSY_DAY_SPANS", 12)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from eventimpact.functions.clock import DAY
 from eventimpact.operators import timeline
+from eventimpact.operators.interval_join import join_points_to_spans
 from eventimpact.operators.partitioning import across_cores
 from eventimpact.reports import queries as reports
 from eventimpact.session import session_settings
@@ -28,7 +29,7 @@ def test_rain_is_broadcast_only_while_its_measured_size_allows(spark, awkward_di
     assert "Broadcast" not in plan_of(reports.rain_proportions(spark, awkward_dir))
 
 
-def test_a_flood_of_points_at_one_instant_is_split_over_tasks(spark):
+def test_distinct_points_at_one_instant_are_split_by_adaptive_execution(spark):
     points = spark.range(90_000, numPartitions=8).selectExpr("'a' AS key", f"IF(id % 3 = 0, 0, id * {DAY}) AS at", "id")
     spans = spark.range(100).selectExpr("'a' AS key", f"id * {DAY} AS span_start", f"id * {DAY} AS span_end")
     scaled_down = {
@@ -37,12 +38,24 @@ def test_a_flood_of_points_at_one_instant_is_split_over_tasks(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }
     with session_settings(spark, scaled_down):
-        found = timeline.cover_timeline(spans, ["key"]).look_up(points, F.col("at"))
+        found = timeline.cover_timeline(spans, ["key"]).look_up(points, F.col("at"), distinct=True)
         totals = found.agg(F.count("covered"), F.max("id"))
         assert totals.collect() == [(30_066, 89_999)]
     assert "SortMergeJoin(skew=true)" in plan_of(totals)
 
 
+def test_a_flood_of_copies_is_salted_and_each_copy_still_meets_each_span_once(spark):
+    numbers = spark.range(300_000, numPartitions=22 * spark.sparkContext.defaultParallelism)
+    points = numbers.selectExpr("'a' AS key", f"IF(id % 3 = 0, 0, id * {DAY}) AS at")
+    spans = spark.range(2).selectExpr("'a' AS key", "0L AS span_start", f"id * {DAY} AS span_end", "id AS span_id")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pairs = join_points_to_spans(points, spans, ["key"], F.col("at"), broadcast=False)
+        tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("span_id")).collect()
+    _, rows, matched = zip(*tasks)
+    assert (sum(rows), sum(matched)) == (400_000, 200_001)
+    assert max(rows) < 100_000
+
+
 def test_the_viewer_cuts_each_collection_before_the_shuffle(spark, awkward_dir):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(store.view_documents(spark, awkward_dir)))
 
