@@ -22,8 +22,7 @@ from eventimpact.scratch import materialize
 # A point is compared with all that its key has on its day. With more spans than this, the day is *busy*.
 BUSY_DAY_SPANS = 128
 
-# A busy day is cut into ``_parts`` of equal length, several per segment since the segments bunch up.
-_PARTS_PER_SEGMENT = 4
+# A busy day is cut into as many equal ``_parts`` as it has segments, which about doubles its rows.
 _DAY_PARTS = TimeRing("_day_part", width=f"({DAY} DIV _parts + 1)", slots="_parts")
 
 # Room for the bounds and the numbers that a segment holds beside its keys.
@@ -51,8 +50,8 @@ class Timeline:
         """
         placed, slots = DAYS.place(points.withColumn("_at", at), "_at"), [DAYS.column]
         if self.busy_days is not None:
-            placed = _DAY_PARTS.place(_with_parts(placed, self.busy_days), "_at").select(*placed.columns, "_day_part")
             slots.append(_DAY_PARTS.column)
+            placed = _DAY_PARTS.place(_with_parts(placed, self.busy_days), "_at").select(*points.columns, "_at", *slots)
         return join_within_slots(
             placed, self.segments, self.keys, slots, how=how, broadcast=self.small, salt_hot=not distinct
         )
@@ -94,8 +93,7 @@ def swept_timeline(
 
     segments = materialize(sweep(pieces), "timeline")
     crowded = segments.groupBy(DAYS.column, *keys).count().where(F.col("count") > BUSY_DAY_SPANS)
-    parts = (F.col("count") * _PARTS_PER_SEGMENT).alias("_parts")
-    busy_days = materialize(crowded.select(DAYS.column, *keys, parts), "busy-days")
+    busy_days = materialize(crowded.withColumnRenamed("count", "_parts"), "busy-days")
     segments = _DAY_PARTS.spread(_with_parts(segments, busy_days)).select(*segments.columns, _DAY_PARTS.column)
     return Timeline(segments, keys, small=fits_broadcast(segments), busy_days=busy_days)
 
