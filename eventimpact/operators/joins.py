@@ -14,7 +14,6 @@ _FIELD_BYTES = 12
 # Hot buckets are told from this share of the rows, and only if it holds enough of theirs to go by.
 PROBED_SHARE = 0.001
 _MIN_PROBED_ROWS = 20
-_MAX_SALTED_BUCKETS = 100
 
 # With fewer input tasks than this, even a third of the rows is no more than one of them holds anyway.
 _MIN_SALTED_TASKS = 4
@@ -35,7 +34,7 @@ def join_in_buckets(
     left: DataFrame,
     right: DataFrame,
     on: Sequence[str],
-    condition: str,
+    condition: str = "true",
     *,
     how: str,
     broadcast: bool = False,
@@ -94,15 +93,14 @@ def _salts_of_hot_buckets(buckets: DataFrame) -> dict[int, int]:
     """Into how many parts the largest buckets must be split for none to exceed a quarter of a task's rows.
 
     The sizes are estimates. They decide only where rows are joined, and every row is joined.
+    Fewer than four buckets per shuffle partition can be that large, which bounds the result.
     """
     if buckets.rdd.getNumPartitions() < _MIN_SALTED_TASKS:
         return {}
-    sizes = buckets.sample(PROBED_SHARE, seed=0).rollup("_bucket").count()
-    largest = dict(sizes.orderBy(F.desc("count"), F.asc_nulls_first("_bucket")).take(_MAX_SALTED_BUCKETS + 1))
-    total = largest.pop(None, 0)
+    probed = buckets.sample(PROBED_SHARE, seed=0)
+    total = probed.count()
+    if total < _MIN_PROBED_ROWS:
+        return {}
     quarters = 4 * int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return {
-        bucket: math.ceil(quarters * size / total)
-        for bucket, size in largest.items()
-        if size >= _MIN_PROBED_ROWS and quarters * size > total
-    }
+    hot = probed.groupBy("_bucket").count().where(f"count >= {_MIN_PROBED_ROWS} AND {quarters} * count > {total}")
+    return {bucket: math.ceil(quarters * size / total) for bucket, size in hot.collect()}

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +25,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, and later plans see the true size and read only the columns they need.
     """
-    spark = rows.sparkSession
+    return _stored(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize the result of ``steps``, and remove the scratch tables that they made on the way."""
     path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with temporary_scratch(spark):
+        return _stored(steps(), path)
 
 
 @contextmanager
@@ -47,6 +51,11 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         file_system.delete(own_location, True)
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """A local session may leave the folder unset. A cluster must name one that all its machines can see."""
     if folder := spark.conf.get(_SHARED_FOLDER, None):
