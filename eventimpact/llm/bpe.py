@@ -9,13 +9,14 @@ from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType
 from tokenizers.pre_tokenizers import ByteLevel
 
 from eventimpact.llm.batches import TextFunction, as_lists, bounds_of, cut_bytes, flat_bytes, map_texts
 from eventimpact.llm.bpe_trie import MergeRules, TrieEncoder
-from eventimpact.llm.phrases import PhraseEncoder, unpack_ids
+from eventimpact.llm.phrases import encode_by_phrase, phrase_memory, unpack_ids
 
 # Byte-level vocabularies spell these bytes as themselves, and the others as the characters from U+0100 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -47,7 +48,8 @@ class BytePairCodec:
         that is not named like a new one.
         """
         added = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
-        return map_texts(docs, added, partial(_start_encoding, self._rules, self._special, packed))
+        memory = phrase_memory(docs.sparkSession)
+        return map_texts(docs, added, partial(_start_encoding, self._rules, self._special, memory, packed))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add ``decoded``, the text of ``token_ids`` in either form.
@@ -78,7 +80,7 @@ def _bytes_of(token: str) -> bytes:
     return bytes(map(_BYTE_OF_SYMBOL.get, token)) if set(token) <= _BYTE_OF_SYMBOL.keys() else token.encode()
 
 
-def _start_encoding(rules: MergeRules, special: dict[str, int], packed: bool) -> TextFunction:
+def _start_encoding(rules: MergeRules, special: dict[str, int], memory: Broadcast, packed: bool) -> TextFunction:
     trie, split = TrieEncoder(rules), ByteLevel(add_prefix_space=False).pre_tokenize_str
     any_special = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True))) or '(?!)'})")
     special_ids = {number: number.to_bytes(4, "little") for number in special.values()}
@@ -95,10 +97,8 @@ def _start_encoding(rules: MergeRules, special: dict[str, int], packed: bool) ->
         ids = trie.encode({word for words in spelt for word in words} - special_ids.keys()) | special_ids
         return [b"".join([ids[word] for word in words]) for words in spelt]
 
-    encoder = PhraseEncoder(encode_phrases)
-
     def encode(texts: pa.Array) -> tuple:
-        encoded = encoder.encode(texts)
+        encoded = encode_by_phrase(memory, encode_phrases, texts)
         ids, bounds = unpack_ids(encoded)
         return encoded if packed else as_lists(ids.view("<i4"), bounds), bounds[1:] - bounds[:-1]
 

@@ -1,17 +1,22 @@
-"""Tokenize every distinct phrase of a task once, and assemble the texts' ids from the phrases'."""
+"""Tokenize every distinct phrase of a worker once, and assemble the texts' ids from the phrases'."""
 
 import os
+import string
 from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 
 from eventimpact.llm.batches import Words, cut_bytes, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
+MEMORY_BYTES = 48 * 2**20
 
-_MEMORY_BYTES = 192 * 2**20
-_ENTRY_OVERHEAD_BYTES = 160
+_NOTHING_KNOWN = pa.record_batch({"phrase": pa.array([], pa.large_string()), "ids": pa.array([], pa.large_binary())})
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -23,39 +28,44 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def split_phrases(texts: pa.Array) -> Words:
-    """Cut texts before each space that leads a word. Nothing is removed, so the phrases add up to the text.
+    """Cut texts before each space that leads a word, and between an ASCII letter and a stop or comma.
 
-    No token spans such a cut if the tokenizer drops white space or attaches a space to the next word.
+    Nothing is removed, so the phrases add up to the text. No token spans a cut if the tokenizer keeps letters
+    apart from punctuation, and either drops white space or attaches a space to the next word.
     """
     data, bounds = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     is_cut[spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]] = True
+    before_marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[before_marks[_IS_LETTER[data[before_marks]]] + 1] = True
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return Words.of(cut_bytes(data, cuts).view(pa.large_string()), np.searchsorted(cuts, bounds))
 
 
-class PhraseEncoder:
-    """Turns texts into packed ids, given a function that does so for phrases. Its memory is bounded."""
+def phrase_memory(spark: SparkSession) -> Broadcast:
+    """An empty memory of encoded phrases. Each Python worker fills its own copy and keeps it from task to task."""
+    return spark.sparkContext.broadcast({})
 
-    def __init__(self, encode_phrases: Callable[[list[str]], Iterable[bytes]]):
-        self._encode_phrases = encode_phrases
-        self._known: dict[str, bytes] = {}
-        self._bytes = 0
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """Each text's ids as one binary value of little-endian unsigned 32-bit integers."""
-        if self._bytes > _MEMORY_BYTES:
-            self._known, self._bytes = {}, 0
-        known, phrases = self._known, split_phrases(texts)
-        distinct = phrases.strings()
-        new = [phrase for phrase in distinct if phrase not in known]
-        known.update(zip(new, self._encode_phrases(new), strict=True))
-        self._bytes += _ENTRY_OVERHEAD_BYTES * len(new) + ID_TYPE.itemsize * sum(map(len, new))
+def encode_by_phrase(memory: Broadcast, encode: Callable[[list[str]], Iterable[bytes]], texts: pa.Array) -> pa.Array:
+    """Each text's packed ids, from a function that gives those of phrases. It sees only the ones not in ``memory``."""
+    known = memory.value.get("known", _NOTHING_KNOWN)
+    phrases = split_phrases(texts)
+    # The hash table is built over the smaller side, the phrases of this slice.
+    codes = pc.index_in(known["phrase"], phrases.distinct).fill_null(-1).to_numpy()
+    entries = np.full(len(phrases.distinct), -1)
+    entries[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
 
-        data, bounds = flat_bytes(pa.array([known[phrase] for phrase in distinct], pa.large_binary()).take(phrases.codes))
-        return cut_bytes(data, bounds[phrases.bounds])
+    new = phrases.distinct.filter(entries < 0)
+    entries[entries < 0] = len(known) + np.arange(len(new))
+    new_ids = pa.array(encode(new.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+    known = pa.concat_batches([known, pa.record_batch([new, new_ids], schema=known.schema)])
+    memory.value["known"] = known if known.nbytes <= MEMORY_BYTES else _NOTHING_KNOWN
+
+    data, bounds = flat_bytes(known["ids"].take(entries).take(phrases.codes))
+    return cut_bytes(data, bounds[phrases.bounds])
 
 
 def unpack_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:

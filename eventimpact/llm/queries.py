@@ -5,13 +5,22 @@ from pyspark.sql import functions as F
 
 from eventimpact.llm.bpe import BytePairCodec
 from eventimpact.llm.corpus import read_table
+from eventimpact.llm.decontamination import benchmark_overlap
+from eventimpact.llm.near_duplicates import near_duplicate_groups
 from eventimpact.llm.phrases import tokenizer_file
 from eventimpact.llm.secret_layers import DETECTORS
 from eventimpact.llm.secret_scan import scan_secrets
+from eventimpact.llm.shingles import Similarity
 from eventimpact.llm.token_files import read_token_files, write_token_files
 from eventimpact.scratch import scratch_folder
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group under links of 85% similar three-word shingles, and whether it is the one to keep."""
+    groups = near_duplicate_groups(_texts(spark, sf_dir), Similarity(shingle_words=3, percent=85))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's plainly written secrets, counted by kind and digested, and the spans of all its secrets."""
     scanned = scan_secrets(_texts(spark, sf_dir))
@@ -23,6 +32,18 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each document's words lie in benchmark passages, of which items, and whether that is too many."""
+    return benchmark_overlap(_texts(spark, sf_dir), read_table(spark, sf_dir, "benchmark")).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
 def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the documents as token files, and read back where each one starts, its length and its checksum."""
     folder = scratch_folder(spark, "token-files")

@@ -39,7 +39,7 @@ _URL_ESCAPE = "%[0-9A-Fa-f]{2}"
 _UNICODE_ESCAPE = (
     r"\\u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}|\\x[0-9A-Fa-f]{2}|\\[\\/\x22']"
     r"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&(?:amp|quot|apos|equals|colon);"
-    "|[！-～​-‍⁠﻿]"
+    "|[\uff01-\uff5e\u200b-\u200d\u2060\ufeff]"
 )
 # The shortest assignment takes 16 digits. A run goes on over the line breaks of wrapped base64.
 _BASE64_DIGIT = "[A-Za-z0-9+/_-]"

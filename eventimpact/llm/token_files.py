@@ -20,14 +20,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventimpact.llm import simple8b
 from eventimpact.llm.batches import as_lists, bounds_of, text_slices
-from eventimpact.llm.phrases import ID_TYPE, PhraseEncoder, pack_ids, unpack_ids
+from eventimpact.llm.phrases import ID_TYPE, encode_by_phrase, pack_ids, phrase_memory, unpack_ids
 from eventimpact.sources import files
 
 FRAMES_PER_FILE = 8
@@ -45,7 +45,7 @@ def write_token_files(
     tokenizer_path: str,
     end_id: int,
     *,
-    tokens_span_spaces: bool = False,
+    whole_texts: bool = False,
     frames_per_file: int = FRAMES_PER_FILE,
 ) -> None:
     """Tokenize every whole ``text``, append ``end_id`` and write the ids to ``folder``, which must not exist yet.
@@ -53,8 +53,8 @@ def write_token_files(
     Null and empty texts are the end id alone. Rows without a ``doc_id`` come first. Rows with the same one are all
     written, in the order of their texts. Other columns are ignored. An empty table gives a folder without frames.
 
-    A task tokenizes each distinct word once. Pass ``tokens_span_spaces`` for a tokenizer whose result
-    would change if a text were cut before a space; it then gets every text in one piece.
+    A worker tokenizes each distinct word once. Pass ``whole_texts`` for a tokenizer whose tokens can span the
+    cuts of ``phrases.split_phrases``; it then gets every text in one piece.
     """
     tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
     ordered = (
@@ -62,9 +62,9 @@ def write_token_files(
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
+    start_tokenizing = partial(_start_tokenizing, tokenizer_json, phrase_memory(docs.sparkSession), whole_texts)
     frames = ordered.mapInArrow(
-        partial(_write_frames, partial(_start_tokenizing, tokenizer_json, tokens_span_spaces), end_id),
-        "frame binary, shard int, shard_tokens bigint",
+        partial(_write_frames, start_tokenizing, end_id), "frame binary, shard int, shard_tokens bigint"
     )
     # The text writer copies a value's bytes as they are and follows them with the line separator.
     written = Observation()
@@ -99,7 +99,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     )
 
 
-def _start_tokenizing(tokenizer_json: str, whole_texts: bool) -> Callable[[pa.Array], pa.Array]:
+def _start_tokenizing(tokenizer_json: str, memory: Broadcast, whole_texts: bool) -> Callable[[pa.Array], pa.Array]:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -113,10 +113,12 @@ def _start_tokenizing(tokenizer_json: str, whole_texts: bool) -> Callable[[pa.Ar
 
     if whole_texts:
         return lambda texts: pa.array(encode_each(texts.to_pylist()), pa.large_binary())
-    return PhraseEncoder(encode_each).encode
+    return partial(encode_by_phrase, memory, encode_each)
 
 
-def _write_frames(start_tokenizing: Callable, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_frames(
+    start_tokenizing: Callable, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A row for each frame of the shard, and then one without a frame that has the shard's number of tokens."""
     schema = pa.schema({"frame": pa.binary(), "shard": pa.int32(), "shard_tokens": pa.int64()})
     shard, position, tokenize = TaskContext.get().partitionId(), 0, None

@@ -42,7 +42,7 @@ def test_trie_agrees_with_merging_under_random_rules(seed):
 
 
 def test_odd_and_long_texts_encode_as_in_the_library_and_decode_back(docs_of, codec, library):
-    texts = [*ODD_TEXTS, *random_texts(300, [*" \n\t  aeté漢1.'s", "  ", "'ll"], 40), "xy" * 50_000]
+    texts = [*ODD_TEXTS, *random_texts(300, [*" \n\t\u00a0\u2028aeté漢1.'s", "  ", "'ll"], 40), "xy" * 50_000]
     rows = by_id(codec.decode(codec.encode(docs_of(texts))))
     for doc_id, text in enumerate(texts):
         assert rows[doc_id].token_ids == library.encode(text or "", add_special_tokens=False).ids

@@ -41,11 +41,11 @@ def test_a_wide_id_escapes_instead_of_thinning_out_its_word():
     "name, whole", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", False), ("word_bpe_49k.json", True)]
 )
 def test_odd_rows_come_back_in_order_from_many_shards(spark, tmp_path, name, whole):
-    texts = [*ODD_TEXTS, *random_texts(200, [*" \n aΣé́漢1.'s"], 40), "long text " * 20_000]
+    texts = [*ODD_TEXTS, *random_texts(200, [*" \n\u00a0aΣé\u0301漢1.'s"], 40), "long text " * 20_000]
     rows = [(None, "no id"), (-5, "a tie"), (-5, "b tie"), (-5, "b tie"), *enumerate(texts)]
     docs = spark.createDataFrame(rows[::-1], "doc_id bigint, text string").selectExpr("*", "1 AS start", "2 AS frame")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_token_files(docs, f"{tmp_path}/ids", tokenizer_file(name), 2, tokens_span_spaces=whole)
+        write_token_files(docs, f"{tmp_path}/ids", tokenizer_file(name), 2, whole_texts=whole)
 
     library, start = Tokenizer.from_file(tokenizer_file(name)), 0
     stored = read_token_files(spark, f"{tmp_path}/ids").orderBy("start").collect()

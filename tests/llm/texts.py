@@ -11,9 +11,9 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "It's  two spaces,\n\n a tab\t and we'll end in three   ",
-    "no break  space   em　wide \x85 next \x1c file ​ zero",
-    "ΟΔΟΣ ΟΔΟΣ. İstanbul Straße ÉCOLE école ́ KK",
-    "漢字かな交じり文 🙂👩‍👩‍👧 𝒳 \x00 null",
+    "no\u00a0break \u00a0space \u2003 em\u3000wide \x85 next \x1c file \u200b zero",
+    "ΟΔΟΣ ΟΔΟΣ. İstanbul Straße ÉCOLE e\u0301cole \u0301 K\u212a",
+    "漢字かな交じり文 🙂👩\u200d👩\u200d👧 𝒳 \x00 null",
     "<|endoftext|> a<|endoftext|><|startoftext|> <|ENDOFTEXT|>  <|endoftext|",
     "12345 67.89 'll 'S --- ===== " + "a" * 301 + " " + "ab" * 150 + " " + "!" * 77,
     "same line\nsame line\n \n \nsame line\r\nother",
