@@ -84,6 +84,14 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def places_in(many: pa.Array | pa.ChunkedArray, few: pa.Array) -> np.ndarray:
+    """Where each of a few distinct values stands among many, or -1. The hash table is built over the few."""
+    codes = pc.index_in(many, few).fill_null(-1).to_numpy()
+    places = np.full(len(few), -1)
+    places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+    return places
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts: text ``i`` reads ``distinct[codes[bounds[i]:bounds[i + 1]]]``."""
@@ -98,10 +106,6 @@ class Words:
         encoded = words.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
-    def strings(self) -> list[str]:
-        """The distinct words as Python strings."""
-        return self.distinct.to_numpy(zero_copy_only=False).tolist()
-
     def owners(self) -> np.ndarray:
         """The number of the text that each word belongs to."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))

@@ -6,11 +6,10 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from eventimpact.llm.batches import Words, cut_bytes, flat_bytes
+from eventimpact.llm.batches import Words, cut_bytes, flat_bytes, places_in
 
 ID_TYPE = np.dtype("<u4")
 MEMORY_BYTES = 48 * 2**20
@@ -53,10 +52,7 @@ def encode_by_phrase(memory: Broadcast, encode: Callable[[list[str]], Iterable[b
     """Each text's packed ids, from a function that gives those of phrases. It sees only the ones not in ``memory``."""
     known = memory.value.get("known", _NOTHING_KNOWN)
     phrases = split_phrases(texts)
-    # The hash table is built over the smaller side, the phrases of this slice.
-    codes = pc.index_in(known["phrase"], phrases.distinct).fill_null(-1).to_numpy()
-    entries = np.full(len(phrases.distinct), -1)
-    entries[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+    entries = places_in(known["phrase"], phrases.distinct)
 
     new = phrases.distinct.filter(entries < 0)
     entries[entries < 0] = len(known) + np.arange(len(new))

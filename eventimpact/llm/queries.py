@@ -4,16 +4,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventimpact.llm.bpe import BytePairCodec
-from eventimpact.llm.corpus import read_table
+from eventimpact.llm.corpus import in_fold, read_table
 from eventimpact.llm.decontamination import benchmark_overlap
+from eventimpact.llm.html_extraction import extract_main_text, self_labelled_pages, train_extractor
+from eventimpact.llm.language_model import score_documents, train_language_model
 from eventimpact.llm.near_duplicates import near_duplicate_groups
 from eventimpact.llm.phrases import tokenizer_file
+from eventimpact.llm.quality import judge_quality, train_quality_model
 from eventimpact.llm.secret_layers import DETECTORS
 from eventimpact.llm.secret_scan import scan_secrets
 from eventimpact.llm.shingles import Similarity
 from eventimpact.llm.token_files import read_token_files, write_token_files
+from eventimpact.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity_model
 from eventimpact.scratch import scratch_folder
 
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
+WORD_LEVEL_TOKENIZER = "word_bpe_49k.json"
+SUBWORD_VOCABULARY = "piece_bpe_32k.model"
+
+
+def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labels that classifiers may learn from. A quarter is held out to measure them."""
+    return read_table(spark, sf_dir, "labels").where(~_labels_held_out())
+
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group under links of 85% similar three-word shingles, and whether it is the one to keep."""
@@ -32,6 +45,20 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repetition, and whether the rules and the classifier keep it."""
+    docs = _texts(spark, sf_dir)
+    return judge_quality(docs, train_quality_model(docs, training_labels(spark, sf_dir))).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, the verdict, and whether its label was held out of training."""
+    docs = _texts(spark, sf_dir)
+    scored = score_toxicity(docs, train_toxicity_model(docs, training_labels(spark, sf_dir)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", _labels_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of each document's words lie in benchmark passages, of which items, and whether that is too many."""
     return benchmark_overlap(_texts(spark, sf_dir), read_table(spark, sf_dir, "benchmark")).selectExpr(
@@ -47,14 +74,28 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the documents as token files, and read back where each one starts, its length and its checksum."""
     folder = scratch_folder(spark, "token-files")
-    write_token_files(_texts(spark, sf_dir), folder, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    write_token_files(_texts(spark, sf_dir), folder, tokenizer_file(WORD_LEVEL_TOKENIZER), end_id=2)
     stored = read_token_files(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under word and subword models that were trained on four fifths of them."""
+    docs, held_out = _texts(spark, sf_dir), in_fold(1, 5)
+    scores = score_documents(docs, train_language_model(docs.where(~held_out), tokenizer_file(SUBWORD_VOCABULARY)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each web page's article as plain text, without the menus, adverts and comments around it."""
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(pages, train_extractor(self_labelled_pages(pages)))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of byte-level BPE tokens, with digests of the ids and of the text decoded from them."""
-    codec = BytePairCodec(tokenizer_file("byte_bpe_50k.json"))
+    codec = BytePairCodec(tokenizer_file(BYTE_LEVEL_TOKENIZER))
     return codec.decode(codec.encode(_texts(spark, sf_dir), packed=True).drop("text")).selectExpr(
         "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
@@ -64,5 +105,9 @@ def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")
 
 
+def _labels_held_out() -> Column:
+    return in_fold(2, 4)
+
+
 def _listed_spans(secrets: str) -> Column:
     return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
