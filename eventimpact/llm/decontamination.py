@@ -24,6 +24,8 @@ CONTAMINATED_PERCENT = 5
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _BITMAP_WORDS = 2**20
+_POSITION_BITS = 31
+_NO_GRAM = 2**63 - 1
 
 
 def benchmark_overlap(
@@ -123,21 +125,29 @@ def _extended_hits(words: DataFrame, windows: DataFrame, stretch: int) -> DataFr
 
 
 def _winnow(rows: DataFrame, stretch: int) -> DataFrame:
-    """One row per ``fingerprint`` of ``words`` and its ``position``: the leftmost smallest k-gram of some stretch."""
-    gram = min(GRAM_WORDS, stretch)
-    choices = stretch - gram + 1
-    gram_hash = f"xxhash64({', '.join(f'hashes[i + {step}]' for step in range(gram))})"
-    smallest = f"least(grams[i], {', '.join(f'grams[i + {step}]' for step in range(choices))})"
-    offset = f"CASE fingerprint {' '.join(f'WHEN grams[i + {step}] THEN {step}' for step in range(choices))} END"
-    grams = f"IF(size(hashes) < {stretch}, NULL, transform(sequence(0, size(hashes) - {gram}), i -> {gram_hash}))"
+    """One row per ``fingerprint`` of ``words`` and its ``position``: the leftmost smallest k-gram of some stretch.
+
+    A gram is one number, its hash above its position, so a plain minimum gives both. That also keeps the generated
+    method under the 8,000 bytes beyond which the JVM would not compile it.
+    """
+    length = min(GRAM_WORDS, stretch)
+    choices = stretch - length + 1
+    gram = f"shiftleft(xxhash64({', '.join(f'hashes[i + {step}]' for step in range(length))}), {_POSITION_BITS}) | i"
+    grams = f"IF(size(hashes) < {stretch}, NULL, transform(sequence(0, size(hashes) - {length}), i -> {gram}))"
+
+    def smallest(*steps: int) -> Column:
+        return F.least(F.lit(_NO_GRAM), *(F.get("grams", F.col("i") + step) for step in steps))
+
+    # A stretch has another choice than the one before it if the gram that left or the one that came beats the rest.
+    is_new = (F.col("i") == 0) | (smallest(-1, choices - 1) < smallest(*range(choices - 1)) if choices > 1 else True)
     return (
         rows.withColumn("hashes", _computed_once(F.transform("words", lambda word: F.xxhash64(word))))
         .withColumn("grams", _computed_once(F.expr(grams)))
         .withColumn("i", F.expr(f"explode(sequence(0, array_size(grams) - {choices}))"))
-        .withColumn("fingerprint", F.expr(smallest))
-        .withColumn("position", F.expr(f"i + {offset}"))
-        # The choice is new if the gram that has just left the stretch was the smallest, or the one that came in is.
-        .where(f"i = 0 OR get(grams, i - 1) <= fingerprint OR position = i + {choices - 1}")
+        .where(is_new)
+        .withColumn("choice", smallest(*range(choices)))
+        .withColumn("fingerprint", F.shiftright("choice", _POSITION_BITS))
+        .withColumn("position", F.col("choice").bitwiseAND(2**_POSITION_BITS - 1).cast("int"))
     )
 
 
