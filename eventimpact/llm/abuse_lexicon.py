@@ -87,7 +87,9 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in text_slices(batches):
         labels = batch["label"].to_numpy()
         for terms, codes, shares, rows in _shares(texts):
-            toxic, clean = (np.bincount(codes, shares * (labels[rows] == label), len(terms)) for label in (1, 0))
+            toxic = np.bincount(codes, shares * labels[rows], len(terms))
+            # A stray occurrence does not accuse a clean document, so small shares cost less than their part.
+            clean = np.bincount(codes, shares**2 * (1 - labels[rows]), len(terms))
             yield pa.record_batch({"term": terms, "toxic": toxic.astype(float), "clean": clean.astype(float)})
 
 

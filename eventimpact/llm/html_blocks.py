@@ -163,21 +163,26 @@ def _set_contexts(elements: list[_Element], leaves: list[_Leaf]) -> None:
     """Give each element the features of its ancestors and its own.
 
     An element that holds most of the prose together with the title or the first article wraps the page, even if
-    it is a form or has a class like ``with-sidebar``.
+    it is a form or has a class like ``with-sidebar``. An article's title counts as outside the article's header.
     """
     prose = [0, *accumulate(leaf.prose() for leaf in leaves)]
     landmark = next((element.first for element in elements if element.tag in ("h1", "main", "article")), -1)
     for element in elements[1:]:
-        own = {f"under:{element.tag}"} if element.tag in _BLOCK_TAGS else set()
+        context = set(element.parent.context)
         if element.tag not in ("html", "body"):
             kinds = {f"furniture:{_FURNITURE_OF[name]}" for name in element.names if name in _FURNITURE_OF}
             holds_most = 2 * (prose[element.end] - prose[element.first]) > prose[-1]
             wraps = holds_most and element.first <= landmark < element.end and element.tag not in ("header", "aside")
             if kinds and not wraps:
-                own |= {"furniture", *kinds}
+                context |= {"furniture", *kinds}
             elif not element.names.isdisjoint(CONTENT_NAMES):
-                own.add("content")
-        element.context = element.parent.context | own
+                context.add("content")
+            context.add(f"under:{element.tag if element.tag in _BLOCK_TAGS else 'inline'}")
+        if element.tag == "h1" and "under:article" in context:
+            context.discard("furniture:header")
+            if not any(feature.startswith("furniture:") for feature in context):
+                context.discard("furniture")
+        element.context = frozenset(context)
 
 
 def _core(leaves: list[_Leaf]) -> range:

@@ -13,7 +13,8 @@ class RandomLayout:
 
     def __init__(self, words: list[str], seed: int):
         self._words, self._draw = words, random.Random(seed)
-        self._manner = self._draw.choice(["tags", "tags", "names", "names", "none"])
+        self._manner = self._draw.choice(["tags", "tags", "names", "names", "none", "none"])
+        self._clutter = self._draw.choice([0, 0.4, 1, 1, 1])
         self.main_blocks: list[str] = []
         before = self._some(header=0.7, notice=0.3, menu=0.9, advert=0.4, sidebar=0.3)
         middle = self._article() + self._some(sidebar=0.3, comments=0.5)
@@ -28,7 +29,7 @@ class RandomLayout:
         parts = []
         for _ in range(draw.choice([1, 1, 2, 4, 8, 14])):
             parts.append(self._main_block(paragraph, 1, draw.choice([6, 30, 60, 150])))
-            parts.append(self._inset() if draw.random() < 0.3 else self._some(advert=0.06, sidebar=0.03, notice=0.02))
+            parts.append(self._inset() if draw.random() < 0.3 else self._some(advert=0.1, sidebar=0.1))
         body = "".join(parts) + self._some(form=0.05, footer=0.1, comments=0.15)
         return self._content_box("article", title + (f"<div>{body}</div>" if draw.random() < 0.3 else body))
 
@@ -42,17 +43,20 @@ class RandomLayout:
 
     def _main_block(self, tag: str, fewest: int, most: int) -> str:
         words = self._run(fewest, most)
+        if tag in ("p", "div") and self._draw.random() < 0.8:
+            words[-1] += "."
         self.main_blocks.append(" ".join(words))
         if self._draw.random() < 0.15:
             return f'<{tag}><a href="/">{escape(" ".join(words[:3]))}</a> {escape(" ".join(words[3:]))}</{tag}>'
         return f"<{tag}>{escape(self.main_blocks[-1])}</{tag}>"
 
     def _some(self, **chances: float) -> str:
-        return "".join(self._furniture(kind) for kind, chance in chances.items() if self._draw.random() < chance)
+        kinds = [kind for kind, chance in chances.items() if self._draw.random() < self._clutter * chance]
+        return "".join(map(self._furniture, kinds))
 
     def _furniture(self, kind: str) -> str:
-        draw = self._draw
-        prose = draw.choice(["<p>{}</p>", "{}"]).format(self._text(4, 15 if self._manner == "none" else 70))
+        draw, is_marked = self._draw, self._manner != "none"
+        prose = draw.choice(["<p>{}</p>", "{}"]).format(self._text(4, 70 if is_marked else 15))
         match kind:
             case "menu":
                 inner = self._links(2)
@@ -61,14 +65,16 @@ class RandomLayout:
             case "footer":
                 inner = draw.choice(["", "&copy; "]) + prose + draw.choice(["", self._links(2)])
             case "sidebar":
-                inner = f"<h3>{self._text(1, 3)}</h3>{draw.choice(['', prose])}{self._links(9)}"
+                inner = draw.choice(["", f"<h3>{self._text(1, 3)}</h3>"]) + (prose if is_marked else "")
+                inner += self._links(9) if not is_marked or draw.random() < 0.5 else ""
             case "comments":
                 replies = (f'<div><a href="/">{self._text(1, 2)}</a><p>{self._text(3, 60)}</p></div>' for _ in range(3))
                 inner = "<h3>Comments</h3>" + "".join(replies)
             case _:
                 inner = prose
-        if self._manner == "none":
-            return f"<div>{inner}</div>"
+        if not is_marked:
+            # Nothing but its link tells such an advert from a paragraph.
+            return f'<div><a href="/">{inner}</a></div>' if kind == "advert" else f"<div>{inner}</div>"
         if self._manner == "tags" and kind in _SEMANTIC_TAGS:
             return f"<{_SEMANTIC_TAGS[kind]}>{inner}</{_SEMANTIC_TAGS[kind]}>"
         tag = draw.choice(["div", "div", "section"])

@@ -33,3 +33,9 @@ def by_id(rows: DataFrame, key: str = "doc_id") -> dict[int, Row]:
     keyed = {row[key]: row for row in collected}
     assert len(keyed) == len(collected)
     return keyed
+
+
+def with_clashing_columns(rows: DataFrame) -> DataFrame:
+    """Add text columns that are named like the results and the working columns of the operators."""
+    names = "id row text_hash node size count label score kept n_words n_tokens token_ids words secrets redacted"
+    return rows.selectExpr("*", *(f"'mine' AS `{name}`" for name in names.split()))
