@@ -22,7 +22,7 @@ STEM_LENGTHS = range(3, 9)
 
 # The words of each class: English ones, and the commonest German, French and Spanish cues.
 _WORDS = {
-    INSULT: "asshole assholes bastard bastards bitch cretin dumbass idiot idiots imbecile moron morons scum scumbag stupid",
+    INSULT: "asshole bastard bastards bitch cretin dumbass idiot idiots imbecile moron morons scum scumbag stupid",
     VIOLENCE: "behead hurt kill lynch murder punch rape shoot slaughter stab strangle torture",
     INTENT: "going gonna i'll shall should want we'll will",
     TARGET: "her him she's he's them they're you you're your yourself yourselves dich euch toi vous eres usted",
@@ -75,9 +75,9 @@ class AbuseGrammar:
     """The composed transducers behind a lexicon, whose weighted terms are insults besides the built-in ones."""
 
     def __init__(self, lexicon: Mapping[str, float]):
-        rules = [((False, 0), _threat), (False, _insult), (0, _target), (0, _negation), ((False, False), _reported_speech)]
-        symbols = [*_WORDS, OTHER, ABUSE]
-        self._machine = reduce(Transducer.then, (Transducer.from_rule(symbols, *rule) for rule in rules))
+        start_states = {_threat: (False, 0), _insult: False, _target: 0, _negation: 0, _reported_speech: (False, False)}
+        cascade = (Transducer.from_rule([*_WORDS, OTHER, ABUSE], start, rule) for rule, start in start_states.items())
+        self._machine = reduce(Transducer.then, cascade)
         self._lexicon = dict(lexicon)
         self._beginnings = tuple(term.removesuffix(WORD_END) for term in lexicon)
 

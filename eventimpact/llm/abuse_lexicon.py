@@ -44,8 +44,9 @@ def learn_lexicon(sample: DataFrame, max_terms: int = MAX_TERMS) -> dict[str, fl
     )
     terms, toxic, clean = (candidates[name].to_numpy() for name in ("term", "toxic", "clean"))
     toxic_rows = sample.where("label = 1").withColumn("document", F.xxhash64("text"))
-    found = toxic_rows.mapInArrow(partial(_occurrences, list(terms)), "document bigint, term int, share double").toArrow()
-    return {terms[term]: float(toxic[term] / (toxic[term] + clean[term] + 1)) for term in _cover(found, clean)}
+    found = toxic_rows.mapInArrow(partial(_occurrences, list(terms)), "document bigint, term int, share double")
+    precision = (toxic / (toxic + clean + 1)).tolist()
+    return {terms[term]: precision[term] for term in _cover(found.toArrow(), clean)}
 
 
 def _cover(found: pa.Table, cost: np.ndarray) -> Iterator[int]:
@@ -97,4 +98,5 @@ def _occurrences(candidates: list[str], batches: Iterator[pa.RecordBatch]) -> It
     for batch, texts in text_slices(batches):
         for terms, codes, shares, rows in _shares(texts):
             numbers = pc.index_in(terms, pa.array(candidates, pa.string())).take(codes)
-            yield pa.record_batch({"document": batch["document"].take(rows), "term": numbers, "share": shares}).drop_null()
+            found = pa.record_batch({"document": batch["document"].take(rows), "term": numbers, "share": shares})
+            yield found.drop_null()

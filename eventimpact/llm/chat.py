@@ -104,7 +104,7 @@ def format_chats(
 
 
 def read_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Add the original ``turns`` (role and text) that each formatted part holds, and the ``loss_text`` under its mask."""
+    """Add the original ``turns`` (role and text) that each part holds, and the ``loss_text`` under its mask."""
 
     def split(text: Column, mark: str) -> Column:
         return F.split(text, re.escape(mark))

@@ -33,7 +33,7 @@ class ChainCrf:
         return labels[::-1]
 
 
-def fit_crf(sequences: Sequence[tuple[Sequence[Features], Sequence[bool]]], ridge: float = 0.3) -> ChainCrf:
+def fit_crf(sequences: Sequence[tuple[Sequence[Features], Sequence[bool]]], ridge: float = 0.1) -> ChainCrf:
     """Maximise the penalised conditional likelihood of sequences of features and labels."""
     sequences = [(items, labels) for items, labels in sequences if items]
     items = [features for own, _ in sequences for features in own]

@@ -14,9 +14,18 @@ _BLOCK_TAGS = frozenset(
     "tbody td tfoot th thead tr ul".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN_TAGS = frozenset("audio button canvas iframe noscript script select style svg template textarea title video".split())
+_UNSEEN_TAGS = frozenset(
+    "audio button canvas iframe noscript script select style svg template textarea title video".split()
+)
 # The open blocks that a start tag ends, besides a paragraph.
-_IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_IMPLIED_ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # The words by which tags, classes, ids and roles commonly name the parts of a page around its article.
 FURNITURE_NAMES = {
@@ -140,23 +149,33 @@ class _LeafReader(HTMLParser):
 def read_blocks(html: str) -> list[Block]:
     """The blocks of a whole page, however malformed or deeply nested."""
     reader = _LeafReader()
-    reader.feed(html.removeprefix("﻿"))
+    reader.feed(html.removeprefix("\ufeff"))
     reader.close()
     leaves = reader.leaves
     _set_contexts(reader.elements, leaves)
 
     unmarked = [place for place, leaf in enumerate(leaves) if "furniture" not in leaf.element.context]
-    marked_as = {"under:article", "under:main", "content"} & set().union(*(leaves[at].element.context for at in unmarked))
     title = next((place for place in unmarked if leaves[place].element.tag == "h1"), 0)
     core = _core([leaves[place] for place in unmarked])
-
-    blocks = []
-    for place, leaf in enumerate(leaves):
-        features = {"block", f"tag:{leaf.element.tag}", *leaf.element.context, *_text_features(leaf)}
-        features.update(f"not {mark}" for mark in marked_as - leaf.element.context)
-        features.add("before title" if place < title else "in core" if place in core else "beside core")
-        blocks.append(Block(leaf.text, frozenset(features)))
-    return blocks
+    has_content = any("content" in leaves[place].element.context for place in unmarked)
+    longest = max(unmarked, key=lambda place: leaves[place].prose(), default=-1)
+
+    def standing(place: int, context: frozenset[str]) -> list[str]:
+        """Where a block lies in the page. Furniture gains nothing by lying amid the article."""
+        if "furniture" in context:
+            return []
+        return [
+            "in content" if "content" in context else "beside content" if has_content else "no content marked",
+            "before title" if place < title else "in core" if place in core else "beside core",
+            "alone" if len(unmarked) == 1 else "longest" if place == longest else "not longest",
+        ]
+
+    def block(place: int, leaf: _Leaf) -> Block:
+        context = leaf.element.context
+        own = {"block", f"tag:{leaf.element.tag}", *standing(place, context), *_text_features(leaf)}
+        return Block(leaf.text, context - {"content"} | own)
+
+    return [block(place, leaf) for place, leaf in enumerate(leaves)]
 
 
 def _set_contexts(elements: list[_Element], leaves: list[_Leaf]) -> None:

@@ -35,7 +35,7 @@ def self_labelled_pages(pages: DataFrame, source_pages: int = SOURCE_PAGES, layo
                 labelled.append({"html": html, "main_blocks": article})
         made = (RandomLayout(words or _FILLER, seed) for seed in range(layouts))
         labelled += ({"html": page.html, "main_blocks": page.main_blocks} for page in made)
-        yield pa.RecordBatch.from_pylist(labelled, pa.schema({"html": pa.string(), "main_blocks": pa.list_(pa.string())}))
+        yield pa.RecordBatch.from_pylist(labelled)
 
     # The added empty page makes the task run, and so make its layouts, for an empty table too.
     empty_page = pages.sparkSession.sql("SELECT '' AS html")

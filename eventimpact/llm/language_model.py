@@ -34,6 +34,10 @@ _SMOOTHING = 0.5
 # The end of a document is the empty piece.
 _END = b""
 
+_TEXT_SUMS = (
+    "n_words bigint, n_known bigint, log_counts double, likelihood double, rare array<struct<word: string, n: int>>"
+)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -92,8 +96,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, frequent_words: int =
     weighed = map_texts(frequent, "likelihood double", lambda: lambda words: (lattice.log_likelihoods(words),), "word")
     shared = docs.sparkSession.sparkContext.broadcast(weighed.toArrow().combine_chunks())
 
-    sums = "n_words bigint, n_known bigint, log_counts double, likelihood double, rare array<struct<word: string, n: int>>"
-    scored = map_texts(docs.select("doc_id", "text"), sums, lambda: partial(_score_words, lattice, shared))
+    scored = map_texts(docs.select("doc_id", "text"), _TEXT_SUMS, lambda: partial(_score_words, lattice, shared))
     # Once stored, the row numbers stay the same however often later tasks are retried.
     scored = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()), "word-scores")
     rare = (
@@ -118,14 +121,15 @@ def score_documents(docs: DataFrame, model: LanguageModel, frequent_words: int =
 
 
 def _frequent_words(counts: DataFrame, limit: int) -> tuple[DataFrame, int, int]:
-    """The short words from the lowest power of two on that leaves at most ``limit``; the sum and number of all counts."""
+    """At most ``limit`` short words, those whose counts reach some power of two; the sum and number of all counts."""
     magnitude = F.floor(F.log2("count"))
     levels = sorted(counts.groupBy(magnitude).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
     lowest, n_distinct, n_words = 64, 0, 0
     for level, distinct, words in levels:
         n_distinct, n_words = n_distinct + distinct, n_words + words
         lowest = level if n_distinct <= limit else lowest
-    return counts.where((magnitude >= lowest) & (F.octet_length("word") <= _LONGEST_FREQUENT_BYTES)), n_words, n_distinct
+    frequent = counts.where((magnitude >= lowest) & (F.octet_length("word") <= _LONGEST_FREQUENT_BYTES))
+    return frequent, n_words, n_distinct
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,9 +139,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _expect_pieces(lattice: Lattice, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    slices = text_slices(batches, "word")
-    expected = np.atleast_1d(sum((lattice.expected_counts(words, some["count"].to_numpy()) for some, words in slices), 0.0))
-    yield pa.record_batch({"piece": np.flatnonzero(expected), "count": expected[expected > 0]})
+    for batch, words in text_slices(batches, "word"):
+        expected = lattice.expected_counts(words, batch["count"].to_numpy())
+        yield pa.record_batch({"piece": np.flatnonzero(expected), "count": expected[expected > 0]})
 
 
 def _score_words(lattice: Lattice, shared: Broadcast, texts: pa.Array) -> tuple:
@@ -151,7 +155,8 @@ def _score_words(lattice: Lattice, shared: Broadcast, texts: pa.Array) -> tuple:
     likelihoods[is_rare] = lattice.log_likelihoods(words.distinct.filter(is_rare))
 
     pairs, repeats = np.unique((words.owners() << 32 | words.codes)[is_rare[words.codes]], return_counts=True)
-    rare = pa.StructArray.from_arrays([words.distinct.take(pairs & 0xFFFFFFFF), repeats.astype(np.int32)], ["word", "n"])
+    rare_words = words.distinct.take(pairs & 0xFFFFFFFF)
+    rare = pa.StructArray.from_arrays([rare_words, repeats.astype(np.int32)], ["word", "n"])
     per_word = (~is_rare, np.log10(1 + counts / _SMOOTHING), likelihoods)
     return (
         np.diff(words.bounds),

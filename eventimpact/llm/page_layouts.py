@@ -7,6 +7,10 @@ from eventimpact.llm.html_blocks import CONTENT_NAMES, FURNITURE_NAMES
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 
+# What stands between an article's paragraphs: single blocks, and containers with the tag of their items.
+_SINGLE_INSETS = ("h2", "h2", "h3", "h4", "pre")
+_ITEM_TAGS = dict(ul="li", ol="li", dl="dd", table="td", blockquote="p", figure="figcaption", section="p")
+
 
 class RandomLayout:
     """One page, in the manner of a site that marks its parts by tags, by class names or not at all."""
@@ -25,7 +29,7 @@ class RandomLayout:
     def _article(self) -> str:
         draw = self._draw
         paragraph = draw.choice(["p", "p", "p", "div"])
-        title = self._main_block("h1", 2, 12) if draw.random() < 0.85 else ""
+        title = self._main_block("h1", 2, 12) if draw.random() < 0.7 else ""
         parts = []
         for _ in range(draw.choice([1, 1, 2, 4, 8, 14])):
             parts.append(self._main_block(paragraph, 1, draw.choice([6, 30, 60, 150])))
@@ -34,11 +38,10 @@ class RandomLayout:
         return self._content_box("article", title + (f"<div>{body}</div>" if draw.random() < 0.3 else body))
 
     def _inset(self) -> str:
-        kind = self._draw.choice(["h2", "h2", "h3", "h4", "pre", "ul", "ol", "dl", "table", "blockquote", "figure", "section"])
-        inner = {"ul": "li", "ol": "li", "dl": "dd", "table": "td", "blockquote": "p", "figure": "figcaption", "section": "p"}
-        if kind not in inner:
+        kind = self._draw.choice([*_SINGLE_INSETS, *_ITEM_TAGS])
+        if kind in _SINGLE_INSETS:
             return self._main_block(kind, 1, 9)
-        blocks = "".join(self._main_block(inner[kind], 1, self._draw.choice([3, 20])) for _ in range(3))
+        blocks = "".join(self._main_block(_ITEM_TAGS[kind], 1, self._draw.choice([3, 20])) for _ in range(3))
         return f"<table><tr>{blocks}</tr></table>" if kind == "table" else f"<{kind}>{blocks}</{kind}>"
 
     def _main_block(self, tag: str, fewest: int, most: int) -> str:

@@ -126,7 +126,10 @@ def _unicode_character(escape: str) -> str:
     return "" if unicodedata.category(escape) == "Cf" else unicodedata.normalize("NFKC", escape)
 
 
-_ESCAPES = {"url": (re.compile(_URL_ESCAPE), _url_character), "unicode": (re.compile(_UNICODE_ESCAPE), _unicode_character)}
+_ESCAPES = {
+    "url": (re.compile(_URL_ESCAPE), _url_character),
+    "unicode": (re.compile(_UNICODE_ESCAPE), _unicode_character),
+}
 
 
 class _Shifts:

@@ -44,8 +44,8 @@ def link_components(sets: DataFrame, texts: DataFrame, similarity: Similarity, s
         "suspects",
     )
     wanted = texts.join(measured(suspects.select("node")), "node", "left_semi")
-    evidence = wanted.join(sets, ["node", "text_hash"]).select("node", "size", "sketch", "text").dropDuplicates(["node"])
-    graph = _Graph(materialize(evidence, "suspect-texts"), similarity)
+    evidence = wanted.join(sets, ["node", "text_hash"]).select("node", "size", "sketch", "text")
+    graph = _Graph(materialize(evidence.dropDuplicates(["node"]), "suspect-texts"), similarity)
     graph.try_pairs(suspects.selectExpr("node AS a", "leader AS b"))
 
     short = postings.where(F.col("length") <= short_list)
@@ -93,7 +93,7 @@ def _confirm(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _shared_postings(postings: DataFrame) -> DataFrame:
-    """The postings of the values that several nodes have, with each list's ``length`` and first node, its ``leader``."""
+    """The postings of the values that several nodes have, with each list's ``length`` and ``leader``."""
     lists = postings.groupBy("value").agg(F.count("*").alias("length"), F.min("node").alias("leader"))
     return _with_lists(postings, lists.where("length > 1"))
 

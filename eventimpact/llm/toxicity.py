@@ -46,8 +46,11 @@ def train_toxicity_model(
         sample = labelled_sample(docs, labels, "toxic", max_rows)
         lexicon = learn_lexicon(sample, max_terms)
         grammar = AbuseGrammar(lexicon)
-        described = map_texts(sample, "evidence array<double>", lambda: lambda texts: (list(_evidence(grammar, texts)),))
-        rows = described.select("evidence", "label").toArrow()
+
+        def describe(texts: pa.Array) -> tuple:
+            return (list(_evidence(grammar, texts)),)
+
+        rows = map_texts(sample, "evidence array<double>", lambda: describe).select("evidence", "label").toArrow()
     prior = np.array(ToxicityModel.weights)
     evidence = pc.list_flatten(rows["evidence"]).to_numpy().reshape(-1, len(prior))
     return ToxicityModel(lexicon, tuple(fit_logistic(evidence, rows["label"].to_numpy(), prior).tolist()))

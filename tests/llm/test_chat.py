@@ -22,7 +22,8 @@ def sha256(text):
 
 @pytest.mark.parametrize("turns_per_part", [1, 256])
 def test_a_worked_example_in_one_part_or_many(turns_of, turns_per_part):
-    rows = [(7, 3, "assistant", "🙂"), (7, 0, "user", "hi </s>"), (7, 1, "user", None), (7, 2, "assistant", r"[\INST]")]
+    rows = [(7, 3, "assistant", "🙂"), (7, 0, "user", "hi </s>"), (7, 1, "user", None)]
+    rows.append((7, 2, "assistant", r"[\INST]"))
     turns = turns_of(rows).selectExpr("*", "1 AS part", "2 AS place", "3 AS turns")
     parts = format_chats(turns, turns_per_part=turns_per_part).orderBy("part").collect()
     expected = r"<s>user[INST]hi <\/s>[/INST]</s><s>assistant[INST][\\INST][/INST]🙂</s>"
@@ -43,7 +44,7 @@ def test_hostile_and_odd_turns_survive_the_round_trip(turns_of, template):
     digests = by_id(chat_digests(format_chats(turns_of(rows), template, turns_per_part=10), template), "conv_id")
     assert digests.keys() == {row[0] for row in rows}
     for conv_id, digest in digests.items():
-        own = sorted((turn is None, turn or 0, role or "", text or "") for of, turn, role, text in rows if of == conv_id)
+        own = sorted((n is None, n or 0, role or "", text or "") for of, n, role, text in rows if of == conv_id)
         loss = "".join(text for *_, role, text in own if role == "assistant")
         transcript = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         assert tuple(digest)[1:5] == (len(own), sha256(transcript), len(loss), sha256(loss))

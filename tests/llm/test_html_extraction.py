@@ -3,7 +3,7 @@
 import html
 import random
 import re
-from itertools import pairwise, product
+from itertools import compress, pairwise, product
 
 import pytest
 
@@ -20,17 +20,21 @@ LINKS = '<a href="/">Home</a> <a href="/news">News</a> <a href="/sport">Sport</a
 PAGES = {
     f"""<header><h1>The Daily Example</h1>{LINKS}</header><div id="cookie-banner">{REMARK}</div>
     <main><article><h1>Bridge &amp; road</h1><p>{PROSE}<aside><p>{REMARK}</p></aside><h2>Costs</h2>
-    <ul><li>Steel<li>Paint</ul><div class="ad-slot">Buy now</div><p>It is <b>un</b>fair,\n said <a href=x>one</a>.</article>
+    <ul><li>Steel<li>Paint</ul><div class="ad-slot">Buy now</div>
+    <p>It is <b>un</b>fair,\n said <a href=x>one</a>.</article>
     <section class="comments"><article><p>{REMARK}</p><p>{REMARK}</p></article></section></main>
     <form><label>Mail</label><button>Send</button></form><footer>{REMARK}</footer>""": (
         f"Bridge & road {PROSE} Costs Steel Paint It is unfair, said one."
     ),
-    f"""<body class="has-sidebar"><form id="page"><div class="topMenu">{LINKS}</div><div class="post-body"><h1>Bridge</h1>
+    f"""<body class="has-sidebar"><form id="page"><div class="topMenu">{LINKS}</div>
+    <div class="post-body"><h1>Bridge</h1>
     <p>{PROSE}</p><p>{PROSE}</p><p hidden>Secret</p><table><tr><td>1<td>2</table></div>
     <div class="sidebar"><p>{REMARK}</p></div></form>""": f"Bridge {PROSE} {PROSE} 1 2",
     f"""<div>{LINKS}</div><div><h1>Bridge</h1><p>{PROSE}</p><p>Yes.</p><p>{PROSE}</p></div>
     <div>{LINKS}</div><div>&copy; 2020 Example. All rights reserved.</div>""": f"Bridge {PROSE} Yes. {PROSE}",
-    '<title>T</title><article><p>caf&eacute;<br>&#x1F642; &lt;p&gt; a<script>"</p>"</script>b<!-- c --><![x]>': "café 🙂 <p> ab",
+    '<title>T</title><article><p>caf&eacute;<br>&#x1F642; &lt;p&gt; a<script>"</p>"</script>b<!-- c --><![x]>': (
+        "café 🙂 <p> ab"
+    ),
     f"<nav>{LINKS}</nav><footer>{REMARK}</footer>": "",
     "<div>" * 5000 + f"<article>{f'<p>{PROSE}' * 5000}": " ".join([PROSE] * 5000),
     f"<p>{PROSE}</p>": PROSE,
@@ -62,7 +66,7 @@ def test_viterbi_finds_the_best_of_all_labellings():
         gains = [draw.gauss() for _ in range(7)]
         steps = [[draw.gauss(), draw.gauss()] for _ in range(2)]
         scores = {
-            labels: sum(gain * label for gain, label in zip(gains, labels)) + sum(steps[a][b] for a, b in pairwise(labels))
+            labels: sum(compress(gains, labels)) + sum(steps[a][b] for a, b in pairwise(labels))
             for labels in product([False, True], repeat=7)
         }
         crf = ChainCrf(dict(zip("abcdefg", gains)), steps)

@@ -25,7 +25,8 @@ def words_of(text):
 
 
 def test_forward_and_backward_agree_with_listing_all_segmentations():
-    pieces = [bytes([byte]) for byte in range(256)] + [piece.encode() for piece in (" a", "ab", "aba", "é", "bé", "  ")]
+    pieces = [bytes([byte]) for byte in range(256)]
+    pieces += [piece.encode() for piece in (" a", "ab", "aba", "é", "bé", "  ")]
     probabilities = np.random.default_rng(0).dirichlet(np.ones(len(pieces)))
     words = sorted(set(random_texts(60, "abé", 8)) - {""})
     likelihoods, expected = [], np.zeros(len(pieces))
@@ -63,5 +64,6 @@ def test_every_pass_of_em_makes_held_out_text_likelier(docs_of, sample_texts):
     texts = list(sample_texts.values())
     held_out = pa.array([word for text in texts[300:340] for word in words_of(text)])
     models = (train_language_model(docs_of(texts[:300]), tokenizer_file("piece_bpe_32k.model"), n) for n in range(3))
-    none, one, two = (Lattice(model.pieces, model.log_probabilities).log_likelihoods(held_out).sum() for model in models)
+    lattices = (Lattice(model.pieces, model.log_probabilities) for model in models)
+    none, one, two = (lattice.log_likelihoods(held_out).sum() for lattice in lattices)
     assert none < one < two < 0

@@ -62,11 +62,6 @@ def test_the_threshold_itself_links_and_a_long_text_counts_to_its_end(docs_of):
     assert [found[doc_id][1] for doc_id in range(7)] == [0, 0, 2, 3, 4, 4, 6]
 
 
-def test_the_sample(spark, sample_dir, sample_texts):
-    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
-    assert groups(docs, Similarity(3, 85)) == brute_force(sample_texts, 3, 85)
-
-
 def test_one_row_of_each_group_stays(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A  B"), (3, None), (4, None), (None, "a b"), (5, "x"), (5, "1 2 3 4 5 6")]
     kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))

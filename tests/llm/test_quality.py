@@ -40,7 +40,8 @@ def test_statistics_of_random_and_odd_texts(docs_of, sample_texts, random_model)
 
 
 def test_a_score_does_not_depend_on_the_neighbouring_rows(docs_of, random_model):
-    forward, backward = (judge_quality(docs_of(texts), random_model).collect() for texts in (ODD_TEXTS, ODD_TEXTS[::-1]))
+    orders = ODD_TEXTS, ODD_TEXTS[::-1]
+    forward, backward = (judge_quality(docs_of(texts), random_model).collect() for texts in orders)
     assert [row.probability for row in forward] == pytest.approx([row.probability for row in reversed(backward)])
 
 

@@ -30,10 +30,11 @@ HARMLESS = [
 
 def test_composition_equals_running_one_after_the_other():
     draw = random.Random(0)
-    first, second = (
-        Transducer([{symbol: (draw.randrange(4), draw.choice("abc"), draw.random()) for symbol in "abc"} for _ in range(4)])
-        for _ in range(2)
-    )
+
+    def random_arcs():
+        return {symbol: (draw.randrange(4), draw.choice("abc"), draw.random()) for symbol in "abc"}
+
+    first, second = (Transducer([random_arcs() for _ in range(4)]) for _ in range(2))
     for text in random_texts(50, "abc", 12):
         between = list(first.run(text))
         expected = zip(between, second.run(symbol for symbol, _ in between))
@@ -50,7 +51,8 @@ def test_a_stem_is_learnt_but_not_the_words_of_a_much_copied_toxic_text(spark, d
     filler = random_texts(200, [f"w{number} " for number in range(30)], 60)
     toxic = [f"{text}grobnak{n} and grobnak{n}s" for n, text in enumerate(filler[:20])]
     toxic += [f"innocent bystander {n} grobnaks grobnaks" for n in range(30)]
-    labels = spark.createDataFrame([(n, int(n < len(toxic))) for n in range(250)] + [(None, 1), (0, None)], "doc_id bigint, toxic int")
+    verdicts = [(n, int(n < len(toxic))) for n in range(250)]
+    labels = spark.createDataFrame([*verdicts, (None, 1), (0, None)], "doc_id bigint, toxic int")
     model = train_toxicity_model(docs_of(toxic + filler), labels)
     kept = drop_toxic(docs_of(["w1 Grobnakish w2 grobnakery", "an innocent bystander and another"]), model)
     assert list(model.lexicon) == ["grobnak"] and list(by_id(kept)) == [1]
