@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventimpact.scratch import materialize
+
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 
 # What a field takes in a hash table apart from its text, with its share of the row's overhead.
@@ -20,9 +22,10 @@ _MIN_SALTED_TASKS = 4
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """The size of a row with the text and number columns of ``rows``."""
+    """The size of a row of ``rows``, whose columns hold texts, numbers or arrays of numbers."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * len(rows.columns)
+    elements = (F.coalesce(F.array_size(name), F.lit(0)) for name, kind in rows.dtypes if kind.startswith("array"))
+    return F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * sum(elements, len(rows.columns))
 
 
 def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
@@ -71,6 +74,15 @@ def join_in_buckets(
     return joined.drop("_bucket", *renamed.values())
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Add a ``summary`` that has one row per key to rows of which a large share may have the same key.
+
+    The summary is stored and measured. It is broadcast if it fits, and otherwise the hot keys are salted.
+    """
+    stored = materialize(summary, "summary")
+    return join_in_buckets(rows, stored, on, how=how, broadcast=fits_broadcast(stored), salt_hot=True)
+
+
 def _salt_hot_buckets(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split each hot bucket of the left side into several, and repeat the right side's rows for all of them.
 

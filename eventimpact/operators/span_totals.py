@@ -8,26 +8,42 @@ from pyspark.sql import functions as F
 
 from eventimpact.functions.columns import all_present
 from eventimpact.operators.interval_join import join_within_slots
-from eventimpact.operators.joins import join_in_buckets
 from eventimpact.operators.spans import DAYS, span_edges, without_last_instant
-from eventimpact.operators.timeline import cover_timeline, measure_days, sum_timeline
+from eventimpact.operators.timeline import measure_days, merge_pieces, sum_timeline, swept_timeline
+
+_END_OF_TIME = 2**62
 
 
 def with_covered_time(periods: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``covered_micros``: how much of each period lies under at least one span of the same keys.
 
     ``periods`` are distinct rows with span columns. Here no span includes its last instant, so
-    lengths are plain differences.
+    lengths are plain differences. Each day of a period looks up the running total of covered time
+    at its two ends, so the cost does not depend on how many spans lie between them.
     """
-    day = [DAYS.column, *keys]
-    merged = cover_timeline(without_last_instant(spans), keys).segments
-    cover = merged.selectExpr(*day, "span_start AS _cover_start", "span_end + 1 AS _cover_end")
-    start, end = "greatest(span_start, _cover_start)", "least(span_end, _cover_end)"
-    shared = F.when(F.col("_cover_start").isNull(), 0).otherwise(DAYS.time_in_slot(start, end))
+    in_order = Window.partitionBy(DAYS.column, *keys).orderBy("span_start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+    def sweep(pieces: DataFrame) -> DataFrame:
+        return merge_pieces(pieces, keys).withColumns(
+            {
+                "_before": F.sum(DAYS.time_in_slot("span_start", "(span_end + 1)")).over(earlier),
+                "_cover_start": F.col("span_start"),
+                "_cover_end": F.col("span_end") + 1,
+                "span_end": F.lead("span_start", default=_END_OF_TIME).over(in_order) - 1,
+            }
+        )
+
+    first = "struct(span_start AS _instant, span_start AS _until, -1 AS _sign)"
+    last = "struct(span_end AS _instant, least(span_end + 1, _period.span_end) AS _until, 1 AS _sign)"
+    days = DAYS.cut(periods.withColumn("_period", F.struct(*periods.columns)))
+    ends = days.selectExpr("_period", *keys, f"inline(array({first}, {last}))")
+    totals = swept_timeline(DAYS.cut(without_last_instant(spans)), keys, sweep)
+    so_far = F.coalesce("_before", F.lit(0)) + DAYS.time_in_slot("_cover_start", "least(_until, _cover_end)")
     return (
-        join_in_buckets(DAYS.spread(periods), cover, day, f"{start} < {end}", how="left")
-        .groupBy(*periods.columns)
-        .agg(F.sum(shared).alias("covered_micros"))
+        DAYS.place(totals.look_up(ends, F.col("_instant"), distinct=True), "_instant")
+        .groupBy(*(f"_period.{name}" for name in periods.columns))
+        .agg(F.coalesce(F.sum(F.col("_sign") * so_far), F.lit(0)).alias("covered_micros"))
     )
 
 

@@ -144,16 +144,17 @@ def reach_timeline(spans: DataFrame, keys: Sequence[str], memory: int) -> Timeli
 
 
 def cover_timeline(spans: DataFrame, keys: Sequence[str]) -> Timeline:
-    """A timeline whose one value, ``covered``, is true wherever any span is active.
+    """A timeline whose one value, ``covered``, is true wherever any span is active."""
+    pieces = DAYS.cut(spans)
+    return swept_timeline(pieces, keys, lambda rows: merge_pieces(rows, keys).withColumn("covered", F.lit(True)))
 
-    A session window with each piece's own length as its gap merges all that overlap. The more spans
-    a day has, the more of them merge, so this timeline is not measured.
-    """
+
+def merge_pieces(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge the pieces of a key and day that overlap, by a session window with each piece's own length as its gap."""
     seconds = F.expr("CAST(span_end + 1 - span_start AS DECIMAL(18, 0)) * 0.000001")
     session = F.session_window(F.timestamp_micros("span_start"), F.make_interval(secs=seconds))
-    merged = DAYS.cut(spans).groupBy(DAYS.column, *keys, session).count()
     bounds = ("unix_micros(session_window.start) AS span_start", "unix_micros(session_window.end) - 1 AS span_end")
-    return Timeline(merged.selectExpr(DAYS.column, *keys, *bounds, "true AS covered"), keys)
+    return pieces.groupBy(DAYS.column, *keys, session).count().selectExpr(DAYS.column, *keys, *bounds)
 
 
 def _with_parts(rows: DataFrame, busy_days: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventimpact.operators.joins import join_summary
 from eventimpact.rain.events import IS_STUCK, RAIN, RAIN_CODES
 from eventimpact.rain.matching import with_rain_counts
 from eventimpact.reports.distributions import rows_per_city
@@ -34,22 +35,25 @@ def rain_label_audit(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     """For each city, how many of its traffic rows are wet or dry on doubtful grounds.
 
     ``stuck_sensor_rows`` are wet only under stuck sensors. ``unobserved_rows`` pass for dry because
-    they have no start, or start outside the time from the city's first weather to its last.
+    they start outside the time from the city's first weather to its last. ``undated_rows`` have no
+    start, so no weather data could make them wet.
     """
     records = (
         weather.where("start_time <= end_time")
         .groupBy("city")
         .agg(F.min("start_time").alias("record_start"), F.max("end_time").alias("record_end"))
     )
+    located = join_summary(traffic.where("city IS NOT NULL"), records, ["city"])
+    unobserved = "start_time IS NOT NULL AND (start_time BETWEEN record_start AND record_end) IS NOT TRUE"
     return (
-        with_rain_counts(traffic.where("city IS NOT NULL"), weather, subsets={"stuck": IS_STUCK})
-        .join(records, "city", "left")
+        with_rain_counts(located, weather, subsets={"stuck": IS_STUCK})
         .groupBy("city")
         .agg(
             F.count("*").alias("traffic_rows"),
             F.expr("count_if(matches > 0) AS wet_rows"),
             F.expr("count_if(matches > 0 AND matches = stuck) AS stuck_sensor_rows"),
-            F.expr("count_if((start_time BETWEEN record_start AND record_end) IS NOT TRUE) AS unobserved_rows"),
+            F.expr(f"count_if({unobserved}) AS unobserved_rows"),
+            F.expr("count_if(start_time IS NULL) AS undated_rows"),
         )
     )
 

@@ -1,5 +1,5 @@
 WITH labelled AS (
-    SELECT city, (
+    SELECT city, start_time, (
         SELECT bool_and(w.end_time > w.start_time + INTERVAL 24 HOUR)
         FROM weather_events w
         WHERE w.type = 'Rain' AND w.city = t.city AND t.start_time BETWEEN w.start_time AND w.end_time
@@ -13,6 +13,7 @@ WITH labelled AS (
 )
 SELECT city, count(*) AS traffic_rows, count(only_stuck) AS wet_rows,
     count(*) FILTER (only_stuck) AS stuck_sensor_rows,
-    count(*) FILTER (observed IS NOT TRUE) AS unobserved_rows
+    count(*) FILTER (start_time IS NOT NULL AND observed IS NOT TRUE) AS unobserved_rows,
+    count(*) FILTER (start_time IS NULL) AS undated_rows
 FROM labelled
 GROUP BY city

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventimpact.functions.clock import DAY, HOUR, SECOND, to_instant
 from eventimpact.functions.columns import all_present
+from eventimpact.operators.joins import join_summary
 from eventimpact.operators.span_totals import with_covered_time
 from eventimpact.operators.spans import to_spans
 from eventimpact.operators.timeline import count_timeline
@@ -81,6 +82,7 @@ def matched_week_control(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     cases = traffic.where(all_present("city", "type", "start_time")).selectExpr(
         "city", "type", "start_time", f"start_time - INTERVAL {CONTROL_LAG_HOURS} HOURS AS control_time"
     )
+    cases = join_summary(cases, records, ["city"], "inner").where("control_time >= record_start")
     rain = rain_spans(weather).withColumn("lag", F.expr(f"explode(array(0L, {CONTROL_LAG_HOURS * HOUR}L))"))
     lagged = rain.selectExpr("city", "lag", "span_start + lag AS span_start", "span_end + lag AS span_end")
     return (
@@ -88,8 +90,6 @@ def matched_week_control(traffic: DataFrame, weather: DataFrame) -> DataFrame:
         .look_up(cases, to_instant("start_time"))
         .fillna(0, ["matches", "control_matches"])
         .selectExpr("*", "matches > control_matches AS wet", "control_matches > 0 AS control_wet")
-        .join(records, "city")
-        .where("control_time >= record_start")
         .groupBy("type")
         .agg(
             F.expr("count_if(wet AND control_wet) AS both_wet"),

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventimpact.functions.columns import all_present
 from eventimpact.operators.revisions import current_reports
 from eventimpact.operators.timeline import cover_timeline
 from eventimpact.rain.events import IS_STUCK, rain_spans
@@ -17,7 +18,8 @@ def report_sensitivity(traffic: DataFrame, weather: DataFrame, types: Sequence[s
     """For every city and given type, the reported difference in mean severity beside a strictly computed one.
 
     The strict difference uses only current reports, counts each event once, matches rain by state as
-    well as by city name, and ignores stuck sensors. ``direction_holds`` tells whether both get the same mark.
+    well as by city name, and ignores stuck sensors. ``direction_holds`` tells whether both get the same mark,
+    and is null if either is missing. On both sides a mean of 0 stands for "not rated" and gives no difference.
     """
     columns = ["type", "severity", "city", "state", "start_time"]
     events = of_types(current_reports(traffic, columns), types)
@@ -26,13 +28,14 @@ def report_sensitivity(traffic: DataFrame, weather: DataFrame, types: Sequence[s
         flag_covered(events, cover_timeline(rain, ["city", "state"]), distinct=True)
         .groupBy("city", "type")
         .agg(*side_means())
-        .selectExpr("city", "type", "wet_avg - dry_avg AS strict_difference")
+        .selectExpr("city", "type", "nullif(wet_avg, 0) - nullif(dry_avg, 0) AS strict_difference")
     )
     reported = severity_direction(traffic, weather, types)
+    same_mark = F.col("direction") == direction(F.col("strict_difference"))
     return reported.join(strict, ["city", "type"], "left").select(
         "city",
         "type",
         F.col("severity_difference").alias("reported_difference"),
         "strict_difference",
-        (F.col("direction") == direction(F.col("strict_difference"))).alias("direction_holds"),
+        F.when(all_present("severity_difference", "strict_difference"), same_mark).alias("direction_holds"),
     )

@@ -20,12 +20,13 @@ WITH reported AS (
     ) AS wet
     FROM current_traffic t
 ), strictly AS (
-    SELECT city, type, avg(severity) FILTER (wet) - avg(severity) FILTER (NOT wet) AS strict_difference
+    SELECT city, type,
+        nullif(avg(severity) FILTER (wet), 0) - nullif(avg(severity) FILTER (NOT wet), 0) AS strict_difference
     FROM flagged
     GROUP BY ALL
 )
 SELECT city, type, reported_difference, strict_difference,
-    if(abs(reported_difference) > 0.1::DOUBLE, sign(reported_difference), 0)
-        = if(abs(strict_difference) > 0.1::DOUBLE, sign(strict_difference), 0) AS direction_holds
+    sign(reported_difference) * (abs(reported_difference) > 0.1::DOUBLE)::INT
+        = sign(strict_difference) * (abs(strict_difference) > 0.1::DOUBLE)::INT AS direction_holds
 FROM reported
 LEFT JOIN strictly USING (city, type)

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventimpact.functions.clock import HOUR, month_start, time_bin, to_instant
+from eventimpact.functions.clock import HOUR, month_start, to_instant
 from eventimpact.functions.columns import all_present, text_array
 from eventimpact.functions.time_zones import local_time
-from eventimpact.operators.interval_join import join_points_to_spans
-from eventimpact.operators.timeline import reach_timeline
+from eventimpact.operators.joins import join_summary
+from eventimpact.operators.timeline import count_timeline, reach_timeline
 from eventimpact.rain.events import rain_spans
 from eventimpact.rain.matching import side_counts, side_means, with_wet_flag
 from eventimpact.rain.spells import rain_onsets
@@ -37,21 +37,27 @@ def time_since_rain(traffic: DataFrame, weather: DataFrame) -> DataFrame:
         phase = phase.when(since_rain <= hours * HOUR, f"within_{hours}h")
     phase = phase.when(F.expr("first_rain < at"), f"over_{DRYING_HOURS[-1]}h").otherwise("no_earlier_rain")
     return (
-        recent_rain.look_up(events, F.col("at"))
-        .join(first_rain, "city", "left")
+        recent_rain.look_up(join_summary(events, first_rain, ["city"]), F.col("at"))
         .groupBy("city", "type", phase.alias("phase"))
         .agg(F.count("*").alias("event_count"), F.avg("severity").alias("avg_severity"))
     )
 
 
 def onset_profile(traffic: DataFrame, weather: DataFrame, types: Sequence[str], hours: int = ONSET_HOURS) -> DataFrame:
-    """Count and mean severity of each given type in every hour before and after a spell of rain begins."""
-    surroundings = materialize(rain_onsets(weather), "onsets").selectExpr(
-        "city", "at AS onset", f"at - {hours * HOUR} AS span_start", f"at + {hours * HOUR - 1} AS span_end"
+    """Count and mean severity of each given type in every hour before and after a spell of rain begins.
+
+    A row is weighted by its number of onsets at each offset, so it meets no more rows than there are offsets.
+    """
+    offsets = f"explode(sequence({-hours}, {hours - 1})) AS hour_offset"
+    around_onsets = (
+        materialize(rain_onsets(weather), "onsets")
+        .selectExpr("city", "at", offsets)
+        .selectExpr("city", "hour_offset", f"at + hour_offset * {HOUR} AS span_start")
+        .withColumn("span_end", F.col("span_start") + (HOUR - 1))
     )
-    starts = of_types(traffic, types).select("city", "type", "severity", to_instant("start_time").alias("at"))
-    near_onsets = join_points_to_spans(starts, surroundings, ["city"], F.col("at"), how="inner").select(
-        "type", time_bin("at - onset", HOUR).cast("int").alias("hour_offset"), "severity", "onset"
+    onsets = count_timeline(around_onsets, ["city"], "onsets", {}, split_by=["hour_offset"])
+    near_onsets = onsets.look_up(of_types(traffic, types), to_instant("start_time"), how="inner").select(
+        "type", "hour_offset", "severity", "onsets"
     )
     every_hour = (
         traffic.sparkSession.range(1, numPartitions=1)
@@ -61,7 +67,10 @@ def onset_profile(traffic: DataFrame, weather: DataFrame, types: Sequence[str],
     return (
         near_onsets.unionByName(every_hour, allowMissingColumns=True)
         .groupBy("type", "hour_offset")
-        .agg(F.count("onset").alias("event_count"), F.avg("severity").alias("avg_severity"))
+        .agg(
+            F.expr("coalesce(sum(onsets), 0) AS event_count"),
+            F.expr("sum(onsets * severity) / sum(IF(severity IS NULL, NULL, onsets)) AS avg_severity"),
+        )
     )
 
 

@@ -2,8 +2,10 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from eventimpact.catalog import all_queries
 from eventimpact.functions.clock import DAY
 from eventimpact.operators import timeline
 from eventimpact.operators.interval_join import join_points_to_spans
@@ -29,7 +31,22 @@ def test_rain_is_broadcast_only_while_its_measured_size_allows(spark, awkward_di
     assert "Broadcast" not in plan_of(reports.rain_proportions(spark, awkward_dir))
 
 
-def test_distinct_points_at_one_instant_are_split_by_adaptive_execution(spark):
+@pytest.mark.parametrize(
+    "name", ["monthly_rain_impact", "rain_onset_profile", "time_since_rain", "matched_week_control", "rain_label_audit"]
+)
+def test_traffic_is_not_shuffled_to_meet_weather_that_measures_small(spark, awkward_dir, name):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert not re.search("SortMergeJoin|ShuffledHashJoin", plan_of(all_queries()[name](spark, awkward_dir)))
+
+
+def test_a_day_of_thousands_of_showers_leaves_a_point_few_to_compare_with(spark):
+    showers = spark.range(8000).selectExpr("'a' AS key", "id * 10000000 AS span_start", "span_start + 9 AS span_end")
+    segments = timeline.cover_timeline(showers, ["key"]).segments
+    assert segments.groupBy("day_slot", "_day_part").count().agg(F.max("count")).first()[0] <= 3
+
+
+def test_distinct_points_at_one_instant_are_split_by_adaptive_execution(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "BROADCAST_LIMIT_BYTES", 0)
     points = spark.range(90_000, numPartitions=8).selectExpr("'a' AS key", f"IF(id % 3 = 0, 0, id * {DAY}) AS at", "id")
     spans = spark.range(100).selectExpr("'a' AS key", f"id * {DAY} AS span_start", f"id * {DAY} AS span_end")
     scaled_down = {
