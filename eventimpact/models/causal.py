@@ -1,52 +1,63 @@
 """The effect of rain on severity among events that are otherwise alike."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventimpact.functions.columns import all_present
+from eventimpact.operators.joins import join_summary
 from eventimpact.operators.revisions import current_reports
 from eventimpact.rain.matching import with_wet_flag
 from eventimpact.scratch import materialize
-from eventimpact.traffic import day_part, local_start, road_class
+from eventimpact.traffic import local_start
 
 _Z_95 = 1.959964
-_STRATUM = ["city", "type", "road_class", "day_part", "season"]
+_ROAD = ["city", "type", "street"]
 _SUMS = ["events", "wet_events", "severity", "wet_severity"]
 
+# A city has an effect for each *period*: the 24 hours of the day, and after them the four seasons.
+_HOURS = 24
+_PERIODS = _HOURS + 4
+
+# Below this, what the adjustment leaves of the variation in rain is rounding error.
+_NO_VARIATION = 1e-6
+
 
 def rain_effect(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     """Per city, the estimated ``effect`` of rain on severity, its standard error and its 95% interval.
 
-    Wet events are compared only with dry ones of the same type, kind of road, part of the local day
-    and season: a regression with a fixed effect for each such stratum. ``compared_events`` counts the
-    events in strata with both. Rain falls on a whole city at once, so events of one day are not
+    The estimate is that of a regression with fixed effects for every street and type of event together, for
+    each hour of the local day and for each season. ``compared_events`` counts the events of streets and
+    types with both wet and dry ones. Rain falls on a whole city at once, so events of one day are not
     independent and the standard error is clustered by day. ``crude_difference`` shows what the
     adjustment changed.
 
     The effect is causal only as far as nothing else goes with both rain and severity, and it is the
-    effect on events that do occur. It is null where no stratum has both kinds of event, and its
+    effect on events that do occur. It is null where the fixed effects alone tell wet from dry, and its
     error is null unless at least two days had comparable wet events.
     """
-    cells = materialize(_daily_cells(traffic, weather), "strata")
-    strata = cells.groupBy(*_STRATUM).agg(
-        F.expr("sum(wet_events) / sum(events) AS wet_share"), F.expr("sum(severity) / sum(events) AS mean")
+    cells = _without_period_effects(materialize(_daily_cells(traffic, weather), "cells"))
+    roads = cells.groupBy(*_ROAD).agg(
+        F.expr("sum(wet_events) / sum(events) AS wet_share"),
+        *(F.expr(f"sum(events * {name}) / sum(events) AS mean_{name}") for name in "xy"),
     )
-    # With x the wet flag and y the severity, both centred in their stratum: xy and xx are their summed products.
+    # Centred on their road as well, x and y are free of all fixed effects, and their slope is the effect of rain.
     days = (
-        cells.join(strata, _STRATUM)
+        join_summary(cells, roads, _ROAD)
         .groupBy("city", "day")
         .agg(
             *(F.sum(name).alias(name) for name in _SUMS),
             F.expr("sum(IF(wet_share > 0 AND wet_share < 1, events, 0)) AS compared"),
             F.expr("bool_or(wet_events > 0 AND wet_share < 1) AS is_wet_day"),
-            F.expr("sum(wet_severity - mean * wet_events - wet_share * (severity - mean * events)) AS xy"),
-            F.expr("sum(wet_events * pow(1 - wet_share, 2) + (events - wet_events) * pow(wet_share, 2)) AS xx"),
+            F.expr("sum(events * (x - mean_x) * (y - mean_y)) AS xy"),
+            F.expr("sum(events * pow(x - mean_x, 2)) AS xx"),
         )
     )
     cities = days.groupBy("city").agg(
         *(F.sum(name).alias(name) for name in (*_SUMS, "compared", "xx")),
         F.count_if("is_wet_day").alias("wet_days"),
-        F.expr("try_divide(sum(xy), sum(xx)) AS effect"),
+        F.expr(f"IF(sum(xx) > {_NO_VARIATION}, sum(xy) / sum(xx), NULL) AS effect"),
         F.expr("sum(xy * xy) AS xy_xy"),
         F.expr("sum(xy * xx) AS xy_xx"),
         F.expr("sum(xx * xx) AS xx_xx"),
@@ -74,24 +85,64 @@ def rain_effect(traffic: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def _daily_cells(traffic: DataFrame, weather: DataFrame) -> DataFrame:
-    """The current, rated events summed per stratum and local day; a missing type or street is a value of its own."""
+    """The current, rated events summed per road, local hour and side; a missing type or street is a value too."""
     events = current_reports(traffic, ["city", "type", "severity", "start_time", "time_zone", "street"])
     return (
         with_wet_flag(events.where(all_present("city", "severity", "start_time")), weather, distinct=True)
         .withColumn("local", local_start())
         .withColumns(
             {
-                "road_class": road_class(),
-                "day_part": day_part("local"),
-                "season": F.expr("pmod(month(local), 12) DIV 3"),
+                "hour": F.hour("local"),
+                "season": F.expr(f"{_HOURS} + int(pmod(month(local), 12) DIV 3)"),
                 "day": F.col("local").cast("date"),
             }
         )
-        .fillna("", ["type", "road_class"])
-        .groupBy(*_STRATUM, "day")
-        .agg(F.count("*"), F.count_if("wet"), F.sum("severity"), F.expr("sum(IF(wet, severity, 0))"))
-        .toDF(*_STRATUM, "day", *_SUMS)
+        .fillna("", ["type", "street"])
+        .groupBy(*_ROAD, "hour", "season", "day", "wet")
+        .agg(F.count("*").alias("events"), F.sum("severity").alias("severity"))
+        .selectExpr("*", "IF(wet, events, 0) AS wet_events", "IF(wet, severity, 0) AS wet_severity")
+    )
+
+
+def _without_period_effects(cells: DataFrame) -> DataFrame:
+    """Add ``x``, the wet flag, and ``y``, the mean severity, each less its city's effects of the hour and the season.
+
+    The roads are too many for columns, so they are absorbed: the normal equations of the periods are the
+    cells' cross products less those of the roads' totals.
+    """
+    counts = {f"in_{period}": f"IF({period} IN (hour, season), events, 0)" for period in range(_PERIODS)}
+    measures = counts | {name: name for name in ("wet_events", "severity")}
+
+    def totals(group: list[str], sign: int) -> DataFrame:
+        sums = (F.expr(f"sum({value}) AS {name}") for name, value in measures.items())
+        return cells.groupBy(*group).agg((sign / F.sum("events")).alias("scale"), *sums).drop(*group[1:])
+
+    products = F.array(*(F.expr(f"sum(scale * events * {name})") for name in measures))
+    effects = (
+        totals(["city", "hour", "season"], 1)
+        .union(totals(_ROAD, -1))
+        .select("*", F.posexplode(F.array(*counts)).alias("period", "events"))
+        .where("events > 0")
+        .groupBy("city", "period")
+        .agg(products.alias("products"))
+        .groupBy("city")
+        .applyInPandas(_solve_periods, "city string, on_x array<double>, on_y array<double>")
     )
+    return join_summary(cells, effects, ["city"]).selectExpr(
+        *cells.columns,
+        "wet_events / events - on_x[hour] - on_x[season] AS x",
+        "severity / events - on_y[hour] - on_y[season] AS y",
+    )
+
+
+def _solve_periods(equations: pd.DataFrame) -> pd.DataFrame:
+    """Solve one city's at most 28 equations. They are singular, but all solutions leave the same residuals."""
+    products = np.zeros((_PERIODS, _PERIODS + 2))
+    products[equations["period"]] = np.stack(equations["products"])
+    values, vectors = np.linalg.eigh(products[:, :_PERIODS])
+    real = values > max(_NO_VARIATION, 1e-11 * values[-1])
+    on_x, on_y = (vectors[:, real] / values[real] @ vectors[:, real].T @ products[:, _PERIODS:]).T
+    return pd.DataFrame({"city": equations["city"][:1], "on_x": [on_x], "on_y": [on_y]})
 
 
 def _student_quantile(dof: str) -> str:

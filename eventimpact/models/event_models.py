@@ -1,22 +1,20 @@
 """Predict a new event's severity and duration from what is known when it starts.
 
-Both models are linear in hashed categories, so unseen and missing values need no special care and
-no list of cities is ever collected. Events with equal features are merged into weighted cells before
-training, so the optimiser's many passes run over the cells and not over the events.
+Both models are additive, on the scale of log-odds and of log minutes, with an exact effect for every value of
+every category. Events with equal features are merged into weighted cells, and the effects are fitted to them stage
+by stage as smoothed means. They are computed by aggregation and added by joins, so no list of cities is ever
+collected, and unseen or missing values have no effect.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventimpact.functions.clock import is_weekend, minutes_between
+from eventimpact.operators.joins import fits_broadcast, join_in_buckets
 from eventimpact.operators.revisions import current_reports
 from eventimpact.rain.matching import with_condition
 from eventimpact.scratch import materialize
@@ -24,34 +22,30 @@ from eventimpact.traffic import day_part, local_start, road_class
 
 SEVERE_FROM = 3
 
-# Every pass of the optimiser ships the whole coefficient vector, so its length follows the number of categories.
-_SLOTS_PER_CATEGORY = 8
-_HASH_BITS = range(14, 21)
+# Each grouping explains what those before it have left.
+_GROUPINGS = (("type",), ("condition",), ("day_part", "weekend"), ("road_class",), ("city",), ("city", "type"))
 
-# What is predicted when there is nothing to learn from.
-_UNTRAINED_PROBABILITY = 0.5
-_UNTRAINED_MINUTES = 30.0
 
-_FEATURES = ("type", "city", "city_type", "road_class", "day_part", "weekend", "condition")
-_OPTIMISER = {"weightCol": "events", "standardization": False, "maxIter": 40, "tol": 1e-5}
+class _Family(NamedTuple):
+    """A kind of label: SQL for its link and the inverse, and the mean that is predicted without training events."""
 
-# Ridge penalties on the summed loss. They pull a category with only a few dozen events towards no effect.
-_SEVERE_PENALTY = 3.0
-_DURATION_PENALTY = 20.0
+    link: str
+    inverse: str
+    untrained_mean: float
+
+
+_CHANCE = _Family("ln(({0}) / (1 - ({0})))", "1 / (1 + exp(-({0})))", 0.5)
+_LOG_MINUTES = _Family("({0})", "({0})", 3.4)
+
+# An effect is drawn towards none as if by this many more events.
+_SMOOTHING_EVENTS = 20
 
 
 def predict_severe(traffic: DataFrame, weather: DataFrame, holdout_start: date) -> DataFrame:
     """For each event from ``holdout_start`` on, whether it is ``severe`` and the ``probability`` predicted for that."""
     training, scored = _split_events(traffic, weather, holdout_start)
-    cells = (
-        training.where("severe IS NOT NULL")
-        .groupBy(*_FEATURES, F.col("severe").cast("double").alias("label"))
-        .agg(F.count("*").alias("events"))
-    )
-    model = _fit(cells, _FEATURES, LogisticRegression(family="binomial", **_OPTIMISER), _SEVERE_PENALTY)
-    if model is None:
-        return scored.select("event_id", "severe", F.lit(_UNTRAINED_PROBABILITY).alias("probability"))
-    return model.transform(scored).select("event_id", "severe", vector_to_array("probability")[1].alias("probability"))
+    predicted = _predict(training.withColumn("label", F.col("severe").cast("double")), scored, _GROUPINGS, _CHANCE)
+    return predicted.selectExpr("event_id", "severe", "prediction AS probability")
 
 
 def predict_duration(traffic: DataFrame, weather: DataFrame, holdout_start: date) -> DataFrame:
@@ -60,16 +54,9 @@ def predict_duration(traffic: DataFrame, weather: DataFrame, holdout_start: date
     Durations are skewed, so the model fits their logarithm and predicts a typical value, not the mean.
     """
     training, scored = _split_events(traffic, weather, holdout_start)
-    features = (*_FEATURES, "severity")
-    cells = (
-        training.where("actual_minutes IS NOT NULL")
-        .groupBy(*features)
-        .agg(F.avg(F.log("actual_minutes")).alias("label"), F.count("*").alias("events"))
-    )
-    model = _fit(cells, features, LinearRegression(solver="l-bfgs", **_OPTIMISER), _DURATION_PENALTY)
-    if model is None:
-        return scored.select("event_id", "actual_minutes", F.lit(_UNTRAINED_MINUTES).alias("predicted_minutes"))
-    return model.transform(scored).selectExpr("event_id", "actual_minutes", "exp(prediction) AS predicted_minutes")
+    labelled = training.withColumn("label", F.log("actual_minutes"))
+    predicted = _predict(labelled, scored, (*_GROUPINGS[:2], ("severity",), *_GROUPINGS[2:]), _LOG_MINUTES)
+    return predicted.selectExpr("event_id", "actual_minutes", "exp(prediction) AS predicted_minutes")
 
 
 def _split_events(traffic: DataFrame, weather: DataFrame, holdout_start: date) -> tuple[DataFrame, DataFrame]:
@@ -90,18 +77,42 @@ def _split_events(traffic: DataFrame, weather: DataFrame, holdout_start: date) -
     )
     matched = with_condition(described, weather, distinct=True)
     stored = materialize(matched.drop("start_time", "end_time", "local", "time_zone", "street"), "features")
-    events = stored.selectExpr("*", "concat(city, '|', type) AS city_type", f"severity >= {SEVERE_FROM} AS severe")
+    events = stored.selectExpr("*", f"severity >= {SEVERE_FROM} AS severe")
     return events.where("NOT is_held_out"), events.where("is_held_out")
 
 
-def _fit(cells: DataFrame, features: Sequence[str], learner: Estimator, penalty: float) -> PipelineModel | None:
-    """Fit on cells with a ``label`` and a number of ``events``; None if there are none."""
-    cells = materialize(cells, "training-cells")
-    events, categories = cells.agg(F.sum("events"), F.approx_count_distinct("city_type")).first()
+def _predict(training: DataFrame, scored: DataFrame, groupings: Sequence[Sequence[str]], family: _Family) -> DataFrame:
+    """Add to ``scored`` the ``prediction`` of the mean of the training events' ``label``."""
+    features = dict.fromkeys(name for keys in groupings for name in keys)
+    sums = F.avg("label").alias("label"), F.count("*").alias("events")
+    cells = materialize(training.where("label IS NOT NULL").groupBy(*features).agg(*sums), "training-cells")
+    events, total = cells.agg(F.sum("events"), F.expr("sum(events * label)")).first()
     if not events:
-        return None
-    bits = next((bits for bits in _HASH_BITS if 2**bits >= _SLOTS_PER_CATEGORY * categories), _HASH_BITS[-1])
-    hasher = FeatureHasher(
-        inputCols=list(features), categoricalCols=list(features), outputCol="features", numFeatures=2**bits
+        return scored.withColumn("prediction", F.lit(family.untrained_mean))
+
+    overall = F.expr(family.link.format(f"{(total + family.untrained_mean) / (events + 1)!r}D"))
+    cells, scored = (rows.withColumn("offset", overall) for rows in (cells, scored))
+    for keys in groupings:
+        effects = materialize(_smoothed_effects(cells, keys, family), "effects")
+        is_small = fits_broadcast(effects)
+        cells, scored = (
+            join_in_buckets(rows, effects, keys, how="left", broadcast=is_small, salt_hot=True)
+            .withColumn("offset", F.expr("offset + coalesce(effect, 0)"))
+            .drop("effect")
+            for rows in (cells, scored)
+        )
+    return scored.withColumn("prediction", F.expr(family.inverse.format("offset")))
+
+
+def _smoothed_effects(cells: DataFrame, keys: Sequence[str], family: _Family) -> DataFrame:
+    """How far each group's mean lies from what its ``offset`` predicts, on the scale of the link."""
+    smoothed = f"(total + {_SMOOTHING_EVENTS} * expected) / (events + {_SMOOTHING_EVENTS})"
+    return (
+        cells.groupBy(*keys)
+        .agg(
+            F.sum("events").alias("events"),
+            F.expr("sum(events * label) AS total"),
+            F.expr(f"sum(events * {family.inverse.format('offset')}) / sum(events) AS expected"),
+        )
+        .selectExpr(*keys, f"{family.link.format(smoothed)} - {family.link.format('expected')} AS effect")
     )
-    return Pipeline(stages=[hasher, learner.setRegParam(penalty / events)]).fit(cells)

@@ -129,6 +129,17 @@ def test_events_are_scored_with_little_or_nothing_to_learn_from(traffic_of, weat
     assert lasting.actual_minutes is None and 0 < lasting.predicted_minutes < 100
 
 
+def test_both_event_models_learn_a_planted_effect_of_rain(traffic_of, weather_of):
+    days = [MIDNIGHT + timedelta(days=day) for day in range(62)]
+    showers = weather_of(*(rain(day, day + timedelta(hours=1), severity="Heavy") for day in days[::2]))
+    wet = [traffic(day, day + timedelta(minutes=90), severity=4 if n else 1) for day in days[::2] for n in range(10)]
+    dry = [traffic(day, day + timedelta(minutes=10), severity=1 if n else 4) for day in days[1::2] for n in range(10)]
+    for predict, expected in [(event_models.predict_severe, (0.9, 0.1)), (event_models.predict_duration, (90, 10))]:
+        predicted = {row[0]: row[-1] for row in predict(traffic_of(*wet, *dry), showers, days[60].date()).collect()}
+        found = predicted[wet[-1]["event_id"]], predicted[dry[-1]["event_id"]]
+        assert found == pytest.approx(expected, rel=0.1, abs=0.04)
+
+
 def test_city_clusters_are_a_fixed_point_of_k_means(spark, sample_dir, sample):
     cities = queries.city_profile_clusters(spark, sample_dir).toPandas().sort_values("city")
     large = sample.groupby("city").filter(lambda rows: len(rows) >= 30)
@@ -168,3 +179,26 @@ def test_the_causal_estimate_finds_a_planted_effect_behind_a_confounder(traffic_
     assert aville.ci_low < 0.5 < aville.ci_high and aville.std_error == pytest.approx(0.021, rel=0.4)
     assert (aville.wet_events, aville.dry_events, aville.wet_days) == (1000, 2000, 40)
     assert dryville.effect is None and dryville.ci_low is None
+
+
+def test_the_causal_estimate_is_zero_where_rain_only_moves_events_to_another_street_or_hour(traffic_of, weather_of):
+    random = Random(5)
+    days = [MIDNIGHT + timedelta(days=day) for day in range(120)]
+    streets = ("Main St", "Oak St")
+    cities, rows = {"By street": (0.6, 0), "By hour": (0, 0.6)}, []
+    for city, shifts in cities.items():
+        for day in days * 15:
+            wet = day in days[::3]
+            on_oak, is_later = (random.random() < 0.2 + shift * wet for shift in shifts)
+            rows.append((city, day, wet, on_oak, is_later, 2 * on_oak + is_later + (random.random() < 0.5)))
+    events = [
+        traffic(day + timedelta(hours=10.5 + 4 * is_later), city=city, severity=y, street=streets[on_oak])
+        for city, day, _, on_oak, is_later, y in rows
+    ]
+    showers = [rain(day, day + timedelta(hours=23), city=city) for day in days[::3] for city in cities]
+
+    for found in causal.rain_effect(traffic_of(*events), weather_of(*showers)).collect():
+        own = np.array([(*rest, 1, day.month > 2) for city, day, *rest in rows if city == found.city], float)
+        direct = np.linalg.lstsq(np.delete(own, 3, axis=1), own[:, 3])[0][0]
+        assert found.crude_difference > 0.5 and found.ci_low < 0 < found.ci_high
+        assert found.effect == pytest.approx(direct, abs=1e-9)
