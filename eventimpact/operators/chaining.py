@@ -8,14 +8,17 @@ bounded number of neighbours, and one close pair of points is enough to connect
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventimpact.functions.clock import DAY, time_bin
 from eventimpact.functions.geo import AXES, chord, within_sql
 from eventimpact.operators.components import connected_components
-from eventimpact.operators.grid import Grid
+from eventimpact.operators.followers import sum_in_block
+from eventimpact.operators.grid import CellLimits, CellSearch, Grid
 from eventimpact.operators.joins import join_in_buckets
 from eventimpact.scratch import materialize
 
@@ -44,7 +47,9 @@ class _Step:
         return F.struct(*self.grid.cell_of(position), *self.keys)
 
 
-def chain_clusters(points: DataFrame, keys: Sequence[str], metres: float, micros: int) -> DataFrame:
+def chain_clusters(
+    points: DataFrame, keys: Sequence[str], metres: float, micros: int, limits: CellLimits = CellLimits()
+) -> DataFrame:
     """Give each ``point_id`` its ``cluster_id``, the smallest id that it is chained to, and the ``cluster_size``.
 
     Points have ``x``, ``y``, ``z`` and an instant ``at``. Two are linked if their non-null ``keys``
@@ -57,7 +62,7 @@ def chain_clusters(points: DataFrame, keys: Sequence[str], metres: float, micros
 
     neighbours = materialize(_neighbouring_cells(cells.drop("size"), step), "neighbours")
     certain = neighbours.where("is_certain").select(*_LINK)
-    confirmed = _with_close_pair(neighbours.where("NOT is_certain"), placed, step)
+    confirmed = _with_close_pair(neighbours.where("NOT is_certain"), placed, step, limits)
     components = connected_components(certain.union(confirmed))
 
     shared = materialize(
@@ -111,11 +116,11 @@ def _neighbouring_cells(cells: DataFrame, step: _Step) -> DataFrame:
     )
 
 
-def _with_close_pair(neighbours: DataFrame, placed: DataFrame, step: _Step) -> DataFrame:
+def _with_close_pair(neighbours: DataFrame, placed: DataFrame, step: _Step, limits: CellLimits) -> DataFrame:
     """The pairs of cells that hold two linked points.
 
-    Only the points within reach of the later cell's box are tried, and the semi join ends the search
-    for each at its first partner.
+    Only the points within reach of the later cell's box are tried. Where that cell is crowded, they
+    search it as a tree, in salted blocks.
     """
     in_doubt = neighbours.selectExpr("explode(array(xxhash64(cell), xxhash64(later_cell))) AS cell_hash").distinct()
     spots = materialize(
@@ -124,10 +129,23 @@ def _with_close_pair(neighbours: DataFrame, placed: DataFrame, step: _Step) -> D
         .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at")),
         "spots",
     )
-    partners = spots.select(F.col("cell").alias("later_cell"), F.struct(*AXES, "first_at").alias("partner"))
+    later_cells = neighbours.selectExpr("later_cell AS cell", "b").distinct()
+    partners = join_in_buckets(spots, later_cells, ["cell"], how="inner").selectExpr(
+        "b", "first_at AS other_at", *(f"{axis} AS other_{axis}" for axis in AXES)
+    )
     near_box = within_sql("greatest(later_{0}_min - {0}, {0} - later_{0}_max, 0)", step.reach)
     candidates = join_in_buckets(
         spots, neighbours, ["cell"], f"later_at_min - last_at <= {step.micros} AND {near_box}", how="inner"
     )
-    linked = f"partner.first_at - last_at <= {step.micros} AND {within_sql('partner.{0} - {0}', step.reach)}"
-    return join_in_buckets(candidates, partners, ["later_cell"], linked, how="left_semi").select(*_LINK).distinct()
+    linked = f"other_at - last_at <= {step.micros} AND {within_sql('other_{0} - {0}', step.reach)}"
+    in_block = partial(_linked_in_block, step.reach, step.micros)
+    search = CellSearch(["b"], linked, _LINK, in_block, limits, stop_at_first=True)
+    probes = materialize(candidates.select(*_LINK, *AXES, "last_at"), "probes")
+    return search.run(probes, materialize(partners, "partners")).distinct()
+
+
+def _linked_in_block(reach: float, micros: int, probes: pd.DataFrame, partners: pd.DataFrame) -> pd.DataFrame:
+    """No point of the later cell lies a whole step before a probe, so those are all that follow from there on."""
+    origins = probes.assign(point_id=0, at=probes["last_at"] - micros - 1)
+    found = sum_in_block(["partners"], reach, 2 * micros + 1, origins, partners.assign(partners=1))
+    return probes.loc[found["partners"] > 0, list(_LINK)].drop_duplicates()

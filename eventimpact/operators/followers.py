@@ -39,17 +39,17 @@ def sum_followers(
         cell=[*grid.columns, *keys],
         is_near=f"other_at > at AND other_at <= at + {micros} AND {within_sql('{0} - other_{0}', reach)}",
         answer=["point_id", *weights],
-        in_block=partial(_sum_in_block, list(weights), reach, micros),
+        in_block=partial(sum_in_block, list(weights), reach, micros),
         limits=limits,
     )
     found = search.run(grid.spread(origins, around | {"at": ("at", f"at + {micros}")}), others)
     return found.groupBy("point_id").agg(*(F.sum(name).alias(name) for name in weights))
 
 
-def _sum_in_block(
+def sum_in_block(
     weight_names: list[str], reach: float, micros: int, origins: pd.DataFrame, others: pd.DataFrame
 ) -> pd.DataFrame:
-    """Halve the other points' bounding box again and again.
+    """Sum the weights of each origin's followers, by halving the other points' bounding box again and again.
 
     An origin that reaches a whole box takes its sum from a running total over time; only the origins
     whose reach cuts through a box go on to its halves.

@@ -56,7 +56,8 @@ class CellSearch:
 
     In an ordinary cell a probe meets a bounded number of members, and each pair that ``is_near`` gives
     a row with the ``answer`` columns. In a crowded cell both sides are salted into blocks, and
-    ``in_block`` gives the same answers for each probe block and member block by a tree search.
+    ``in_block`` gives the same answers for each probe block and member block by a tree search. Where it only
+    matters whether a probe has any partner, ``stop_at_first`` ends its search in an ordinary cell there.
     """
 
     cell: Sequence[str]
@@ -64,6 +65,7 @@ class CellSearch:
     answer: Sequence[str]
     in_block: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
     limits: CellLimits
+    stop_at_first: bool = False
 
     def run(self, probes: DataFrame, members: DataFrame, *, broadcast: bool = False) -> DataFrame:
         """Search for all probes. Rows on each side must be distinct; ``broadcast`` is for members of measured size."""
@@ -72,7 +74,8 @@ class CellSearch:
         crowded = materialize(sizes.where(F.col("count") > self.limits.crowded_above), "crowded-cells")
 
         def pair_by_pair(rows: DataFrame) -> DataFrame:
-            pairs = join_in_buckets(probes, rows, cell, self.is_near, how="inner", broadcast=broadcast)
+            how = "left_semi" if self.stop_at_first else "inner"
+            pairs = join_in_buckets(probes, rows, cell, self.is_near, how=how, broadcast=broadcast)
             return pairs.select(*self.answer)
 
         if crowded.isEmpty():

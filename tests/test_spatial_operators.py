@@ -63,12 +63,14 @@ def test_components_of_chains_hubs_and_small_groups(spark, edges_per_task):
 
 
 @pytest.mark.parametrize("degrees", [0.004, 0.02, 0.03])
-def test_chain_clusters_from_pile_ups_to_loose_chains(spark, degrees):
+@BOTH_PATHS
+def test_chain_clusters_from_pile_ups_to_loose_chains(spark, degrees, limits):
     points = scatter(1, 900, degrees)
     near, delay = near_and_delay(points)
     labels = smallest_connected(np.argwhere(near & (abs(delay) <= HALF_HOUR)).tolist())
     sizes = Counter(labels.values())
-    clusters = chain_clusters(spark.createDataFrame(points, POINTS).select("*", *cartesian()), ["key"], 500, HALF_HOUR)
+    spots = spark.createDataFrame(points, POINTS).select("*", *cartesian())
+    clusters = chain_clusters(spots, ["key"], 500, HALF_HOUR, limits)
     assert_rows(clusters, [(point, label, sizes[label]) for point, label in labels.items()])
 
 
