@@ -1,6 +1,11 @@
-"""Keep all cores busy with work that costs much per row."""
+"""Fit scans to the work: spread small ones over the cores, and let large ones skip what they do not need."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from eventimpact.functions.columns import any_of
+
+_RANGES = 32
 
 
 def across_cores(rows: DataFrame, row_id: str) -> DataFrame:
@@ -11,3 +16,13 @@ def across_cores(rows: DataFrame, row_id: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, row_id) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+def covering_ranges(rows: DataFrame, column: str) -> Column:
+    """A filter of at most 32 ranges that hold every integer in ``column``, for Parquet to skip files and pages by."""
+    values, ends = rows.where(F.col(column).isNotNull()), (F.min(column), F.max(column))
+    lowest, highest = values.agg(*ends).first()
+    if lowest is None:
+        return F.lit(False)
+    stretch = F.expr(f"(CAST({column} AS DECIMAL(20)) - ({lowest})) DIV {(highest - lowest) // _RANGES + 1}")
+    return any_of(F.col(column).between(low, high) for _, low, high in values.groupBy(stretch).agg(*ends).collect())

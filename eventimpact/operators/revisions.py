@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventimpact.operators.partitioning import covering_ranges
+
 
 def current_reports(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per event: ``event_id`` and the given columns of its current report.
@@ -23,11 +25,13 @@ def revision_changes(known: DataFrame, delivery: DataFrame, columns: Sequence[st
     """What a delivery of reports changes: ``sign`` 1 for a report that becomes current, -1 for the one it displaces.
 
     Reports that are no newer than a known one give no rows, so a repeated delivery changes nothing.
+    Where ``known`` is stored in the order of its ids, only the parts near the delivery's ids are read.
     """
     report = F.struct("reported_at", *columns)
     arrivals = delivery.groupBy("event_id").agg(F.max_by(report, "reported_at").alias("new"))
     standing = (
-        known.join(delivery.select("event_id").distinct(), "event_id", "left_semi")
+        known.where(covering_ranges(delivery, "event_id"))
+        .join(delivery.select("event_id").distinct(), "event_id", "left_semi")
         .groupBy("event_id")
         .agg(F.max_by(report, "reported_at").alias("old"))
     )

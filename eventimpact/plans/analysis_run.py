@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventimpact.reports.display import COMPARISON_TABLE, IMPACT_TABLE, RAIN_SHARE_TABLE
-from eventimpact.reports.documents import all_documents, current_run_time
+from eventimpact.reports.documents import all_documents, current_run_time, weather_documents
+from eventimpact.reports.severity import listed_severity_by_weather
 from eventimpact.reports.tally import stored_grid
 from eventimpact.scope import ReportScope
 from eventimpact.sources.feeds import TRAFFIC_FEED, WEATHER_FEED
@@ -16,7 +17,7 @@ from eventimpact.sources.landing import stage_and_land
 from eventimpact.sources.staging import stage_if_absent, staged_copy
 from eventimpact.sources.tables import SCHEMAS
 from eventimpact.store.document_store import DocumentStore
-from eventimpact.store.routing import CITY_ANALYSIS, DISTRIBUTION_ANALYSIS, PROPORTION_ANALYSIS
+from eventimpact.store.routing import CITY_ANALYSIS, DISTRIBUTION_ANALYSIS, PROPORTION_ANALYSIS, WEATHER_ANALYSIS
 
 RUN_ANALYSES = (DISTRIBUTION_ANALYSIS, PROPORTION_ANALYSIS, CITY_ANALYSIS)
 
@@ -27,7 +28,7 @@ class AnalysisRun:
 
     The documents are first written to the run's own folder and then stored, all at once or some types
     ahead of the others. The store records each type together with its documents, so none is lost or
-    stored twice.
+    stored twice, even if other runs come between. ``all_weather`` adds the documents on every kind of weather.
     """
 
     spark: SparkSession
@@ -35,6 +36,7 @@ class AnalysisRun:
     store: DocumentStore
     run_id: str
     report: Callable[[str], None] = print
+    all_weather: bool = False
 
     def is_analysed(self) -> bool:
         """Whether the run's documents are complete."""
@@ -46,22 +48,25 @@ class AnalysisRun:
         """Print the reports and write the run's documents, unless that has been done. One join feeds them all."""
 
         def write_documents(path: str) -> None:
-            grid = stored_grid(traffic, weather, scope.all_cities, scope.types)
+            made_at, others = run_time or current_run_time(), []
+            grid = stored_grid(traffic, weather, scope.all_cities, scope.types, scope.match_keys)
             self._print_reports(grid, scope)
-            all_documents(traffic, grid, scope.cities, run_time or current_run_time()).write.parquet(path)
+            if self.all_weather:
+                others.append(weather_documents(listed_severity_by_weather(traffic, weather, scope), made_at))
+            all_documents(traffic, grid, scope.cities, made_at, others).write.parquet(path)
 
         stage_if_absent(self.spark, self._documents_dir, write_documents, self.run_id)
 
     def pending_analyses(self) -> list[str]:
         """The analysis types that the run has yet to store."""
-        stored = self._stored_analyses()
-        return [name for name in RUN_ANALYSES if name not in stored]
+        stored = self.store.completed(self.run_id)
+        analyses = (*RUN_ANALYSES, WEATHER_ANALYSIS) if self.all_weather else RUN_ANALYSES
+        return [name for name in analyses if name not in stored]
 
     def store_analyses(self, analysis_types: Sequence[str]) -> None:
         """Replace the stored documents of these types with the run's; where the run has none, the old ones stay."""
         batch = self.documents().where(F.col("analysis_type").isin(list(analysis_types)))
-        progress = {self.run_id: [*self._stored_analyses(), *analysis_types]}
-        self.store.replace_by_type(batch, origin=self.run_id, note=progress)
+        self.store.replace_by_type(batch, origin=self.run_id, completes=analysis_types)
 
     def finish(self) -> int:
         """Store whatever is pending and return how many documents the run has stored in all."""
@@ -86,9 +91,6 @@ class AnalysisRun:
     def _documents_dir(self) -> str:
         return f"{self.work_dir}/runs/{self.run_id}"
 
-    def _stored_analyses(self) -> list[str]:
-        return (self.store.table.note or {}).get(self.run_id, [])
-
     def _print_reports(self, grid: DataFrame, scope: ReportScope) -> None:
         tables = (
             *IMPACT_TABLE.render(grid, scope.impact_cities),
@@ -108,6 +110,7 @@ def run_analysis(
     scope: ReportScope = ReportScope(),
     run_id: str | None = None,
     report: Callable[[str], None] = print,
+    all_weather: bool = False,
 ) -> AnalysisRun:
     """Stage and land both deliveries below ``work_dir``, report on ``scope`` and store the documents.
 
@@ -116,12 +119,23 @@ def run_analysis(
     """
     run_time = current_run_time()
     run_id = run_id or f"run-{run_time:%Y%m%d-%H%M%S-%f}"
-    run = AnalysisRun(spark, work_dir, DocumentStore(spark, store_dir), run_id, report)
+    run = AnalysisRun(spark, work_dir, DocumentStore(spark, store_dir), run_id, report, all_weather)
     report(f"Run id: {run_id}")
     if not run.is_analysed():
         sources = {WEATHER_FEED: weather_source, TRAFFIC_FEED: traffic_source}
         weather, traffic = stage_and_land(spark, sources, work_dir, run_id)
-        report(f"Landed {traffic.count():,} traffic records and {weather.count():,} weather records.\n")
+        _report_landing(traffic, weather, report)
         run.analyse(traffic, weather, scope, run_time)
     run.finish()
     return run
+
+
+def _report_landing(traffic: DataFrame, weather: DataFrame, report: Callable[[str], None]) -> None:
+    counts = {
+        feed: rows.agg(F.count("*"), F.count_if(F.col("start_time").isNull())).first()
+        for feed, rows in {"traffic": traffic, "weather": weather}.items()
+    }
+    report(f"Landed {counts['traffic'][0]:,} traffic records and {counts['weather'][0]:,} weather records.\n")
+    for feed, (_, undated) in counts.items():
+        if undated:
+            report(f"Warning: {undated:,} {feed} records have no readable start and match nothing.\n")

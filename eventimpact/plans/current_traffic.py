@@ -1,6 +1,7 @@
 """A table that holds the current report of every traffic event."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventimpact.operators.revisions import current_reports, revision_changes
 from eventimpact.scratch import materialize
@@ -9,30 +10,46 @@ from eventimpact.sources.landing import landed_schema
 from eventimpact.sources.versioned_table import VersionedTable
 
 _VALUES = ("type", "severity", "start_time", "end_time", "city", "state")
-_SCHEMA = f"event_id bigint, {landed_schema(TRAFFIC_FEED)}, reported_at timestamp_ntz"
+_SCHEMA = f"event_id bigint, {landed_schema(TRAFFIC_FEED)}, reported_at timestamp_ntz, state_range string"
+
+IDS_PER_RANGE = 2**24
+# The ranges wrap around, so that scattered ids cannot make a partition each.
+_RANGES_PER_STATE = 1024
 
 
 class CurrentTraffic:
-    """One row per event, partitioned by state. Deliveries may come in any order and more than once."""
+    """One row per event. Deliveries may come in any order and more than once.
+
+    The table is partitioned by state and, within a state, by range of ids. ``ids_per_range`` must stay the same
+    for the life of the table. As in the landed tables, an empty state is null.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, _SCHEMA, partition_by="state")
+    def __init__(self, spark: SparkSession, path: str, ids_per_range: int = IDS_PER_RANGE) -> None:
+        self.table = VersionedTable(spark, path, _SCHEMA, partition_by="state_range", sort_by=["event_id"])
+        self._state_range = F.expr(f"concat_ws('-', state, pmod(event_id DIV {ids_per_range}, {_RANGES_PER_STATE}))")
+
+    def read(self) -> DataFrame:
+        """The current report of every event."""
+        return self.table.read().drop("state_range")
 
     def load(self, reports: DataFrame) -> None:
         """Start the table afresh from a history of reports."""
-        self.table.replace(current_reports(reports, [*_VALUES, "reported_at"]))
+        self.table.replace(self._placed(current_reports(reports, [*_VALUES, "reported_at"])))
 
     def merge(self, delivery: DataFrame) -> bool:
         """Insert new events and replace those with a newer report; return whether anything changed.
 
-        Only the states that gain or lose a row are rewritten, and they change together, so an event
+        Only the partitions that gain or lose a row are rewritten, and they change together, so an event
         that moves is never seen in both states or in neither.
         """
         known = self.table.read()
-        changes = materialize(revision_changes(known, delivery, _VALUES), "changes")
-        states = self.table.partitions_of(changes)
-        if not states:
+        changes = materialize(self._placed(revision_changes(known, delivery, _VALUES)), "changes")
+        touched = self.table.partitions_of(changes)
+        if not touched:
             return False
-        kept = known.where(self.table.in_partitions(states)).join(changes.where("sign < 0"), "event_id", "left_anti")
-        self.table.replace_partitions(kept.unionByName(changes.where("sign > 0").drop("sign")), emptied=states)
+        kept = known.where(self.table.in_partitions(touched)).join(changes.where("sign < 0"), "event_id", "left_anti")
+        self.table.replace_partitions(kept.unionByName(changes.where("sign > 0").drop("sign")), emptied=touched)
         return True
+
+    def _placed(self, reports: DataFrame) -> DataFrame:
+        return reports.withColumn("state", F.nullif("state", F.lit(""))).withColumn("state_range", self._state_range)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventimpact.functions.clock import to_instant
+from eventimpact.operators.partitioning import covering_ranges
 from eventimpact.operators.spans import DAYS
 from eventimpact.operators.timeline import sum_timeline
 from eventimpact.plans.incremental_sums import IncrementalSums, Ledger
@@ -13,8 +14,8 @@ from eventimpact.scratch import materialize
 from eventimpact.sources.versioned_table import VersionedTable
 
 _FEEDS = {
-    "traffic": ("type", "severity", "city", "start_time"),
-    "weather": ("type", "severity", "city", "start_time", "end_time"),
+    "traffic": ("type", "severity", "city", "start_time", "start_day"),
+    "weather": ("type", "severity", "city", "start_time", "end_time", "start_day"),
 }
 _CITY_DAY = [DAYS.column, "city"]
 
@@ -30,11 +31,11 @@ class IncrementalRainReport:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         table = VersionedTable(spark, path, f"city string, type string, {tally_schema(RAIN_BANDS)}")
-        self._sums = IncrementalSums(table, ["city", "type"], _FEEDS, _tally_change)
+        self._sums = IncrementalSums(table, ["city", "type"], _FEEDS, _tally_change, laid_out_by="start_day")
 
     def refresh(self, traffic: DataFrame, weather: DataFrame) -> bool:
         """Take in a delivery of both feeds, be it the first; return whether it held anything new."""
-        return self._sums.refresh(traffic=traffic, weather=weather)
+        return self._sums.refresh(traffic=_with_start_day(traffic), weather=_with_start_day(weather))
 
     def read(self) -> DataFrame:
         """The report as it stands."""
@@ -46,7 +47,8 @@ def _tally_change(traffic: Ledger, weather: Ledger) -> DataFrame:
     """What a delivery changes in the tally.
 
     Late or revised rain also changes how old traffic counts, but only on the days and in the cities
-    that it touches. So just the touched city-days of both ledgers are matched again.
+    that it touches. So just the touched city-days of both ledgers are matched again, and of the
+    traffic ledger, the large one, only the files near those days are read.
     """
     events = _dated(traffic.added).withColumn("earlier_sign", F.lit(0))
     rain = _rain_pieces(weather.added).withColumn("earlier_sign", F.lit(0))
@@ -56,7 +58,7 @@ def _tally_change(traffic: Ledger, weather: Ledger) -> DataFrame:
         def again(rows: DataFrame) -> DataFrame:
             return rows.join(touched, _CITY_DAY, "left_semi").withColumn("earlier_sign", F.col("sign"))
 
-        events = events.unionByName(again(_dated(traffic.earlier)))
+        events = events.unionByName(again(_dated(traffic.earlier).where(covering_ranges(touched, DAYS.column))))
         rain = rain.unionByName(again(_rain_pieces(weather.earlier)))
 
     weights = {"rain_before": "earlier_sign", "rain_after": "sign"}
@@ -72,7 +74,12 @@ def _tally_change(traffic: Ledger, weather: Ledger) -> DataFrame:
 def _dated(traffic: DataFrame) -> DataFrame:
     """An undated event has no day. It is always dry, so it matters only in the delivery that adds it."""
     reported = traffic.where("city IS NOT NULL AND type IS NOT NULL")
-    return DAYS.place(reported.withColumn("at", to_instant("start_time")), "at")
+    return reported.withColumn("at", to_instant("start_time")).withColumnRenamed("start_day", DAYS.column)
+
+
+def _with_start_day(reports: DataFrame) -> DataFrame:
+    placed = DAYS.place(reports.withColumn("at", to_instant("start_time")), "at")
+    return placed.withColumnRenamed(DAYS.column, "start_day")
 
 
 def _rain_pieces(weather: DataFrame) -> DataFrame:

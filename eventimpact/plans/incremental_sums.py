@@ -33,6 +33,9 @@ class IncrementalSums:
     ledgers what a delivery adds to the sums. Each delivery adds one folder, a *page*, to every ledger.
     The table's manifest lists the pages that it reflects, so sums and ledgers advance together or not
     at all. Beyond ``max_pages`` they are merged into one, so that a stream leaves no ever longer trail.
+
+    A page is sorted by ``event_id``. With ``laid_out_by``, a column that the ledgers keep, it is first divided into
+    files by ranges of that column. Scans can then skip the files and Parquet pages that a delivery does not touch.
     """
 
     table: VersionedTable
@@ -40,6 +43,7 @@ class IncrementalSums:
     feeds: Mapping[str, Sequence[str]]
     change: Callable[..., DataFrame]
     max_pages: int = 64
+    laid_out_by: str | None = None
 
     def refresh(self, **deliveries: DataFrame) -> bool:
         """Take in one delivery of reports per feed; return whether it held anything new."""
@@ -64,18 +68,22 @@ class IncrementalSums:
         if pages:
             earlier = self._read(feed, pages, changes.schema)
             changes = revision_changes(earlier.where("sign > 0"), delivery, self.feeds[feed])
-        changes.write.parquet(self._folder(feed, page))
+        self._write(feed, page, changes)
         return Ledger(earlier, self._read(feed, [page], changes.schema))
 
     def _merge_pages(self, ledgers: Mapping[str, Ledger]) -> str:
         page = uuid.uuid4().hex
         for feed, ledger in ledgers.items():
-            self._as_first_page(feed, ledger.earlier.union(ledger.added)).write.parquet(self._folder(feed, page))
+            self._write(feed, page, self._as_first_page(feed, ledger.earlier.union(ledger.added)))
         return page
 
     def _as_first_page(self, feed: str, reports: DataFrame) -> DataFrame:
         return current_reports(reports, ["reported_at", *self.feeds[feed]]).withColumn("sign", F.lit(1))
 
+    def _write(self, feed: str, page: str, entries: DataFrame) -> None:
+        divided = entries.repartitionByRange(self.laid_out_by, "event_id") if self.laid_out_by else entries
+        divided.sortWithinPartitions("event_id").write.parquet(self._folder(feed, page))
+
     def _read(self, feed: str, pages: Sequence[str], schema: StructType) -> DataFrame:
         return self.table.spark.read.schema(schema).parquet(*(self._folder(feed, page) for page in pages))
 

@@ -60,7 +60,7 @@ def traffic_latest_upsert(spark: SparkSession, data_dir: str, delivery_start: da
     current.load(history)
     current.merge(delivery)
     current.merge(delivery)
-    return current.table.read()
+    return current.read()
 
 
 def incremental_report_refresh(

@@ -93,11 +93,13 @@ def weather_documents(comparison: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
-def all_documents(traffic: DataFrame, grid: DataFrame, cities: Sequence[str], run_time: datetime) -> DataFrame:
-    """The distribution document and the proportion and city documents of ``cities``, as one batch for the store."""
+def all_documents(
+    traffic: DataFrame, grid: DataFrame, cities: Sequence[str], run_time: datetime, others: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """The distribution document, the proportion and city documents of ``cities`` and any ``others``, as one batch."""
     grid = in_cities(grid, cities)
     per_city = proportion_documents(grid, run_time), city_documents(grid, run_time)
-    return as_batch([distribution_document(traffic, run_time), *per_city], cities)
+    return as_batch([distribution_document(traffic, run_time), *per_city, *others], cities)
 
 
 def as_batch(kinds: Sequence[DataFrame], cities: Sequence[str]) -> DataFrame:

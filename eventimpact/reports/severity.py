@@ -20,7 +20,7 @@ from eventimpact.reports.tally import (
     rain_count_timeline,
     tally,
 )
-from eventimpact.scope import of_types
+from eventimpact.scope import ReportScope, in_cities, of_types
 
 # A difference in mean severity beyond this is marked as a rise or a fall.
 NOTICEABLE_DIFFERENCE = 0.1
@@ -45,7 +45,9 @@ def intensity_impact(grid: DataFrame) -> DataFrame:
     return grid.where("type IS NOT NULL").select("city", "type", *means)
 
 
-def rain_proportions(traffic: DataFrame, weather: DataFrame, types: Sequence[str]) -> DataFrame:
+def rain_proportions(
+    traffic: DataFrame, weather: DataFrame, types: Sequence[str], keys: Sequence[str] = ("city",)
+) -> DataFrame:
     """For every city and given type, the percentage of all pairs, and of the rainy pairs, at each intensity."""
     bases = {"all": "all_rows", "rain": "rain_rows"}
     shares = [
@@ -54,7 +56,7 @@ def rain_proportions(traffic: DataFrame, weather: DataFrame, types: Sequence[str
         for band in INTENSITIES
     ]
     return (
-        _tally_all_cities(traffic, weather, types)
+        _tally_all_cities(traffic, weather, types, keys)
         .selectExpr("*", "no_weather_count + rain_count AS all_rows", "rain_count AS rain_rows")
         .selectExpr("city", "type", *bases.values(), *shares)
     )
@@ -89,7 +91,7 @@ def state_rollup(traffic: DataFrame, weather: DataFrame, types: Sequence[str]) -
 
 
 def severity_by_weather(
-    traffic: DataFrame, weather: DataFrame, weather_types: Sequence[str] | None = None
+    traffic: DataFrame, weather: DataFrame, weather_types: Sequence[str] | None = None, keys: Sequence[str] = ("city",)
 ) -> DataFrame:
     """Count and mean severity per city, traffic type and weather type; a row under two kinds counts under both.
 
@@ -98,7 +100,7 @@ def severity_by_weather(
     kinds = weather if weather_types is None else of_types(weather, weather_types)
     spans = to_spans(kinds.where(all_present("city", "type"))).withColumnRenamed("type", "weather_type")
     return (
-        count_timeline(spans, ["city"], "matches", {}, split_by=["weather_type"])
+        count_timeline(spans, keys, "matches", {}, split_by=["weather_type"])
         .look_up(traffic.where(all_present("city", "type")), to_instant("start_time"))
         .fillna(NO_WEATHER, "weather_type")
         .groupBy("city", "type", "weather_type")
@@ -113,6 +115,14 @@ def severity_by_weather(
     )
 
 
-def _tally_all_cities(traffic: DataFrame, weather: DataFrame, types: Sequence[str]) -> DataFrame:
+def listed_severity_by_weather(traffic: DataFrame, weather: DataFrame, scope: ReportScope) -> DataFrame:
+    """``severity_by_weather`` for the cities and traffic types of ``scope``, under every kind of weather."""
+    listed = of_types(in_cities(traffic, scope.cities), scope.types)
+    return severity_by_weather(listed, in_cities(weather, scope.cities), keys=scope.match_keys)
+
+
+def _tally_all_cities(
+    traffic: DataFrame, weather: DataFrame, types: Sequence[str], keys: Sequence[str] = ("city",)
+) -> DataFrame:
     rows = of_types(traffic, types).where("city IS NOT NULL")
-    return tally(rows, rain_count_timeline(weather), ["city", "type"], ALL_BANDS)
+    return tally(rows, rain_count_timeline(weather, keys), ["city", "type"], ALL_BANDS)

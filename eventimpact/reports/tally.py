@@ -70,8 +70,10 @@ def rain_comparison(*, zero_is_missing: bool) -> list[Column]:
     ]
 
 
-def report_grid(traffic: DataFrame, weather: DataFrame, cities: Sequence[str], types: Sequence[str]) -> DataFrame:
-    """The tally of every given city and type, with zeros where there is no traffic.
+def report_grid(
+    traffic: DataFrame, weather: DataFrame, cities: Sequence[str], types: Sequence[str], keys: Sequence[str] = ("city",)
+) -> DataFrame:
+    """The tally of every given city and type, with zeros where there is no traffic. Rain is matched by ``keys``.
 
     Each city has one more row, with a null type, for all its other traffic. ``city_no`` and
     ``type_no`` give the print order; ``traffic_events`` and ``weather_events`` count the whole
@@ -80,7 +82,7 @@ def report_grid(traffic: DataFrame, weather: DataFrame, cities: Sequence[str], t
     """
     traffic, weather = in_cities(traffic, cities), in_cities(weather, cities)
     listed = traffic.withColumn("type", F.when(F.col("type").isin(list(types)), F.col("type")))
-    sums = tally(listed, rain_count_timeline(weather), ["city", "type"], ALL_BANDS)
+    sums = tally(listed, rain_count_timeline(weather, keys), ["city", "type"], ALL_BANDS)
     rain_rows = coded_rain(weather).groupBy("city").agg(F.count("*").alias("rain_rows"))
     cells = (
         traffic.sparkSession.range(1, numPartitions=1)
@@ -99,6 +101,8 @@ def report_grid(traffic: DataFrame, weather: DataFrame, cities: Sequence[str], t
     )
 
 
-def stored_grid(traffic: DataFrame, weather: DataFrame, cities: Sequence[str], types: Sequence[str]) -> DataFrame:
+def stored_grid(
+    traffic: DataFrame, weather: DataFrame, cities: Sequence[str], types: Sequence[str], keys: Sequence[str] = ("city",)
+) -> DataFrame:
     """The ``report_grid`` computed once, for deriving several reports from one pass over the events."""
-    return materialize(report_grid(traffic, weather, cities, types), "grid").coalesce(1)
+    return materialize(report_grid(traffic, weather, cities, types, keys), "grid").coalesce(1)

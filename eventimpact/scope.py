@@ -22,13 +22,13 @@ STANDARD_CITIES = (
 STANDARD_TYPES = ("Accident", "Broken-Vehicle", "Congestion", "Construction", "Event", "Lane-Blocked", "Flow-Incident")
 STANDARD_IMPACT_CITIES = ("Chicago", "Houston", "Los Angeles", "San Francisco")
 
-# The kinds of weather that the feed reports.
-STANDARD_WEATHER_TYPES = ("Rain", "Fog", "Snow", "Cold", "Storm", "Hail")
+# The columns in which rain and traffic must be equal, for each way to match them.
+MATCH_KEYS = {"city": ("city",), "city_state": ("city", "state")}
 
 
 @dataclass(frozen=True)
 class ReportScope:
-    """The cities and types to report on, each in print order.
+    """The cities and types to report on, each in print order, and which of ``MATCH_KEYS`` ties rain to traffic.
 
     The names become literals in the plans, so the city filter reaches the Parquet scans.
     """
@@ -36,12 +36,18 @@ class ReportScope:
     cities: tuple[str, ...] = STANDARD_CITIES
     types: tuple[str, ...] = STANDARD_TYPES
     impact_cities: tuple[str, ...] = STANDARD_IMPACT_CITIES
+    match_on: str = "city"
 
     def __post_init__(self) -> None:
         for names in (self.cities, self.types, self.impact_cities):
             if len(set(names)) != len(names):
                 raise ValueError(f"A name is listed twice in {names}.")
 
+    @property
+    def match_keys(self) -> tuple[str, ...]:
+        """The columns in which rain and traffic must be equal."""
+        return MATCH_KEYS[self.match_on]
+
     @property
     def all_cities(self) -> tuple[str, ...]:
         """Every city that some report covers."""

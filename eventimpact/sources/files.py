@@ -2,9 +2,11 @@
 
 import json
 import uuid
+from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -44,6 +46,33 @@ def write_marker(spark: SparkSession, path: str, content: Any) -> None:
         raise FileExistsError(f"Another job has written {path}.")
 
 
+def publish_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Create a folder that appears whole or not at all: ``write`` fills a draft beside it, which is then renamed.
+
+    If writing fails, the draft is removed. That of a killed job stays, under a name that Spark's readers ignore.
+    """
+    file_system, location = locate(spark, path)
+    draft_path = f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}"
+    draft = locate(spark, draft_path)[1]
+    file_system.mkdirs(draft)
+    try:
+        write(draft_path)
+        if file_system.exists(location) or not file_system.rename(draft, location):
+            raise FileExistsError(f"Something else is already at {path}.")
+    except BaseException:
+        file_system.delete(draft, True)
+        raise
+
+
+def relative_path(spark: SparkSession, uri: Column, root: str) -> Column:
+    """The path below the folder ``root`` of the file at ``uri``, or its name if ``root`` is no folder."""
+    file_system, location = locate(spark, root)
+    path = F.url_decode(F.replace(F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    if not file_system.isDirectory(location):
+        return F.substring_index(path, "/", -1)
+    return F.substr(path, F.lit(len(file_system.makeQualified(location).toUri().getPath().rstrip("/")) + 2))
+
+
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """A path's Hadoop file system and its location in it; PySpark has no file-system API of its own."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

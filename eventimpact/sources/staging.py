@@ -1,6 +1,5 @@
 """Copy a source into cluster storage once, so that reruns and restarts need not do it again."""
 
-import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -9,6 +8,7 @@ from pyspark.sql import SparkSession
 from eventimpact.sources import files
 
 _MARKER = "_STAGED.json"
+_DATA = "data"
 
 
 @dataclass(frozen=True)
@@ -23,22 +23,24 @@ def staged_copy(spark: SparkSession, target: str) -> StagedCopy | None:
     """The finished copy in ``target``, if there is one."""
     if not files.exists(spark, f"{target}/{_MARKER}"):
         return None
-    marker = files.read_marker(spark, f"{target}/{_MARKER}")
-    return StagedCopy(f"{target}/{marker['attempt']}", marker["run_id"])
+    return StagedCopy(f"{target}/{_DATA}", files.read_marker(spark, f"{target}/{_MARKER}")["run_id"])
 
 
 def stage_if_absent(spark: SparkSession, target: str, write: Callable[[str], None], run_id: str) -> StagedCopy:
     """Return the finished copy in ``target``; if there is none, make it by calling ``write`` with a new path.
 
-    Every attempt gets a folder of its own, and a marker written afterwards names the one that
-    finished. What a stopped attempt left behind is therefore never read. Missing folders are created.
+    The copy is made beside the target and moved there once it is complete, so the target never holds
+    a row of an attempt that stopped. Missing folders are created.
     """
+
+    def fill(draft: str) -> None:
+        write(f"{draft}/{_DATA}")
+        files.write_marker(spark, f"{draft}/{_MARKER}", {"run_id": run_id})
+
     if finished := staged_copy(spark, target):
         return finished
-    attempt = f"attempt-{uuid.uuid4().hex}"
-    write(f"{target}/{attempt}")
-    files.write_marker(spark, f"{target}/{_MARKER}", {"attempt": attempt, "run_id": run_id})
-    return StagedCopy(f"{target}/{attempt}", run_id)
+    files.publish_folder(spark, target, fill)
+    return StagedCopy(f"{target}/{_DATA}", run_id)
 
 
 def stage_sources(

@@ -28,13 +28,15 @@ _NO_VERSION = {"version": 0, "commits": {}, "note": None}
 class VersionedTable:
     """A table at ``path`` with the DDL ``schema``, partitioned by one of its columns or not at all.
 
-    As in any partitioned Parquet table, an empty partition value reads back as null.
+    As in any partitioned Parquet table, an empty partition value reads back as null. The files of
+    a partitioned table are sorted by the columns ``sort_by``.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: str | None = None
+    sort_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """The rows of the current version; none if nothing has been written yet."""
@@ -111,7 +113,8 @@ class VersionedTable:
         if not self.partition_by:
             rows.write.parquet(folder)
             return commit, [None]
-        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(folder)
+        in_order = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.sort_by)
+        in_order.write.partitionBy(self.partition_by).parquet(folder)
         values = [unquote(name.partition("=")[2]) for name in files.children(self.spark, folder) if "=" in name]
         return commit, [None if value == _NULL_PARTITION else value for value in values]
 

@@ -1,6 +1,6 @@
 """Collections of result documents, in which a new analysis replaces the previous one of its type."""
 
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +34,19 @@ class DocumentStore:
         """Make the store hold exactly ``documents``, such as an export of another store, each in its ``collection``."""
         self.table.replace(_shelved(documents, origin))
 
-    def replace_by_type(self, batch: DataFrame, origin: str, note: Any = None) -> None:
-        """Store the acceptable documents of a batch in place of those of the same types; other types stay."""
-        self.table.replace_partitions(_shelved(accepted(batch), origin), note=note)
+    def replace_by_type(self, batch: DataFrame, origin: str, completes: Sequence[str] = ()) -> None:
+        """Store the acceptable documents of a batch in place of those of the same types; other types stay.
+
+        ``completes`` names the steps that ``origin`` finishes with this batch. They are recorded in the same commit.
+        """
+        progress = self.table.note or {}
+        if completes:
+            progress[origin] = [*progress.get(origin, []), *completes]
+        self.table.replace_partitions(_shelved(accepted(batch), origin), note=progress)
+
+    def completed(self, origin: str) -> list[str]:
+        """The steps that ``origin`` has finished, whatever has been stored since."""
+        return (self.table.note or {}).get(origin, [])
 
 
 def _shelved(documents: DataFrame, origin: str) -> DataFrame:

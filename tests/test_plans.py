@@ -1,18 +1,22 @@
 """The jobs that keep stored results: stopped, repeated and fed in any order, they end the same."""
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from eventimpact.definitions import sql_definition
+from eventimpact.operators.partitioning import covering_ranges
 from eventimpact.plans import queries
 from eventimpact.plans.analysis_run import AnalysisRun
 from eventimpact.plans.current_traffic import CurrentTraffic
 from eventimpact.plans.incremental_report import IncrementalRainReport
 from eventimpact.plans.incremental_sums import IncrementalSums
 from eventimpact.plans.run_summary import store_summary
+from eventimpact.scope import ReportScope
+from eventimpact.session import session_settings
 from eventimpact.sources.tables import Tables
 from eventimpact.sources.versioned_table import VersionedTable
 from eventimpact.store.document_store import DocumentStore
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, plan_of
 from tests.faults import stop_at_commit
 from tests.made_up import clock, rain, traffic
 
@@ -43,6 +47,33 @@ def test_a_run_that_stops_at_every_commit_still_ends_with_the_store_of_an_unbrok
     assert printed[-1] == "Documents stored: 6"
 
 
+def test_retrying_a_finished_run_leaves_a_later_one_in_the_store(spark, traffic_of, weather_of, tmp_path):
+    store = DocumentStore(spark, str(tmp_path / "store"))
+    for run_id in "ABA":
+        run = AnalysisRun(spark, str(tmp_path / "work"), store, run_id, report=len, all_weather=True)
+        run.analyse(traffic_of(traffic("10:00")), weather_of(), ReportScope(cities=("Aville",), impact_cities=()))
+        run.finish()
+    assert_rows(store.documents().groupBy("origin").agg(F.count_distinct("collection")), [("B", 4)])
+
+
+def test_one_revision_rewrites_one_range_of_its_state(spark, traffic_of, tmp_path):
+    current = CurrentTraffic(spark, str(tmp_path), ids_per_range=10)
+    current.load(traffic_of(*(traffic("10:00", event_id=n) for n in range(100))))
+    before = set(tmp_path.rglob("*.parquet"))
+    current.merge(traffic_of(traffic("11:00", event_id=42)))
+    assert [pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("*.parquet")) - before] == [10]
+
+
+def test_a_day_lies_in_few_ledger_files_and_its_filter_reaches_the_scan(spark, traffic_of, weather_of, tmp_path):
+    history = traffic_of(*(traffic(f"{hour}:00", event_id=hour * 7 % 960) for hour in range(960)))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        IncrementalRainReport(spark, str(tmp_path)).refresh(history, weather_of())
+    ledger = spark.read.parquet(f"{tmp_path}/ledgers/traffic/*")
+    one_day = ledger.where(covering_ranges(ledger.where("event_id = 500"), "start_day"))
+    assert one_day.count() == 24 and "GreaterThanOrEqual(start_day," in plan_of(one_day)
+    assert one_day.select("_metadata.file_name").distinct().count() <= len(ledger.inputFiles()) / 4
+
+
 def test_an_event_that_changes_state_leaves_no_row_behind(spark, traffic_of, tmp_path):
     current = CurrentTraffic(spark, str(tmp_path))
     current.load(traffic_of(*(traffic("10:00", event_id=n, state=state) for n, state in enumerate(["S1", None, "S3"]))))
@@ -53,7 +84,7 @@ def test_an_event_that_changes_state_leaves_no_row_behind(spark, traffic_of, tmp
     )
     assert current.merge(delivery)
     assert not current.merge(delivery)
-    assert_rows(current.table.read().select("event_id", "state"), [(0, None), (1, "S2"), (2, "S3")])
+    assert_rows(current.read().select("event_id", "state"), [(0, None), (1, "S2"), (2, "S3")])
 
 
 def test_late_rain_turns_events_wet_and_a_revision_turns_them_dry_again(spark, traffic_of, weather_of, tmp_path):
@@ -94,5 +125,5 @@ def test_deliveries_in_no_order_give_the_result_of_a_fresh_build(spark, awkward_
         arrives = F.pmod(F.hash("event_id", "reported_at"), F.lit(3)) == delivery
         current.merge(tables.traffic.where(arrives))
         report.refresh(tables.traffic.where(arrives), tables.weather.where(arrives))
-    assert_matches_sql(current.table.read(), sql_definition(queries.traffic_latest_upsert), awkward_dir)
+    assert_matches_sql(current.read(), sql_definition(queries.traffic_latest_upsert), awkward_dir)
     assert_matches_sql(report.read(), sql_definition(queries.incremental_report_refresh), awkward_dir)

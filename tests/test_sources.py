@@ -42,6 +42,7 @@ def test_an_unfinished_copy_is_redone_and_a_finished_one_is_left_alone(spark, tm
     assert stage_if_absent(spark, target, stop_partway, "third") == second
     assert second.run_id == "second"
     assert_rows(spark.read.parquet(second.path), [(0,), (1,)])
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) == 2
 
 
 def test_a_marker_is_never_replaced(spark, tmp_path):
