@@ -1,20 +1,18 @@
-"""Jobs whose state is bounded by a watermark.
+"""A job whose state is bounded by a watermark.
 
-They take only timely reports, which come within a day of their start, before or after. While reports
+It takes only timely reports, which come within a day of their start, before or after. While reports
 arrive in ``reported_at`` order, no start can then lie over two days behind the latest one seen. So a
 watermark that far back forgets old state without ever dropping a row.
 """
 
-from collections.abc import Mapping, Sequence
-from datetime import datetime
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventimpact.functions.clock import DAY, HOUR, bin_sql, reading, to_instant
+from eventimpact.functions.clock import DAY, to_instant
 from eventimpact.functions.columns import all_present
-from eventimpact.rain.events import labelled_rain_spans
 from eventimpact.sources.versioned_table import VersionedTable
 from eventimpact.streaming.job import StreamJob
 from eventimpact.traffic import IS_CONGESTION, IS_TIMELY, TIMELY_HOURS
@@ -22,12 +20,6 @@ from eventimpact.traffic import IS_CONGESTION, IS_TIMELY, TIMELY_HOURS
 EPISODE_GAP_MINUTES = 30
 
 _DISORDER_HOURS = 2 * TIMELY_HOURS + 1
-_JOIN_BIN_HOURS = 6
-_JOIN_BIN = _JOIN_BIN_HOURS * HOUR
-
-# A bin is busy with more than one in this many of all reports, so fewer than this many bins can be.
-_BUSY_ONE_IN = 50
-_BUSY_CITY_SALTS = 16
 
 # A watermark starts at 1970 and drops all before it, so event times are set 2,000 years ahead.
 _EVENT_TIME_SHIFT = 730_485 * DAY
@@ -37,80 +29,6 @@ def _event_time(instant: str) -> Column:
     return F.expr(f"timestamp_micros({instant} + {_EVENT_TIME_SHIFT})")
 
 
-class LiveRainJoin(StreamJob):
-    """Append every pair of a timely traffic report and a timely rain report over its start, whichever comes first.
-
-    Rain is repeated for each time bin that it touches, and the bin is both a join key and the event
-    time. So both sides forget a bin once the watermark has passed it, however long the rain lasts.
-
-    A batch may hold only one or two bins, and adaptive execution cannot split a stream's join. So the
-    traffic of ``busy_cities`` is salted over several tasks, each with a copy of their rain; the list
-    must stay the same for the life of the folder. ``last_start``, if given, is a promise that no
-    traffic starts later. It spares the state the bins of a sensor that reports rain for years to come.
-    """
-
-    traffic_columns = ("event_id", "reported_at", "city", "type", "severity", "start_time")
-    weather_columns = (*traffic_columns, "end_time")
-
-    # Bins of rain that is still to fall run ahead of the clock, so the slower watermark must rule.
-    settings = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
-    _SCHEMA = (
-        "event_id bigint, city string, type string, severity int, start_time timestamp_ntz, "
-        "weather_event_id bigint, rain_code int"
-    )
-
-    def __init__(
-        self, spark: SparkSession, folder: str, busy_cities: Sequence[str] = (), last_start: datetime | None = None
-    ) -> None:
-        super().__init__(spark, folder)
-        self._busy_cities = busy_cities
-        self._last_start = last_start
-
-    @classmethod
-    def for_history(cls, traffic: DataFrame, folder: str) -> "LiveRainJoin":
-        """A job for replaying known ``traffic``, in which a city is busy if one of its bins holds a large share."""
-        timely = traffic.where(IS_TIMELY).where("city IS NOT NULL")
-        total, last_start = timely.agg(F.count("*"), F.max("start_time")).first()
-        bins = timely.groupBy("city", F.window("start_time", f"{_JOIN_BIN_HOURS} hours")).count()
-        busy = bins.where(F.col("count") * _BUSY_ONE_IN > total).select("city").collect()
-        return cls(traffic.sparkSession, folder, sorted({row.city for row in busy}), last_start)
-
-    def writers(self, traffic: DataFrame, weather: DataFrame) -> Mapping[str, DataStreamWriter]:
-        pairs = (
-            self._binned_traffic(traffic)
-            .join(self._binned_rain(weather), ["bin", "city", "salt"])
-            .where("at >= span_start AND at <= span_end")
-            .select("event_id", "city", "type", "severity", "start_time", "weather_event_id", "rain_code")
-        )
-        return {"pairs": self._append_to(pairs, "pairs")}
-
-    def read(self) -> DataFrame:
-        return self._read_appended("pairs", self._SCHEMA)
-
-    def _binned_traffic(self, traffic: DataFrame) -> DataFrame:
-        salt = F.pmod(F.hash("event_id", "reported_at"), self._salts()).alias("salt")
-        starts = traffic.where(IS_TIMELY).select(
-            "event_id", "city", "type", "severity", "start_time", to_instant("start_time").alias("at"), salt
-        )
-        return _watermarked_by_bin(starts, bin_sql("at", _JOIN_BIN))
-
-    def _binned_rain(self, weather: DataFrame) -> DataFrame:
-        weather = weather.where(f"{IS_TIMELY} AND start_time <= end_time")
-        if self._last_start is not None:
-            weather = weather.withColumn("end_time", F.least("end_time", reading(self._last_start)))
-        rain = labelled_rain_spans(weather).withColumn("salt", F.explode(F.sequence(F.lit(0), self._salts() - 1)))
-        first, last = bin_sql("span_start", _JOIN_BIN), bin_sql("span_end", _JOIN_BIN)
-        return _watermarked_by_bin(rain, f"explode(sequence({first}, {last}))")
-
-    def _salts(self) -> Column:
-        return F.when(F.col("city").isin(list(self._busy_cities)), _BUSY_CITY_SALTS).otherwise(1)
-
-
-def _watermarked_by_bin(rows: DataFrame, bin_numbers: str) -> DataFrame:
-    binned = rows.withColumn("bin", F.expr(bin_numbers)).withColumn("bin", _event_time(f"bin * {_JOIN_BIN}"))
-    return binned.withWatermark("bin", f"{_DISORDER_HOURS + _JOIN_BIN_HOURS} hours")
-
-
 class CongestionEpisodes(StreamJob):
     """Group each street's timely congestion reports into episodes without a gap of over half an hour.
 

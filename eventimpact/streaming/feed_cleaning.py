@@ -1,34 +1,18 @@
 """Get the live traffic feed into tables."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventimpact.sources.feeds import TRAFFIC_FEED
 from eventimpact.sources.landing import landed_schema
+from eventimpact.sources.tables import SCHEMAS
 from eventimpact.streaming.job import StreamJob
 from eventimpact.traffic import IS_LATE
 
-_ROUTED = (
-    "event_id bigint, reported_at timestamp_ntz, type string, city string, start_time timestamp_ntz, route string"
-)
-
-
-def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass the first row of each key, however late its copies come; the state keeps every key.
-
-    Streaming deduplication has no partial step, so each task first collapses the copies that it
-    holds itself. A flood of one row then cannot swamp the task that owns its key.
-    """
-    return stream.mapInArrow(_distinct_rows, stream.schema).dropDuplicates(list(keys))
-
-
-def _distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+_ROUTED = f"{SCHEMAS['traffic_events']}, route string"
 
 
 class TrafficLanding(StreamJob):
@@ -47,17 +31,16 @@ class TrafficLanding(StreamJob):
 class ReportRouter(StreamJob):
     """Drop copies, and append on-time reports to the table ``main`` and late or undated ones to ``side``.
 
-    Copies take the same route, so each table has its own query and no report is in both states.
+    Copies take the same route, so each table has its own query and no report is in both states. The state keeps
+    every key, so a copy is dropped however late it comes. Reports keep all their columns.
     """
 
-    columns = ("event_id", "reported_at", "type", "city", "start_time")
-
     def writers(self, traffic: DataFrame) -> Mapping[str, DataStreamWriter]:
         route = f"CASE WHEN start_time IS NULL THEN 'undated' WHEN {IS_LATE} THEN 'late' ELSE 'on_time' END AS route"
-        routed = traffic.selectExpr(*self.columns, route)
+        routed = traffic.selectExpr("*", route)
         on_time = F.col("route") == "on_time"
         return {
-            table: self._append_to(drop_copies(routed.where(belongs), ["event_id", "reported_at"]), table)
+            table: self._append_to(routed.where(belongs).dropDuplicates(["event_id", "reported_at"]), table)
             for table, belongs in {"main": on_time, "side": ~on_time}.items()
         }
 

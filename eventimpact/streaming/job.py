@@ -1,7 +1,7 @@
 """What all streaming jobs share: a folder, checkpoints and two ways to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventimpact.session import session_settings
 
+_POLL_SECONDS = 5
+
+# What a job uses unless the session has its own setting. State lives in RocksDB, since it may outgrow the heap.
+_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.numRecentProgressUpdates": "1000",
+}
+
+
+def out_of_order(rows: int) -> RuntimeError:
+    """The error for rows that came too late to be counted in full."""
+    return RuntimeError(f"{rows} rows came behind the watermark; feeds must arrive in reported_at order.")
+
 
 class StreamJob(ABC):
     """Streaming queries that keep their tables and checkpoints in one ``folder``.
@@ -30,28 +46,27 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result so far, from the job's tables."""
 
-    def start(self, *feeds: DataFrame, **trigger: Any) -> list[StreamingQuery]:
-        """Start the queries with a trigger such as ``processingTime="5 minutes"``."""
-        with session_settings(self.spark, self.settings):
-            return [
-                writer.option("checkpointLocation", self.checkpoint(name)).trigger(**trigger).start()
-                for name, writer in self.writers(*feeds).items()
-            ]
+    def run(self, *feeds: DataFrame, **trigger: Any) -> list[StreamingQuery]:
+        """Run the queries, with a trigger such as ``processingTime="5 minutes"``, until they end or are stopped.
 
-    def catch_up(self, *feeds: DataFrame) -> list[StreamingQuery]:
-        """Process all that has arrived and stop. Rows lost to a watermark are an error, not a statistic."""
-        queries = self.start(*feeds, availableNow=True)
+        Every batch is checked for rows lost to a watermark, which are an error and not a statistic.
+        """
+        unset = {key: value for key, value in _DEFAULTS.items() if self.spark.conf.get(key, None) is None}
+        queries = []
         try:
-            for query in queries:
-                query.awaitTermination()
+            with session_settings(self.spark, {**unset, **self.settings}):
+                for name, writer in self.writers(*feeds).items():
+                    queries.append(writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(name)))
+            _watch(queries)
         finally:
             for query in queries:
                 query.stop()
-        batches = (batch for query in queries for batch in query.recentProgress)
-        if dropped := sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators):
-            raise RuntimeError(f"{dropped} rows came behind the watermark; feeds must arrive in reported_at order.")
         return queries
 
+    def catch_up(self, *feeds: DataFrame) -> list[StreamingQuery]:
+        """Process all that has arrived and stop."""
+        return self.run(*feeds, availableNow=True)
+
     def checkpoint(self, name: str) -> str:
         """Where the named query keeps its offsets and state."""
         return f"{self.folder}/checkpoints/{name}"
@@ -62,3 +77,13 @@ class StreamJob(ABC):
 
     def _read_appended(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}")
+
+
+def _watch(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for the queries, and look at their batches far more often than their record of recent ones fills up."""
+    running = list(queries)
+    while running:
+        running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        batches = (batch for query in queries for batch in query.recentProgress)
+        if dropped := sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators):
+            raise out_of_order(dropped)

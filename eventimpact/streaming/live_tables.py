@@ -14,7 +14,6 @@ from eventimpact.rain.matching import flag_covered, rain_cover
 from eventimpact.reports.tally import RAIN_BANDS, rain_comparison, rain_count_timeline, tally
 from eventimpact.scope import ReportScope, in_cities, of_types
 from eventimpact.sources.versioned_table import VersionedTable
-from eventimpact.streaming.feed_cleaning import drop_copies
 from eventimpact.streaming.job import StreamJob
 from eventimpact.traffic import IS_ACCIDENT
 
@@ -96,7 +95,7 @@ class AccidentSurges(StreamJob):
             .selectExpr("city", "opens_at", "event_id", "explode(IF(wet, array(false, true), array(false))) AS as_wet")
         )
         alerts = (
-            drop_copies(votes, votes.columns)
+            votes.dropDuplicates()
             .groupBy("city", "opens_at")
             .agg(F.expr("count_if(NOT as_wet) AS accidents"), F.expr("count_if(as_wet) AS wet_accidents"))
             .where(f"accidents >= {SURGE_ACCIDENTS}")

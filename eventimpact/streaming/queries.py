@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from eventimpact.scratch import scratch_folder
 from eventimpact.sources.feeds import TRAFFIC_FEED
 from eventimpact.sources.tables import Tables
-from eventimpact.streaming.event_time import CongestionEpisodes, LiveRainJoin
+from eventimpact.streaming.event_time import CongestionEpisodes
 from eventimpact.streaming.feed_cleaning import ReportRouter, TrafficLanding
 from eventimpact.streaming.live_tables import AccidentSurges, LiveCityReport, LiveDistribution, StationConditions
+from eventimpact.streaming.rain_join import LiveRainJoin
 from eventimpact.streaming.replay import replay_files, replay_reports
 
 
@@ -26,8 +27,8 @@ def stream_land_traffic_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic feed without copies, with late and undated reports sent to a side table."""
-    job = ReportRouter(spark, scratch_folder(spark, "stream"))
-    return replay_reports(job, [Tables(spark, data_dir).traffic.select(*job.columns)])
+    routed = replay_reports(ReportRouter(spark, scratch_folder(spark, "stream")), [Tables(spark, data_dir).traffic])
+    return routed.select("event_id", "reported_at", "type", "city", "start_time", "route")
 
 
 def stream_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def stream_station_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rain_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live traffic feed joined to the live weather feed: every timely report that starts in rain."""
     tables = Tables(spark, data_dir)
-    job = LiveRainJoin.for_history(tables.traffic, scratch_folder(spark, "stream"))
+    job = LiveRainJoin(spark, scratch_folder(spark, "stream"))
     feeds = [tables.traffic.select(*job.traffic_columns), tables.weather.select(*job.weather_columns)]
     return replay_reports(job, feeds)
 

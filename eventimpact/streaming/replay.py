@@ -1,11 +1,14 @@
 """Feed stored history to a streaming job, to backfill it or to check it against the batch result.
 
 The history arrives in the job's inbox in several deliveries. After each, the job is started from its
-checkpoint, catches up and stops, just as when a scheduler runs it.
+checkpoint, catches up and stops, just as when a scheduler runs it. A delivery is one batch, so there
+are as many as keep each one to a bounded number of rows.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,13 +20,15 @@ from eventimpact.sources.feeds import Feed, write_lines_as_csv
 from eventimpact.streaming.job import StreamJob
 
 DELIVERIES = 3
+BATCH_ROWS_PER_CORE = 2_000_000
 
 
 def replay_reports(job: StreamJob, tables: Sequence[DataFrame], deliveries: int = DELIVERIES) -> DataFrame:
     """Deliver tables of reports together in ``reported_at`` order, and return the job's result."""
     inboxes = [f"{job.folder}/inbox/{number}" for number in range(len(tables))]
+    arrivals = reduce(DataFrame.union, (table.select("reported_at") for table in tables))
     with _replay_settings(job.spark):
-        for period in _periods(tables[0], deliveries):
+        for period in _periods(arrivals, _enough_deliveries(arrivals, deliveries)):
             for table, inbox in zip(tables, inboxes):
                 table.where(period).write.mode("append").parquet(inbox)
             job.catch_up(*(job.spark.readStream.schema(t.schema).parquet(inbox) for t, inbox in zip(tables, inboxes)))
@@ -33,6 +38,7 @@ def replay_reports(job: StreamJob, tables: Sequence[DataFrame], deliveries: int
 def replay_files(job: StreamJob, lines: DataFrame, feed: Feed, deliveries: int = DELIVERIES) -> DataFrame:
     """Deliver the CSV files of a lines table a share at a time, and return the job's result."""
     inbox = f"{job.folder}/inbox"
+    deliveries = _enough_deliveries(lines, deliveries)
     delivery_of_file = F.pmod(F.xxhash64("file_name"), F.lit(deliveries))
     for delivery in range(deliveries):
         write_lines_as_csv(lines.where(delivery_of_file == delivery), feed, inbox)
@@ -40,10 +46,15 @@ def replay_files(job: StreamJob, lines: DataFrame, feed: Feed, deliveries: int =
     return job.read()
 
 
+def _enough_deliveries(rows: DataFrame, fewest: int) -> int:
+    batch_rows = BATCH_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return max(fewest, math.ceil(rows.count() / batch_rows))
+
+
 def _periods(reports: DataFrame, count: int) -> Iterator[Column]:
     """Conditions that cut all of time into periods with about equally many of the reports."""
     fractions = [number / count for number in range(count)]
-    quantiles = reports.agg(F.percentile_approx("reported_at", fractions, 1000)).first()[0] or []
+    quantiles = reports.agg(F.percentile_approx("reported_at", fractions, 300 * count)).first()[0] or []
     has_begun = [F.col("reported_at") >= reading(cut) for cut in sorted(set(quantiles[1:]))]
     for this, following in pairwise([F.lit(True), *has_begun, F.lit(False)]):
         yield this & ~following

@@ -1,15 +1,18 @@
 """What the comparison with SQL cannot show: stops within a batch, other batch sizes, and forgetting state."""
 
+from datetime import datetime
+
 import pytest
 
 from eventimpact.definitions import sql_definition
 from eventimpact.scope import ReportScope
 from eventimpact.session import session_settings
 from eventimpact.sources.tables import Tables
-from eventimpact.streaming import queries
-from eventimpact.streaming.event_time import CongestionEpisodes, LiveRainJoin
+from eventimpact.streaming import queries, replay
+from eventimpact.streaming.event_time import CongestionEpisodes
 from eventimpact.streaming.feed_cleaning import ReportRouter
 from eventimpact.streaming.live_tables import AccidentSurges, LiveCityReport, LiveDistribution
+from eventimpact.streaming.rain_join import LiveRainJoin
 from eventimpact.streaming.replay import replay_reports
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.faults import stop_at_commit
@@ -62,6 +65,8 @@ def test_a_copy_is_dropped_however_late_it_comes(spark, traffic_of, tmp_path):
     deliver(job, traffic_of(on_time, late, traffic(None)))
     assert_rows(spark.read.parquet(str(tmp_path / "main")).select("route"), [("on_time",)] * 2)
     assert_rows(spark.read.parquet(str(tmp_path / "side")).select("route"), [("late",), ("undated",)])
+    assert job.read().columns == spark.read.parquet(str(tmp_path / "main")).columns == [*traffic_of().columns, "route"]
+    assert any(tmp_path.glob("checkpoints/main/state/**/*.changelog")), "the state is not in RocksDB"
 
 
 def test_an_alert_is_updated_when_a_known_accident_turns_out_wet(spark, traffic_of, weather_of, tmp_path):
@@ -77,12 +82,35 @@ def test_the_join_waits_for_either_side_and_then_forgets(spark, traffic_of, weat
     job = LiveRainJoin(spark, str(tmp_path))
     stuck = rain("0:00", "900:00", event_id=1, city="Bville")
     early = traffic("47:00", event_id=3, reported_at=clock("23:00"))
-    assert deliver(job, traffic_of(traffic("0:00", event_id=1), early), weather_of(stuck)) > 100
+    deliver(job, traffic_of(traffic("0:00", event_id=1), early), weather_of(stuck))
+    assert job.waiting().count() == 3
 
     day_late = rain("0:00", "0:00", event_id=2, reported_at=clock("24:00"))
     deliver(job, traffic_of(traffic("900:00", event_id=2, city="Bville")), weather_of(day_late))
-    assert deliver(job, traffic_of(traffic("2000:00")), weather_of(rain("2001:00", "2001:00"))) == 2
+    deliver(job, traffic_of(traffic("2000:00")), weather_of(rain("2001:00", "2001:00")))
+    assert job.waiting().count() == 2
     assert_rows(job.read().select("event_id", "weather_event_id"), [(1, 2), (2, 1)])
+    with pytest.raises(Exception, match="behind the watermark"):
+        deliver(job, traffic_of(traffic("10:00")), weather_of())
+
+
+def test_endless_rain_waits_as_one_row_and_a_stop_pairs_nothing_twice(spark, traffic_of, weather_of, tmp_path):
+    job = LiveRainJoin(spark, str(tmp_path))
+    weather = weather_of(rain("9:00", "12:00", event_id=1), rain("9:00", datetime(9999, 12, 31), event_id=2))
+    replay_reports(job, [traffic_of(traffic("10:00", event_id=1)), weather], deliveries=1)
+    with stop_at_commit(0):
+        deliver(job, traffic_of(traffic("11:00", event_id=2)), weather_of())
+    deliver(job, traffic_of(traffic("90000:00", event_id=3)), weather_of(rain("90100:00", None, type="Fog")))
+    assert_rows(job.read().select("event_id", "weather_event_id"), [(1, 1), (1, 2), (2, 1), (2, 2), (3, 2)])
+    assert_rows(job.waiting().select("weather_event_id"), [(2,)])
+
+
+def test_a_long_history_is_replayed_in_bounded_batches(spark, traffic_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "BATCH_ROWS_PER_CORE", 2)
+    batch_rows = 2 * spark.sparkContext.defaultParallelism
+    history = traffic_of(*(congestion(f"{hour}:00") for hour in range(5 * batch_rows)))
+    assert replay_reports(CongestionEpisodes(spark, str(tmp_path)), [history]).count() == 5 * batch_rows
+    assert len(list(tmp_path.glob("checkpoints/episodes/commits/[0-9]*"))) == 5
 
 
 def test_a_late_report_joins_two_episodes_which_then_close_and_leave_the_state(spark, traffic_of, tmp_path):
@@ -99,7 +127,7 @@ def test_a_late_report_joins_two_episodes_which_then_close_and_leave_the_state(s
 
 
 def test_episodes_do_not_depend_on_batch_sizes_or_the_state_store(spark, awkward_dir, tmp_path):
-    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    provider = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
     with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
         job = CongestionEpisodes(spark, str(tmp_path))
         episodes = replay_reports(job, [Tables(spark, awkward_dir).traffic], deliveries=7)
