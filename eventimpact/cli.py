@@ -1,14 +1,19 @@
-"""The command line: run the study, look into the store, or run a single query."""
+"""The command line: check and land deliveries, run the study or one report or query, and look into the store."""
 
 import argparse
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from eventimpact.catalog import all_queries
 from eventimpact.plans.analysis_run import run_analysis
-from eventimpact.scope import STANDARD_CITIES, STANDARD_IMPACT_CITIES, STANDARD_TYPES, ReportScope
+from eventimpact.quality.intake import take_in
+from eventimpact.reports.landed import MAIN_REPORTS, landed_report
+from eventimpact.scope import MATCH_KEYS, STANDARD_CITIES, STANDARD_IMPACT_CITIES, STANDARD_TYPES, ReportScope
 from eventimpact.scratch import temporary_scratch
 from eventimpact.session import build_session
+from eventimpact.sources.export import FORMATS, export
 from eventimpact.store import viewer
 from eventimpact.store.document_store import DocumentStore
 
@@ -27,17 +32,31 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    scope = ReportScope(tuple(arguments.cities), tuple(arguments.types), tuple(arguments.impact_cities))
     paths = arguments.traffic, arguments.weather, arguments.work, arguments.store
     spark = build_session()
     with temporary_scratch(spark):
-        run_analysis(spark, *paths, scope, arguments.resume)
+        run_analysis(spark, *paths, _scope(arguments), arguments.resume, all_weather=arguments.all_weather)
+
+
+def _intake(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    with temporary_scratch(spark):
+        take_in(spark, arguments.traffic, arguments.weather, arguments.work)
+
+
+def _report(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    with temporary_scratch(spark):
+        _put_out(landed_report(spark, arguments.work, arguments.name, _scope(arguments)), arguments)
 
 
 def _view(arguments: argparse.Namespace) -> None:
     documents = DocumentStore(build_session(), arguments.store).documents()
     if arguments.collection is None:
-        viewer.list_collections(documents).orderBy("collection").show(_SHOWN_ROWS, truncate=False)
+        collections = viewer.list_collections(documents).orderBy("collection")
+        print(*collections.columns, sep="\t")
+        for collection in collections.toLocalIterator():
+            print(*collection, sep="\t")
         return
     for text in viewer.render_collection(documents, arguments.collection, arguments.limit):
         print(text)
@@ -51,11 +70,19 @@ def _list(_: argparse.Namespace) -> None:
 def _query(arguments: argparse.Namespace) -> None:
     spark = build_session()
     with temporary_scratch(spark):
-        result = all_queries()[arguments.name](spark, arguments.tables)
-        if arguments.output:
-            result.write.format(arguments.format).option("header", True).save(arguments.output)
-        else:
-            result.show(_SHOWN_ROWS, truncate=False)
+        _put_out(all_queries()[arguments.name](spark, arguments.tables), arguments)
+
+
+def _put_out(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.output:
+        export(result, arguments.output, arguments.format)
+    else:
+        result.show(_SHOWN_ROWS, truncate=False)
+
+
+def _scope(arguments: argparse.Namespace) -> ReportScope:
+    names = arguments.cities, arguments.types, arguments.impact_cities
+    return ReportScope(*map(tuple, names), match_on=arguments.match_on)
 
 
 def _limit(text: str) -> int | None:
@@ -74,14 +101,24 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--weather", required=True, help="the same for the weather")
     run.add_argument("--work", required=True, help="folder for the staged files and the landed tables")
     run.add_argument("--store", required=True, help="folder of the document store")
-    run.add_argument("--cities", nargs="+", default=STANDARD_CITIES, help="cities to report on, in print order")
-    run.add_argument("--types", nargs="+", default=STANDARD_TYPES, help="traffic types, in print order")
-    run.add_argument(
-        "--impact-cities", nargs="*", default=STANDARD_IMPACT_CITIES, help="cities of the rain-intensity report"
-    )
+    _add_scope_options(run)
+    run.add_argument("--all-weather", action="store_true", help="also store documents on every kind of weather")
     run.add_argument("--resume", metavar="RUN_ID", help="take up a run that stopped")
     run.set_defaults(command=_run)
 
+    intake = commands.add_parser("intake", help="count, type and check CSV files, and land the usable records")
+    intake.add_argument("--traffic", required=True, help="a CSV file or a folder of them")
+    intake.add_argument("--weather", required=True, help="the same for the weather")
+    intake.add_argument("--work", required=True, help="new folder for the landed tables and the quarantine")
+    intake.set_defaults(command=_intake)
+
+    report = commands.add_parser("report", help="run one report on the tables that run or intake has landed")
+    report.add_argument("name", choices=MAIN_REPORTS)
+    report.add_argument("work", help="folder that holds the landed tables")
+    _add_scope_options(report)
+    _add_output_options(report, "csv")
+    report.set_defaults(command=_report)
+
     view = commands.add_parser("view", help="list the stored collections, or print the documents of one")
     view.add_argument("store", help="folder of the document store")
     view.add_argument("collection", nargs="?")
@@ -93,7 +130,20 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run one query over a folder of tables")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("tables", help="folder that holds traffic_events.parquet and the other tables")
-    query.add_argument("--output", help="new folder for the whole result; without it the first rows are shown")
-    query.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
+    _add_output_options(query, "parquet")
     query.set_defaults(command=_query)
     return parser
+
+
+def _add_scope_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--cities", nargs="+", default=STANDARD_CITIES, help="cities to report on, in print order")
+    command.add_argument("--types", nargs="+", default=STANDARD_TYPES, help="traffic types, in print order")
+    command.add_argument(
+        "--impact-cities", nargs="*", default=STANDARD_IMPACT_CITIES, help="cities of the rain-intensity report"
+    )
+    command.add_argument("--match-on", choices=MATCH_KEYS, default="city", help="what rain and traffic must share")
+
+
+def _add_output_options(command: argparse.ArgumentParser, default_format: str) -> None:
+    command.add_argument("--output", help="new folder for the whole result; without it the first rows are shown")
+    command.add_argument("--format", choices=FORMATS, default=default_format)

@@ -10,6 +10,7 @@ from importlib import resources
 
 def sql_definition(query: Callable) -> str | None:
     """Return the SQL that states the result of ``query``, or None if SQL cannot state it."""
-    package = query.__module__.rpartition(".")[0]
+    if not (package := query.__module__.rpartition(".")[0]):
+        return None
     file = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

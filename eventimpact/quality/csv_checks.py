@@ -3,7 +3,7 @@
 Each function takes the lines table of every feed.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventimpact.functions.csv_text import field_text, has_fields, is_decimal, raw_fields, read_integer, read_time
 from eventimpact.operators.partitioning import across_cores
 from eventimpact.scratch import materialize
-from eventimpact.sources.feeds import Feed, is_record
+from eventimpact.sources.feeds import FIELD_OF_COLUMN, Feed, is_record
 
 # Column types from the narrowest, each with its bit in the set of types that a value fits.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
@@ -61,23 +61,23 @@ def infer_column_types(deliveries: Mapping[Feed, DataFrame]) -> DataFrame:
 
 
 def check_records(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Each record, typed; an unusable one also has the first ``reason`` why, and its ``line``."""
+    """Each record, typed; an unusable one also has the first ``reason`` why, and its ``line``.
+
+    ``unreadable`` holds, by column, the text of the fields that have turned into null.
+    """
     slots = {name: f"field_{position}" for position, name in enumerate(feed.header)}
     split = (
         _records(lines)
         .withColumn("fields", raw_fields("line"))
         .withColumns({slot: field_text(F.get("fields", position)) for position, slot in enumerate(slots.values())})
     )
+    lost = (f"IF({column} IS NULL, {slots[name]}, NULL) AS {column}" for column, name in FIELD_OF_COLUMN.items())
     typed = split.select("*", *feed.typed_columns(lambda name: F.col(slots[name])))
-
-    def unreadable(name: str, column: str) -> str:
-        return f"({slots[name]} IS NOT NULL AND {column} IS NULL)"
-
-    bad_time = f"{unreadable('StartTime(UTC)', 'start_time')} OR {unreadable('EndTime(UTC)', 'end_time')}"
+    typed = typed.withColumn("unreadable", F.expr(f"struct({', '.join(lost)})"))
     reason = (
         F.when(~has_fields("line", len(feed.header)), "bad_shape")
-        .when(F.expr(unreadable("Severity", "severity")), "bad_severity")
-        .when(F.expr(bad_time), "bad_time")
+        .when(F.expr("unreadable.severity IS NOT NULL"), "bad_severity")
+        .when(F.expr("coalesce(unreadable.start_time, unreadable.end_time) IS NOT NULL"), "bad_time")
         .when(F.expr(" OR ".join(f"{column} IS NULL" for column in feed.required)), "missing_value")
         .when(F.expr("end_time < start_time"), "inverted")
     )
@@ -93,17 +93,23 @@ def quarantine(deliveries: Mapping[Feed, DataFrame], folder: str) -> DataFrame:
 
     Returns the quarantine table.
     """
-    checked = {feed: check_records(lines, feed).persist() for feed, lines in deliveries.items()}
-    try:
-        for feed, records in checked.items():
-            records.where("reason IS NULL").drop(*_QUARANTINE_COLUMNS).write.parquet(f"{folder}/accepted_{feed.name}")
-        failures = (records.where("reason IS NOT NULL").select(*_QUARANTINE_COLUMNS) for records in checked.values())
-        failed = reduce(DataFrame.union, failures)
-        failed.hint("rebalance").write.parquet(f"{folder}/quarantine")
-    finally:
-        for records in checked.values():
-            records.unpersist()
-    return failed.sparkSession.read.schema(failed.schema).parquet(f"{folder}/quarantine")
+    checked = {feed: materialize(check_records(lines, feed), "checked") for feed, lines in deliveries.items()}
+    for feed, records in checked.items():
+        accepted_records(records).write.parquet(f"{folder}/accepted_{feed.name}")
+    return write_quarantine(checked.values(), f"{folder}/quarantine")
+
+
+def accepted_records(checked: DataFrame) -> DataFrame:
+    """The six typed columns of the checked records that are usable."""
+    return checked.where("reason IS NULL").select(*FIELD_OF_COLUMN)
+
+
+def write_quarantine(checked: Iterable[DataFrame], path: str) -> DataFrame:
+    """Write the lines of the checked records that are unusable to a new table, and return it."""
+    failures = (rows.where("reason IS NOT NULL").select(*_QUARANTINE_COLUMNS) for rows in checked)
+    failed = reduce(DataFrame.union, failures)
+    failed.hint("rebalance").write.parquet(path)
+    return failed.sparkSession.read.schema(failed.schema).parquet(path)
 
 
 def _records(lines: DataFrame) -> DataFrame:

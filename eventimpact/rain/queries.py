@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventimpact.rain import events, matching, overlap, spells
+from eventimpact.rain import agreement, events, matching, overlap, spells
 from eventimpact.sources.tables import Tables
 
 
@@ -51,3 +51,8 @@ def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def rain_intensity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's strongest rain at every moment, as stretches of one intensity."""
     return spells.intensity_stretches(Tables(spark, data_dir).weather)
+
+
+def station_rain_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every two stations of a city agree on when it rains."""
+    return agreement.station_agreement(Tables(spark, data_dir).weather)

@@ -1,13 +1,21 @@
 """Report queries over a folder of tables."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventimpact.reports import distributions, documents, severity
 from eventimpact.reports.display import COMPARISON_TABLE, IMPACT_TABLE, RAIN_SHARE_TABLE
+from eventimpact.reports.landed import MAIN_REPORTS, landed_report
 from eventimpact.reports.tally import report_grid, stored_grid
-from eventimpact.scope import STANDARD_WEATHER_TYPES, ReportScope, in_cities, of_types
+from eventimpact.scope import MATCH_KEYS, ReportScope
+from eventimpact.scratch import materialize, scratch_folder
+from eventimpact.sources.export import export
+from eventimpact.sources.feeds import TRAFFIC_FEED, WEATHER_FEED
+from eventimpact.sources.landing import stage_and_land
 from eventimpact.sources.tables import Tables
 
 
@@ -112,9 +120,7 @@ def city_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed city's document with the count and mean severity of its types under each kind of weather."""
     tables = Tables(spark, data_dir)
-    scope = tables.report_scope()
-    traffic = of_types(in_cities(tables.traffic, scope.cities), scope.types)
-    comparison = severity.severity_by_weather(traffic, in_cities(tables.weather, scope.cities), STANDARD_WEATHER_TYPES)
+    comparison = severity.listed_severity_by_weather(tables.traffic, tables.weather, tables.report_scope())
     return documents.weather_documents(comparison, documents.current_run_time())
 
 
@@ -126,5 +132,23 @@ def all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.all_documents(tables.traffic, grid, scope.cities, documents.current_run_time())
 
 
+def landed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the CSV files once, export each main report under both ways to match rain, and list all their figures."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "landed-reports")
+    sources = {feed: tables.path(f"{feed.name}_lines") for feed in (TRAFFIC_FEED, WEATHER_FEED)}
+    stage_and_land(spark, sources, folder, run_id="landing")
+    scope = tables.report_scope()
+
+    def figures(name: str, match_on: str) -> DataFrame:
+        report = materialize(landed_report(spark, folder, name, replace(scope, match_on=match_on)), name)
+        export(report, f"{folder}/exports/{name}-by-{match_on}", "csv")
+        numeric = report.drop("city", "type", "row_no").columns
+        measures = [F.col(measure).cast("double").alias(measure) for measure in numeric]
+        listed = report.unpivot(["city", "type"], measures, "measure", "value")
+        return listed.select(F.lit(name).alias("report"), F.lit(match_on).alias("match_on"), "*")
+
+    return reduce(DataFrame.union, (figures(name, match_on) for name in MAIN_REPORTS for match_on in MATCH_KEYS))
+
+
 def _grid(tables: Tables, scope: ReportScope, cities: Sequence[str]) -> DataFrame:
     return report_grid(tables.traffic, tables.weather, cities, scope.types)

@@ -4,19 +4,29 @@ A delivery is either CSV files or a *lines table*, which holds each line of each
 (``line_id``, ``file_name``, ``line_no``, ``line``).
 """
 
+import csv
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from eventimpact.functions.columns import position_in_partition
+from eventimpact.functions.columns import as_column, position_in_partition
 from eventimpact.functions.csv_text import is_blank, read_integer, read_time
 
-_RFC_4180 = {"header": "true", "escape": '"'}
-_READ_OPTIONS = _RFC_4180 | {"enforceSchema": "false", "recursiveFileLookup": "true"}
+_READ_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false", "recursiveFileLookup": "true"}
+
+# The header name of each column that is kept.
+FIELD_OF_COLUMN = {
+    "type": "Type",
+    "severity": "Severity",
+    "start_time": "StartTime(UTC)",
+    "end_time": "EndTime(UTC)",
+    "city": "City",
+    "state": "State",
+}
 
 
 @dataclass(frozen=True)
@@ -42,19 +52,16 @@ class Feed:
 
     def typed_columns(self, field: Callable[[str], Column]) -> list[Column]:
         """The six kept columns, given a way to get a field's text by its header name."""
-        severity = read_integer(field("Severity")) if self.numeric_severity else field("Severity")
-        return [
-            field("Type").alias("type"),
-            severity.alias("severity"),
-            read_time(field("StartTime(UTC)")).alias("start_time"),
-            read_time(field("EndTime(UTC)")).alias("end_time"),
-            field("City").alias("city"),
-            field("State").alias("state"),
-        ]
+        readers = {"start_time": read_time, "end_time": read_time}
+        if self.numeric_severity:
+            readers["severity"] = read_integer
+        return [readers.get(column, as_column)(field(name)).alias(column) for column, name in FIELD_OF_COLUMN.items()]
 
-    def with_header_of(self, spark: SparkSession, path: str) -> "Feed":
-        """This feed with the header that the files below ``path`` really have."""
-        return replace(self, header=tuple(spark.read.options(**_READ_OPTIONS).csv(path).columns))
+    def with_header_in(self, lines: DataFrame) -> "Feed":
+        """This feed with the commonest header of a lines table, if that has the six kept fields."""
+        (commonest,) = lines.where("line_no = 1").agg(F.mode("line", deterministic=True)).first()
+        header = parse_header(commonest or "")
+        return replace(self, header=header) if set(FIELD_OF_COLUMN.values()) <= set(header) else self
 
 
 # The headers with which the two feeds are delivered.
@@ -72,6 +79,11 @@ WEATHER_FEED = Feed(
 )
 
 
+def parse_header(line: str) -> tuple[str, ...]:
+    """The field names in a file's first line."""
+    return tuple(next(csv.reader(line.splitlines()), ()))
+
+
 def is_record() -> Column:
     """Whether a row of a lines table is a record: neither the header nor blank."""
     return (F.col("line_no") > 1) & ~is_blank("line")
@@ -88,9 +100,3 @@ def write_lines_as_csv(lines: DataFrame, feed: Feed, folder: str) -> None:
     header = F.when(position_in_partition() == 0, ",".join(feed.header))
     records = lines.where(is_record()).sortWithinPartitions("file_name", "line_no")
     records.select(F.concat_ws("\n", header, line)).write.mode("append").option("maxRecordsPerFile", 0).text(folder)
-
-
-def copy_csv_files(spark: SparkSession, source: str, folder: str) -> None:
-    """Copy headered CSV files, compressed or not, to ``folder`` as plain files that tasks can split."""
-    records = spark.read.options(**_READ_OPTIONS).csv(source)
-    records.write.options(**_RFC_4180, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(folder)

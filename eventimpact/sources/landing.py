@@ -1,12 +1,14 @@
 """From delivered CSV to typed Parquet tables partitioned by state."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventimpact.sources import files
-from eventimpact.sources.feeds import Feed, copy_csv_files, write_lines_as_csv
+from eventimpact.sources.feeds import Feed, parse_header, write_lines_as_csv
+from eventimpact.sources.lines import read_lines
 from eventimpact.sources.staging import stage_sources
 from eventimpact.sources.tables import LINES_SCHEMA, read_conformed
 
@@ -20,6 +22,11 @@ def landed_schema(feed: Feed) -> str:
     return f"type string, severity {severity}, {times}, city string, state string"
 
 
+def landed_path(work_dir: str, feed: Feed) -> str:
+    """Where a feed's landed table lies."""
+    return f"{work_dir}/{feed.name}_parquet"
+
+
 def read_landed(spark: SparkSession, feed: Feed, table: str) -> DataFrame:
     """Read a landed table. The declared schema keeps a state such as ``01`` from turning into a number."""
     return spark.read.schema(landed_schema(feed)).parquet(table)
@@ -45,8 +52,8 @@ def stage_and_land(spark: SparkSession, sources: Mapping[Feed, str], work_dir: s
     copies = stage_sources(spark, f"{work_dir}/staged", writers, run_id)
     landed = []
     for feed, source in sources.items():
-        staged, table = copies[feed.name].path, f"{work_dir}/{feed.name}_parquet"
-        layout = feed if _is_lines_table(source) else feed.with_header_of(spark, staged)
+        staged, table = copies[feed.name].path, landed_path(work_dir, feed)
+        layout = feed if _is_lines_table(source) else _as_staged(spark, feed, staged)
         # Staged files end their lines in a line feed, so a stray carriage return is data.
         land(layout.read(spark.read.option("lineSep", "\n"), staged), table)
         landed.append(read_landed(spark, feed, table))
@@ -60,5 +67,15 @@ def _is_lines_table(source: str) -> bool:
 def _write_csv(spark: SparkSession, feed: Feed, source: str, folder: str) -> None:
     if _is_lines_table(source):
         write_lines_as_csv(read_conformed(spark, source, LINES_SCHEMA), feed, folder)
-    else:
-        copy_csv_files(spark, source, folder)
+        return
+    lines = read_lines(spark, source)
+    layout = feed.with_header_in(lines)
+    for first in lines.where("line_no = 1").select("line").distinct().toLocalIterator():
+        if parse_header(first.line) != layout.header:
+            raise ValueError(f"A file in {source} has the header {first.line!r}, not {','.join(layout.header)!r}.")
+    write_lines_as_csv(lines, layout, folder)
+
+
+def _as_staged(spark: SparkSession, feed: Feed, folder: str) -> Feed:
+    first = spark.read.text(folder).first()
+    return replace(feed, header=parse_header(first.value)) if first else feed

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 from eventimpact.functions.clock import from_instant
 from eventimpact.scope import ReportScope
 
-LINES_SCHEMA = "line_id bigint, file_name string, line_no int, line string"
+LINES_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string"
 _DOCUMENT = "analysis_type string, city string, analysis_timestamp timestamp_ntz, body string"
 
 SCHEMAS = {

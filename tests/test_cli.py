@@ -40,6 +40,33 @@ def test_run_then_view(tmp_path, capsys):
     assert "rain_proportion_analysis" in capsys.readouterr().err
 
 
+def test_intake_then_one_report_by_city_and_state(spark, tmp_path, capsys):
+    records = {
+        TRAFFIC_FEED: [
+            "T-1,Accident,4,,2021-01-01 10:00:00,,,Aville,S1",
+            "T-2,Accident,1,,2021-01-01 10:00:00,,,Aville,S2",
+            "T-3,Accident,2,,noon,,,Aville,S1",
+        ],
+        WEATHER_FEED: ["W-1,Rain,Heavy,2021-01-01 09:00:00,2021-01-01 10:00:00,7,Aville,S1"],
+    }
+    for feed, lines in records.items():
+        (tmp_path / feed.name).write_text("\n".join([",".join(feed.header), *lines]))
+    assert cli.main(["intake", *(f"--{name}={tmp_path / name}" for name in ("traffic", "weather", "work"))]) == 0
+    printed = capsys.readouterr().out
+    assert "traffic: 3 records, 1 of them quarantined" in printed and "Severity int" in printed and "'noon'" in printed
+
+    options = ["--cities=Aville", "--types=Accident", "--match-on=city_state", f"--output={tmp_path / 'out'}"]
+    assert cli.main(["report", "city_report", str(tmp_path / "work"), *options]) == 0
+    (row,) = spark.read.csv(str(tmp_path / "out"), header=True).collect()
+    assert (row.no_weather_count, row.rain_count, row.severity_difference) == ("1", "1", "3.0")
+
+
+def test_nested_columns_are_exported_to_csv_as_json(spark, awkward_dir, tmp_path):
+    assert cli.main(["query", "city_documents", awkward_dir, f"--output={tmp_path / 'out'}", "--format=csv"]) == 0
+    exported = spark.read.csv(str(tmp_path / "out"), header=True, escape='"').first()
+    assert "Accident" in json.loads(exported.traffic_type_analysis)
+
+
 def test_a_limit_that_is_no_number_is_a_usage_error(tmp_path, capsys):
     with pytest.raises(SystemExit):
         cli.main(["view", str(tmp_path), "any", "ten"])
