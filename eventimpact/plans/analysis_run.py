@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventimpact.reports.display import COMPARISON_TABLE, IMPACT_TABLE, RAIN_SHARE_TABLE
+from eventimpact.reports.display import COMPARISON_TABLE, IMPACT_TABLE, RAIN_SHARE_TABLE, render_tables
 from eventimpact.reports.documents import all_documents, current_run_time, weather_documents
 from eventimpact.reports.severity import listed_severity_by_weather
 from eventimpact.reports.tally import stored_grid
@@ -92,12 +92,8 @@ class AnalysisRun:
         return f"{self.work_dir}/runs/{self.run_id}"
 
     def _print_reports(self, grid: DataFrame, scope: ReportScope) -> None:
-        tables = (
-            *IMPACT_TABLE.render(grid, scope.impact_cities),
-            *RAIN_SHARE_TABLE.render(grid, scope.cities),
-            *COMPARISON_TABLE.render(grid.where("traffic_events > 0"), scope.cities),
-        )
-        for table in tables:
+        cities = {IMPACT_TABLE: scope.impact_cities, RAIN_SHARE_TABLE: scope.cities, COMPARISON_TABLE: scope.cities}
+        for table in render_tables(grid, cities):
             self.report(table)
 
 

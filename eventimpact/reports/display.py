@@ -1,6 +1,6 @@
 """The reports as fixed-width text tables, one per city."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -25,22 +25,38 @@ class TextTable:
     headings: Sequence[str]
     cell_width: int
     cells: Callable[[], list[Column]]
+    needs_traffic: bool = False
+
+    def line(self) -> Column:
+        """The line of a row of the grid."""
+        cells = [pad_right(F.coalesce(cell, F.lit(NO_DATA)), self.cell_width) for cell in self.cells()]
+        return F.concat_ws(" ", pad_right(F.col("type"), _TYPE_WIDTH), *cells)
 
     def lines(self, grid: DataFrame) -> DataFrame:
         """The grid's listed types, each with its ``line``."""
-        cells = [pad_right(F.coalesce(cell, F.lit(NO_DATA)), self.cell_width) for cell in self.cells()]
-        line = F.concat_ws(" ", pad_right(F.col("type"), _TYPE_WIDTH), *cells)
-        return grid.where("type IS NOT NULL").withColumn("line", line)
+        return grid.where("type IS NOT NULL").withColumn("line", self.line())
 
     def render(self, grid: DataFrame, cities: Sequence[str]) -> Iterator[str]:
         """The text of each given city's table, in the order of ``cities``."""
+        return render_tables(grid, {self: cities})
+
+    def text(self, city: str, traffic_events: int, rain_events: int, lines: Iterable[str]) -> str:
+        """One city's table."""
+        caption = f"{city}: {self.title} ({traffic_events:,} traffic reports, {rain_events:,} rain reports)"
         heading = " ".join([_TYPE_HEADING.ljust(_TYPE_WIDTH), *(name.ljust(self.cell_width) for name in self.headings)])
-        lines = self.lines(in_cities(grid, cities))
-        rows = lines.select("city", "traffic_events", "weather_events", "type_no", "line").collect()
-        rows.sort(key=lambda row: (cities.index(row.city), row.type_no))
-        for (city, traffic_events, rain_events), table in groupby(rows, key=lambda row: row[:3]):
-            caption = f"{city}: {self.title} ({traffic_events:,} traffic reports, {rain_events:,} rain reports)"
-            yield "\n".join([caption, heading, "-" * len(heading), *(row.line for row in table), ""])
+        return "\n".join([caption, heading, "-" * len(heading), *lines, ""])
+
+
+def render_tables(grid: DataFrame, cities_by_table: Mapping[TextTable, Sequence[str]]) -> Iterator[str]:
+    """The texts of several tables, each for its cities in their order. The small grid is collected once."""
+    lines = F.array(*(table.line() for table in cities_by_table)).alias("lines")
+    listed = grid.where("type IS NOT NULL").select("city", "traffic_events", "weather_events", "type_no", lines)
+    rows = listed.collect()
+    for number, (table, cities) in enumerate(cities_by_table.items()):
+        shown = [row for row in rows if row.city in cities and (row.traffic_events or not table.needs_traffic)]
+        shown.sort(key=lambda row: (cities.index(row.city), row.type_no))
+        for caption, own in groupby(shown, key=lambda row: row[:3]):
+            yield table.text(*caption, (row.lines[number] for row in own))
 
 
 def _mean_text(band: str) -> Column:
@@ -71,5 +87,9 @@ RAIN_SHARE_TABLE = TextTable(
     "share of rainy events by intensity", ("Light Rain", "Moderate Rain", "Heavy Rain"), 15, _share_cells
 )
 COMPARISON_TABLE = TextTable(
-    "mean severity with and without rain", ("No Weather", "Rain", "Difference"), 20, _comparison_cells
+    "mean severity with and without rain",
+    ("No Weather", "Rain", "Difference"),
+    20,
+    _comparison_cells,
+    needs_traffic=True,
 )

@@ -11,10 +11,18 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# These shorten planning and code generation, and can be set only when a session starts.
+_START_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(app_name: str = "eventimpact") -> SparkSession:
     """Return a session without a web page, with the library's defaults wherever the cluster has not set its own."""
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    spark = builder.config(map=_START_SETTINGS).getOrCreate()
     for key, value in _DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

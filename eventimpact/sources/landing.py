@@ -1,6 +1,7 @@
 """From delivered CSV to typed Parquet tables partitioned by state."""
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial
 
@@ -50,14 +51,16 @@ def stage_and_land(spark: SparkSession, sources: Mapping[Feed, str], work_dir: s
     """
     writers = {feed.name: partial(_write_csv, spark, feed, source) for feed, source in sources.items()}
     copies = stage_sources(spark, f"{work_dir}/staged", writers, run_id)
-    landed = []
-    for feed, source in sources.items():
+
+    def land_feed(feed: Feed, source: str) -> DataFrame:
         staged, table = copies[feed.name].path, landed_path(work_dir, feed)
         layout = feed if _is_lines_table(source) else _as_staged(spark, feed, staged)
         # Staged files end their lines in a line feed, so a stray carriage return is data.
         land(layout.read(spark.read.option("lineSep", "\n"), staged), table)
-        landed.append(read_landed(spark, feed, table))
-    return landed
+        return read_landed(spark, feed, table)
+
+    with ThreadPoolExecutor() as side_by_side:
+        return list(side_by_side.map(land_feed, sources, sources.values()))
 
 
 def _is_lines_table(source: str) -> bool:
