@@ -5,7 +5,7 @@ sum over all ways to spell it; as no piece spans two words, that is a product of
 never changed. Their scores in the vocabulary are the prior, which EM adapts to the word counts of the corpus.
 
 Word counts stay distributed. The frequent words, a bounded number, travel to the tasks, so only rare words
-are joined, and no key of that join is hot.
+are joined, which takes the hot keys out of that join.
 """
 
 import math

@@ -2,7 +2,7 @@
 
 A text's features are the relative frequencies of its word 1- and 2-grams and of its character 2- and 3-grams in
 UTF-8, hashed into a fixed number of slots. Training is by iterative parameter mixing (McDonald, Hall and Mann, 2010):
-tasks run AdaGrad over their shares of the sample, and their changes are averaged after every pass.
+AdaGrad runs over fixed shares of a bounded sample side by side, and the changes are averaged after every pass.
 """
 
 from collections.abc import Iterator
@@ -28,6 +28,7 @@ MIN_PROBABILITY = 0.5
 _SLOT_BITS = 18
 # Every word that repeats the one before it has this slot for its 2-gram, whatever the word.
 _STUTTER_SLOT = 0
+_ROWS_PER_SHARE = 2_000
 _PASSES = 3
 _LEARNING_RATE = 2.0
 _CALIBRATION_FOLDS = 5
@@ -58,10 +59,11 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_
     with temporary_scratch(docs.sparkSession):
         sample = labelled_sample(docs, labels, "quality", max_rows)
         calibrates = F.crc32("text") % _CALIBRATION_FOLDS == 0
-        fitted = sample.where(~calibrates).sortWithinPartitions(F.xxhash64("text"))
+        fitted = sample.where(~calibrates).withColumn("order", F.xxhash64("text"))
         n_fitted, weights = fitted.count(), np.zeros(2**_SLOT_BITS, np.float32)
+        shares = fitted.withColumn("share", F.pmod("order", n_fitted // _ROWS_PER_SHARE + 1)).groupBy("share")
         for _ in range(_PASSES if n_fitted else 0):
-            changes = fitted.mapInArrow(partial(_descend, weights), "slot bigint, change double")
+            changes = shares.applyInArrow(lambda share: _descend(weights, share), "slot bigint, change double")
             mixed = changes.groupBy("slot").agg(F.sum("change").alias("change")).toArrow()
             weights[mixed["slot"].to_numpy()] += mixed["change"].to_numpy() / n_fitted
 
@@ -109,10 +111,10 @@ def _ngram_slots(texts: pa.Array, words: Words, hashes: np.ndarray) -> Iterator[
         yield (grams | length << 24) * np.uint32(0x9E3779B1) >> (32 - _SLOT_BITS), bounds
 
 
-def _descend(start: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One pass of AdaGrad over a task's rows. Returns the change of each weight, times the number of rows."""
-    weights, squares, n_rows = start.astype(np.float64), np.full(len(start), 1e-4), 0
-    for batch, texts in text_slices(batches):
+def _descend(start: np.ndarray, share: pa.Table) -> pa.Table:
+    """One pass of AdaGrad over a share's rows. Returns the change of each weight, times the number of rows."""
+    weights, squares = start.astype(np.float64), np.full(len(start), 1e-4)
+    for batch, texts in text_slices(share.sort_by("order").to_batches()):
         words = split_words(texts)
         kinds = list(_ngram_slots(texts, words, words.hashes()))
         for row, label in enumerate(batch["label"].to_pylist()):
@@ -122,9 +124,8 @@ def _descend(start: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             gradient = (sigmoid(weights[slots] @ values) - label) * values
             np.add.at(squares, slots, gradient**2)
             np.subtract.at(weights, slots, _LEARNING_RATE * gradient / np.sqrt(squares[slots]))
-        n_rows += batch.num_rows
     changed = np.flatnonzero(weights != start)
-    yield pa.record_batch({"slot": changed, "change": n_rows * (weights - start)[changed]})
+    return pa.table({"slot": changed, "change": share.num_rows * (weights - start)[changed]})
 
 
 def _margins(weights: np.ndarray, texts: pa.Array) -> tuple:
