@@ -1,7 +1,9 @@
 """A web page as the sequence of its leaf blocks of text, each described by its ancestors and by its text."""
 
+import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import accumulate
@@ -151,31 +153,46 @@ def read_blocks(html: str) -> list[Block]:
     reader = _LeafReader()
     reader.feed(html.removeprefix("\ufeff"))
     reader.close()
-    leaves = reader.leaves
-    _set_contexts(reader.elements, leaves)
-
-    unmarked = [place for place, leaf in enumerate(leaves) if "furniture" not in leaf.element.context]
-    title = next((place for place in unmarked if leaves[place].element.tag == "h1"), 0)
-    core = _core([leaves[place] for place in unmarked])
-    has_content = any("content" in leaves[place].element.context for place in unmarked)
-    longest = max(unmarked, key=lambda place: leaves[place].prose(), default=-1)
-
-    def standing(place: int, context: frozenset[str]) -> list[str]:
-        """Where a block lies in the page. Furniture gains nothing by lying amid the article."""
-        if "furniture" in context:
-            return []
-        return [
-            "in content" if "content" in context else "beside content" if has_content else "no content marked",
-            "before title" if place < title else "in core" if place in core else "beside core",
-            "alone" if len(unmarked) == 1 else "longest" if place == longest else "not longest",
+    _set_contexts(reader.elements, reader.leaves)
+    return [
+        Block(leaf.text, leaf.element.context | {"block", f"tag:{leaf.element.tag}", *standing, *_text_features(leaf)})
+        for leaf, standing in zip(reader.leaves, _standings(reader.leaves))
+    ]
+
+
+def _standings(leaves: list[_Leaf]) -> Iterator[list[str]]:
+    """Features of where each leaf lies in its page. One that the markup sets apart gains nothing from the others."""
+    unmarked = {place: leaf for place, leaf in enumerate(leaves) if "furniture" not in leaf.element.context}
+    content = _marked_content(unmarked)
+    eligible = content or unmarked
+    longest = max(eligible, key=lambda place: leaves[place].prose(), default=0)
+    regions = {"core": _core(list(eligible.values()))}
+    if titles := [place for place, leaf in eligible.items() if leaf.element.tag == "h1" and place <= longest]:
+        regions["titled part"] = range(titles[-1], leaves[titles[-1]].element.parent.end)
+
+    links = [0, *accumulate(leaf.linked_share > 0.5 for leaf in leaves)]
+    for place, leaf in enumerate(leaves):
+        if place not in eligible:
+            yield ["set apart"]
+            continue
+        parent = leaf.element.parent or leaf.element
+        yield [
+            "marked as content" if content else "nothing marked",
+            *(f"{'in' if place in region else 'beside'} {name}" for name, region in regions.items()),
+            "alone" if len(eligible) == 1 else "longest" if place == longest else "not longest",
+            f"linked siblings:{math.ceil(3 * (links[parent.end] - links[parent.first]) / (parent.end - parent.first))}",
         ]
 
-    def block(place: int, leaf: _Leaf) -> Block:
-        context = leaf.element.context
-        own = {"block", f"tag:{leaf.element.tag}", *standing(place, context), *_text_features(leaf)}
-        return Block(leaf.text, context - {"content"} | own)
 
-    return [block(place, leaf) for place, leaf in enumerate(leaves)]
+def _marked_content(leaves: dict[int, _Leaf]) -> dict[int, _Leaf]:
+    """The leaves in an ``article`` element, or else in one named as content, unless they are too slight to be it."""
+    total = sum(leaf.prose() for leaf in leaves.values())
+    for mark, least_share in (("under:article", 0.1), ("content", 0.25)):
+        marked = {place: leaf for place, leaf in leaves.items() if mark in leaf.element.context}
+        is_titled_article = mark == "under:article" and any(leaf.element.tag == "h1" for leaf in marked.values())
+        if is_titled_article or sum(leaf.prose() for leaf in marked.values()) > least_share * total:
+            return marked
+    return {}
 
 
 def _set_contexts(elements: list[_Element], leaves: list[_Leaf]) -> None:

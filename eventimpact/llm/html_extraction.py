@@ -24,7 +24,8 @@ def self_labelled_pages(pages: DataFrame, source_pages: int = SOURCE_PAGES, layo
     At most ``source_pages`` pages are drawn by a hash of ``page_id``. One that marks its article as such labels
     itself. Their prose is also set in ``layouts`` other layouts, so the model learns not to depend on such marks.
     """
-    drawn = pages.select("page_id", "html").orderBy(F.xxhash64("page_id")).limit(source_pages)
+    ids = [row.page_id for row in pages.select("page_id").orderBy(F.xxhash64("page_id")).take(source_pages)]
+    drawn = pages.where(F.col("page_id").isin(ids)).select("html").orderBy(F.xxhash64("html")).limit(source_pages)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labelled, words = [], []

@@ -20,6 +20,7 @@ class RandomLayout:
         self._manner = self._draw.choice(["tags", "tags", "names", "names", "none", "none"])
         self._clutter = self._draw.choice([0, 0.4, 1, 1, 1])
         self.main_blocks: list[str] = []
+        self._in_article = False
         before = self._some(header=0.7, notice=0.3, menu=0.9, advert=0.4, sidebar=0.3)
         middle = self._article() + self._some(sidebar=0.3, comments=0.5)
         if self._draw.random() < 0.5:
@@ -27,7 +28,7 @@ class RandomLayout:
         self.html = f"<body>{before}{middle}{self._some(sidebar=0.4, form=0.3, notice=0.2, footer=0.9)}</body>"
 
     def _article(self) -> str:
-        draw = self._draw
+        draw, self._in_article = self._draw, True
         paragraph = draw.choice(["p", "p", "p", "div"])
         title = self._main_block("h1", 2, 12) if draw.random() < 0.7 else ""
         parts = []
@@ -35,6 +36,7 @@ class RandomLayout:
             parts.append(self._main_block(paragraph, 1, draw.choice([6, 30, 60, 150])))
             parts.append(self._inset() if draw.random() < 0.3 else self._some(advert=0.1, sidebar=0.1))
         body = "".join(parts) + self._some(form=0.05, footer=0.1, comments=0.15)
+        self._in_article = False
         return self._content_box("article", title + (f"<div>{body}</div>" if draw.random() < 0.3 else body))
 
     def _inset(self) -> str:
@@ -58,8 +60,10 @@ class RandomLayout:
         return "".join(map(self._furniture, kinds))
 
     def _furniture(self, kind: str) -> str:
-        draw, is_marked = self._draw, self._manner != "none"
-        prose = draw.choice(["<p>{}</p>", "{}"]).format(self._text(4, 70 if is_marked else 15))
+        """A part around the article. Even a site that marks its parts may give some of them a name of its own."""
+        draw = self._draw
+        is_marked = self._manner != "none" and (self._in_article or draw.random() < 0.75)
+        prose = draw.choice(["<p>{}</p>", "{}"]).format(self._text(4, 15 if self._manner == "none" else 70))
         match kind:
             case "menu":
                 inner = self._links(2)
@@ -70,6 +74,8 @@ class RandomLayout:
             case "sidebar":
                 inner = draw.choice(["", f"<h3>{self._text(1, 3)}</h3>"]) + (prose if is_marked else "")
                 inner += self._links(9) if not is_marked or draw.random() < 0.5 else ""
+            case "comments" if self._manner != "none" and draw.random() < 0.5:
+                inner = "".join(f"<p>{self._text(3, 60)}.</p>" for _ in range(draw.randint(1, 4)))
             case "comments":
                 replies = (f'<div><a href="/">{self._text(1, 2)}</a><p>{self._text(3, 60)}</p></div>' for _ in range(3))
                 inner = "<h3>Comments</h3>" + "".join(replies)

@@ -35,6 +35,7 @@ PAGES = {
     '<title>T</title><article><p>caf&eacute;<br>&#x1F642; &lt;p&gt; a<script>"</p>"</script>b<!-- c --><![x]>': (
         "café 🙂 <p> ab"
     ),
+    f'<main><article><p>{PROSE}</article><div class="x7"><p>{REMARK}<p>{REMARK}</div></main>': PROSE,
     f"<nav>{LINKS}</nav><footer>{REMARK}</footer>": "",
     "<div>" * 5000 + f"<article>{f'<p>{PROSE}' * 5000}": " ".join([PROSE] * 5000),
     f"<p>{PROSE}</p>": PROSE,
