@@ -8,6 +8,7 @@ The sets that retain the same value in their sketches form an inverted list, and
 3. Long lists come from boilerplate. A set that is in so many of them that it might meet a partner in no other is
    *crowded*. The crowded sets are searched exactly, by the rarest shingles of their full sets (prefix and
    positional filtering: Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
+4. Where even the lists of rare shingles stay long and unconnected, ``set_blocks`` compares their sets in bulk.
 
 Every pair has to pass the estimate from its sketches, and becomes a link only by the exact similarity of its texts.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from eventimpact.llm.batches import map_texts
 from eventimpact.llm.corpus import measured
+from eventimpact.llm.set_blocks import connecting_links
 from eventimpact.llm.shingles import Similarity
 from eventimpact.operators.components import connected_components
 from eventimpact.operators.joins import join_in_buckets
@@ -53,7 +55,7 @@ def link_components(sets: DataFrame, texts: DataFrame, similarity: Similarity, s
 
     long = postings.where(F.col("length") > short_list)
     crowded = long.groupBy("node", "size").agg(F.count("*").alias("lists")).where(enough)
-    _link_crowded(graph, crowded.select("node"), similarity)
+    _link_crowded(graph, crowded.select("node"), similarity, short_list)
     return graph.components
 
 
@@ -115,7 +117,7 @@ def _pairs_of_lists(postings: DataFrame) -> DataFrame:
     )
 
 
-def _link_crowded(graph: _Graph, crowded: DataFrame, similarity: Similarity) -> None:
+def _link_crowded(graph: _Graph, crowded: DataFrame, similarity: Similarity, short_list: int) -> None:
     texts = graph.evidence.join(crowded, "node", "left_semi").select("node", "size", "text")
     full_sets = map_texts(texts, "shingles array<bigint>", lambda: similarity.shingle_lists).drop("text")
     full_sets = materialize(full_sets, "crowded-sets")
@@ -124,15 +126,16 @@ def _link_crowded(graph: _Graph, crowded: DataFrame, similarity: Similarity) ->
     postings = _open_postings(graph, _rare_postings(full_sets, similarity.percent))
     if postings.isEmpty():
         return
-    outsiders = "component != leader_component"
-    graph.try_pairs(postings.where(outsiders).selectExpr("node AS a", "leader AS b"))
+    graph.try_pairs(postings.where("component != leader_component").selectExpr("node AS a", "leader AS b"))
 
-    # Of an unconnected pair, one at least is not connected to the leader, so the leader's group is never squared.
     postings = _open_postings(graph, postings.select("value", "node", "size", "reach"))
-    others = postings.where(outsiders).selectExpr("value", "struct(node, size, reach, component) AS other")
-    possible = "component != other.component AND size <= other.reach AND other.size <= reach"
-    pairs = join_in_buckets(postings, others, ["value"], possible, how="inner", salt_hot=True)
-    graph.try_pairs(pairs.selectExpr("greatest(node, other.node) AS a", "least(node, other.node) AS b"))
+    pairs = _pairs_of_lists(postings.where(F.col("length") <= short_list))
+    long = postings.where(F.col("length") > short_list).selectExpr("node AS a", "leader AS b", "leader AS region")
+    if not long.isEmpty():
+        groups = connected_components(long.distinct()).toDF("node", "group")
+        grouped = materialize(graph.label(full_sets.join(groups, "node")), "grouped-sets")
+        pairs = pairs.union(connecting_links(grouped, similarity.percent, short_list))
+    graph.try_pairs(pairs)
 
 
 def _rare_postings(full_sets: DataFrame, percent: int) -> DataFrame:
@@ -155,10 +158,11 @@ def _open_postings(graph: _Graph, postings: DataFrame) -> DataFrame:
     lists = labelled.groupBy("value").agg(
         F.expr("max(struct(reach - size, node, component)) AS best"),
         F.expr("min(component) != max(component) AS is_open"),
+        F.count("*").alias("length"),
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
     )
     lists = lists.where("is_open").selectExpr(
-        "value", "least_size", "most_reach", "best.node AS leader", "best.component AS leader_component"
+        "value", "length", "least_size", "most_reach", "best.node AS leader", "best.component AS leader_component"
     )
     return _with_lists(labelled, lists, "size <= most_reach AND least_size <= reach")

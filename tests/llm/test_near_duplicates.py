@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from eventimpact.llm import set_blocks, similarity_graph
 from eventimpact.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from eventimpact.llm.shingles import Similarity
 from tests.llm.texts import ODD_TEXTS, by_id
@@ -54,6 +55,21 @@ def test_tangled_and_odd_texts_whichever_step_has_the_work(docs_of, width, perce
     assert found == brute_force(dict(enumerate(texts)), width, percent)
 
 
+def test_a_cloud_just_below_the_threshold_is_exact_without_listing_its_pairs(docs_of, monkeypatch):
+    draw, tried, try_pairs = random.Random(0), [], similarity_graph._Graph.try_pairs
+    edits = (draw.sample(range(150), 3) for _ in range(500))
+    texts = [" ".join(f"x{number}" if at in own else f"w{at}" for at in range(150)) for number, own in enumerate(edits)]
+
+    def counting(graph, pairs):
+        tried.append(pairs.distinct().count())
+        try_pairs(graph, pairs)
+
+    monkeypatch.setattr(similarity_graph._Graph, "try_pairs", counting)
+    monkeypatch.setattr(set_blocks, "BLOCK_SETS", 200)
+    assert groups(docs_of(texts), Similarity(3, 85)) == brute_force(dict(enumerate(texts)), 3, 85)
+    assert len(tried) == 4 and sum(tried) < 10 * len(texts)
+
+
 def test_the_threshold_itself_links_and_a_long_text_counts_to_its_end(docs_of):
     numbers = [str(number) for number in range(120_000)]
     letters = list("abcdefghijklmnopqrstuvw")
