@@ -68,7 +68,8 @@ def format_chats(
 
     A null ``text`` or ``role`` is empty, and a null ``conv_id`` is a conversation like any other. Rows without a
     ``turn`` come last. Ties go by role and then by text, except that floods of them, which are spread over several
-    parts, go by a hash first. Repeated rows are repeated turns. Other columns are ignored.
+    parts, go by a hash first. Repeated rows are repeated turns. Texts stay whole, other columns are ignored, and an
+    empty table gives no rows.
     """
     rows = _with_places(turns, turns_per_part)
     in_order = ["unnumbered", "turn", "role"]

@@ -55,7 +55,8 @@ def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
     """Add ``text``: the blocks of the whole ``html`` that ``model`` takes for the article, joined by one space.
 
     Character references are decoded, and each run of white space becomes one space. A null or empty page, or one
-    without an article, has the empty text. Every row is kept, repeats included, and so is every other column.
+    without an article, has the empty text. Every row is kept, repeats included, and so is every column but an
+    earlier ``text``. An empty table gives no rows.
     """
 
     def main_text(html: str) -> str:

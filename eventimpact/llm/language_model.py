@@ -89,7 +89,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, frequent_words: int =
     among the ``train_tokens``. ``base_score`` is the log10 probability under their counts with a half added to each,
     and ``score`` that under the subword model. ``frequent_words`` bounds what tasks hold, and changes no result.
 
-    A null or empty text is the end alone. Rows with a null or repeated id are each scored. Other columns are ignored.
+    A null or empty text is the end alone. Rows with a null or repeated id are each scored. Texts count to
+    their end, other columns are ignored, and an empty table gives no rows.
     """
     frequent, n_words, n_distinct = _frequent_words(model.word_counts, frequent_words)
     lattice = Lattice(model.pieces, model.log_probabilities)

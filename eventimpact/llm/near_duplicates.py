@@ -19,7 +19,7 @@ def near_duplicate_groups(
     The component is the smallest id that links lead to, the document's own included, and that document is kept.
     A null or empty text is linked with nothing. Rows without an id are left out. An id that is on several rows
     (``n_rows``) stands for its text with most shingles, of equal ones that with the greatest ``text_hash``.
-    Other columns are ignored.
+    Texts count to their end, other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.selectExpr("bigint(doc_id) AS node", "xxhash64(text) AS text_hash", "text").where("node IS NOT NULL")
     return materialize_steps(docs.sparkSession, lambda: _groups(texts, similarity, short_list), "near-duplicates")

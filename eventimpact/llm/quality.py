@@ -80,7 +80,7 @@ def judge_quality(docs: DataFrame, model: QualityModel, min_probability: float =
     20% repeated ones. It is kept if it passes them and reaches ``min_probability``.
 
     Null and empty texts have no words and fail. Every row is returned, repeats included, with every column that
-    is not named like a new one.
+    is not named like a new one. An empty table gives no rows.
     """
 
     def judge(texts: pa.Array) -> tuple:

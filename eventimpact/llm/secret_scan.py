@@ -19,7 +19,8 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     (24 or more hex digits) and ``opaque`` (encoded content that expands like a decompression bomb). Positions count
     code points from 0, and ends are exclusive. A plain secret has no layers. Spans may overlap.
 
-    Null and empty texts have no secrets. Every row is kept, repeats included, and so is every other column.
+    Null and empty texts have no secrets. Every row is kept, repeats included, and so is every column but
+    an earlier ``secrets``. An empty table gives no rows.
     """
     added = "secrets array<struct<kind: string, start: int, end: int, layers: array<string>>>"
     return map_texts(docs, added, lambda: lambda texts: (_findings(texts),))

@@ -59,7 +59,8 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel(), column: str = "score") -> DataFrame:
     """Add ``column``, the probability that the whole ``text`` is toxic, in place of any column of that name.
 
-    Null and empty texts score like all others without abuse. Every row is returned, repeats included.
+    Null and empty texts score like all others without abuse. Every row is returned, repeats included, so an
+    empty table gives none.
     """
     grammar, weights = AbuseGrammar(model.lexicon), np.array(model.weights)
     return map_texts(docs, f"{column} double", lambda: lambda texts: (sigmoid(_evidence(grammar, texts) @ weights),))
