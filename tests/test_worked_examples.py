@@ -1,12 +1,14 @@
 """Queries on a few made-up rows, with results that were worked out by hand and not by other code."""
 
+import hashlib
 from datetime import date
 
 import pytest
 
 from eventimpact.catalog import all_queries
+from eventimpact.sources.feeds import TRAFFIC_FEED
 from tests.comparison import assert_rows
-from tests.made_up import clock, rain, traffic, write_tables
+from tests.made_up import clock, document, file_lines, rain, traffic, write_tables
 
 
 @pytest.fixture
@@ -126,3 +128,115 @@ def test_the_daily_panel_has_no_gaps(run):
     found = run("daily_city_panel", [traffic("1:00"), traffic("49:00", type="Event")], [rain("23:00", "26:30")])
     expected = [(date(2020, 1, 1), 1, 1, 1.0), (date(2020, 1, 2), 0, 0, 2.5), (date(2020, 1, 3), 1, 0, 0.0)]
     assert_rows(found.select("event_date", "event_count", "accidents", "rain_hours"), expected)
+
+
+def test_only_known_types_with_a_body_count_as_stored(run):
+    bodies = ['{"n": 1}', '{"n": 2}', "{}", "[1]", '{"n"', None]
+    batch = [*(document(n, "analyze_city", body) for n, body in enumerate(bodies)), document(9, "Analyze_City")]
+    assert_rows(run("stored_counts", incoming_documents=batch), [("city_analysis", 2), ("total", 2)])
+
+
+def test_drift_follows_the_store_order_and_skips_missing_effects(run):
+    body = '{"traffic_type_analysis": {"Accident": {"severity_difference": %s}}}'
+    place = {"collection": "traffic_weather_analysis", "city": "Aville"}
+    effects = {3: 0.25, 1: 0.5, 2: -1, 4: "null"}
+    stored = [document(n, "analyze_city", body % effect, **place) for n, effect in effects.items()]
+    assert_rows(run("stored_report_drift", stored_documents=stored), [("Aville", "Accident", 3, 0.5, 0.25, True)])
+
+
+def test_one_file_widens_a_column_for_its_whole_source(run):
+    files = {"a": ["1,,2", "2,,"], "b": ["3000000000,,2.5"], "c": []}
+    lines = [line for name, records in files.items() for line in file_lines(TRAFFIC_FEED, records, name)]
+    found = run("csv_inferred_types", traffic_lines=lines).where("column_no IN (1, 3)")
+    ids = [("a", 1, "int", "bigint"), ("b", 1, "bigint", "bigint"), ("c", 1, "string", "bigint")]
+    severities = [("a", 3, "int", "double"), ("b", 3, "double", "double"), ("c", 3, "string", "double")]
+    assert_rows(found.drop("source", "column_name"), ids + severities)
+
+
+def test_the_usual_spelling_has_most_rows_in_both_tables(run):
+    rows = [traffic("1:00", city=name) for name in ("Café", "CAFÉ ", "Cafe")]
+    found = run("city_spelling_variants", rows, [rain("1:00", "2:00", city="Café")])
+    assert_rows(found, [("Café", "Café", 1, 1), ("CAFÉ ", "Café", 1, 0)])
+
+
+def test_fanout_counts_pairs_across_states(run):
+    weather = [rain("9:00", "11:00", state=state) for state in ("S1", "S2", None)]
+    found = run("join_fanout_audit", [traffic("10:00"), traffic("12:00"), traffic("10:00", city=None)], weather)
+    assert_rows(found, [("Aville", 2, 1, 4, 3, 1, 2.0), (None, 1, 0, 1, 0, 0, 1.0)])
+
+
+def test_the_strongest_rain_interrupts_a_weaker_one(run):
+    weather = [rain("20:00", "24:00"), rain("24:00", "30:00"), rain("25:00", "26:00", severity="Heavy")]
+    expected = [("20:00", "25:00", 1), ("25:00", "26:00", 3), ("26:00", "30:00", 1)]
+    found = run("rain_intensity_timeline", weather_rows=weather).drop("city")
+    assert_rows(found, [(clock(start), clock(end), code) for start, end, code in expected])
+
+
+def test_the_rollup_keeps_namesakes_apart_and_pools_their_rows(run):
+    rows = [*events("10:00", [4]), *events("10:00", [0, 0], state="S2")]
+    found = run("city_state_rollup", rows, [rain("9:00", "11:00")]).where("level != 'city'").drop("city", "type")
+    by_state = [("state", "S1", 0, None, 1, 4.0, None), ("state", "S2", 2, 0.0, 0, None, None)]
+    assert_rows(found, [*by_state, ("all", None, 2, 0.0, 1, 4.0, 4.0)])
+
+
+def test_welchs_test_of_two_pairs(run):
+    rows = [*events("10:00", [2, 4]), *events("12:00", [0, 2, None])]
+    found = run("severity_difference_test", rows, [rain("9:00", "11:00")] * 2)
+    assert_rows(found, [("Aville", "Accident", 2, 2, 2.0, 2**0.5, 2**0.5, 2.0)])
+
+
+def test_chi_square_includes_the_empty_cell(run):
+    rows = [*events("10:00", [4, 4]), *events("12:00", [1, 4]), *events("12:00", [1], type="Event")]
+    found = run("severity_intensity_association", rows, [rain("9:00", "11:00")])
+    assert_rows(found, [("Accident", 4, 4 / 3, 1, 3**-0.5), ("Event", 1, 0.0, 0, None)])
+
+
+def test_a_shift_in_the_mix_of_types_is_no_effect(run):
+    accidents = [*events("10:00", [4, 4, 4]), *events("12:00", [4])]
+    others = [*events("10:00", [0], type="Event"), *events("12:00", [0, 0, 0], type="Event")]
+    assert_rows(run("mix_adjusted_difference", accidents + others, [rain("9:00", "11:00")]), [("Aville", 2, 2.0, 0.0)])
+
+
+def test_streets_rank_by_wet_accidents_and_then_by_name(run):
+    rows = [*(traffic("10:00", street=name) for name in "zzfedcb"), *(traffic("12:00", street=name) for name in "ab")]
+    weather = [rain("9:00", "11:00")]
+    ranked = run("rain_accident_streets", rows, weather).select("street", "street_rank", "wet_share")
+    assert_rows(ranked, [("z", 1, 1.0), ("b", 2, 0.5), ("c", 3, 1.0), ("d", 4, 1.0), ("e", 5, 1.0)])
+    frequent = run("frequent_rain_streets", rows, weather).drop("city")
+    assert_rows(frequent, [("z", 2, 7), *((name, 1, 7) for name in "bcdef")])
+
+
+def test_the_sample_takes_the_fifty_smallest_digests_of_a_stratum(run):
+    rows = [*(traffic("12:00", event_id=n) for n in range(75)), traffic("10:00", event_id=99)]
+    drawn = sorted(range(75), key=lambda n: hashlib.sha256(str(n).encode()).digest())[:50]
+    found = run("stratified_traffic_sample", rows, [rain("9:00", "11:00")]).select("event_id", "weight")
+    assert_rows(found, [(99, 1.0), *((n, 1.5) for n in drawn)])
+
+
+def test_a_storm_is_chained_through_neighbours_but_not_by_a_stuck_sensor(run):
+    showers = [("1:00", "2:00", 40.1), ("2:00", "3:00", 40.3), ("3:00", "4:00", 40.6), ("5:00", "6:00", 40.6)]
+    weather = [
+        rain(start, end, event_id=n, station_id=n, lat=lat, lng=-74.0)
+        for n, (start, end, lat) in enumerate([*showers, ("0:00", "25:00", 40.6)])
+    ]
+    expected = [(0, clock("1:00"), clock("4:00"), 3, 3, 1), (3, clock("5:00"), clock("6:00"), 1, 1, 1)]
+    assert_rows(run("storm_systems", weather_rows=weather), expected)
+
+
+def test_dense_cells_that_share_a_corner_are_one_zone(run):
+    spots = [("10:00", 1.005)] * 3 + [("12:00", 1.015)] * 3 + [("12:00", 1.025)] * 2 + [("12:00", 1.035)] * 3
+    found = run("accident_zones", [traffic(start, lat=at, lng=at) for start, at in spots], [rain("9:00", "11:00")])
+    assert_rows(found, [(100, 100, 2, 6, 3), (103, 103, 1, 3, 0)])
+
+
+def test_a_late_report_of_older_rain_leaves_a_station_its_newer_weather(run):
+    fog = rain("10:00", None, event_id=1, station_id=7, type="Fog")
+    found = run("stream_station_conditions", [], [fog, rain("8:00", "9:00", station_id=7, reported_at=clock("99:00"))])
+    assert_rows(found, [(7, 1, "Fog", "Light", clock("10:00"), None, clock("9:00"))])
+
+
+def test_streamed_files_keep_repeats_and_records_without_a_state(run):
+    record = "T-1,Accident,3,,2020-01-01 10:00:00,,,Aville,S1"
+    lines = [*file_lines(TRAFFIC_FEED, [record, " "], "a"), *file_lines(TRAFFIC_FEED, [record, "T-2,Event,high"], "b")]
+    expected = [("S1", 2, 6, clock("10:00"), clock("10:00")), (None, 1, None, None, None)]
+    assert_rows(run("stream_land_traffic_csv", traffic_lines=lines), expected)
