@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 TextFunction = Callable[[pa.Array], Sequence]
 
 
@@ -24,7 +26,13 @@ def map_texts(
 
     Every task calls ``start_task`` once. The function that it returns gets slices of ``column``, in which
     nulls are empty, and returns one array or list per added column.
+
+    Unless the session has set the size of Arrow batches, it is set to fit a slice. Spark's default of 64 MiB
+    would be held outside the heap twice over for every running task.
     """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 3 * SLICE_BYTES // 4)
     fields = StructType.fromDDL(added).fields
     names, types = [field.name for field in fields], [to_arrow_type(field.dataType) for field in fields]
     source = rows.drop(*names).withColumn(column, F.col(column).cast(kind))
@@ -50,6 +58,7 @@ def text_slices(
         cuts = [*np.flatnonzero(np.diff(ends // limit, prepend=-1)), len(ends)]
         for start, end in zip(cuts, cuts[1:]):
             yield batch[start:end], values[start:end]
+            pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

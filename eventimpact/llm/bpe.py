@@ -40,16 +40,20 @@ class BytePairCodec:
         spellings = {number: _bytes_of(token) for token, number in (vocabulary | self._special).items()}
         self._spellings = pa.array([spellings.get(number, b"") for number in range(max(spellings) + 1)])
 
-    def encode(self, docs: DataFrame, packed: bool = False) -> DataFrame:
+    def encode(self, docs: DataFrame, packed: bool = False, decode_back: bool = False) -> DataFrame:
         """Add the ``token_ids`` of each row's whole ``text``, and ``n_tokens``.
 
         The ids are an array, or with ``packed`` one binary value of little-endian unsigned 32-bit integers.
+        ``decode_back`` adds what ``decode`` would, without a second Python process per task.
+
         Null and empty texts have no ids. Every row is kept, repeats included, and so is every column
         that is not named like a new one.
         """
         added = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
+        spellings = self._spellings if decode_back else None
         memory = phrase_memory(docs.sparkSession)
-        return map_texts(docs, added, partial(_start_encoding, self._rules, self._special, memory, packed))
+        start = partial(_start_encoding, self._rules, self._special, memory, packed, spellings)
+        return map_texts(docs, f"{added}, decoded string" if decode_back else added, start)
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add ``decoded``, the text of ``token_ids`` in either form.
@@ -80,7 +84,9 @@ def _bytes_of(token: str) -> bytes:
     return bytes(map(_BYTE_OF_SYMBOL.get, token)) if set(token) <= _BYTE_OF_SYMBOL.keys() else token.encode()
 
 
-def _start_encoding(rules: MergeRules, special: dict[str, int], memory: Broadcast, packed: bool) -> TextFunction:
+def _start_encoding(
+    rules: MergeRules, special: dict[str, int], memory: Broadcast, packed: bool, spellings: pa.Array | None
+) -> TextFunction:
     trie, split = TrieEncoder(rules), ByteLevel(add_prefix_space=False).pre_tokenize_str
     any_special = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True))) or '(?!)'})")
     special_ids = {number: number.to_bytes(4, "little") for number in special.values()}
@@ -100,7 +106,8 @@ def _start_encoding(rules: MergeRules, special: dict[str, int], memory: Broadcas
     def encode(texts: pa.Array) -> tuple:
         encoded = encode_by_phrase(memory, encode_phrases, texts)
         ids, bounds = unpack_ids(encoded)
-        return encoded if packed else as_lists(ids.view("<i4"), bounds), bounds[1:] - bounds[:-1]
+        decoded = () if spellings is None else _spell(spellings, encoded)
+        return encoded if packed else as_lists(ids.view("<i4"), bounds), bounds[1:] - bounds[:-1], *decoded
 
     return encode
 

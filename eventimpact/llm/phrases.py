@@ -3,17 +3,20 @@
 import os
 import string
 from collections.abc import Callable, Iterable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from eventimpact.llm.batches import Words, cut_bytes, flat_bytes, places_in
 
 ID_TYPE = np.dtype("<u4")
-MEMORY_BYTES = 48 * 2**20
+MEMORY_BYTES = 56 * 2**20
 
+_PHRASES_PER_CALL = 1024
 _NOTHING_KNOWN = pa.record_batch({"phrase": pa.array([], pa.large_string()), "ids": pa.array([], pa.large_binary())})
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
@@ -54,9 +57,14 @@ def encode_by_phrase(memory: Broadcast, encode: Callable[[list[str]], Iterable[b
     phrases = split_phrases(texts)
     entries = places_in(known["phrase"], phrases.distinct)
 
-    new = phrases.distinct.filter(entries < 0)
-    entries[entries < 0] = len(known) + np.arange(len(new))
-    new_ids = pa.array(encode(new.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+    # In sorted order, phrases with the same beginning are encoded in the same call.
+    unknown = np.flatnonzero(entries < 0)
+    unknown = unknown[pc.sort_indices(phrases.distinct.take(unknown)).to_numpy()]
+    entries[unknown] = len(known) + np.arange(len(unknown))
+    new = phrases.distinct.take(unknown)
+    calls = (new[first : first + _PHRASES_PER_CALL] for first in range(0, len(new), _PHRASES_PER_CALL))
+    encoded = (encode(some.to_numpy(zero_copy_only=False).tolist()) for some in calls)
+    new_ids = pa.array(chain.from_iterable(encoded), pa.large_binary())
     known = pa.concat_batches([known, pa.record_batch([new, new_ids], schema=known.schema)])
     memory.value["known"] = known if known.nbytes <= MEMORY_BYTES else _NOTHING_KNOWN
 

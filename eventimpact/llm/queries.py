@@ -96,7 +96,7 @@ def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of byte-level BPE tokens, with digests of the ids and of the text decoded from them."""
     codec = BytePairCodec(tokenizer_file(BYTE_LEVEL_TOKENIZER))
-    return codec.decode(codec.encode(_texts(spark, sf_dir), packed=True).drop("text")).selectExpr(
+    return codec.encode(_texts(spark, sf_dir), packed=True, decode_back=True).selectExpr(
         "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 

@@ -36,7 +36,6 @@ _MAGIC = int.from_bytes(b"S8B-IDS1", "little")
 _END_MARK = "S8B-END\n"
 _HEADER_WORDS = 6
 _MANIFEST = "_manifest.json"
-_PHRASES_PER_CALL = 256
 
 
 def write_token_files(
@@ -104,12 +103,10 @@ def _start_tokenizing(tokenizer_json: str, memory: Broadcast, whole_texts: bool)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_each(phrases: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(phrases), _PHRASES_PER_CALL):
-            some = phrases[first : first + _PHRASES_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            yield from pack_ids(np.array(encoding.ids, ID_TYPE), bounds_of(sizes)).to_numpy(zero_copy_only=False)
+    def encode_each(phrases: list[str]) -> np.ndarray:
+        encoding = tokenizer.encode(phrases, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(phrases))
+        return pack_ids(np.array(encoding.ids, ID_TYPE), bounds_of(sizes)).to_numpy(zero_copy_only=False)
 
     if whole_texts:
         return lambda texts: pa.array(encode_each(texts.to_pylist()), pa.large_binary())
