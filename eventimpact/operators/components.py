@@ -22,8 +22,10 @@ EDGES_PER_TASK = 2_000_000
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label every ``node`` of the edges ``a``-``b`` with its ``component``, the smallest node connected to it.
 
-    ``region`` should be equal for edges that lie close together. It affects speed only.
+    A ``region``, if the edges have one, should be equal for those that lie close together. It affects speed only.
     """
+    if "region" not in edges.columns:
+        return _solve(edges, edges_per_task, seed=0)
     nearby = edges.hint("rebalance", "region").sortWithinPartitions("region")
     local = materialize(_solve_in_tasks(nearby, edges_per_task), "local-components")
     labels = local.groupBy("node").agg(F.min("component").alias("component"))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from eventimpact.functions.formatting import pad_right, rounded_percent, rounded_ratio
 from eventimpact.reports.severity import IMPACT_BANDS, direction
 from eventimpact.reports.tally import INTENSITIES, RAIN_BANDS, mean_severity
-from eventimpact.scope import in_cities
 
 NO_DATA = "No data"
 _TYPE_HEADING = "Traffic Type"
