@@ -21,7 +21,7 @@ WINDOW_WORDS = 13
 GRAM_WORDS = 7
 CONTAMINATED_PERCENT = 5
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[0-9A-Za-z\x80-\x{10FFFF}]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _BITMAP_WORDS = 2**20
 _POSITION_BITS = 31
@@ -42,7 +42,8 @@ def benchmark_overlap(
     Other columns are ignored, and an empty benchmark hits nothing.
     """
     hits = _hits(docs, benchmark, window_words).drop("n_words")
-    lengths = docs.select(_row_key().alias("row"), F.size(_words()).cast("bigint").alias("n_words"))
+    n_words = F.regexp_count(_text(), F.lit(_WORD)).cast("bigint")
+    lengths = docs.select(_row_key().alias("row"), n_words.alias("n_words"))
     return (
         lengths.join(hits, "row", "left")
         .selectExpr(
@@ -77,11 +78,12 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame
     words = docs.select(_row_key().alias("row"), _computed_once(_words()).alias("words"))
     extended = reduce(DataFrame.union, (_extended_hits(words, tier, stretch) for stretch, tier in tiers.items()))
     occurrences = extended.join(measured(windows.select("passage", "item_id")), "passage")
+    covered = F.flatten(F.transform("spans", lambda span: F.sequence(span.start, span.end - 1)))
     return (
         occurrences.groupBy("row", "n_words")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.collect_set("span").alias("spans"))
-        .withColumn("spans", _merged(F.sort_array("spans")))
-        .withColumn("n_hit", F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)"))
+        .withColumn("hit", _computed_once(F.sort_array(F.array_distinct(covered))))
+        .select("row", "n_words", F.size("hit").cast("bigint").alias("n_hit"), "item_ids", _runs("hit").alias("spans"))
     )
 
 
@@ -160,16 +162,16 @@ def _possibly_among(fingerprints: DataFrame, anchors: DataFrame) -> DataFrame:
     return fingerprints.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
-def _merged(spans: Column) -> Column:
-    """Sorted spans, with those that overlap or touch joined."""
+def _runs(positions: str) -> Column:
+    """The spans of the runs of consecutive numbers in a sorted array."""
 
-    def add(runs: Column, span: Column) -> Column:
-        last = F.try_element_at(runs, F.lit(-1))
-        longer = last.withField("end", F.greatest(last.end, span.end))
-        joined = F.array_append(F.slice(runs, 1, F.size(runs) - 1), longer)
-        return F.when(span.start <= last.end, joined).otherwise(F.array_append(runs, span))
+    def without_neighbour(step: int) -> Column:
+        return F.filter(positions, lambda position, i: ~F.get(positions, i + step).eqNullSafe(position + step))
 
-    return F.aggregate(spans, F.array().cast("array<struct<start: int, end: int>>"), add)
+    def span(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("start"), (last + 1).alias("end"))
+
+    return F.zip_with(without_neighbour(-1), without_neighbour(1), span)
 
 
 def _computed_once(value: Column) -> Column:
@@ -177,9 +179,16 @@ def _computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
 def _words() -> Column:
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return F.regexp_extract_all(F.translate(text, _CAPITALS, _CAPITALS.lower()), F.lit(_WORD), 0)
+    """``lower`` is much faster than ``translate``, but may be used only where it can change nothing but A-Z."""
+    text = _text()
+    is_ascii = F.octet_length(text) == F.length(text)
+    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _CAPITALS.lower()))
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
 def _row_key() -> Column:
