@@ -41,7 +41,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids`` and ``n_tokens``, and whether the ids decode to its text."""
     codec = BytePairCodec(tokenizer_file(BYTE_LEVEL_TOKENIZER))
-    decoded = codec.decode(codec.encode(docs.select("doc_id", "text")))
+    decoded = codec.encode(docs.select("doc_id", "text"), decode_back=True)
     return decoded.selectExpr("doc_id", "token_ids", "n_tokens", "decoded = coalesce(text, '') AS decodes_back")
 
 
