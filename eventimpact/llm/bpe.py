@@ -18,6 +18,9 @@ from eventimpact.llm.batches import TextFunction, as_lists, bounds_of, cut_bytes
 from eventimpact.llm.bpe_trie import MergeRules, TrieEncoder
 from eventimpact.llm.phrases import encode_by_phrase, phrase_memory, unpack_ids
 
+# Small, since a worker also holds the merge rules and the trie as Python objects.
+_PHRASE_MEMORY_BYTES = 24 * 2**20
+
 # Byte-level vocabularies spell these bytes as themselves, and the others as the characters from U+0100 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_SYMBOL = {chr(byte): byte for byte in _VISIBLE_BYTES} | {
@@ -51,7 +54,7 @@ class BytePairCodec:
         """
         added = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
         spellings = self._spellings if decode_back else None
-        memory = phrase_memory(docs.sparkSession)
+        memory = phrase_memory(docs.sparkSession, _PHRASE_MEMORY_BYTES)
         start = partial(_start_encoding, self._rules, self._special, memory, packed, spellings)
         return map_texts(docs, f"{added}, decoded string" if decode_back else added, start)
 

@@ -10,7 +10,7 @@ from array import array
 from collections.abc import Iterable, Mapping
 
 _WORD_END = ""
-_MAX_REMEMBERED_PAIRS = 500_000
+_MAX_REMEMBERED_PAIRS = 200_000
 
 
 class MergeRules:

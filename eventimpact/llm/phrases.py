@@ -46,9 +46,9 @@ def split_phrases(texts: pa.Array) -> Words:
     return Words.of(cut_bytes(data, cuts).view(pa.large_string()), np.searchsorted(cuts, bounds))
 
 
-def phrase_memory(spark: SparkSession) -> Broadcast:
+def phrase_memory(spark: SparkSession, limit_bytes: int = MEMORY_BYTES) -> Broadcast:
     """An empty memory of encoded phrases. Each Python worker fills its own copy and keeps it from task to task."""
-    return spark.sparkContext.broadcast({})
+    return spark.sparkContext.broadcast({"limit_bytes": limit_bytes})
 
 
 def encode_by_phrase(memory: Broadcast, encode: Callable[[list[str]], Iterable[bytes]], texts: pa.Array) -> pa.Array:
@@ -66,7 +66,7 @@ def encode_by_phrase(memory: Broadcast, encode: Callable[[list[str]], Iterable[b
     encoded = (encode(some.to_numpy(zero_copy_only=False).tolist()) for some in calls)
     new_ids = pa.array(chain.from_iterable(encoded), pa.large_binary())
     known = pa.concat_batches([known, pa.record_batch([new, new_ids], schema=known.schema)])
-    memory.value["known"] = known if known.nbytes <= MEMORY_BYTES else _NOTHING_KNOWN
+    memory.value["known"] = known if known.nbytes <= memory.value["limit_bytes"] else _NOTHING_KNOWN
 
     data, bounds = flat_bytes(known["ids"].take(entries).take(phrases.codes))
     return cut_bytes(data, bounds[phrases.bounds])
