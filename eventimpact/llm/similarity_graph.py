@@ -79,7 +79,7 @@ class _Graph:
         may_link = self._similarity.may_link(F.col("sketch_a"), F.col("sketch_b"))
         likely = materialize(self._with("sketch", pairs).where(may_link).select("a", "b"), "likely-pairs")
         links = self._with("text", likely).mapInArrow(partial(_confirm, self._similarity), "a bigint, b bigint")
-        edges = links.union(self.components.where("node != component")).withColumn("region", F.col("b"))
+        edges = links.union(self.components.where("node != component"))
         self.components = materialize(connected_components(edges), "linked-sets")
 
     def _with(self, column: str, pairs: DataFrame) -> DataFrame:
@@ -130,9 +130,9 @@ def _link_crowded(graph: _Graph, crowded: DataFrame, similarity: Similarity, sho
 
     postings = _open_postings(graph, postings.select("value", "node", "size", "reach"))
     pairs = _pairs_of_lists(postings.where(F.col("length") <= short_list))
-    long = postings.where(F.col("length") > short_list).selectExpr("node AS a", "leader AS b", "leader AS region")
+    long = postings.where(F.col("length") > short_list).selectExpr("node AS a", "leader AS b")
     if not long.isEmpty():
-        groups = connected_components(long.distinct()).toDF("node", "group")
+        groups = connected_components(long).toDF("node", "group")
         grouped = materialize(graph.label(full_sets.join(groups, "node")), "grouped-sets")
         pairs = pairs.union(connecting_links(grouped, similarity.percent, short_list))
     graph.try_pairs(pairs)
