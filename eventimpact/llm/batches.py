@@ -58,7 +58,8 @@ def text_slices(
         cuts = [*np.flatnonzero(np.diff(ends // limit, prepend=-1)), len(ends)]
         for start, end in zip(cuts, cuts[1:]):
             yield batch[start:end], values[start:end]
-            pa.default_memory_pool().release_unused()
+    # Workers outlive their tasks, and an idle one should not sit on the memory of its last.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -23,14 +23,15 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from eventimpact.llm import simple8b
-from eventimpact.llm.batches import as_lists, bounds_of, text_slices
-from eventimpact.llm.phrases import ID_TYPE, encode_by_phrase, pack_ids, phrase_memory, unpack_ids
+from eventimpact.llm.batches import as_lists, text_slices
+from eventimpact.llm.bulk_tokenizer import BulkTokenizer
+from eventimpact.llm.phrases import encode_by_phrase, pack_ids, phrase_memory, unpack_ids
 from eventimpact.sources import files
 
-FRAMES_PER_FILE = 8
+FRAME_TEXT_BYTES = 6 * 2**20
+FRAMES_PER_FILE = 6
 
 _MAGIC = int.from_bytes(b"S8B-IDS1", "little")
 _END_MARK = "S8B-END\n"
@@ -99,18 +100,12 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 
 
 def _start_tokenizing(tokenizer_json: str, memory: Broadcast, whole_texts: bool) -> Callable[[pa.Array], pa.Array]:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_each(phrases: list[str]) -> np.ndarray:
-        encoding = tokenizer.encode(phrases, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(phrases))
-        return pack_ids(np.array(encoding.ids, ID_TYPE), bounds_of(sizes)).to_numpy(zero_copy_only=False)
-
+    if "tokenizer" not in memory.value:
+        memory.value["tokenizer"] = BulkTokenizer(tokenizer_json)
+    tokenizer = memory.value["tokenizer"]
     if whole_texts:
-        return lambda texts: pa.array(encode_each(texts.to_pylist()), pa.large_binary())
-    return partial(encode_by_phrase, memory, encode_each)
+        return lambda texts: pa.array(tokenizer.encode(texts.to_pylist()), pa.large_binary())
+    return partial(encode_by_phrase, memory, tokenizer.encode)
 
 
 def _write_frames(
@@ -119,7 +114,7 @@ def _write_frames(
     """A row for each frame of the shard, and then one without a frame that has the shard's number of tokens."""
     schema = pa.schema({"frame": pa.binary(), "shard": pa.int32(), "shard_tokens": pa.int64()})
     shard, position, tokenize = TaskContext.get().partitionId(), 0, None
-    for batch, texts in text_slices(batches):
+    for batch, texts in text_slices(batches, limit=FRAME_TEXT_BYTES):
         tokenize = tokenize or start_tokenizing()
         ids, bounds = unpack_ids(tokenize(texts))
         stream = simple8b.encode(np.insert(ids, bounds[1:], end_id))

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException, PythonException
 from tokenizers import Tokenizer
 
 from eventimpact.llm import queries, simple8b
+from eventimpact.llm.bulk_tokenizer import BulkTokenizer
 from eventimpact.llm.phrases import tokenizer_file
 from eventimpact.llm.token_files import read_token_files, write_token_files
 from eventimpact.session import session_settings
@@ -37,6 +38,13 @@ def test_a_wide_id_escapes_instead_of_thinning_out_its_word():
     assert (n_ids, n_words, n_escapes) == (20, 1, 1)
 
 
+@pytest.mark.parametrize("texts", [[], ["."], [" Plain", " wörter", ",", " "], [" plain", " x²y", " last"]])
+def test_words_keep_their_own_ids_even_if_the_tokenizer_splits_one(texts):
+    library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in BulkTokenizer(library.to_str()).encode(texts)]
+    assert found == [library.encode(text).ids for text in texts]
+
+
 @pytest.mark.parametrize(
     "name, whole", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", False), ("word_bpe_49k.json", True)]
 )
