@@ -1,7 +1,7 @@
 """A linear-chain conditional random field with two labels (Lafferty, McCallum and Pereira, 2001)."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 
@@ -9,31 +9,39 @@ from eventimpact.llm.fitting import minimize
 
 Features = Collection[str]
 
+# A feature whose name begins with this describes how an item is joined to the one before it.
+BOND = "bond:"
+
 
 @dataclass(frozen=True)
 class ChainCrf:
-    """What each feature adds to the score of label 1, and the score of each step from one label to the next."""
+    """What each feature adds to the score of label 1, and the score of each step from one label to the next.
+
+    ``bonds`` has what a feature adds to the step into its item if that keeps the label of the item before.
+    """
 
     weights: dict[str, float]
     transitions: list[list[float]]
+    bonds: dict[str, float] = field(default_factory=dict)
 
     def decode(self, items: Sequence[Features]) -> list[bool]:
         """The most probable labels of a sequence, by the Viterbi recursion."""
         if not items:
             return []
-        first, *gains = (sum(self.weights.get(name, 0.0) for name in features) for features in items)
         (stay_off, turn_on), (turn_off, stay_on) = self.transitions
-        off, on, came_from_on = 0.0, first, []
-        for gain in gains:
-            came_from_on.append((on + turn_off > off + stay_off, on + stay_on > off + turn_on))
-            off, on = max(off + stay_off, on + turn_off), max(off + turn_on, on + stay_on) + gain
+        off, on, came_from_on = 0.0, _total(self.weights, items[0]), []
+        for features in items[1:]:
+            bond = _total(self.bonds, features)
+            to_off, to_on = (off + stay_off + bond, on + turn_off), (off + turn_on, on + stay_on + bond)
+            came_from_on.append((to_off[1] > to_off[0], to_on[1] > to_on[0]))
+            off, on = max(to_off), max(to_on) + _total(self.weights, features)
         labels = [on > off]
         for choices in reversed(came_from_on):
             labels.append(choices[labels[-1]])
         return labels[::-1]
 
 
-def fit_crf(sequences: Sequence[tuple[Sequence[Features], Sequence[bool]]], ridge: float = 0.1) -> ChainCrf:
+def fit_crf(sequences: Sequence[tuple[Sequence[Features], Sequence[bool]]], ridge: float = 0.5) -> ChainCrf:
     """Maximise the penalised conditional likelihood of sequences of features and labels."""
     sequences = [(items, labels) for items, labels in sequences if items]
     items = [features for own, _ in sequences for features in own]
@@ -41,29 +49,51 @@ def fit_crf(sequences: Sequence[tuple[Sequence[Features], Sequence[bool]]], ridg
     numbers = {name: number for number, name in enumerate(sorted(set().union(*items)))}
     active = np.array([numbers[name] for features in items for name in sorted(features)], np.int64)
     owners = np.repeat(np.arange(len(items)), np.array(list(map(len, items)), np.int64))
+    # Each item has two sums of weights: its gain for label 1, and its bond.
+    sums = 2 * owners + np.array([name.startswith(BOND) for name in numbers], np.int64)[active]
 
     # The recursions advance through all sequences at once: a step holds the items at the same position.
     positions = np.array([position for own, _ in sequences for position in range(len(own))], np.int64)
     steps = np.split(np.argsort(positions, kind="stable"), np.cumsum(np.bincount(positions))[:-1])[1:]
     later = np.flatnonzero(positions)
     taken = np.bincount(2 * labels[later - 1] + labels[later], minlength=4)
+    observed = np.column_stack([labels, (positions > 0) & (labels == np.roll(labels, 1))])
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        transitions, gains = parameters[:4].reshape(2, 2), np.bincount(owners, parameters[4:][active], len(items))
-        emissions = np.column_stack([np.zeros(len(items)), gains])
-        forward, backward = emissions.copy(), np.zeros_like(emissions)
-        for step in steps:
-            forward[step] += np.logaddexp.reduce(forward[step - 1, :, None] + transitions, axis=1)
-        for step in reversed(steps):
-            backward[step - 1] = np.logaddexp.reduce(transitions + (emissions[step] + backward[step])[:, None], axis=2)
+        scores = np.bincount(sums, parameters[4:][active], 2 * len(items)).reshape(-1, 2)
+        emissions = scores[:, :1] * [0.0, 1.0]
+        transitions = parameters[:4].reshape(2, 2) + scores[:, 1, None, None] * np.eye(2)
+        forward, backward = _forward_backward(emissions, transitions, steps)
         log_total = np.logaddexp.reduce(forward + backward, axis=1, keepdims=True)
 
         ahead = (emissions + backward - log_total)[later, None]
-        expected_steps = np.exp(forward[later - 1, :, None] + transitions + ahead).sum(axis=0).ravel()
-        errors = np.exp(forward + backward - log_total)[:, 1] - labels
-        value = log_total[positions == 0].sum() - gains @ labels - parameters[:4] @ taken
-        gradient = np.concatenate([expected_steps - taken, np.bincount(active, errors[owners], len(numbers))])
+        pairs = np.exp(forward[later - 1, :, None] + transitions[later] + ahead)
+        expected = np.zeros(observed.shape)
+        expected[:, 0] = np.exp(forward + backward - log_total)[:, 1]
+        expected[later, 1] = pairs[:, 0, 0] + pairs[:, 1, 1]
+        value = log_total[positions == 0].sum() - np.sum(scores * observed) - parameters[:4] @ taken
+        by_feature = np.bincount(active, (expected - observed).ravel()[sums], len(numbers))
+        gradient = np.concatenate([pairs.sum(axis=0).ravel() - taken, by_feature])
         return value + ridge * (parameters @ parameters) / 2, gradient + ridge * parameters
 
     fitted = minimize(loss, np.zeros(4 + len(numbers)))
-    return ChainCrf(dict(zip(numbers, fitted[4:].tolist())), fitted[:4].reshape(2, 2).tolist())
+    weights = dict(zip(numbers, fitted[4:].tolist()))
+    bonds = {name: weights.pop(name) for name in numbers if name.startswith(BOND)}
+    return ChainCrf(weights, fitted[:4].reshape(2, 2).tolist(), bonds)
+
+
+def _forward_backward(
+    emissions: np.ndarray, transitions: np.ndarray, steps: list[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each item and label, the log-sums of the scores of all labellings up to it and of all after it."""
+    forward, backward = emissions.copy(), np.zeros_like(emissions)
+    for step in steps:
+        forward[step] += np.logaddexp.reduce(forward[step - 1, :, None] + transitions[step], axis=1)
+    for step in reversed(steps):
+        ahead = emissions[step] + backward[step]
+        backward[step - 1] = np.logaddexp.reduce(transitions[step] + ahead[:, None], axis=2)
+    return forward, backward
+
+
+def _total(weights: dict[str, float], features: Features) -> float:
+    return sum(map(weights.get, weights.keys() & features))

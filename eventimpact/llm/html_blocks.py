@@ -1,51 +1,23 @@
-"""A web page as the sequence of its leaf blocks of text, each described by its ancestors and by its text."""
+"""A web page as the sequence of its leaf blocks, each described by its ancestors, its place and its text."""
 
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
-from html.parser import HTMLParser
+from collections.abc import Collection, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
-# Elements that begin a block of text, that have no content, and whose content a reader does not see as text.
-_BLOCK_TAGS = frozenset(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
-    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table "
-    "tbody td tfoot th thead tr ul".split()
-)
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN_TAGS = frozenset(
-    "audio button canvas iframe noscript script select style svg template textarea title video".split()
-)
-# The open blocks that a start tag ends, besides a paragraph.
-_IMPLIED_ENDS = {
-    "li": {"li"},
-    "dt": {"dt", "dd"},
-    "dd": {"dt", "dd"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
-
-# The words by which tags, classes, ids and roles commonly name the parts of a page around its article.
-FURNITURE_NAMES = {
-    "menu": "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar",
-    "header": "header masthead topbar banner",
-    "footer": "footer foot contentinfo copyright colophon legal",
-    "sidebar": "aside sidebar side rail complementary widget related recommended popular trending share sharing social",
-    "notice": "notice cookie cookies consent gdpr alert popup modal dialog disclaimer paywall",
-    "advert": "ad ads advert adverts advertisement adsbygoogle sponsor sponsored promo promotion",
-    "form": "form newsletter subscribe signup login search",
-    "comments": "comment comments commentlist reply replies respond responses discussion",
-}
-_FURNITURE_OF = {name: kind for kind, names in FURNITURE_NAMES.items() for name in names.split()}
-CONTENT_NAMES = ("article", "content", "entry", "main", "post", "story")
-
-_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_SMALL_PRINT = re.compile("©|rights reserved|we use cookies|advertisement|subscribe|log in|read more|comments")
+from eventimpact.llm.crf import BOND
+from eventimpact.llm.html_cues import find_cues
+from eventimpact.llm.html_leaves import HEADINGS, Element, Leaf, Page, read_page
+from eventimpact.llm.html_names import CONTENT_NAMES, FURNITURE_OF, PIECE_NAMES
+
+# Phrases of footers and notices.
+SMALL_PRINT = "©|copyright|rights reserved|use cookies|uses cookies|privacy policy|terms of use|subscribe|read more"
+
+_SMALL_PRINT = re.compile(SMALL_PRINT)
+_FURNITURE_TAGS = ("aside", "footer", "header", "nav")
+_TITLE_FACTOR = 4
 
 
 class Block(NamedTuple):
@@ -55,188 +27,206 @@ class Block(NamedTuple):
     features: frozenset[str]
 
 
-@dataclass(eq=False, slots=True)
-class _Element:
-    """An element that delimits blocks. It holds the leaves from ``first`` up to ``end``."""
+def read_blocks(html: str) -> list[Block]:
+    """The blocks of a whole page, in time linear in its length."""
+    page = read_page(html)
+    of_element = _ancestor_features(page)
+    contexts = [of_element[leaf.element] for leaf in page.leaves]
+    return [
+        Block(leaf.text, context.union(standing, _text_features(leaf)) if standing else _set_apart(context))
+        for leaf, context, standing in zip(page.leaves, contexts, _standings(page, contexts))
+    ]
 
-    tag: str
-    names: frozenset[str]
-    parent: "_Element | None"
-    first: int
-    end: int = 0
-    context: frozenset[str] = frozenset()
 
+def _set_apart(context: frozenset[str]) -> frozenset[str]:
+    """A block that the markup sets apart is described by that alone, however much it reads like an article."""
+    return frozenset(["block", "set apart", *(feature for feature in context if feature.startswith("furniture"))])
 
-class _Leaf(NamedTuple):
-    text: str
-    linked_share: float
-    element: _Element
-
-    def prose(self) -> float:
-        return len(self.text) * (1 - self.linked_share)
-
-
-class _LeafReader(HTMLParser):
-    """Collects leaves and elements in page order. Like a browser, it closes what a page leaves open."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.leaves: list[_Leaf] = []
-        self.elements = [_Element("html", frozenset(), None, 0)]
-        self._block = self.elements[0]
-        self._open: list[tuple[str, bool, bool]] = []
-        self._open_tags: Counter = Counter()
-        self._pieces: list[str] = []
-        self._linked = self._hiding = 0
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCK_TAGS and not self._hiding:
-            while self._block.tag == "p" or self._block.tag in _IMPLIED_ENDS.get(tag, ()):
-                self.handle_endtag(self._block.tag)
-        if tag in _VOID_TAGS:
-            self.handle_data(" " if tag in ("br", "hr") else "")
-            return
-        values = dict(attrs)
-        labels = " ".join(filter(None, map(values.get, ("class", "id", "role"))))
-        names = frozenset([tag, *map(str.lower, _NAME_PART.findall(labels))])
-        hides = tag in _UNSEEN_TAGS or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style") or ""))
-        delimits = not self._hiding and (tag in _BLOCK_TAGS or not (hides or names.isdisjoint(_FURNITURE_OF)))
-        if delimits:
-            self._end_leaf()
-            self._block = _Element(tag, names, self._block, len(self.leaves))
-            self.elements.append(self._block)
-        self._open.append((tag, delimits, hides))
-        self._open_tags[tag] += 1
-        self._hiding += hides
-
-    def handle_endtag(self, tag: str) -> None:
-        if not self._open_tags[tag]:
-            self.handle_data(" " if tag in ("p", "br") else "")
-            return
-        while self._pop() != tag:
-            pass
-
-    def handle_data(self, data: str) -> None:
-        if not self._hiding:
-            self._pieces.append(data)
-            self._linked += len(data.strip()) if self._open_tags["a"] else 0
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do; the base class fails on sections that it does not know."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
-        while self._open:
-            self._pop()
-        self._end_leaf()
-        self._block.end = len(self.leaves)
-
-    def _pop(self) -> str:
-        tag, delimits, hides = self._open.pop()
-        if delimits:
-            self._end_leaf()
-            self._block.end = len(self.leaves)
-            self._block = self._block.parent
-        self._open_tags[tag] -= 1
-        self._hiding -= hides
-        return tag
-
-    def _end_leaf(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            self.leaves.append(_Leaf(text, min(1.0, self._linked / len(text)), self._block))
-        self._pieces, self._linked = [], 0
 
+def _text_features(leaf: Leaf) -> list[str]:
+    tag, length = f"tag:{leaf.element.tag}", f"words:{min(leaf.n_words.bit_length(), 7)}"
+    linked, ending = f"linked:{round(3 * leaf.linked_share)}", "sentence" if leaf.is_sentence() else "fragment"
+    return ["block", tag, length, linked, ending, f"{linked}, {length}", f"{linked}, {tag}"]
+
+
+def _ancestor_features(page: Page) -> dict[Element, frozenset[str]]:
+    """The tags and purposes of each element and of all above it."""
+    furniture = _named_furniture(page)
+    wrappers = set(_wrappers(page, furniture))
+    contexts = {page.elements[0]: frozenset()}
+    for element in page.elements[1:]:
+        own = [] if element.tag in ("html", "body") else [f"under:{element.tag}"]
+        if element in furniture and element not in wrappers:
+            own += ["furniture", *(f"furniture:{kind}" for kind in furniture[element])]
+        elif own and not element.names.isdisjoint(CONTENT_NAMES):
+            own.append("content")
+        contexts[element] = contexts[element.parent].union(own)
+    return contexts
+
+
+def _named_furniture(page: Page) -> dict[Element, set[str]]:
+    """The kinds of furniture that elements are named as. An article's own header, with its title, is none."""
+    furniture, in_piece = {}, set()
+    for element in page.elements[1:]:
+        if element.tag in ("html", "body"):
+            continue
+        if element.parent in in_piece or element.tag == "main" or not element.names.isdisjoint(PIECE_NAMES):
+            in_piece.add(element)
+        names = element.names
+        if "header" in names and element in in_piece:
+            opening = page.leaves[element.first : min(element.end, element.first + 3)]
+            names = names - {"header"} if any(leaf.element.tag in HEADINGS for leaf in opening) else names
+        if kinds := {FURNITURE_OF[name] for name in names if name in FURNITURE_OF}:
+            furniture[element] = kinds
+    return furniture
 
-def read_blocks(html: str) -> list[Block]:
-    """The blocks of a whole page, however malformed or deeply nested."""
-    reader = _LeafReader()
-    reader.feed(html.removeprefix("\ufeff"))
-    reader.close()
-    _set_contexts(reader.elements, reader.leaves)
-    return [
-        Block(leaf.text, leaf.element.context | {"block", f"tag:{leaf.element.tag}", *standing, *_text_features(leaf)})
-        for leaf, standing in zip(reader.leaves, _standings(reader.leaves))
-    ]
 
+def _wrappers(page: Page, furniture: dict[Element, set[str]]) -> Iterator[Element]:
+    """Elements that hold the article in spite of their name, such as a page-wide form or a ``sidebar-left`` grid.
 
-def _standings(leaves: list[_Leaf]) -> Iterator[list[str]]:
-    """Features of where each leaf lies in its page. One that the markup sets apart gains nothing from the others."""
-    unmarked = {place: leaf for place, leaf in enumerate(leaves) if "furniture" not in leaf.element.context}
-    content = _marked_content(unmarked)
-    eligible = content or unmarked
-    longest = max(eligible, key=lambda place: leaves[place].prose(), default=0)
-    regions = {"core": _core(list(eligible.values()))}
-    if titles := [place for place, leaf in eligible.items() if leaf.element.tag == "h1" and place <= longest]:
-        regions["titled part"] = range(titles[-1], leaves[titles[-1]].element.parent.end)
+    They have the page's title and more prose than lies outside all furniture, or its first landmark and most prose.
+    """
+    depths, aside = {page.elements[0]: 0}, set()
+    for element in page.elements[1:]:
+        depths[element] = depths[element.parent] + (element in furniture)
+        is_certain = element in furniture and (element.tag in _FURNITURE_TAGS or "header" in furniture[element])
+        if is_certain or element.parent in aside:
+            aside.add(element)
+    landmarks = [element for element in page.elements if element.tag in ("h1", "main", "article")]
+    titles = (element for element in landmarks if element.tag != "article" and element not in aside)
+    title = min(titles, key=depths.get, default=None)
+
+    prose = [0, *accumulate(leaf.prose() for leaf in page.leaves)]
+    free = sum(leaf.prose() for leaf in page.leaves if not depths[leaf.element])
+    for element, kinds in furniture.items():
+        held, places = prose[element.end] - prose[element.first], element.places()
+        has_landmark = landmarks[0].first in places if landmarks else element.tag == "form"
+        if title and title.first in places and held > free:
+            yield element
+        elif has_landmark and 2 * held > prose[-1] and element.tag not in _FURNITURE_TAGS:
+            if not free or kinds.isdisjoint(("comments", "header")):
+                yield element
+
+
+def _standings(page: Page, contexts: list[frozenset[str]]) -> Iterator[list[str]]:
+    """Features of where each leaf lies in its page. One that the markup sets apart has none."""
+    leaves, cues = page.leaves, find_cues(page)
+    unmarked = {place: leaf for place, leaf in enumerate(leaves) if "furniture" not in contexts[place]}
+    plain = {place: leaf for place, leaf in unmarked.items() if place not in cues}
+    setting, content = _marked_content(page, contexts, plain)
+    plain = {place: leaf for place, leaf in plain.items() if place in content}
+    core = _core(plain.values())
+    longest = max((place for place in plain if place in core), key=lambda place: leaves[place].prose(), default=0)
+    titled = _titled_part(plain, core)
+    headed = _headed_by(leaves[titled.start].element, titled.start, core) if titled else range(0)
 
     links = [0, *accumulate(leaf.linked_share > 0.5 for leaf in leaves)]
     for place, leaf in enumerate(leaves):
-        if place not in eligible:
-            yield ["set apart"]
+        if place not in unmarked or place not in content:
+            yield []
             continue
-        parent = leaf.element.parent or leaf.element
+        by_title, by_core = f"{_side(place, titled)} titled part", f"{_side(place, core)} core"
+        if place in cues:
+            sides = ("anywhere", setting, by_title, by_core)
+            bond = "same cue" if cues[place] & cues.get(place - 1, set()) else "broken"
+            yield [BOND + bond, *(f"{cue}, {side}" for cue in cues[place] for side in sides)]
+            continue
+        box, model = leaf.element.box, leaves[longest].element
+        is_small_print = leaf.n_words < 40 and bool(_SMALL_PRINT.search(leaf.text.lower()))
         yield [
-            "marked as content" if content else "nothing marked",
-            *(f"{'in' if place in region else 'beside'} {name}" for name, region in regions.items()),
-            "alone" if len(eligible) == 1 else "longest" if place == longest else "not longest",
-            f"linked siblings:{math.ceil(3 * (links[parent.end] - links[parent.first]) / (parent.end - parent.first))}",
+            setting,
+            by_title,
+            by_core,
+            f"{setting}, {by_title}, {by_core}",
+            f"{_side(place, headed)} headed box",
+            f"{leaf.element.tag}, {by_title}" if leaf.element.tag in HEADINGS else "no heading",
+            "alone" if len(plain) == 1 else "longest" if place == longest else "not longest",
+            f"{BOND}{_kinship(leaves[place - 1].element, leaf.element) if place - 1 in plain else 'broken'}",
+            f"box of longest:{box is model.box}, its parent:{leaf.element.parent is model.parent}",
+            f"ancestors of longest:{contexts[place] == contexts[longest]}, {by_core}",
+            f"tag of longest:{leaf.element.tag == model.tag}, {leaf.element.tag in ('p', 'div')}",
+            f"{'first' if place == 0 else 'last' if place == len(leaves) - 1 else 'inner'} leaf, {by_core}",
+            f"linked siblings:{math.ceil(3 * (links[box.end] - links[box.first]) / len(box.places()))}",
+            f"small print, {setting}" if is_small_print else "no small print",
+            "closing small print" if is_small_print and place == len(leaves) - 1 else "no closing small print",
         ]
 
 
-def _marked_content(leaves: dict[int, _Leaf]) -> dict[int, _Leaf]:
-    """The leaves in an ``article`` element, or else in one named as content, unless they are too slight to be it."""
-    total = sum(leaf.prose() for leaf in leaves.values())
-    for mark, least_share in (("under:article", 0.1), ("content", 0.25)):
-        marked = {place: leaf for place, leaf in leaves.items() if mark in leaf.element.context}
-        is_titled_article = mark == "under:article" and any(leaf.element.tag == "h1" for leaf in marked.values())
-        if is_titled_article or sum(leaf.prose() for leaf in marked.values()) > least_share * total:
-            return marked
-    return {}
+def _kinship(one: Element, other: Element) -> str:
+    if one.parent is other.parent:
+        return "siblings"
+    return "same box" if one.box is other.box else "other box"
+
+
+def _side(place: int, region: range) -> str:
+    return "no" if not region else "before" if place < region.start else "in" if place in region else "after"
 
 
-def _set_contexts(elements: list[_Element], leaves: list[_Leaf]) -> None:
-    """Give each element the features of its ancestors and its own.
+def _marked_content(page: Page, contexts: list[frozenset[str]], plain: dict[int, Leaf]) -> tuple[str, Collection[int]]:
+    """How the page marks its content, and which places that has.
 
-    An element that holds most of the prose together with the title or the first article wraps the page, even if
-    it is a form or has a class like ``with-sidebar``. An article's title counts as outside the article's header.
+    It is the longest ``article`` with a title. Failing that it is all in an ``article``, or else in an element named
+    as content, with a title that stands just before; but only if that is not too slight a share of the prose.
     """
-    prose = [0, *accumulate(leaf.prose() for leaf in leaves)]
-    landmark = next((element.first for element in elements if element.tag in ("h1", "main", "article")), -1)
-    for element in elements[1:]:
-        context = set(element.parent.context)
-        if element.tag not in ("html", "body"):
-            kinds = {f"furniture:{_FURNITURE_OF[name]}" for name in element.names if name in _FURNITURE_OF}
-            holds_most = 2 * (prose[element.end] - prose[element.first]) > prose[-1]
-            wraps = holds_most and element.first <= landmark < element.end and element.tag not in ("header", "aside")
-            if kinds and not wraps:
-                context |= {"furniture", *kinds}
-            elif not element.names.isdisjoint(CONTENT_NAMES):
-                context.add("content")
-            context.add(f"under:{element.tag if element.tag in _BLOCK_TAGS else 'inline'}")
-        if element.tag == "h1" and "under:article" in context:
-            context.discard("furniture:header")
-            if not any(feature.startswith("furniture:") for feature in context):
-                context.discard("furniture")
-        element.context = frozenset(context)
-
-
-def _core(leaves: list[_Leaf]) -> range:
-    """The places of the leaves in the element that has most prose in its children, and half as much in theirs."""
+    everywhere = range(len(page.leaves))
+    prose = [0, *accumulate(plain[place].prose() if place in plain else 0 for place in everywhere)]
+    titles = [0, *accumulate(place in plain and plain[place].element.tag == "h1" for place in everywhere)]
+    if articles := [one for one in page.elements if one.tag == "article" and titles[one.end] > titles[one.first]]:
+        longest = max(articles, key=lambda one: prose[one.end] - prose[one.first])
+        return "in article", {place for part in _with_sequels(longest, page, plain) for place in part.places()}
+
+    for setting, mark, least_share in (("in article", "under:article", 0.1), ("in content", "content", 0.25)):
+        marked = {place for place in everywhere if mark in contexts[place]}
+        own = [place for place in plain if place in marked]
+        if sum(plain[place].prose() for place in own) > least_share * prose[-1]:
+            before = max((place for place in plain if place < own[0]), default=own[0])
+            lacks_title = plain[own[0]].element.tag not in ("h1", "h2")
+            return setting, marked | {before} if lacks_title and plain[before].element.tag == "h1" else marked
+    return "nothing marked", everywhere
+
+
+def _with_sequels(article: Element, page: Page, plain: dict[int, Leaf]) -> Iterator[Element]:
+    """An article, and the later ones beside it that go straight on with a sentence."""
+    yield article
+    for other in page.elements:
+        if other.tag == "article" and other.parent is article.parent and other.first >= article.end:
+            opening = plain.get(other.first)
+            if opening and opening.is_sentence() and opening.element.tag not in HEADINGS:
+                yield other
+
+
+def _core(leaves: Collection[Leaf]) -> range:
+    """The places in the box that has most prose, counting that of the boxes in it by half and favouring a title."""
     scores: Counter = Counter()
     for leaf in leaves:
-        parent = leaf.element.parent or leaf.element
-        scores[parent] += leaf.prose()
-        scores[parent.parent or parent] += leaf.prose() / 2
-    best = max(scores, key=scores.get, default=None)
-    return range(best.first, best.end) if best else range(0)
+        box = leaf.element.box
+        scores[box] += leaf.prose()
+        if box.parent:
+            scores[box.parent.box] += leaf.prose() / 2
+    for box in {leaf.element.box for leaf in leaves if leaf.element.tag == "h1"}:
+        scores[box] *= _TITLE_FACTOR
+    return max(scores, key=scores.get).places() if scores else range(0)
 
 
-def _text_features(leaf: _Leaf) -> list[str]:
-    n_words = leaf.text.count(" ") + 1
-    return [
-        f"words:{min(n_words.bit_length(), 7)}",
-        f"linked:{round(3 * leaf.linked_share)}",
-        "sentence" if leaf.text[-1] in '.!?"”。' else "fragment",
-        "small print" if n_words < 40 and _SMALL_PRINT.search(leaf.text.lower()) else "plain",
-    ]
+def _headed_by(title: Element, place: int, core: range) -> range:
+    """The smallest box that opens with the title and holds the core. A title amid the page's furniture has none."""
+    box = title.box
+    while box.parent and box.first == place and box.end < core.stop:
+        box = box.parent
+    return box.places() if box.first == place else range(0)
+
+
+def _titled_part(plain: dict[int, Leaf], core: range) -> range:
+    """From the title to the end of its box. The title is the last ``h1`` before the core ends, or an opening ``h2``.
+
+    Where links stand between an ``h1`` and such an ``h2``, the ``h1`` is the name of the site.
+    """
+    opening, earliest = next((place for place in plain if place in core), 0), 0
+    if plain and plain[opening].element.tag == "h2":
+        earliest = max((place + 1 for place in plain if place < opening and plain[place].linked_share > 0.5), default=0)
+    titles = [place for place, leaf in plain.items() if leaf.element.tag == "h1" and earliest <= place < core.stop]
+    titles = titles or [place for place, leaf in plain.items() if leaf.element.tag == "h2" and place <= opening]
+    if not titles:
+        return range(0)
+    box = plain[titles[-1]].element.box
+    return range(next(place for place in titles if plain[place].element.box is box), box.end)

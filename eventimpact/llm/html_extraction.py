@@ -13,7 +13,7 @@ from eventimpact.llm.page_layouts import RandomLayout
 
 MAX_TRAINING_PAGES = 1_000
 SOURCE_PAGES = 100
-LAYOUTS = 600
+LAYOUTS = 900
 
 _FILLER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit.".split()
 
@@ -32,7 +32,7 @@ def self_labelled_pages(pages: DataFrame, source_pages: int = SOURCE_PAGES, layo
         for html in (html for batch in batches for html in batch["html"].drop_null().to_pylist()):
             prose = [block for block in read_blocks(html) if "furniture" not in block.features]
             words += (word for block in prose for word in block.text.split())
-            if article := [block.text for block in prose if "under:article" in block.features]:
+            if article := [block.text for block in prose if "in article" in block.features]:
                 labelled.append({"html": html, "main_blocks": article})
         made = (RandomLayout(words or _FILLER, seed) for seed in range(layouts))
         labelled += ({"html": page.html, "main_blocks": page.main_blocks} for page in made)

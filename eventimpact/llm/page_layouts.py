@@ -3,7 +3,9 @@
 import random
 from html import escape
 
-from eventimpact.llm.html_blocks import CONTENT_NAMES, FURNITURE_NAMES
+from eventimpact.llm.html_blocks import SMALL_PRINT
+from eventimpact.llm.html_cues import CAPTIONS
+from eventimpact.llm.html_names import CONTENT_NAMES, FURNITURE_NAMES
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 
@@ -11,45 +13,86 @@ _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sideba
 _SINGLE_INSETS = ("h2", "h2", "h3", "h4", "pre")
 _ITEM_TAGS = dict(ul="li", ol="li", dl="dd", table="td", blockquote="p", figure="figcaption", section="p")
 
+# Containers that say nothing about their content, and how common each is.
+_PLAIN_BOXES = {"<div>{}</div>": 7, "<section>{}</section>": 2, "<table><tr><td>{}</table>": 1}
+
+# Ways to set one reader's name and remark.
+_REPLIES = (
+    '<div><a href="/">{}</a><p>{}</p></div>',
+    "<div><span>{}</span><p>{}</p></div>",
+    "<div><p>{} wrote:</p><p>{}</p></div>",
+    "<div><div>{}, 3 hours ago</div><div>{}</div></div>",
+    '<li><b>{}</b><p>{}</p><a href="/">Reply</a></li>',
+    "<article><h5>{} says</h5><p>{}</p></article>",
+    "<p><b>{}</b> wrote: {}</p>",
+)
+
 
 class RandomLayout:
     """One page, in the manner of a site that marks its parts by tags, by class names or not at all."""
 
     def __init__(self, words: list[str], seed: int):
         self._words, self._draw = words, random.Random(seed)
-        self._manner = self._draw.choice(["tags", "tags", "names", "names", "none", "none"])
+        self._manner = self._draw.choice(["tags", "names", "none"])
         self._clutter = self._draw.choice([0, 0.4, 1, 1, 1])
         self.main_blocks: list[str] = []
         self._in_article = False
+        self._is_titled = self._draw.random() < (0.85 if self._clutter else 0.4)
+        self._is_boxed = self._draw.random() < (0.85 if self._clutter else 0.5)
         before = self._some(header=0.7, notice=0.3, menu=0.9, advert=0.4, sidebar=0.3)
         middle = self._article() + self._some(sidebar=0.3, comments=0.5)
         if self._draw.random() < 0.5:
             middle = self._content_box("main", middle)
-        self.html = f"<body>{before}{middle}{self._some(sidebar=0.4, form=0.3, notice=0.2, footer=0.9)}</body>"
+        after = self._some(sidebar=0.4, form=0.3, notice=0.2, footer=0.9)
+        frame = "<table><tr><td>{}<td>{}<tr><td>{}</table>" if self._draw.random() < 0.1 else "{}{}{}"
+        whole = self._draw.choice(["{}", "{}", "<div>{}</div>", "<div>{}</div>", '<div id="main">{}</div>'])
+        self.html = f"<body>{whole.format(frame.format(before, middle, after))}</body>"
 
     def _article(self) -> str:
         draw, self._in_article = self._draw, True
-        paragraph = draw.choice(["p", "p", "p", "div"])
-        title = self._main_block("h1", 2, 12) if draw.random() < 0.7 else ""
-        parts = []
-        for _ in range(draw.choice([1, 1, 2, 4, 8, 14])):
-            parts.append(self._main_block(paragraph, 1, draw.choice([6, 30, 60, 150])))
-            parts.append(self._inset() if draw.random() < 0.3 else self._some(advert=0.1, sidebar=0.1))
-        body = "".join(parts) + self._some(form=0.05, footer=0.1, comments=0.15)
+        tag = draw.choice(["p", "p", "p", "div"])
+        parts = [self._heading() if self._is_titled else ""]
+        box = draw.choice(["{}", "{}", "{}", "<div>{}</div>", "<section>{}</section>"])
+        for _ in range(draw.choice([1, 1, 1, 2, 3])):
+            count = draw.choice([1, 1, 2, 4, 9])
+            paragraphs = "".join(self._paragraph(tag) + self._between_paragraphs() for _ in range(count))
+            parts += [box.format(paragraphs), self._some(advert=0.3)]
+        parts.append(self._some(form=0.1, footer=0.1, comments=0.2))
         self._in_article = False
-        return self._content_box("article", title + (f"<div>{body}</div>" if draw.random() < 0.3 else body))
-
-    def _inset(self) -> str:
-        kind = self._draw.choice([*_SINGLE_INSETS, *_ITEM_TAGS])
+        return self._content_box("article", "".join(parts))
+
+    def _heading(self) -> str:
+        """The title, perhaps in a box of its own and with a lead."""
+        title = self._main_block(self._draw.choice(["h1", "h1", "h1", "h1", "h2"]), self._run(2, 12))
+        if self._draw.random() < 0.6:
+            return title
+        title += self._paragraph("p") if self._draw.random() < 0.4 else ""
+        boxes = {"tags": "<header>{}</header>", "names": '<div class="post-header">{}</div>', "none": "<div>{}</div>"}
+        return boxes[self._manner].format(title)
+
+    def _paragraph(self, tag: str) -> str:
+        """Prose, which now and then quotes someone or has a phrase of the small print."""
+        words, chance = self._run(1, self._draw.choice([6, 40, 60, 60, 150])), self._draw.random()
+        if chance < 0.03:
+            words = [*self._run(1, 2), "said:", *words]
+        elif chance < 0.07:
+            words = [self._one_of(SMALL_PRINT), *words]
+        return self._main_block(tag, [*words[:-1], words[-1] + self._draw.choice([".", ".", ".", ".", ""])])
+
+    def _between_paragraphs(self) -> str:
+        if self._draw.random() > 0.3:
+            return self._some(advert=0.1, sidebar=0.07, form=0.03)
+        kind = self._draw.choice([*_SINGLE_INSETS, *_ITEM_TAGS, "steps"])
         if kind in _SINGLE_INSETS:
-            return self._main_block(kind, 1, 9)
-        blocks = "".join(self._main_block(_ITEM_TAGS[kind], 1, self._draw.choice([3, 20])) for _ in range(3))
+            return self._main_block(kind, self._run(1, 9))
+        if kind == "steps":
+            steps = (self._main_block("h4", self._run(1, 4)) + self._paragraph("p") for _ in range(2))
+            return f"<ol><li>{'<li>'.join(steps)}</ol>"
+        longest = self._draw.choice([3, 20])
+        blocks = "".join(self._main_block(_ITEM_TAGS[kind], self._run(1, longest)) for _ in range(3))
         return f"<table><tr>{blocks}</tr></table>" if kind == "table" else f"<{kind}>{blocks}</{kind}>"
 
-    def _main_block(self, tag: str, fewest: int, most: int) -> str:
-        words = self._run(fewest, most)
-        if tag in ("p", "div") and self._draw.random() < 0.8:
-            words[-1] += "."
+    def _main_block(self, tag: str, words: list[str]) -> str:
         self.main_blocks.append(" ".join(words))
         if self._draw.random() < 0.15:
             return f'<{tag}><a href="/">{escape(" ".join(words[:3]))}</a> {escape(" ".join(words[3:]))}</{tag}>'
@@ -62,44 +105,70 @@ class RandomLayout:
     def _furniture(self, kind: str) -> str:
         """A part around the article. Even a site that marks its parts may give some of them a name of its own."""
         draw = self._draw
-        is_marked = self._manner != "none" and (self._in_article or draw.random() < 0.75)
-        prose = draw.choice(["<p>{}</p>", "{}"]).format(self._text(4, 15 if self._manner == "none" else 70))
+        if self._manner == "none" or draw.random() < 0.25:
+            # Within the article, an unmarked footer would be just one more paragraph.
+            if self._in_article:
+                return "" if kind == "footer" else self._plain_box(self._telling(kind))
+            # Mere prose can be told from the article only if that has a title and a box of its own.
+            is_mute = kind not in ("header", "menu") and self._is_titled and self._is_boxed and draw.random() < 0.25
+            return self._plain_box(self._prose(draw.choice([1, 1, 3])) if is_mute else self._telling(kind))
+        inner = self._telling(kind) if draw.random() < 0.6 else self._prose(draw.randint(1, 3))
+        if self._manner == "tags" and kind in _SEMANTIC_TAGS:
+            return f"<{_SEMANTIC_TAGS[kind]}>{inner}</{_SEMANTIC_TAGS[kind]}>"
+        tag = draw.choice(["div", "div", "section"])
+        return f'<{tag} class="{draw.choice(FURNITURE_NAMES[kind].split())}">{inner}</{tag}>'
+
+    def _telling(self, kind: str) -> str:
+        """Content by which a reader would know a kind of furniture. Outside the article its place may be enough."""
+        choose, line = self._draw.choice, self._text(4, self._draw.choice([12, 35]))
+        caption = self._one_of(CAPTIONS.get(kind, SMALL_PRINT)).capitalize()
+        heading = f"<h3>{caption if self._in_article else choose([caption, self._text(1, 3)])}</h3>"
         match kind:
             case "menu":
-                inner = self._links(2)
+                return self._links(2)
             case "header":
-                inner = draw.choice(['<a href="/">{}</a>', "<h1>{}</h1>", "<p>{}</p>"]).format(self._text(1, 6))
+                name = choose(['<a href="/">{}</a>', "<h1>{}</h1>", "<p>{}</p>", "{}"]).format(self._text(1, 6))
+                return name + choose(["", self._links(2)])
             case "footer":
-                inner = draw.choice(["", "&copy; "]) + prose + draw.choice(["", self._links(2)])
+                print_line = choose([line, f"{caption} {line}", f"&copy; {self._text(1, 5)}"])
+                return choose(["<p>{}</p>", "{}"]).format(print_line) + choose(["", self._links(2)])
+            case "notice":
+                return choose([f"<p>{line}.</p><button>OK</button>", f"<p>{caption} {line}.</p>", f"{line} {caption}"])
+            case "form":
+                return f"{choose(['', heading])}<p>{line}.</p><input><button>OK</button>"
+            case "advert":
+                advert = choose(['<a href="/">{1}</a>', "<b>{0}</b><p>{1}.</p>", "<p>{0}: {1}.</p>"])
+                return advert.format(caption, line)
             case "sidebar":
-                inner = draw.choice(["", f"<h3>{self._text(1, 3)}</h3>"]) + (prose if is_marked else "")
-                inner += self._links(9) if not is_marked or draw.random() < 0.5 else ""
-            case "comments" if self._manner != "none" and draw.random() < 0.5:
-                inner = "".join(f"<p>{self._text(3, 60)}.</p>" for _ in range(draw.randint(1, 4)))
-            case "comments":
-                replies = (f'<div><a href="/">{self._text(1, 2)}</a><p>{self._text(3, 60)}</p></div>' for _ in range(3))
-                inner = "<h3>Comments</h3>" + "".join(replies)
-            case _:
-                inner = prose
-        if not is_marked:
-            # Nothing but its link tells such an advert from a paragraph.
-            return f'<div><a href="/">{inner}</a></div>' if kind == "advert" else f"<div>{inner}</div>"
-        if self._manner == "tags" and kind in _SEMANTIC_TAGS:
-            return f"<{_SEMANTIC_TAGS[kind]}>{inner}</{_SEMANTIC_TAGS[kind]}>"
-        tag = draw.choice(["div", "div", "section"])
-        return f'<{tag} class="{draw.choice(FURNITURE_NAMES[kind].split())}">{inner}</{tag}>'
+                teaser = choose(['<div><a href="/">{}</a>{}</div>', '<article><h2><a href="/">{}</a></h2>{}</article>'])
+                teasers = "".join(teaser.format(self._text(2, 8), self._prose(1)) for _ in range(3))
+                return heading + choose([self._links(9), self._prose(1) + self._links(9), teasers])
+        reply = choose(_REPLIES)
+        replies = (reply.format(self._text(1, 2), f"{self._text(3, 60)}.") for _ in range(self._draw.randint(1, 4)))
+        return (heading if self._in_article else choose(["", heading])) + "".join(replies)
 
     def _content_box(self, tag: str, inner: str) -> str:
         if self._manner == "tags":
             return f"<{tag}>{inner}</{tag}>"
-        return f'<div class="{self._draw.choice(CONTENT_NAMES) if self._manner == "names" else "box"}">{inner}</div>'
+        if self._manner == "names":
+            return f'<div class="{self._draw.choice(CONTENT_NAMES)}">{inner}</div>'
+        return self._plain_box(inner) if self._is_boxed else inner
+
+    def _plain_box(self, inner: str) -> str:
+        return self._draw.choices(list(_PLAIN_BOXES), _PLAIN_BOXES.values())[0].format(inner)
 
     def _links(self, most_words: int) -> str:
         links = [f'<a href="/">{self._text(1, most_words)}</a>' for _ in range(self._draw.randint(2, 6))]
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self._draw.random() < 0.7 else f"<div>{' | '.join(links)}</div>"
 
+    def _prose(self, paragraphs: int) -> str:
+        return "".join(f"<p>{self._text(4, 60)}.</p>" for _ in range(paragraphs))
+
+    def _one_of(self, alternatives: str) -> str:
+        return self._draw.choice(alternatives.split("|"))
+
     def _text(self, fewest: int, most: int) -> str:
-        return escape(" ".join(self._run(fewest, most)))
+        return escape(" ".join(self._run(fewest, most)).rstrip("."))
 
     def _run(self, fewest: int, most: int) -> list[str]:
         start = self._draw.randrange(len(self._words))

@@ -8,9 +8,10 @@ from itertools import compress, pairwise, product
 import pytest
 
 from eventimpact.llm.corpus import read_table
-from eventimpact.llm.crf import ChainCrf, fit_crf
+from eventimpact.llm.crf import BOND, ChainCrf, fit_crf
 from eventimpact.llm.html_extraction import extract_main_text, self_labelled_pages, train_extractor
 from eventimpact.llm.page_layouts import RandomLayout
+from tests.llm.sites import SITES, fill
 from tests.llm.texts import by_id
 
 PROSE = "The council met on Tuesday and agreed, after a long debate, to repair the old bridge before the winter."
@@ -38,6 +39,12 @@ PAGES = {
     f'<main><article><p>{PROSE}</article><div class="x7"><p>{REMARK}<p>{REMARK}</div></main>': PROSE,
     f"<nav>{LINKS}</nav><footer>{REMARK}</footer>": "",
     "<div>" * 5000 + f"<article>{f'<p>{PROSE}' * 5000}": " ".join([PROSE] * 5000),
+    f"""<article><h1>Bridge</h1><p>{PROSE}<h2 id="related-work"><a href="#related-work">Related work</a></h2>
+    <p>The mayor said: {REMARK}<div><button>Copy</button><pre>x = 1 <span class="comment"># one</span></pre></div>
+    <h2>Discussion</h2><p>{PROSE}<p>Copyright 2020 the council. All rights reserved.</article>""": (
+        f"Bridge {PROSE} Related work The mayor said: {REMARK} x = 1 # one Discussion {PROSE} "
+        "Copyright 2020 the council. All rights reserved."
+    ),
     f"<p>{PROSE}</p>": PROSE,
     PROSE: PROSE,
     "<html><body><p>Short.</p></body></html>": "Short.",
@@ -64,13 +71,14 @@ def extracted(spark, model, htmls):
 def test_viterbi_finds_the_best_of_all_labellings():
     draw = random.Random(0)
     for _ in range(50):
-        gains = [draw.gauss() for _ in range(7)]
+        gains, bonds = ([draw.gauss() for _ in range(7)] for _ in range(2))
         steps = [[draw.gauss(), draw.gauss()] for _ in range(2)]
         scores = {
-            labels: sum(compress(gains, labels)) + sum(steps[a][b] for a, b in pairwise(labels))
+            labels: sum(compress(gains, labels))
+            + sum(steps[a][b] + bond * (a == b) for (a, b), bond in zip(pairwise(labels), bonds[1:]))
             for labels in product([False, True], repeat=7)
         }
-        crf = ChainCrf(dict(zip("abcdefg", gains)), steps)
+        crf = ChainCrf(dict(zip("abcdefg", gains)), steps, dict(zip("abcdefg", bonds)))
         assert tuple(crf.decode("abcdefg")) == max(scores, key=scores.get)
 
 
@@ -80,6 +88,12 @@ def test_training_learns_what_only_the_neighbours_tell():
     assert crf.decode([["off"], ["same"], ["same"]]) == [False] * 3
 
 
+def test_training_learns_where_a_label_carries_over():
+    same, flip = [BOND + "same"], [BOND + "flip"]
+    examples = [([["on"], same, flip], [True, True, False]), ([["off"], same, flip], [False, False, True])]
+    assert fit_crf(examples * 20).decode([["on"], flip, same, flip, flip]) == [True, False, False, True, False]
+
+
 def test_handwritten_and_odd_pages(spark, model):
     assert extracted(spark, model, PAGES) == list(PAGES.values())
 
@@ -90,6 +104,12 @@ def test_unseen_layouts_are_mostly_exact(spark, model):
     assert sum(text == " ".join(page.main_blocks) for text, page in zip(texts, made)) >= 0.9 * len(made)
 
 
+def test_the_layouts_of_common_sites_are_mostly_exact(spark, model):
+    made = [fill(template, f"{PROSE} {REMARK}".split(), seed) for template in SITES.values() for seed in range(10)]
+    texts = extracted(spark, model, [page for page, _ in made])
+    assert sum(text == article for text, (_, article) in zip(texts, made)) >= 0.95 * len(made)
+
+
 def test_every_sample_page_gives_its_article(pages, model):
     for page in by_id(extract_main_text(pages, model), "page_id").values():
         article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
