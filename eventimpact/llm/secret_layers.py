@@ -35,12 +35,16 @@ DETECTORS = {
 }
 
 _URL_ESCAPE = "%[0-9A-Fa-f]{2}"
+# A web form sends spaces as plus signs. Only those around the sign of an assignment matter, and others may be base64.
+_FORM_SPACE = r"\+(?=\+{0,8}%3[AaDd])|(?<=%3[AaDd])\+"
 # Escapes of program text and of HTML, full-width forms of ASCII, and characters without width.
 _UNICODE_ESCAPE = (
     r"\\u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}|\\x[0-9A-Fa-f]{2}|\\[\\/\x22']"
     r"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&(?:amp|quot|apos|equals|colon);"
     "|[\uff01-\uff5e\u200b-\u200d\u2060\ufeff]"
 )
+# In decoded bytes: the same characters as UTF-8, and the zero bytes that UTF-16 puts between ASCII characters.
+_UNICODE_BYTES = r"\xef[\xbc\xbd][\x80-\xbf]|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf|\x00"
 # The shortest assignment takes 16 digits. A run goes on over the line breaks of wrapped base64.
 _BASE64_DIGIT = "[A-Za-z0-9+/_-]"
 _BASE64_RUN = re.compile(
@@ -115,7 +119,7 @@ def find_secrets(text: str) -> list[Finding]:
 
 
 def _url_character(escape: str) -> str:
-    return chr(int(escape[1:], 16))
+    return " " if escape == "+" else chr(int(escape[1:], 16))
 
 
 def _unicode_character(escape: str) -> str:
@@ -123,17 +127,18 @@ def _unicode_character(escape: str) -> str:
         return chr(int(escape[2:], 16)) if escape[2:] else escape[1]
     if escape[0] == "&":
         return html.unescape(escape)
-    return "" if unicodedata.category(escape) == "Cf" else unicodedata.normalize("NFKC", escape)
+    character = escape.encode("latin-1").decode() if escape[1:] else escape
+    return "" if unicodedata.category(character) in ("Cc", "Cf") else unicodedata.normalize("NFKC", character)
 
 
 _ESCAPES = {
-    "url": (re.compile(_URL_ESCAPE), _url_character),
-    "unicode": (re.compile(_UNICODE_ESCAPE), _unicode_character),
+    "url": (re.compile(f"{_URL_ESCAPE}|{_FORM_SPACE}"), _url_character),
+    "unicode": (re.compile(f"{_UNICODE_ESCAPE}|{_UNICODE_BYTES}"), _unicode_character),
 }
 
 
 class _Shifts:
-    """Maps the spans of a line whose escapes were replaced back to the original."""
+    """Maps the spans of lines whose escapes were replaced back to the original."""
 
     def __init__(self, outer: Callable[[int, int], tuple[int, int]], line_start: int):
         self._outer, self._inside, self._outside = outer, [0], [line_start]
@@ -155,31 +160,54 @@ class _Shifts:
 
 
 def _unescaped(layer: _Layer) -> Iterator[_Layer]:
-    """Every line that has escapes, with those of one encoding replaced. A secret may be escaped only in part."""
+    """Every run of lines with escapes, with those of one encoding replaced. A secret may be escaped only in part."""
     text = layer.text
     for encoding, (pattern, character_of) in _ESCAPES.items():
-        line_end = 0
-        while first := pattern.search(text, line_end):
-            done = text.rfind("\n", 0, first.start()) + 1
-            line_end = found if (found := text.find("\n", first.end())) >= 0 else len(text)
+        for done, end in _lines_with(pattern, text):
             pieces, length, shifts = [], 0, _Shifts(layer.locate, done)
-            for escape in pattern.finditer(text, first.start(), line_end):
+            for escape in pattern.finditer(text, done, end):
                 pieces.append(text[done : escape.start()] + character_of(escape[0]))
                 length, done = length + len(pieces[-1]), escape.end()
                 shifts.align(length, done)
-            yield _Layer("".join(pieces) + text[done:line_end], (*layer.path, encoding), shifts)
+            yield _Layer("".join(pieces) + text[done:end], (*layer.path, encoding), shifts)
+
+
+def _lines_with(pattern: re.Pattern, text: str) -> list[tuple[int, int]]:
+    """The spans of the runs of lines that have a match. Such lines stay together, as they may be wrapped base64."""
+    spans, end = [], 0
+    while match := pattern.search(text, end):
+        start = text.rfind("\n", 0, match.start()) + 1
+        if spans and start == end + 1:
+            start, _ = spans.pop()
+        end = found if (found := text.find("\n", match.end())) >= 0 else len(text)
+        spans.append((start, end))
+    return spans
 
 
 def _from_base64(layer: _Layer) -> Iterator[_Layer]:
     for run in _BASE64_RUN.finditer(layer.text):
-        # Lines that look like one wrapped run may as well be runs of their own.
-        lines = [line.span() for line in re.finditer(r"\S{16,}", run[0])] if "\n" in run[0] else []
-        for start, end in [(0, len(run[0])), *lines]:
+        for start, end in _base64_readings(run[0]):
             digits = run[0][start:end].translate(_TO_STANDARD_BASE64)
             data = binascii.a2b_base64((digits[:-1] if len(digits) % 4 == 1 else digits) + "==")
             yield layer.inner(data.decode("latin-1"), "base64", run.start() + start, run.start() + end)
 
 
+def _base64_readings(run: str) -> Iterator[tuple[int, int]]:
+    """The spans of a run of base64 digits that could be what was encoded.
+
+    Lines that look like one wrapped run may as well be runs of their own. A path or a name before the encoded part
+    is made of the same digits and shifts their groups of four, so each shift is read from its first separator on.
+    """
+    yield 0, len(run)
+    if "\n" in run:
+        yield from (line.span() for line in re.finditer(r"\S{16,}", run))
+    shifts = {0}
+    for separator in re.finditer("[/_-]", run.partition("\n")[0]):
+        if separator.end() % 4 not in shifts:
+            shifts.add(separator.end() % 4)
+            yield separator.end(), len(run)
+
+
 class _ZstandardDecompressor:
     """Zstandard with the interface of the standard library's decompressors."""
 

@@ -5,10 +5,11 @@ import bz2
 import gzip
 import hashlib
 import lzma
+import random
 import re
 import zlib
 from itertools import product
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -20,6 +21,9 @@ from tests.llm.texts import ODD_TEXTS, by_id, random_texts
 
 WRAPPERS = {
     "url": lambda text: quote(text, safe=""),
+    "form": quote_plus,
+    "utf-16": lambda text: base64.b64encode(text.encode("utf-16")).decode(),
+    "zero-width": lambda text: quote("\u200b".join(text), safe=""),
     "unicode": lambda text: "".join(f"\\u{ord(character):04x}" for character in text),
     "references": lambda text: "".join(f"&#{ord(character)};" for character in text),
     "base64": lambda text: base64.b64encode(text.encode()).decode(),
@@ -54,6 +58,13 @@ def test_escapes_map_back_to_the_exact_characters():
     assert find_secrets(text)[0] == Finding("assign", text.index("%2541"), text.index(" passwd"), ("url", "url"))
 
 
+@pytest.mark.parametrize("prefix", ["example.org/", "example.org/a/", "example.org/ab/", "example.org/abc/", "blob_"])
+def test_base64_is_found_behind_a_path_or_a_name(prefix):
+    text = prefix + WRAPPERS["base64"]("password=not-a-real-one")
+    (finding,) = find_secrets(text)
+    assert finding.kind == "assign" and finding.start <= len(prefix) and finding.end == len(text)
+
+
 def test_very_deep_nesting_reaches_its_fixpoint():
     (finding,) = (one for one in find_secrets("token%" + "25" * 1500 + "3Dabcdef") if one.kind != "hex")
     assert len(finding.layers) == 1501 and finding.end - finding.start == 6
@@ -75,6 +86,12 @@ def test_a_decompression_bomb_is_flagged():
     assert [tuple(finding[:3]) for finding in find_secrets(bomb)] == [("opaque", 0, len(bomb))]
 
 
+@pytest.mark.parametrize("encode", [base64.b64encode, base64.encodebytes])
+def test_harmless_binary_data_stays_within_its_share_of_the_allowance(monkeypatch, encode):
+    monkeypatch.setattr(secret_layers, "EXPANSION_ALLOWANCE", 0)
+    assert find_secrets(encode(random.Random(0).randbytes(100_000)).decode()) == []
+
+
 def test_plain_secrets_of_random_and_odd_texts(docs_of):
     pieces = ["TOKEN", "api_key", "ſecret", "=", ": ", "'", " ", "é", "AKIA", "0123456789", "abcdef01", "XY", "%41"]
     texts = [*random_texts(1500, pieces, 25), *ODD_TEXTS, "word " * 200_000 + "token=abcdef"]
