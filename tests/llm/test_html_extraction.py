@@ -12,7 +12,7 @@ from eventimpact.llm.crf import BOND, ChainCrf, fit_crf
 from eventimpact.llm.html_extraction import extract_main_text, self_labelled_pages, train_extractor
 from eventimpact.llm.page_layouts import RandomLayout
 from tests.llm.sites import SITES, fill
-from tests.llm.texts import by_id
+from tests.llm.texts import by_id, random_texts
 
 PROSE = "The council met on Tuesday and agreed, after a long debate, to repair the old bridge before the winter."
 REMARK = "I have lived here for thirty years and I do not believe that they will ever get around to doing it at all."
@@ -110,6 +110,14 @@ def test_the_layouts_of_common_sites_are_mostly_exact(spark, model):
     assert sum(text == article for text, (_, article) in zip(texts, made)) >= 0.95 * len(made)
 
 
+def test_any_tag_soup_gives_words_of_its_page(spark, model):
+    tags = "a article aside button div form h1 h2 header li main p pre table td tr".split()
+    pieces = [*(f"<{tag}>" for tag in tags), *(f"</{tag}>" for tag in tags), '<b class="ad">', "<input>"]
+    words = ["Comments", "wrote:", "Yes."]
+    texts = extracted(spark, model, random_texts(2000, [*pieces, *(f" {word} " for word in 3 * words)], 40))
+    assert {word for text in texts for word in text.split()} == set(words)
+
+
 def test_every_sample_page_gives_its_article(pages, model):
     for page in by_id(extract_main_text(pages, model), "page_id").values():
         article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
