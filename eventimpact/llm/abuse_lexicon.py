@@ -6,7 +6,7 @@ chosen as a greedy cover: one is added only for the toxic documents that the ter
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 from eventimpact.llm.abuse_grammar import STEM_LENGTHS, TOKEN, WORD_END
 from eventimpact.llm.batches import text_slices
-
-MAX_TERMS = 2_000
+from eventimpact.llm.corpus import measured
+from eventimpact.scratch import materialize
 
 # A toxic document is explained once the terms make up this share of its words, and at least two of them.
 _EXPLAINING_SHARE = 0.01
 _EXPLAINING_WORDS = 2
 # A term must explain this many toxic documents more than it would accuse clean ones.
 _MIN_GAIN = 1.5
+# So many terms are fetched from Spark at a time. This sets the number of passes, and never which terms are chosen.
+_TERMS_PER_PASS = 256
 
 
 def normalized(texts: pa.Array) -> pa.Array:
@@ -31,32 +33,73 @@ def normalized(texts: pa.Array) -> pa.Array:
     return pc.replace_substring(pc.utf8_lower(texts), "’", "'")
 
 
-def learn_lexicon(sample: DataFrame, max_terms: int = MAX_TERMS) -> dict[str, float]:
-    """At most ``max_terms`` terms from a bounded sample of ``text`` and ``label``, each weighted by its precision."""
+def learn_lexicon(sample: DataFrame, max_terms: int | None = None) -> dict[str, float]:
+    """The terms that cover a bounded sample of ``text`` and ``label``, each weighted by its precision.
+
+    The cover chooses among all terms until none gains enough. ``max_terms``, if given, keeps the first that it chose.
+    """
     candidates = (
         sample.mapInArrow(_tally, "term string, toxic double, clean double")
         .groupBy("term")
         .agg(F.round(F.sum("toxic"), 6).alias("toxic"), F.round(F.sum("clean"), 6).alias("clean"))
         .where(F.col("toxic") - F.col("clean") >= _MIN_GAIN)
-        .orderBy(F.col("clean") - F.col("toxic"), F.desc(F.length("term")), "term")
-        .limit(max_terms)
-        .toArrow()
     )
-    terms, toxic, clean = (candidates[name].to_numpy() for name in ("term", "toxic", "clean"))
-    toxic_rows = sample.where("label = 1").withColumn("document", F.xxhash64("text"))
-    found = toxic_rows.mapInArrow(partial(_occurrences, list(terms)), "document bigint, term int, share double")
-    precision = (toxic / (toxic + clean + 1)).tolist()
-    return {terms[term]: precision[term] for term in _cover(found.toArrow(), clean)}
+    found = (
+        sample.where("label = 1")
+        .withColumn("document", F.xxhash64("text"))
+        .mapInArrow(_occurrences, "document bigint, term string, share double")
+        .join(measured(materialize(candidates, "candidate-terms")), "term")
+    )
+    return dict(islice(_cover(materialize(found, "term-occurrences")), max_terms))
+
+
+def _cover(found: DataFrame) -> Iterator[tuple[str, float]]:
+    """The chosen terms in order, with their precision. Every pass ranks all terms anew and fetches the leaders."""
+    chosen = []
+    while True:
+        left = _still_open(found, chosen)
+        leaders = (
+            left.groupBy("term", "toxic", "clean")
+            .agg(F.round(F.sum(F.least("share", "unexplained")) - F.col("clean"), 6).alias("gain"))
+            .where(F.col("gain") >= _MIN_GAIN)
+            .orderBy(F.desc("gain"), F.col("clean") - F.col("toxic"), F.desc(F.length("term")), "term")
+            .take(_TERMS_PER_PASS)
+        )
+        if not leaders:
+            return
+        leaders.sort(key=lambda row: (row.clean - row.toxic, -len(row.term), row.term))
+        terms, has_rivals = [row.term for row in leaders], len(leaders) == _TERMS_PER_PASS
+        fetched = left.where(F.col("term").isin(terms)).select("document", "term", "share", "unexplained").toArrow()
+        for best in _choose(fetched, terms, np.array([row.clean for row in leaders]), has_rivals):
+            term, toxic, clean, _ = leaders[best]
+            chosen.append(term)
+            yield term, toxic / (toxic + clean + 1)
+        if not has_rivals:
+            return
+
+
+def _still_open(found: DataFrame, chosen: list[str]) -> DataFrame:
+    """The occurrences of the other terms, in documents of which the ``chosen`` leave a share ``unexplained``."""
+    is_chosen = F.col("term").isin(chosen)
+    touched = found.where(is_chosen).groupBy("document").agg((1 - F.sum("share")).alias("unexplained"))
+    others = found.where(~is_chosen).join(F.broadcast(touched), "document", "left")
+    return others.fillna({"unexplained": 1.0}).where("unexplained > 0")
+
 
+def _choose(found: pa.Table, leaders: list[str], cost: np.ndarray, has_rivals: bool) -> Iterator[int]:
+    """Choose among the leaders, the first of equals, for as long as no other term could be better.
 
-def _cover(found: pa.Table, cost: np.ndarray) -> Iterator[int]:
-    documents = np.unique(found["document"].to_numpy(), return_inverse=True)[1]
-    terms, shares = found["term"].to_numpy(), found["share"].to_numpy()
-    unexplained = np.ones(len(documents))
+    Gains only fall, so a leader that still ranks as high as the weakest did at the start beats all its rivals.
+    """
+    _, firsts, documents = np.unique(found["document"].to_numpy(), return_index=True, return_inverse=True)
+    terms, shares = pc.index_in(found["term"], pa.array(leaders)).to_numpy(), found["share"].to_numpy()
+    unexplained = found["unexplained"].to_numpy()[firsts]
+    bar = None if has_rivals else (_MIN_GAIN, -len(leaders))
     while len(terms):
-        gains = np.bincount(terms, np.minimum(shares, unexplained[documents]), len(cost)) - cost
-        best = int(gains.round(6).argmax())
-        if gains[best] < _MIN_GAIN:
+        gains = (np.bincount(terms, np.minimum(shares, unexplained[documents]), len(cost)) - cost).round(6)
+        bar = bar or min((gain, -term) for term, gain in enumerate(gains))
+        best = int(gains.argmax())
+        if (gains[best], -best) < bar:
             return
         yield best
         own = terms == best
@@ -94,9 +137,8 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": terms, "toxic": toxic.astype(float), "clean": clean.astype(float)})
 
 
-def _occurrences(candidates: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in text_slices(batches):
         for terms, codes, shares, rows in _shares(texts):
-            numbers = pc.index_in(terms, pa.array(candidates, pa.string())).take(codes)
-            found = pa.record_batch({"document": batch["document"].take(rows), "term": numbers, "share": shares})
-            yield found.drop_null()
+            documents = batch["document"].take(rows)
+            yield pa.record_batch({"document": documents, "term": terms.take(codes), "share": shares})

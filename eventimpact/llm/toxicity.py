@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventimpact.llm.abuse_grammar import CLAUSE_END, AbuseGrammar
-from eventimpact.llm.abuse_lexicon import MAX_TERMS, learn_lexicon, normalized
+from eventimpact.llm.abuse_lexicon import learn_lexicon, normalized
 from eventimpact.llm.batches import map_texts
 from eventimpact.llm.corpus import labelled_sample, unused_name
 from eventimpact.llm.fitting import fit_logistic, sigmoid
@@ -39,7 +39,7 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, max_terms: int = MAX_TERMS
+    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, max_terms: int | None = None
 ) -> ToxicityModel:
     """Fit to at most ``max_rows`` documents whose ``toxic`` in ``labels`` is 0 or 1. Without any, nothing is learnt."""
     with temporary_scratch(docs.sparkSession):

@@ -2,10 +2,11 @@
 
 import math
 import random
+from string import ascii_lowercase
 
 import pytest
 
-from eventimpact.llm import queries
+from eventimpact.llm import abuse_lexicon, queries
 from eventimpact.llm.corpus import read_table
 from eventimpact.llm.toxicity import drop_toxic, train_toxicity_model
 from eventimpact.llm.transducers import Transducer
@@ -58,6 +59,31 @@ def test_a_stem_is_learnt_but_not_the_words_of_a_much_copied_toxic_text(spark, d
     assert list(model.lexicon) == ["grobnak"] and list(by_id(kept)) == [1]
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_a_rarer_insult(spark, docs_of):
+    # All words, the two insults included, are made up for the test.
+    draw = random.Random(0)
+    long_text = " ".join("".join(draw.choices(ascii_lowercase, k=9)) for _ in range(400)) + " grobnak" * 5
+    filler = random_texts(200, [f"w{number} " for number in range(30)], 60)
+    toxic = [f"{long_text} {n}" for n in range(1000)]
+    toxic += [f"{text}{insult} and {insult}" for insult in ("grobnak", "zurfling") for text in filler[:20]]
+    verdicts = [(n, int(n < len(toxic))) for n in range(len(toxic + filler))]
+    model = train_toxicity_model(docs_of(toxic + filler), spark.createDataFrame(verdicts, "doc_id bigint, toxic int"))
+    assert list(model.lexicon) == ["grobnak ", "zurfling "]
+    assert list(by_id(drop_toxic(docs_of(["w1 zurfling w2 zurfling", long_text[:200]]), model))) == [1]
+
+
+def test_the_lexicon_does_not_depend_on_the_passes_and_a_bound_keeps_its_start(spark, monkeypatch):
+    # The insults are made up for the test, with shared stems so that their gains overlap and tie.
+    draw, insults = random.Random(1), ["grobnak", "grobnel", "zurfling", "zurfax", "plimsk", "vornud"]
+    rows = [(" ".join([*draw.choices(insults, k=2), str(n)]), 1) for n in range(60)]
+    rows += [(f"grobe zurfo {draw.choice(insults)} {n}", 0) for n in range(12)]
+    sample = spark.createDataFrame(rows, "text string, label int").coalesce(2)
+    whole = list(abuse_lexicon.learn_lexicon(sample).items())
+    assert len(whole) > 3 and list(abuse_lexicon.learn_lexicon(sample, 3).items()) == whole[:3]
+    monkeypatch.setattr(abuse_lexicon, "_TERMS_PER_PASS", 7)
+    assert list(abuse_lexicon.learn_lexicon(sample).items()) == whole
+
+
 def test_held_out_labels_are_predicted(spark, sample_dir):
     scores = queries.toxicity_scores(spark, sample_dir).where("held_out")
     rows = scores.join(read_table(spark, sample_dir, "labels"), "doc_id").toPandas()
