@@ -14,6 +14,7 @@ import zlib
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import zstandard
@@ -45,18 +46,15 @@ _UNICODE_ESCAPE = (
 )
 # In decoded bytes: the same characters as UTF-8, and the zero bytes that UTF-16 puts between ASCII characters.
 _UNICODE_BYTES = r"\xef[\xbc\xbd][\x80-\xbf]|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf|\x00"
-# The shortest assignment takes 16 digits. A run goes on over the line breaks of wrapped base64.
+# The shortest assignment takes 16 digits. A run goes on over lines about as wide as in mail, even ragged ones.
 _BASE64_DIGIT = "[A-Za-z0-9+/_-]"
 _BASE64_RUN = re.compile(
     rf"(?<!{_BASE64_DIGIT})(?={_BASE64_DIGIT}{{16}})(?:{_BASE64_DIGIT}{{60,76}}\r?\n)*{_BASE64_DIGIT}+={{0,2}}"
 )
+# Digits on consecutive lines, among which base64 may be wrapped at any width.
+_BASE64_LINES = re.compile(rf"(?<!{_BASE64_DIGIT}){_BASE64_DIGIT}++(?:\r?\n{_BASE64_DIGIT}++)+={{0,2}}")
 _TO_STANDARD_BASE64 = str.maketrans("-_", "+/", "=\r\n")
 
-# A text without a match of this pattern has neither a secret nor a layer. RE2 can run it.
-WORTH_SCANNING = "|".join(
-    [*(pattern.pattern for pattern, _ in DETECTORS.values()), _URL_ESCAPE, _UNICODE_ESCAPE, _BASE64_DIGIT + "{16}"]
-)
-
 # The first bytes of gzip and zlib, bzip2, xz and Zstandard data, with a decompressor for each.
 _DECOMPRESSORS = {
     ("\x1f\x8b", "\x78\x01", "\x78\x5e", "\x78\x9c", "\x78\xda"): lambda: zlib.decompressobj(zlib.MAX_WBITS + 32),
@@ -64,6 +62,19 @@ _DECOMPRESSORS = {
     ("\xfd7zXZ",): lambda: lzma.LZMADecompressor(memlimit=2**27),
     ("\x28\xb5\x2f\xfd",): lambda: _ZstandardDecompressor(),
 }
+# Compressed data is fed in steps of this many bytes. A step of Zstandard expands to about 8 MiB at most.
+_STEP_BYTES = 256
+
+# A text without a match of this pattern has neither a secret nor a layer. RE2 can run it.
+WORTH_SCANNING = "|".join(
+    [
+        *(pattern.pattern for pattern, _ in DETECTORS.values()),
+        _URL_ESCAPE,
+        _UNICODE_ESCAPE,
+        rf"(?:{_BASE64_DIGIT}(?:\r?\n)?){{16}}",
+        *(re.escape(signature) for signatures in _DECOMPRESSORS for signature in signatures),
+    ]
+)
 
 
 class Finding(NamedTuple):
@@ -81,6 +92,7 @@ class _Layer(NamedTuple):
     text: str
     path: tuple[str, ...]
     locate: Callable[[int, int], tuple[int, int]]
+    opaque: bool = False
 
     def extent(self) -> tuple[int, int]:
         return self.locate(0, len(self.text))
@@ -104,9 +116,9 @@ def find_secrets(text: str) -> list[Finding]:
                     found.setdefault((kind, *layer.locate(*match.span(1))), layer.path)
         for inner in (*_unescaped(layer), *_from_base64(layer), *_decompressed(layer, allowance)):
             # The same content from the same place is a cycle, or the same encodings undone in another order.
-            if not inner.text or (identity := (inner.text, inner.extent())) in seen:
+            if not inner.text or (identity := (inner.text, inner.extent(), inner.opaque)) in seen:
                 continue
-            if len(inner.text) > allowance:
+            if inner.opaque or len(inner.text) > allowance:
                 found.setdefault((OPAQUE, *inner.extent()), inner.path)
                 allowance = 0
             else:
@@ -185,11 +197,46 @@ def _lines_with(pattern: re.Pattern, text: str) -> list[tuple[int, int]]:
 
 
 def _from_base64(layer: _Layer) -> Iterator[_Layer]:
-    for run in _BASE64_RUN.finditer(layer.text):
-        for start, end in _base64_readings(run[0]):
-            digits = run[0][start:end].translate(_TO_STANDARD_BASE64)
+    runs = dict(_wrapped_runs(layer.text)) | {run.span(): True for run in _BASE64_RUN.finditer(layer.text)}
+    for (offset, stop), evident in runs.items():
+        run = layer.text[offset:stop]
+        for start, end in _base64_readings(run):
+            digits = run[start:end].translate(_TO_STANDARD_BASE64)
             data = binascii.a2b_base64((digits[:-1] if len(digits) % 4 == 1 else digits) + "==")
-            yield layer.inner(data.decode("latin-1"), "base64", run.start() + start, run.start() + end)
+            inner = layer.inner(data.decode("latin-1"), "base64", offset + start, offset + end)
+            yield inner if evident else inner._replace(locate=_by_line(layer, offset + start, offset + end))
+
+
+def _wrapped_runs(text: str) -> Iterator[tuple[tuple[int, int], bool]]:
+    """The spans of lines of one width with a shorter last line, and whether they evidently belong together.
+
+    It takes two full lines to show a width. The line before them is a guess as well: the data may begin in mid-line.
+    """
+    for block in _BASE64_LINES.finditer(text):
+        lines, after = _line_spans(text, *block.span()), 0
+        widths = [end - start for start, end in lines]
+        for width, equal in groupby(widths):
+            first, after = after, after + len(list(equal))
+            last = after if after < len(lines) and widths[after] < width else after - 1
+            for head in range(max(first - 1, 0), min(first + 1, last)):
+                if sum(widths[head : last + 1]) >= 16:
+                    yield (lines[head][0], lines[last][1]), head == first and after - first > 1
+
+
+def _line_spans(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    return [line.span() for line in re.compile(r"\S+").finditer(text, start, end)]
+
+
+def _by_line(layer: _Layer, run_start: int, run_end: int) -> Callable[[int, int], tuple[int, int]]:
+    """Map decoded bytes to just the lines of base64 that hold them, which spares a word that was joined by guess."""
+    lines = _line_spans(layer.text, run_start, run_end)
+    breaks = list(accumulate(end - start for start, end in lines[:-1]))
+
+    def locate(start: int, end: int) -> tuple[int, int]:
+        first, last = bisect_right(breaks, 4 * start // 3), bisect_right(breaks, (4 * end - 1) // 3)
+        return layer.locate(lines[first][0], lines[last][1])
+
+    return locate
 
 
 def _base64_readings(run: str) -> Iterator[tuple[int, int]]:
@@ -211,22 +258,53 @@ def _base64_readings(run: str) -> Iterator[tuple[int, int]]:
 class _ZstandardDecompressor:
     """Zstandard with the interface of the standard library's decompressors."""
 
-    unused_data = b""
+    def __init__(self) -> None:
+        self._frame = zstandard.ZstdDecompressor().decompressobj()
+
+    @property
+    def unused_data(self) -> bytes:
+        return self._frame.unused_data
 
     def decompress(self, data: bytes, max_length: int) -> bytes:
-        return zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True).read(max_length)
+        if self._frame.eof:
+            raise EOFError
+        return self._frame.decompress(data)[:max_length]
 
 
 def _decompressed(layer: _Layer, allowance: int) -> Iterator[_Layer]:
-    """The content of a compressed layer, member after member, up to any damage or one byte beyond the allowance."""
+    """The content of the compressed data at any place in a layer. Members that follow each other are one content.
+
+    A signature may occur by chance, so the search goes on inside whatever did not end as a whole member. Reading that
+    again counts against the allowance, and once this is spent the rest of the layer is opaque.
+    """
+    data = layer.text.encode("latin-1", errors="replace")
     for signatures, new_decompressor in _DECOMPRESSORS.items():
-        if layer.text.startswith(signatures):
-            data, content = layer.text.encode("latin-1", errors="replace"), bytearray()
-            while data and len(content) <= allowance:
-                decompressor = new_decompressor()
-                try:
-                    content += decompressor.decompress(data, allowance + 1 - len(content))
-                except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-                    break
-                data = decompressor.unused_data
-            yield layer.inner(content.decode("latin-1"), "compressed", 0, len(layer.text))
+        pattern, done, left = re.compile("|".join(map(re.escape, signatures))), 0, allowance
+        while signature := pattern.search(layer.text, done):
+            start = end = signature.start()
+            content, whole = bytearray(), True
+            while whole and left >= 0 and layer.text.startswith(signatures, end):
+                member, size, whole = _member(new_decompressor(), data, end, left)
+                content += member
+                left -= len(member) if whole else max(len(member), size - _STEP_BYTES)
+                done, end = end + (size if whole else 1), end + size
+            if left < 0:
+                yield layer.inner(layer.text[start:], "compressed", start, len(data))._replace(opaque=True)
+                break
+            yield layer.inner(content.decode("latin-1"), "compressed", start, end)
+
+
+def _member(decompressor, data: bytes, start: int, allowance: int) -> tuple[bytearray, int, bool]:
+    """The content up to any damage or one byte beyond the allowance, the bytes read, and whether its end was passed."""
+    content, size = bytearray(), 0
+    while len(content) <= allowance and (step := data[start + size : start + size + _STEP_BYTES]):
+        try:
+            content += decompressor.decompress(step, allowance + 1 - len(content))
+        except EOFError:
+            return content, size, True
+        except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+            break
+        size += len(step) - len(decompressor.unused_data)
+        if decompressor.unused_data:
+            return content, size, True
+    return content, size, False

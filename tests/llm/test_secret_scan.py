@@ -65,6 +65,47 @@ def test_base64_is_found_behind_a_path_or_a_name(prefix):
     assert finding.kind == "assign" and finding.start <= len(prefix) and finding.end == len(text)
 
 
+@pytest.mark.parametrize("escape", ["%{:02X}", "\\x{:02x}"])
+@pytest.mark.parametrize("compress", [gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress])
+def test_escaped_compressed_data_is_found_anywhere_in_a_line(escape, compress):
+    # The credential is made up for the test, and so are the false signatures before it.
+    blob = "".join(map(escape.format, compress(b"padding " * 30 + b"password=not-a-real-one" + b" password" * 9)))
+    text = f"é🙂 x^2 BZh ?d={blob}&e={blob}&page=2"
+    spans = {tuple(finding[:3]) for finding in find_secrets(text) if "compressed" in finding.layers}
+    assert {("assign", start, start + len(blob)) for start in (text.index(blob), text.rindex(blob))} <= spans
+
+
+def folded(text, width, line_break="\n"):
+    return line_break.join(text[start : start + width] for start in range(0, len(text), width))
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n"])
+def test_base64_is_joined_at_any_width(docs_of, line_break):
+    # The credential is made up for the test.
+    blob = WRAPPERS["base64"]("." * 55 + "password=not-a-real-one " + "," * 200)
+    texts = [f"see: {folded(blob, width, line_break)} end" for width in range(1, 130)]
+    assert {row.text for row in redact_secrets(docs_of(texts)).collect()} == {"see: [REDACTED] end"}
+
+
+@pytest.mark.parametrize("width", [50, 80, 100])
+def test_wrapped_base64_may_begin_in_mid_line(width):
+    # The credential is made up for the test.
+    text = folded("the data: " + WRAPPERS["base64"]("." * (width * 3 // 4 - 22) + "password=not-a-real-one"), width)
+    assert Finding("assign", len("the data: "), len(text), ("base64",)) in find_secrets(text)
+
+
+def test_words_on_the_lines_around_base64_are_spared():
+    # The credential is made up for the test.
+    blob = WRAPPERS["base64"]("password=not-a-real-one;")
+    assert find_secrets(f"data\n{blob}\nregards") == [Finding("assign", 5, 5 + len(blob), ("base64",))]
+
+
+def test_endless_compression_headers_are_flagged():
+    # Deliberately corrupt data, made up for the test: gzip headers whose file name never ends.
+    blob = base64.b64encode(b"\x1f\x8b\x08\x08" * 50_000).decode()
+    assert ("opaque", 0, len(blob)) in [tuple(finding[:3]) for finding in find_secrets(blob)]
+
+
 def test_very_deep_nesting_reaches_its_fixpoint():
     (finding,) = (one for one in find_secrets("token%" + "25" * 1500 + "3Dabcdef") if one.kind != "hex")
     assert len(finding.layers) == 1501 and finding.end - finding.start == 6
