@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventimpact.llm.corpus import measured
+from eventimpact.operators.ranking import number_within_groups
 from eventimpact.scratch import materialize
 
 TURNS_PER_PART = 256
@@ -67,9 +68,8 @@ def format_chats(
     the role of a block that the part takes over from the one before it, and otherwise null.
 
     A null ``text`` or ``role`` is empty, and a null ``conv_id`` is a conversation like any other. Rows without a
-    ``turn`` come last. Ties go by role and then by text, except that floods of them, which are spread over several
-    parts, go by a hash first. Repeated rows are repeated turns. Texts stay whole, other columns are ignored, and an
-    empty table gives no rows.
+    ``turn`` come last. Ties go by role and then by text, however many there are. Repeated rows are repeated turns.
+    Texts stay whole, other columns are ignored, and an empty table gives no rows.
     """
     rows = _with_places(turns, turns_per_part)
     in_order = ["unnumbered", "turn", "role"]
@@ -146,15 +146,18 @@ def _with_places(turns: DataFrame, turns_per_part: int) -> DataFrame:
     if floods.isEmpty():
         return rows.withColumn("place", F.col("stretch"))
 
-    floods = measured(floods.select(*keys, F.ceil(F.col("count") / turns_per_part).alias("ways")))
+    floods = measured(floods.select(*keys))
     tied = rows.join(floods, keys)
-    spread = (
+    # Equal rows are told apart by a number, so that a range sort can cut between them too.
+    copies = (
         tied.groupBy(*tied.columns)
         .count()
         .withColumn("first", F.expr(f"explode(sequence(1, count, {turns_per_part}))"))
         .withColumn("copy", F.expr(f"explode(sequence(first, least(first + {turns_per_part - 1}, count)))"))
-        .select(*rows.columns, F.expr("struct(turn, role, pmod(xxhash64(text, first), ways)) AS share"))
+        .select(*rows.columns, "copy", F.struct(*keys).alias("flood"))
     )
+    ranked = number_within_groups(copies, "flood", ["turn", "role", "text", "copy"], "rank")
+    spread = ranked.select(*rows.columns, F.expr(f"(rank - 1) DIV {turns_per_part} AS share"))
     rows = rows.join(floods, keys, "left_anti").unionByName(spread, allowMissingColumns=True)
     return rows.withColumn("place", F.struct("stretch", "share"))
 

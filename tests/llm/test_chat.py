@@ -59,6 +59,21 @@ def test_a_flood_of_ties_is_spread_over_bounded_parts(turns_of):
     assert Counter(turn.text for turn in turns) == Counter(row[3] for row in rows)
 
 
+def test_ties_go_by_role_and_text_in_a_flood_too(turns_of):
+    # The turns are made up for the test.
+    roles = ("user", "assistant")
+    rows = [(of, turn, roles[n % 2], str(n)) for of in (1, None) for turn in (0, 1, None) for n in range(50)]
+    rows += [(1, 1, "user", "25")] * 45 + [(1, 30, "user", "calm")]
+    parts = read_chats(format_chats(turns_of(rows), turns_per_part=10)).orderBy("part").collect()
+    unflooded = format_chats(turns_of(rows)).orderBy("part").collect()
+    assert max(len(part.turns) for part in parts) <= 10
+    for conv_id in (1, None):
+        own = [part for part in parts if part.conv_id == conv_id]
+        expected = sorted((n is None, n or 0, role, text) for of, n, role, text in rows if of == conv_id)
+        assert [tuple(turn) for part in own for turn in part.turns] == [row[2:] for row in expected]
+        assert "".join(part.text for part in own) == "".join(part.text for part in unflooded if part.conv_id == conv_id)
+
+
 def test_no_turns_give_no_rows(turns_of):
     assert chat_digests(format_chats(turns_of([]))).collect() == []
 
