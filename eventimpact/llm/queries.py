@@ -36,7 +36,7 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's plainly written secrets, counted by kind and digested, and the spans of all its secrets."""
-    scanned = scan_secrets(_texts(spark, sf_dir))
+    scanned = scan_secrets(_texts(spark, sf_dir), with_names=True)
     return scanned.withColumn("plain", F.filter("secrets", lambda secret: F.size(secret.layers) == 0)).select(
         "doc_id",
         *(F.expr(f"bigint(size(filter(plain, secret -> secret.kind = '{kind}'))) AS n_{kind}") for kind in DETECTORS),

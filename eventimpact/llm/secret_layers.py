@@ -103,8 +103,11 @@ class _Layer(NamedTuple):
         return _Layer(text, (*self.path, encoding), lambda *_: origin)
 
 
-def find_secrets(text: str) -> list[Finding]:
-    """All findings by start, kind and end. A span that several layers reveal is given once, with the fewest."""
+def find_secrets(text: str, with_names: bool = False) -> list[Finding]:
+    """All findings by start, kind and end. A span that several layers reveal is given once, with the fewest.
+
+    The span of an assignment is its value, or ``with_names`` all from its name to the end of its value.
+    """
     found: dict[tuple[str, int, int], tuple[str, ...]] = {}
     allowance = EXPANSION_ALLOWANCE + EXPANSION_PER_CHARACTER * len(text)
     waiting, seen = deque([_Layer(text, (), lambda start, end: (start, end))]), set()
@@ -113,7 +116,7 @@ def find_secrets(text: str) -> list[Finding]:
         for kind, (pattern, shortest) in DETECTORS.items():
             for match in pattern.finditer(layer.text):
                 if len(match[1]) >= shortest:
-                    found.setdefault((kind, *layer.locate(*match.span(1))), layer.path)
+                    found.setdefault((kind, *layer.locate(*match.span(0 if with_names else 1))), layer.path)
         for inner in (*_unescaped(layer), *_from_base64(layer), *_decompressed(layer, allowance)):
             # The same content from the same place is a cycle, or the same encodings undone in another order.
             if not inner.text or (identity := (inner.text, inner.extent(), inner.opaque)) in seen:

@@ -12,18 +12,19 @@ from eventimpact.llm.secret_layers import WORTH_SCANNING, Finding, find_secrets
 PLACEHOLDER = "[REDACTED]"
 
 
-def scan_secrets(docs: DataFrame) -> DataFrame:
+def scan_secrets(docs: DataFrame, with_names: bool = False) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start``, ``end`` and enclosing ``layers`` of each secret in the whole ``text``.
 
     The kinds are ``assign`` (the value given to a name such as password), ``access`` (a cloud access key), ``hex``
     (24 or more hex digits) and ``opaque`` (encoded content that expands like a decompression bomb). Positions count
     code points from 0, and ends are exclusive. A plain secret has no layers. Spans may overlap.
+    Pass ``with_names`` for ``assign`` spans that hold the whole assignment, from the name on.
 
     Null and empty texts have no secrets. Every row is kept, repeats included, and so is every column but
     an earlier ``secrets``. An empty table gives no rows.
     """
     added = "secrets array<struct<kind: string, start: int, end: int, layers: array<string>>>"
-    return map_texts(docs, added, lambda: lambda texts: (_findings(texts),))
+    return map_texts(docs, added, lambda: lambda texts: (_findings(texts, with_names),))
 
 
 def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
@@ -43,9 +44,9 @@ def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame
     return rows.drop(redacted)
 
 
-def _findings(texts: pa.Array) -> list[list[Finding]]:
+def _findings(texts: pa.Array, with_names: bool = False) -> list[list[Finding]]:
     suspicious = pc.match_substring_regex(texts, WORTH_SCANNING).to_pylist()
-    return [find_secrets(text.as_py()) if worth else [] for text, worth in zip(texts, suspicious)]
+    return [find_secrets(text.as_py(), with_names) if worth else [] for text, worth in zip(texts, suspicious)]
 
 
 def _without(text: str, findings: list[Finding], placeholder: str) -> str:

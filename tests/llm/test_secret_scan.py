@@ -36,11 +36,11 @@ WRAPPERS = {
 }
 
 
-def plain_spans(text):
+def plain_spans(text, group=1):
     assignment = r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assignment, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
-    spans = [(kind, *m.span(1)) for kind, rule, least in rules for m in re.finditer(rule, text) if len(m[1]) >= least]
-    return sorted(spans, key=lambda span: span[1])
+    matches = [(kind, m) for kind, rule, least in rules for m in re.finditer(rule, text) if len(m[1]) >= least]
+    return sorted(((kind, *match.span(group)) for kind, match in matches), key=lambda span: span[1])
 
 
 @pytest.mark.parametrize("outer", WRAPPERS)
@@ -147,10 +147,23 @@ def test_redaction_covers_overlaps_and_blobs(docs_of):
     assert [tuple(rows[doc_id])[1:] for doc_id in range(3)] == [(redacted, len(redacted)), (texts[1], -1), (None, -1)]
 
 
+def test_listed_assignments_begin_at_their_name(spark, docs_of, tmp_path):
+    # The credentials are made up for the test.
+    texts = [f"🙂 API_Key = '{'0a' * 12}' token=short", f"secret:AKIA{'Z' * 16} token%3Dabcdef", None]
+    plain = ["assign:2:37,hex:13:37", "assign:0:27,access:7:27", ""]
+    digests = [hashlib.sha256(spans.encode()).hexdigest() for spans in plain]
+    docs_of(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(queries.secret_spans(spark, str(tmp_path)).collect()) == [
+        (0, 1, 0, 1, digests[0], plain[0]),
+        (1, 1, 1, 0, digests[1], f"{plain[1]},assign:28:42"),
+        (2, 0, 0, 0, digests[2], ""),
+    ]
+
+
 def test_digests_of_the_sample(spark, sample_dir, sample_texts):
     rows = by_id(queries.secret_spans(spark, sample_dir))
     for doc_id, text in sample_texts.items():
-        spans = plain_spans(text)
+        spans = plain_spans(text, group=0)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         digest = hashlib.sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
         assert tuple(rows[doc_id])[1:5] == (*counts, digest)
