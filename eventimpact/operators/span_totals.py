@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventimpact.functions.columns import all_present
 from eventimpact.operators.interval_join import join_within_slots
+from eventimpact.operators.joins import join_in_buckets
 from eventimpact.operators.spans import DAYS, span_edges, without_last_instant
 from eventimpact.operators.timeline import measure_days, merge_pieces, sum_timeline, swept_timeline
+from eventimpact.scratch import materialize
 
 _END_OF_TIME = 2**62
 
@@ -18,14 +21,55 @@ def with_covered_time(periods: DataFrame, spans: DataFrame, keys: Sequence[str])
     """Add ``covered_micros``: how much of each period lies under at least one span of the same keys.
 
     ``periods`` are distinct rows with span columns. Here no span includes its last instant, so
-    lengths are plain differences. Each day of a period looks up the running total of covered time
-    at its two ends, so the cost does not depend on how many spans lie between them.
+    lengths are plain differences. The spans are merged day by day. A period within one day stays one
+    row throughout, and only the longer ones are spread over their days and summed up again.
+    """
+    pieces = DAYS.cut(without_last_instant(spans.where(all_present(*keys))))
+    cover = materialize(merge_pieces(pieces, keys), "cover")
+    load = measure_days(cover, keys)
+    if load.is_busy:
+        return _covered_by_running_totals(periods, cover, keys)
+
+    day = [*keys, DAYS.column]
+    cover = cover.selectExpr(*day, "span_start AS _since", "span_end + 1 AS _until")
+    periods = materialize(periods, "periods")
+    in_one_day = F.expr(f"pmod(span_start, {DAYS.width}) + span_end - span_start <= {DAYS.width}")
+    return _covered_in_one_day(periods.where(in_one_day), cover, day, load.is_small).unionByName(
+        _covered_over_days(periods.where(~in_one_day), cover, day, load.is_small)
+    )
+
+
+def _covered_in_one_day(periods: DataFrame, cover: DataFrame, day: Sequence[str], broadcast: bool) -> DataFrame:
+    """Each period meets one row, the list of its day's ``cover``, so no aggregate has to follow the join."""
+    lists = cover.groupBy(*day).agg(F.collect_list(F.struct("_since", "_until")).alias("_cover"))
+    overlap = "greatest(least(_one._until, span_end) - greatest(_one._since, span_start), 0)"
+    covered = f"coalesce(aggregate(_cover, 0L, (_sum, _one) -> _sum + {overlap}), 0) AS covered_micros"
+    joined = join_in_buckets(DAYS.place(periods, "span_start"), lists, day, how="left", broadcast=broadcast)
+    return joined.selectExpr(*periods.columns, covered)
+
+
+def _covered_over_days(periods: DataFrame, cover: DataFrame, day: Sequence[str], broadcast: bool) -> DataFrame:
+    """Each day of a period meets the ``cover`` that overlaps it."""
+    overlaps = "_since < span_end AND span_start < _until"
+    overlap = DAYS.time_in_slot("greatest(_since, span_start)", "least(_until, span_end)")
+    return (
+        join_in_buckets(DAYS.spread(periods), cover, day, overlaps, how="left", broadcast=broadcast)
+        .groupBy(*periods.columns)
+        .agg(F.coalesce(F.sum(F.when(F.col("_since").isNotNull(), overlap)), F.lit(0)).alias("covered_micros"))
+    )
+
+
+def _covered_by_running_totals(periods: DataFrame, cover: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The covered time where a day has too many merged spans, the ``cover``, to compare each period with.
+
+    Each day of a period looks up the running total of covered time at its two ends, so the cost
+    does not depend on how many spans lie between them.
     """
     in_order = Window.partitionBy(DAYS.column, *keys).orderBy("span_start")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
 
     def sweep(pieces: DataFrame) -> DataFrame:
-        return merge_pieces(pieces, keys).withColumns(
+        return pieces.withColumns(
             {
                 "_before": F.sum(DAYS.time_in_slot("span_start", "(span_end + 1)")).over(earlier),
                 "_cover_start": F.col("span_start"),
@@ -38,7 +82,7 @@ def with_covered_time(periods: DataFrame, spans: DataFrame, keys: Sequence[str])
     last = "struct(span_end AS _instant, least(span_end + 1, _period.span_end) AS _until, 1 AS _sign)"
     days = DAYS.cut(periods.withColumn("_period", F.struct(*periods.columns)))
     ends = days.selectExpr("_period", *keys, f"inline(array({first}, {last}))")
-    totals = swept_timeline(DAYS.cut(without_last_instant(spans)), keys, sweep)
+    totals = swept_timeline(cover, keys, sweep)
     so_far = F.coalesce("_before", F.lit(0)) + DAYS.time_in_slot("_cover_start", "least(_until, _cover_end)")
     return (
         DAYS.place(totals.look_up(ends, F.col("_instant"), distinct=True), "_instant")

@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -58,6 +59,12 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_exchanged(result: DataFrame) -> float:
+    """Collect the result, and add up the rows of its shuffles and broadcasts, each known to three digits."""
+    result.collect()
+    return sum(map(float, re.findall(r"QueryStage.*rowCount=([\d.E+]+)", plan_of(result))))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

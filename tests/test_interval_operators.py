@@ -160,6 +160,12 @@ def test_covered_time_counts_overlaps_once(spans):
     assert_rows(measured.select("span_id", "covered_micros"), [(span.span_id, covered(span)) for span in SPANS[:80]])
 
 
+@pytest.mark.parametrize("limit", ["BROADCAST_LIMIT_BYTES", "BUSY_DAY_SPANS"])
+def test_covered_time_is_the_same_when_shuffled_and_on_busy_days(spans, monkeypatch, limit):
+    monkeypatch.setattr(timeline, limit, 1)
+    test_covered_time_counts_overlaps_once(spans)
+
+
 def test_history_carries_over_days_without_rows(spans):
     rows = spans.selectExpr("key", "span_start AS at", "level", "span_end")
     history = running.instants_with_history(rows, ["key"], {"level": F.sum, "span_end": F.max})

@@ -10,10 +10,11 @@ from eventimpact.functions.clock import DAY
 from eventimpact.operators import timeline
 from eventimpact.operators.interval_join import join_points_to_spans
 from eventimpact.operators.partitioning import across_cores
+from eventimpact.operators.span_totals import with_covered_time
 from eventimpact.reports import queries as reports
 from eventimpact.session import session_settings
 from eventimpact.store import queries as store
-from tests.comparison import plan_of
+from tests.comparison import plan_of, rows_exchanged
 
 
 def test_the_city_report_filters_in_the_scans_and_reads_four_traffic_columns_once(spark, awkward_dir):
@@ -45,6 +46,12 @@ def test_a_day_of_thousands_of_showers_leaves_a_point_few_to_compare_with(spark)
     assert segments.groupBy("day_slot", "_day_part").count().agg(F.max("count")).first()[0] <= 3
 
 
+def test_a_period_within_one_day_is_shuffled_once_to_measure_its_cover(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "BROADCAST_LIMIT_BYTES", 0)
+    periods = spark.range(900).selectExpr("id", "'a' AS key", "id * 1000 AS span_start", "span_start + 500 AS span_end")
+    assert 900 <= rows_exchanged(with_covered_time(periods, periods.where("id < 10"), ["key"])) < 1000
+
+
 def test_distinct_points_at_one_instant_are_split_by_adaptive_execution(spark, monkeypatch):
     monkeypatch.setattr(timeline, "BROADCAST_LIMIT_BYTES", 0)
     points = spark.range(90_000, numPartitions=8).selectExpr("'a' AS key", f"IF(id % 3 = 0, 0, id * {DAY}) AS at", "id")
