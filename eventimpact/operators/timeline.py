@@ -28,6 +28,9 @@ _DAY_PARTS = TimeRing("_day_part", width=f"({DAY} DIV _parts + 1)", slots="_part
 # Room for the bounds and the numbers that a segment holds beside its keys.
 _SEGMENT_BYTES = 72
 
+# One task sweeps pieces for about this many bytes of segments, and needs a few times as much memory.
+SWEEP_TASK_BYTES = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -63,10 +66,15 @@ class Timeline:
 
 
 class DayLoad(NamedTuple):
-    """Whether any key has a busy day, and whether two rows per piece would fit a broadcast."""
+    """Whether any key has a busy day, and the ``size`` in bytes of two rows per piece."""
 
     is_busy: bool
-    is_small: bool
+    size: int
+
+    @property
+    def is_small(self) -> bool:
+        """Whether those rows would fit a broadcast."""
+        return self.size <= BROADCAST_LIMIT_BYTES
 
 
 def measure_days(pieces: DataFrame, keys: Sequence[str]) -> DayLoad:
@@ -74,7 +82,7 @@ def measure_days(pieces: DataFrame, keys: Sequence[str]) -> DayLoad:
     days = pieces.groupBy(DAYS.column, *keys).count()
     size = 2 * F.col("count") * (row_bytes(days) + _SEGMENT_BYTES)
     busiest, total_size = days.agg(F.max("count"), F.sum(size)).first()
-    return DayLoad(is_busy=(busiest or 0) > BUSY_DAY_SPANS, is_small=(total_size or 0) <= BROADCAST_LIMIT_BYTES)
+    return DayLoad(is_busy=(busiest or 0) > BUSY_DAY_SPANS, size=total_size or 0)
 
 
 def swept_timeline(
@@ -89,7 +97,11 @@ def swept_timeline(
     pieces = pieces.where(all_present(*keys))
     load = measure_days(pieces, [*keys, *split_by])
     if not load.is_busy:
-        return Timeline(sweep(pieces.repartition(DAYS.column, *keys, *split_by)), keys, small=load.is_small)
+        # Adaptive execution would size the tasks by compressed bytes, of which a piece takes very few.
+        tasks = max(pieces.sparkSession.sparkContext.defaultParallelism, load.size // SWEEP_TASK_BYTES + 1)
+        group = [DAYS.column, *keys, *split_by]
+        by_day = pieces.repartition(*group) if load.is_small else pieces.repartition(tasks, *group)
+        return Timeline(sweep(by_day), keys, small=load.is_small)
 
     segments = materialize(sweep(pieces), "timeline")
     crowded = segments.groupBy(DAYS.column, *keys).count().where(F.col("count") > BUSY_DAY_SPANS)

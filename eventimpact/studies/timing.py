@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventimpact.functions.clock import HOUR, month_start, to_instant
+from eventimpact.functions.clock import HOUR, month_start, time_bin, to_instant
 from eventimpact.functions.columns import all_present, text_array
 from eventimpact.functions.time_zones import local_time
+from eventimpact.operators.interval_join import join_points_to_spans
 from eventimpact.operators.joins import join_summary
-from eventimpact.operators.timeline import count_timeline, reach_timeline
+from eventimpact.operators.spans import DAYS
+from eventimpact.operators.timeline import BUSY_DAY_SPANS, count_timeline, reach_timeline
 from eventimpact.rain.events import rain_spans
 from eventimpact.rain.matching import side_counts, side_means, with_wet_flag
 from eventimpact.rain.spells import rain_onsets
@@ -46,18 +48,14 @@ def time_since_rain(traffic: DataFrame, weather: DataFrame) -> DataFrame:
 def onset_profile(traffic: DataFrame, weather: DataFrame, types: Sequence[str], hours: int = ONSET_HOURS) -> DataFrame:
     """Count and mean severity of each given type in every hour before and after a spell of rain begins.
 
-    A row is weighted by its number of onsets at each offset, so it meets no more rows than there are offsets.
+    Traffic meets the onsets near it one by one, except those of a city's busy days, which are counted
+    first. Either way a row meets a bounded number of rows.
     """
-    offsets = f"explode(sequence({-hours}, {hours - 1})) AS hour_offset"
-    around_onsets = (
-        materialize(rain_onsets(weather), "onsets")
-        .selectExpr("city", "at", offsets)
-        .selectExpr("city", "hour_offset", f"at + hour_offset * {HOUR} AS span_start")
-        .withColumn("span_end", F.col("span_start") + (HOUR - 1))
-    )
-    onsets = count_timeline(around_onsets, ["city"], "onsets", {}, split_by=["hour_offset"])
-    near_onsets = onsets.look_up(of_types(traffic, types), to_instant("start_time"), how="inner").select(
-        "type", "hour_offset", "severity", "onsets"
+    is_busy = F.count("*").over(Window.partitionBy(DAYS.column, "city")) > BUSY_DAY_SPANS
+    onsets = materialize(DAYS.place(rain_onsets(weather), "at").select("city", "at", is_busy.alias("busy")), "onsets")
+    events = of_types(traffic, types).select("city", "type", "severity", to_instant("start_time").alias("start"))
+    near_onsets = _paired_with_onsets(events, onsets.where("NOT busy"), hours).unionByName(
+        _weighted_by_onsets(events, onsets.where("busy"), hours)
     )
     every_hour = (
         traffic.sparkSession.range(1, numPartitions=1)
@@ -74,6 +72,26 @@ def onset_profile(traffic: DataFrame, weather: DataFrame, types: Sequence[str],
     )
 
 
+def _paired_with_onsets(events: DataFrame, onsets: DataFrame, hours: int) -> DataFrame:
+    """A row of weight 1 for each event and onset near it. An onset is one span, however many offsets there are."""
+    bounds = f"at - {hours * HOUR} AS span_start", f"at + {hours * HOUR - 1} AS span_end"
+    around = onsets.selectExpr("city", "at", *bounds)
+    pairs = join_points_to_spans(events, around, ["city"], F.col("start"), how="inner")
+    offset = time_bin("start - at", HOUR).cast("int").alias("hour_offset")
+    return pairs.select("type", offset, "severity", F.expr("1L AS onsets"))
+
+
+def _weighted_by_onsets(events: DataFrame, onsets: DataFrame, hours: int) -> DataFrame:
+    """A row for each event and offset, weighted by its number of ``onsets``, however many these are."""
+    around = (
+        onsets.selectExpr("city", "at", f"explode(sequence({-hours}, {hours - 1})) AS hour_offset")
+        .selectExpr("city", "hour_offset", f"at + hour_offset * {HOUR} AS span_start")
+        .withColumn("span_end", F.col("span_start") + (HOUR - 1))
+    )
+    counts = count_timeline(around, ["city"], "onsets", {}, split_by=["hour_offset"])
+    return counts.look_up(events, F.col("start"), how="inner").select("type", "hour_offset", "severity", "onsets")
+
+
 def monthly_impact(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     """The wet-minus-dry difference per city and UTC month, beside that of the month before."""
     by_month = Window.partitionBy("city").orderBy("month_start")

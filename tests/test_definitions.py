@@ -7,6 +7,7 @@ import pytest
 from eventimpact.catalog import all_queries
 from eventimpact.definitions import sql_definition
 from tests.comparison import assert_matches_sql, plan_of
+from tests.made_up import rain, traffic, write_tables
 
 DEFINED = {name: query for name, query in all_queries().items() if sql_definition(query)}
 
@@ -41,6 +42,15 @@ def test_query_matches_its_definition_on_busy_days(spark, crowded_dir, name):
     assert_matches_sql(DEFINED[name](spark, crowded_dir), sql_definition(DEFINED[name]), crowded_dir)
 
 
+@pytest.mark.parametrize("name", ["rain_onset_profile", "rain_overlap_seconds"])
+def test_query_matches_its_definition_around_a_day_of_separate_showers(spark, tmp_path, name):
+    minutes = [-90, *range(0, 24 * 60, 5), 25 * 60, 27 * 60]
+    showers = [rain(f"0:{minute}", f"0:{minute + 1}") for minute in minutes]
+    rows = [traffic(f"0:{at}", f"0:{at + 99}", severity=at % 7 or None) for at in range(-8 * 60, 34 * 60, 6)]
+    folder = write_tables(tmp_path, traffic_events=rows, weather_events=showers)
+    assert_matches_sql(DEFINED[name](spark, folder), sql_definition(DEFINED[name]), folder)
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -14,7 +14,9 @@ from eventimpact.operators.span_totals import with_covered_time
 from eventimpact.reports import queries as reports
 from eventimpact.session import session_settings
 from eventimpact.store import queries as store
+from eventimpact.studies.timing import onset_profile
 from tests.comparison import plan_of, rows_exchanged
+from tests.made_up import rain, traffic
 
 
 def test_the_city_report_filters_in_the_scans_and_reads_four_traffic_columns_once(spark, awkward_dir):
@@ -52,6 +54,20 @@ def test_a_period_within_one_day_is_shuffled_once_to_measure_its_cover(spark, mo
     assert 900 <= rows_exchanged(with_covered_time(periods, periods.where("id < 10"), ["key"])) < 1000
 
 
+def test_an_onset_on_a_quiet_day_is_not_repeated_for_each_offset(traffic_of, weather_of):
+    weather = weather_of(*(rain(f"{24 * day}:10", f"{24 * day}:20") for day in range(200)))
+    assert 200 <= rows_exchanged(onset_profile(traffic_of(traffic("1:00")), weather, ["Accident"])) < 4 * 200
+
+
+def test_a_larger_timeline_is_swept_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(timeline, "SWEEP_TASK_BYTES", 200_000)
+    spans = spark.range(40_000).selectExpr("id AS key", "0L AS span_start", "9L AS span_end")
+    tasks = timeline.count_timeline(spans, ["key"], "n", {}).segments.groupBy(F.spark_partition_id()).count()
+    total, most = tasks.agg(F.sum("count"), F.max("count")).first()
+    assert total == 40_000 and most < 1200
+
+
 def test_distinct_points_at_one_instant_are_split_by_adaptive_execution(spark, monkeypatch):
     monkeypatch.setattr(timeline, "BROADCAST_LIMIT_BYTES", 0)
     points = spark.range(90_000, numPartitions=8).selectExpr("'a' AS key", f"IF(id % 3 = 0, 0, id * {DAY}) AS at", "id")
