@@ -1,9 +1,12 @@
 """Fit scans to the work: spread small ones over the cores, and let large ones skip what they do not need."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eventimpact.functions.columns import any_of
+from eventimpact.scratch import materialize
 
 _RANGES = 32
 
@@ -18,11 +21,21 @@ def across_cores(rows: DataFrame, row_id: str) -> DataFrame:
     return rows.repartition(cores, row_id) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
-def covering_ranges(rows: DataFrame, column: str) -> Column:
-    """A filter of at most 32 ranges that hold every integer in ``column``, for Parquet to skip files and pages by."""
+def covering_ranges(rows: DataFrame, column: str, bounds: Iterable[int | None] = ()) -> Column:
+    """A filter of at most 32 ranges that hold every integer in ``column``, for Parquet to skip files and pages by.
+
+    The ``bounds`` are the column's lowest and highest value. Giving them saves one of two scans.
+    """
     values, ends = rows.where(F.col(column).isNotNull()), (F.min(column), F.max(column))
-    lowest, highest = values.agg(*ends).first()
+    lowest, highest = bounds or values.agg(*ends).first()
     if lowest is None:
         return F.lit(False)
     stretch = F.expr(f"(CAST({column} AS DECIMAL(20)) - ({lowest})) DIV {(highest - lowest) // _RANGES + 1}")
     return any_of(F.col(column).between(low, high) for _, low, high in values.groupBy(stretch).agg(*ends).collect())
+
+
+def materialize_with_ranges(rows: DataFrame, column: str, purpose: str) -> tuple[DataFrame, Column]:
+    """Compute ``rows`` once; return them with the ``covering_ranges`` of a column, whose bounds the write finds."""
+    bounds = Observation()
+    stored = materialize(rows.observe(bounds, F.min(column), F.max(column)), purpose)
+    return stored, covering_ranges(stored, column, bounds.get.values())

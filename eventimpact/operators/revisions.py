@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventimpact.operators.partitioning import covering_ranges
+from eventimpact.operators.partitioning import materialize_with_ranges
 
 
 def current_reports(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -26,18 +26,22 @@ def revision_changes(known: DataFrame, delivery: DataFrame, columns: Sequence[st
 
     Reports that are no newer than a known one give no rows, so a repeated delivery changes nothing.
     Where ``known`` is stored in the order of its ids, only the parts near the delivery's ids are read.
+    The delivery is read once: its latest reports go to a scratch table, from which the result reads.
     """
-    report = F.struct("reported_at", *columns)
-    arrivals = delivery.groupBy("event_id").agg(F.max_by(report, "reported_at").alias("new"))
+    fields = ["reported_at", *columns]
+    report = F.struct(*fields)
+    arrivals, near_arrivals = materialize_with_ranges(current_reports(delivery, fields), "event_id", "arrivals")
     standing = (
-        known.where(covering_ranges(delivery, "event_id"))
-        .join(delivery.select("event_id").distinct(), "event_id", "left_semi")
+        known.where(near_arrivals)
+        .join(arrivals, "event_id", "left_semi")
         .groupBy("event_id")
         .agg(F.max_by(report, "reported_at").alias("old"))
     )
     return (
-        arrivals.join(standing, "event_id", "left")
-        .where("old IS NULL OR new.reported_at > old.reported_at")
+        arrivals.where("reported_at IS NOT NULL")
+        .join(standing, "event_id", "left")
+        .where("old IS NULL OR reported_at > old.reported_at")
+        .withColumn("new", report)
         .selectExpr("event_id", "inline(array(struct(new AS report, 1 AS sign), struct(old AS report, -1 AS sign)))")
         .where("report IS NOT NULL")
         .select("event_id", "report.*", "sign")

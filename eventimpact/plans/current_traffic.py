@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventimpact.operators.revisions import current_reports, revision_changes
-from eventimpact.scratch import materialize
+from eventimpact.scratch import materialize, temporary_scratch
 from eventimpact.sources.feeds import TRAFFIC_FEED
 from eventimpact.sources.landing import landed_schema
 from eventimpact.sources.versioned_table import VersionedTable
@@ -43,12 +43,14 @@ class CurrentTraffic:
         that moves is never seen in both states or in neither.
         """
         known = self.table.read()
-        changes = materialize(self._placed(revision_changes(known, delivery, _VALUES)), "changes")
-        touched = self.table.partitions_of(changes)
-        if not touched:
-            return False
-        kept = known.where(self.table.in_partitions(touched)).join(changes.where("sign < 0"), "event_id", "left_anti")
-        self.table.replace_partitions(kept.unionByName(changes.where("sign > 0").drop("sign")), emptied=touched)
+        with temporary_scratch(delivery.sparkSession):
+            changes = materialize(self._placed(revision_changes(known, delivery, _VALUES)), "changes")
+            touched = self.table.partitions_of(changes)
+            if not touched:
+                return False
+            displaced, added = changes.where("sign < 0"), changes.where("sign > 0").drop("sign")
+            kept = known.where(self.table.in_partitions(touched)).join(displaced, "event_id", "left_anti")
+            self.table.replace_partitions(kept.unionByName(added), emptied=touched)
         return True
 
     def _placed(self, reports: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventimpact.operators.revisions import current_reports, revision_changes
+from eventimpact.scratch import temporary_scratch
 from eventimpact.sources.versioned_table import VersionedTable
 
 
@@ -65,10 +66,11 @@ class IncrementalSums:
 
     def _add_page(self, feed: str, pages: Sequence[str], page: str, delivery: DataFrame) -> Ledger:
         changes, earlier = self._as_first_page(feed, delivery), None
-        if pages:
-            earlier = self._read(feed, pages, changes.schema)
-            changes = revision_changes(earlier.where("sign > 0"), delivery, self.feeds[feed])
-        self._write(feed, page, changes)
+        with temporary_scratch(delivery.sparkSession):
+            if pages:
+                earlier = self._read(feed, pages, changes.schema)
+                changes = revision_changes(earlier.where("sign > 0"), delivery, self.feeds[feed])
+            self._write(feed, page, changes)
         return Ledger(earlier, self._read(feed, [page], changes.schema))
 
     def _merge_pages(self, ledgers: Mapping[str, Ledger]) -> str:

@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from eventimpact.sources.tables import SCHEMAS
@@ -65,6 +66,18 @@ def rows_exchanged(result: DataFrame) -> float:
     return sum(map(float, re.findall(r"QueryStage.*rowCount=([\d.E+]+)", plan_of(result))))
 
 
+def counted(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that rises by one whenever any job computes one of them."""
+    computed = rows.sparkSession.sparkContext.accumulator(0)
+
+    def passed_on(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(passed_on, rows.schema), computed
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

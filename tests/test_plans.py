@@ -1,5 +1,7 @@
 """The jobs that keep stored results: stopped, repeated and fed in any order, they end the same."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -12,11 +14,12 @@ from eventimpact.plans.incremental_report import IncrementalRainReport
 from eventimpact.plans.incremental_sums import IncrementalSums
 from eventimpact.plans.run_summary import store_summary
 from eventimpact.scope import ReportScope
+from eventimpact.scratch import scratch_folder
 from eventimpact.session import session_settings
 from eventimpact.sources.tables import Tables
 from eventimpact.sources.versioned_table import VersionedTable
 from eventimpact.store.document_store import DocumentStore
-from tests.comparison import assert_matches_sql, assert_rows, plan_of
+from tests.comparison import assert_matches_sql, assert_rows, counted, plan_of
 from tests.faults import stop_at_commit
 from tests.made_up import clock, rain, traffic
 
@@ -87,6 +90,33 @@ def test_an_event_that_changes_state_leaves_no_row_behind(spark, traffic_of, tmp
     assert_rows(current.read().select("event_id", "state"), [(0, None), (1, "S2"), (2, "S3")])
 
 
+def test_a_merge_reads_its_delivery_once_and_keeps_no_copy_of_it(spark, traffic_of, tmp_path):
+    current = CurrentTraffic(spark, str(tmp_path))
+    current.load(traffic_of(traffic("10:00", event_id=1)))
+    scratch = Path(scratch_folder(spark, "unused")).parent
+    before = set(scratch.glob("eventimpact-*"))
+    delivery, rows_read = counted(traffic_of(traffic("11:00", event_id=1), traffic("11:00", event_id=2)))
+    assert current.merge(delivery)
+    assert rows_read.value == 2
+    assert set(scratch.glob("eventimpact-*")) == before
+
+
+def test_a_merge_takes_empty_deliveries_copies_nulls_and_extreme_ids(spark, traffic_of, tmp_path):
+    lowest, highest = -(2**63), 2**63 - 1
+    current = CurrentTraffic(spark, str(tmp_path))
+    current.load(traffic_of(*(traffic("10:00", event_id=n) for n in (lowest, 1, highest))))
+    assert not current.merge(traffic_of())
+    assert not current.merge(traffic_of(traffic("11:00")).where("false"))
+    assert not current.merge(traffic_of(*(traffic("11:00", event_id=n, reported_at=None) for n in (1, 2))))
+    assert current.merge(traffic_of(traffic("11:00", event_id=None)))
+    blanked = [traffic("11:00", event_id=n, city=None, state=None) for n in (lowest, highest)]
+    assert current.merge(traffic_of(*blanked, *blanked))
+    assert_rows(
+        current.read().select("event_id", "city", "state"),
+        [(lowest, None, None), (1, "Aville", "S1"), (highest, None, None), (None, "Aville", "S1")],
+    )
+
+
 def test_late_rain_turns_events_wet_and_a_revision_turns_them_dry_again(spark, traffic_of, weather_of, tmp_path):
     report = IncrementalRainReport(spark, str(tmp_path))
     report.refresh(traffic_of(traffic("10:00", severity=4), traffic("58:00", severity=0)), weather_of())
