incremental_report_refresh: compute each step of a refresh once

Symptom: A refresh joined the delivery to each ledger twice, selected the touched rain twice, and read its new pages back just to see whether they were empty.
Evidence: On 2,000,483 reports the query read 26,864,915 rows in 83 stages, and read 672 MB of shuffle data where it wrote 410 MB, because dividing a page by ranges runs its input again to sample it.
Fix: Store the changes before they are divided and the touched rain before the timeline is built, and count a page's entries while writing it. The layout of the ledgers is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 986 -> 897 s, shuffle 4.29 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.50 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 3131 -> 2834 s, shuffle 26.01 -> 23.26 GB, spill 0.00 -> 0.00 GB, read 21.23 -> 14.76 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 521 -> 407 MB; with hot keys, at 1 GB of input CPU 1020 -> 831 s, shuffle 4.25 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.49 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -10,7 +10,7 @@ from eventimpact.operators.timeline import sum_timeline
 from eventimpact.plans.incremental_sums import IncrementalSums, Ledger
 from eventimpact.rain.events import rain_spans
 from eventimpact.reports.tally import RAIN_BANDS, band_sums, rain_comparison, tally_schema
-from eventimpact.scratch import materialize
+from eventimpact.scratch import materialize, temporary_scratch
 from eventimpact.sources.versioned_table import VersionedTable
 
 _FEEDS = {
@@ -35,7 +35,8 @@ class IncrementalRainReport:
 
     def refresh(self, traffic: DataFrame, weather: DataFrame) -> bool:
         """Take in a delivery of both feeds, be it the first; return whether it held anything new."""
-        return self._sums.refresh(traffic=_with_start_day(traffic), weather=_with_start_day(weather))
+        with temporary_scratch(self._sums.table.spark):
+            return self._sums.refresh(traffic=_with_start_day(traffic), weather=_with_start_day(weather))
 
     def read(self) -> DataFrame:
         """The report as it stands."""
@@ -60,6 +61,8 @@ def _tally_change(traffic: Ledger, weather: Ledger) -> DataFrame:
 
         events = events.unionByName(again(_dated(traffic.earlier).where(covering_ranges(touched, DAYS.column))))
         rain = rain.unionByName(again(_rain_pieces(weather.earlier)))
+        # A timeline reads its pieces twice, to measure and to sweep them.
+        rain = materialize(rain.select(*_CITY_DAY, "span_start", "span_end", "sign", "earlier_sign"), "touched-rain")
 
     weights = {"rain_before": "earlier_sign", "rain_after": "sign"}
     return (

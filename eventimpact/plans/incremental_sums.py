@@ -10,12 +10,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventimpact.operators.revisions import current_reports, revision_changes
-from eventimpact.scratch import temporary_scratch
+from eventimpact.scratch import materialize, temporary_scratch
 from eventimpact.sources.versioned_table import VersionedTable
 
 
@@ -24,6 +24,7 @@ class Ledger(NamedTuple):
 
     earlier: DataFrame | None
     added: DataFrame
+    added_count: int
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ class IncrementalSums:
         """Take in one delivery of reports per feed; return whether it held anything new."""
         pages, page = self.table.note or [], uuid.uuid4().hex
         ledgers = {feed: self._add_page(feed, pages, page, deliveries[feed]) for feed in self.feeds}
-        if all(ledger.added.isEmpty() for ledger in ledgers.values()):
+        if not any(ledger.added_count for ledger in ledgers.values()):
             return False
 
         stored = self.table.read()
@@ -70,8 +71,10 @@ class IncrementalSums:
             if pages:
                 earlier = self._read(feed, pages, changes.schema)
                 changes = revision_changes(earlier.where("sign > 0"), delivery, self.feeds[feed])
-            self._write(feed, page, changes)
-        return Ledger(earlier, self._read(feed, [page], changes.schema))
+                if self.laid_out_by:
+                    changes = _computed_once(changes)
+            added_count = self._write(feed, page, changes)
+        return Ledger(earlier, self._read(feed, [page], changes.schema), added_count)
 
     def _merge_pages(self, ledgers: Mapping[str, Ledger]) -> str:
         page = uuid.uuid4().hex
@@ -82,12 +85,30 @@ class IncrementalSums:
     def _as_first_page(self, feed: str, reports: DataFrame) -> DataFrame:
         return current_reports(reports, ["reported_at", *self.feeds[feed]]).withColumn("sign", F.lit(1))
 
-    def _write(self, feed: str, page: str, entries: DataFrame) -> None:
+    def _write(self, feed: str, page: str, entries: DataFrame) -> int:
+        """Write a page and return the number of its entries."""
         divided = entries.repartitionByRange(self.laid_out_by, "event_id") if self.laid_out_by else entries
-        divided.sortWithinPartitions("event_id").write.parquet(self._folder(feed, page))
+        in_order, written = _with_count(divided.sortWithinPartitions("event_id"))
+        in_order.write.parquet(self._folder(feed, page))
+        return written.get["count"]
 
     def _read(self, feed: str, pages: Sequence[str], schema: StructType) -> DataFrame:
         return self.table.spark.read.schema(schema).parquet(*(self._folder(feed, page) for page in pages))
 
     def _folder(self, feed: str, page: str) -> str:
         return f"{self.table.path}/ledgers/{feed}/{page}"
+
+
+def _computed_once(changes: DataFrame) -> DataFrame:
+    """Store changes before they are divided by ranges, whose sampling would run their joins a second time.
+
+    If there are none, the plan says so, and Spark neither samples nor shuffles.
+    """
+    changes, found = _with_count(changes)
+    stored = materialize(changes, "changes")
+    return stored if found.get["count"] else stored.limit(0)
+
+
+def _with_count(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, F.count("*").alias("count")), observation

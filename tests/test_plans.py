@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventimpact.definitions import sql_definition
 from eventimpact.operators.partitioning import covering_ranges
-from eventimpact.plans import queries
+from eventimpact.plans import incremental_report, incremental_sums, queries
 from eventimpact.plans.analysis_run import AnalysisRun
 from eventimpact.plans.current_traffic import CurrentTraffic
 from eventimpact.plans.incremental_report import IncrementalRainReport
@@ -24,6 +24,19 @@ from tests.faults import stop_at_commit
 from tests.made_up import clock, rain, traffic
 
 
+def count_results(monkeypatch, module, name):
+    """A list that gains, with each call of a module's function, a count of the rows computed from its result."""
+    function, counts = getattr(module, name), []
+
+    def counting(*arguments):
+        rows, computed = counted(function(*arguments))
+        counts.append(computed)
+        return rows
+
+    monkeypatch.setattr(module, name, counting)
+    return counts
+
+
 def test_a_run_that_stops_at_every_commit_still_ends_with_the_store_of_an_unbroken_run(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
     store = DocumentStore(spark, str(tmp_path / "store"))
@@ -133,6 +146,27 @@ def test_late_rain_turns_events_wet_and_a_revision_turns_them_dry_again(spark, t
     assert_rows(report.read(), [("Aville", "Accident", 2, 2.0, 0, None)])
 
 
+def test_a_refresh_computes_its_changes_and_the_earlier_rain_once(spark, traffic_of, weather_of, tmp_path, monkeypatch):
+    report = IncrementalRainReport(spark, str(tmp_path))
+    report.refresh(traffic_of(traffic("8:00", event_id=1)), weather_of(rain("9:00", "11:00")))
+    changes = count_results(monkeypatch, incremental_sums, "revision_changes")
+    pieces = count_results(monkeypatch, incremental_report, "_rain_pieces")
+    assert report.refresh(traffic_of(traffic("10:00", event_id=1)), weather_of())
+    assert [sum(count.value for count in counts) for counts in (changes, pieces)] == [2, 1]
+    assert_rows(report.read(), [("Aville", "Accident", 0, None, 1, 2.0)])
+
+
+def test_a_refresh_takes_empty_deliveries_copies_and_nulls(spark, traffic_of, weather_of, tmp_path):
+    report = IncrementalRainReport(spark, str(tmp_path))
+    assert not report.refresh(traffic_of(), weather_of())
+    assert report.refresh(traffic_of(*(traffic("10:00", event_id=n) for n in range(4))), weather_of())
+    assert not report.refresh(traffic_of(), weather_of())
+    blanked = [traffic("11:00", event_id=n, **{name: None}) for n, name in enumerate(["city", "type", "start_time"])]
+    assert report.refresh(traffic_of(*blanked, *blanked), weather_of(rain("9:00", "12:00", city=None)))
+    assert report.refresh(traffic_of(), weather_of(rain("9:00", None), rain("9:00", "12:00")))
+    assert_rows(report.read(), [("Aville", "Accident", 1, 2.0, 1, 2.0)])
+
+
 def test_merging_the_ledger_pages_forgets_no_current_report(spark, traffic_of, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "severity int, sign bigint")
     sums = IncrementalSums(
