incremental_report_refresh: rematch traffic only where rain changed

Symptom: Stored traffic was matched to rain again on every city-day with any new report, although its counts can only change where the rain does.
Evidence: On 2,000,483 reports the matching stage was the costliest of the refresh, at 4.3 and 3.5 CPU seconds in two runs.
Fix: Mark the touched city-days on which rain changed, and take stored traffic only from those. A delivery without rain changes no longer scans the traffic ledger by day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 986 -> 897 s, shuffle 4.29 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.50 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 3131 -> 2834 s, shuffle 26.01 -> 23.26 GB, spill 0.00 -> 0.00 GB, read 21.23 -> 14.76 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 521 -> 407 MB; with hot keys, at 1 GB of input CPU 1020 -> 831 s, shuffle 4.25 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.49 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -48,19 +48,22 @@ def _tally_change(traffic: Ledger, weather: Ledger) -> DataFrame:
     """What a delivery changes in the tally.
 
     Late or revised rain also changes how old traffic counts, but only on the days and in the cities
-    that it touches. So just the touched city-days of both ledgers are matched again, and of the
-    traffic ledger, the large one, only the files near those days are read.
+    that it touches. So just those city-days of the traffic ledger, the large one, are matched again,
+    and only the files near them are read. Old rain is needed there and wherever traffic changes.
     """
     events = _dated(traffic.added).withColumn("earlier_sign", F.lit(0))
     rain = _rain_pieces(weather.added).withColumn("earlier_sign", F.lit(0))
     if traffic.earlier is not None:
-        touched = materialize(events.select(*_CITY_DAY).union(rain.select(*_CITY_DAY)).distinct(), "touched-days")
+        changed = events.selectExpr(*_CITY_DAY, "false AS by_rain").union(rain.selectExpr(*_CITY_DAY, "true"))
+        touched = materialize(changed.groupBy(*_CITY_DAY).agg(F.bool_or("by_rain").alias("by_rain")), "touched-days")
+        rain_days = touched.where("by_rain")
 
-        def again(rows: DataFrame) -> DataFrame:
-            return rows.join(touched, _CITY_DAY, "left_semi").withColumn("earlier_sign", F.col("sign"))
+        def again(rows: DataFrame, days: DataFrame) -> DataFrame:
+            return rows.join(days, _CITY_DAY, "left_semi").withColumn("earlier_sign", F.col("sign"))
 
-        events = events.unionByName(again(_dated(traffic.earlier).where(covering_ranges(touched, DAYS.column))))
-        rain = rain.unionByName(again(_rain_pieces(weather.earlier)))
+        nearby = _dated(traffic.earlier).where(covering_ranges(rain_days, DAYS.column))
+        events = events.unionByName(again(nearby, rain_days))
+        rain = rain.unionByName(again(_rain_pieces(weather.earlier), touched))
         # A timeline reads its pieces twice, to measure and to sweep them.
         rain = materialize(rain.select(*_CITY_DAY, "span_start", "span_end", "sign", "earlier_sign"), "touched-rain")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventimpact.definitions import sql_definition
 from eventimpact.operators.partitioning import covering_ranges
+from eventimpact.operators.timeline import Timeline
 from eventimpact.plans import incremental_report, incremental_sums, queries
 from eventimpact.plans.analysis_run import AnalysisRun
 from eventimpact.plans.current_traffic import CurrentTraffic
@@ -24,16 +25,16 @@ from tests.faults import stop_at_commit
 from tests.made_up import clock, rain, traffic
 
 
-def count_results(monkeypatch, module, name):
-    """A list that gains, with each call of a module's function, a count of the rows computed from its result."""
-    function, counts = getattr(module, name), []
+def count_results(monkeypatch, owner, name):
+    """A list that gains, with each call of the named function, a count of the rows computed from its result."""
+    function, counts = getattr(owner, name), []
 
-    def counting(*arguments):
-        rows, computed = counted(function(*arguments))
+    def counting(*arguments, **options):
+        rows, computed = counted(function(*arguments, **options))
         counts.append(computed)
         return rows
 
-    monkeypatch.setattr(module, name, counting)
+    monkeypatch.setattr(owner, name, counting)
     return counts
 
 
@@ -156,6 +157,15 @@ def test_a_refresh_computes_its_changes_and_the_earlier_rain_once(spark, traffic
     assert_rows(report.read(), [("Aville", "Accident", 0, None, 1, 2.0)])
 
 
+def test_old_traffic_is_not_matched_again_while_its_rain_stays(spark, traffic_of, weather_of, tmp_path, monkeypatch):
+    report = IncrementalRainReport(spark, str(tmp_path))
+    report.refresh(traffic_of(traffic("8:00"), traffic("10:00")), weather_of(rain("9:00", "11:00")))
+    matched = count_results(monkeypatch, Timeline, "look_up")
+    assert report.refresh(traffic_of(traffic("10:30", severity=4)), weather_of(rain("58:00", "59:00")))
+    assert [count.value for count in matched] == [1]
+    assert_rows(report.read(), [("Aville", "Accident", 1, 2.0, 2, 3.0)])
+
+
 def test_a_refresh_takes_empty_deliveries_copies_and_nulls(spark, traffic_of, weather_of, tmp_path):
     report = IncrementalRainReport(spark, str(tmp_path))
     assert not report.refresh(traffic_of(), weather_of())
