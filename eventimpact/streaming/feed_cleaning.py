@@ -1,6 +1,7 @@
 """Get the live traffic feed into tables."""
 
 from collections.abc import Mapping
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,9 @@ class ReportRouter(StreamJob):
     every key, so a copy is dropped however late it comes. Reports keep all their columns.
     """
 
+    # To count its rows for the progress report, the state store would look up every new key a second time.
+    settings: ClassVar[Mapping[str, str]] = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
     def writers(self, traffic: DataFrame) -> Mapping[str, DataStreamWriter]:
         route = f"CASE WHEN start_time IS NULL THEN 'undated' WHEN {IS_LATE} THEN 'late' ELSE 'on_time' END AS route"
         routed = traffic.selectExpr("*", route)

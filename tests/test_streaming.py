@@ -69,6 +69,15 @@ def test_a_copy_is_dropped_however_late_it_comes(spark, traffic_of, tmp_path):
     assert any(tmp_path.glob("checkpoints/main/state/**/*.changelog")), "the state is not in RocksDB"
 
 
+def test_the_router_drops_copies_of_odd_rows_without_counting_its_state(spark, traffic_of, tmp_path):
+    job = ReportRouter(spark, str(tmp_path))
+    odd = [traffic("1:00", event_id=None), traffic("1:00", event_id=1, reported_at=None), traffic(None, event_id=1)]
+    assert deliver(job, traffic_of(*odd, *odd)) <= 0, "counting the state looks up each new key twice"
+    deliver(job, traffic_of())
+    deliver(job, traffic_of(*odd))
+    assert_rows(job.read().select("event_id", "route"), [(None, "on_time"), (1, "on_time"), (1, "undated")])
+
+
 def test_an_alert_is_updated_when_a_known_accident_turns_out_wet(spark, traffic_of, weather_of, tmp_path):
     job = AccidentSurges(spark, str(tmp_path), weather_of(rain("10:20", "10:25")))
     accidents = [traffic("10:00"), traffic("10:30"), traffic("10:59:59")]
